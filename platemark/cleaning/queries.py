@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from platemark.cleaning import diagnostics, faults, records
 from platemark.sources.pages import to_landed_fields
@@ -14,11 +14,9 @@ log = logging.getLogger(__name__)
 
 def clean_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all waiting batches in one pass, and log how many rows were removed and kept."""
-    counts = Observation()
-    typed = records.typed_records(read_table(spark, data_dir, "raw_inspections"))
-    kept = materialize(records.kept_rows(typed.observe(counts, *records.cleaning_counts())))
-    log.info("cleaned: %s", counts.get)
-    return kept
+    typed = materialize(records.typed_records(read_table(spark, data_dir, "raw_inspections")))
+    log.info("cleaned: %s", typed.agg(*records.cleaning_counts()).first().asDict())
+    return records.kept_rows(typed)
 
 
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = r"(?<year>(?!0000)\d{4})"
-_MONTH = r"(?<month>1[0-2]|0?[1-9])"
-_DAY = r"(?<day>[12]\d|3[01]|0?[1-9])"
+_YEAR = r"((?!0000)\d{4})"
+_MONTH = r"(1[0-2]|0?[1-9])"
+_DAY = r"([12]\d|3[01]|0?[1-9])"
 _TIME = r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}"
 
 
@@ -18,6 +18,12 @@ class Spelling(NamedTuple):
     reading: str
     pattern: str
 
+    def year_first(self, text: Column) -> Column:
+        """A text in this spelling as year-month-day; null for any other text."""
+        groups = "-".join(f"${self.reading.index(part) + 1}" for part in "ymd")
+        reordered = text if self.reading == "ymd" else F.regexp_replace(text, self.pattern, groups)
+        return F.when(text.rlike(self.pattern), reordered)
+
 
 ISO = Spelling("ymd", rf"\A{_YEAR}-{_MONTH}-{_DAY}(?:{_TIME})?\z")
 MONTH_SLASH_DAY = Spelling("mdy", rf"\A{_MONTH}/{_DAY}/{_YEAR}\z")
@@ -37,11 +43,7 @@ def parse_date(text: Column, spellings: Sequence[Spelling] = MONTH_FIRST) -> Col
     days are real. So patterns choose the spelling and each value is converted once, instead of
     raising and catching a parse error per format.
     """
-    as_iso = (
-        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${year}-${month}-${day}"))
-        for _, pattern in spellings
-    )
-    return F.coalesce(*as_iso).try_cast("date")
+    return F.coalesce(*(spelling.year_first(text) for spelling in spellings)).try_cast("date")
 
 
 def date_reading(text: Column, spellings: Sequence[Spelling] = MONTH_FIRST) -> Column:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platemark.functions.inspections import is_critical
-from platemark.workspace import materialize_counted
+from platemark.workspace import materialize
 
 MEASURES = ["mean_score", "critical_share", "a_share"]
 
 
 def risk_profiles(facts: DataFrame, profiles: int = 5, seed: int = 0) -> DataFrame:
     """Each scored restaurant's three measures and its ``profile``; 1 has the best mean score."""
-    records, restaurants = materialize_counted(
+    records = materialize(
         facts.groupBy("restaurant_id")
         .agg(
             F.avg("score").alias("mean_score"),
@@ -22,7 +22,7 @@ def risk_profiles(facts: DataFrame, profiles: int = 5, seed: int = 0) -> DataFra
         )
         .where(F.isnotnull("mean_score"))
     )
-    if restaurants < 2:
+    if records.isEmpty():
         return records.withColumn("profile", F.lit(1))
 
     points = VectorAssembler(inputCols=MEASURES, outputCol="measures").transform(records)

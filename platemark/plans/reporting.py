@@ -1,5 +1,7 @@
 """Publishing the six reports as tables."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from platemark.operators.merging import union_all
 from platemark.reports.published import REPORTS
 from platemark.sources.store import Store, Version
 from platemark.warehouse.tables import star_of
+from platemark.workspace import side_by_side
 
 
 def publish_reports(warehouse: Store, reports: Store) -> Version:
@@ -14,8 +17,8 @@ def publish_reports(warehouse: Store, reports: Store) -> Version:
     state = warehouse.current()
     star = star_of(state)
     change = reports.begin()
-    for name, report in REPORTS.items():
-        change.replace(name, report(star))
+    writes = (partial(change.replace, name, report(star)) for name, report in REPORTS.items())
+    side_by_side(reports.spark, *writes)
     change.marks["warehouse_version"] = state.number
     change.publish()
     return reports.version(change.number)

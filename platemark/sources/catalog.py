@@ -1,6 +1,7 @@
 """Giving tables names in Spark's catalog, so that plain SQL can address them."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from platemark.operators.merging import union_all
 from platemark.sources.store import Store, schema_of
 from platemark.sources.tables import STAR_TABLES, Star
+from platemark.workspace import side_by_side
 
 
 def warehouse_names(star: Star, staging: DataFrame) -> dict[str, DataFrame]:
@@ -24,8 +26,7 @@ def declare_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
     """
     spark = store.spark
     change = store.begin()
-    for name, rows in tables.items():
-        change.replace(name, rows)
+    side_by_side(spark, *(partial(change.replace, name, rows) for name, rows in tables.items()))
     change.publish()
 
     for name, rows in tables.items():

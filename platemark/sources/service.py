@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from platemark.operators.merging import union_all
 from platemark.schemas import SERVICE_FIELDS
 from platemark.sources.pages import record_count
-from platemark.workspace import materialize, materialize_counted
+from platemark.workspace import materialize
 
 Service = Callable[[DataFrame], DataFrame]
 Response = tuple[int | None, str | None]
@@ -138,15 +138,15 @@ def fetch_pages(
     Each wave is stored as it arrives: a lost executor never makes a later step fetch again.
     """
     progress = runs.select("run_id", "page_limit", F.lit(0).alias("page"), F.lit(0).alias("held"))
-    waves, wave_size, unfinished = [], first_wave, True
-    while unfinished:
+    waves, wave_size = [], first_wave
+    while not (waves and progress.isEmpty()):
         wanted = F.lit(wave_size)
         if target is not None:
             missing_pages = F.ceil((target - F.col("held")) / F.col("page_limit"))
             wanted = F.greatest(F.least(wanted, missing_pages), F.lit(1))
         planned = progress.withColumn("next_page", F.col("page").cast("bigint") + wanted)
         waves.append(materialize(service(_requests(planned))))
-        progress, unfinished = materialize_counted(_still_open(planned, waves[-1], target))
+        progress = materialize(_still_open(planned, waves[-1], target))
         wave_size = min(wave_size * 8, _LARGEST_WAVE)
     return union_all(waves).withColumn("request_id", F.col("page_offset"))
 

@@ -14,7 +14,7 @@ from platemark.warehouse.tables import (
     VERSIONED_RESTAURANT,
     star_of,
 )
-from platemark.workspace import materialize_counted
+from platemark.workspace import materialize
 
 
 def delete_with_facts(warehouse: Store, requests: DataFrame) -> None:
@@ -31,8 +31,8 @@ def delete_with_facts(warehouse: Store, requests: DataFrame) -> None:
         (LOCATIONS, star.locations, "location_id"),
     )
     for name, rows, key in dimensions:
-        doomed, count = materialize_counted(requests.select(key).distinct().join(rows, key, "semi"))
-        if count:
+        doomed = materialize(requests.select(key).distinct().join(rows, key, "left_semi"))
+        if not doomed.isEmpty():
             change.replace(name, rows.join(doomed, key, "left_anti"))
             facts = lookup(facts, doomed, [key], spread_by="inspection_id", how="left_anti")
     if facts is untouched:

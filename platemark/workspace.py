@@ -3,13 +3,15 @@
 import logging
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 from platemark.files import TransientFolder
 
@@ -80,18 +82,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and count the rows in the same pass."""
-    seen = Observation()
-    stored = materialize(frame.observe(seen, F.count("*").alias("rows")))
-    return stored, seen.get["rows"]
+def report_findings(findings: DataFrame, label: str) -> None:
+    """If there are any findings, save all of them as JSON lines and warn where they are."""
+    if not findings.isEmpty():
+        folder = output_folder(findings.sparkSession, label)
+        findings.write.json(folder)
+        log.warning("%s: listed in %s", label, folder)
 
 
-def report_findings(findings: DataFrame, label: str) -> str:
-    """Save findings of any number as JSON lines, warn if there are some, and say where."""
-    folder = output_folder(findings.sparkSession, label)
-    seen = Observation()
-    findings.observe(seen, F.count("*").alias("rows")).write.json(folder)
-    if seen.get["rows"]:
-        log.warning("%s: %d, listed in %s", label, seen.get["rows"], folder)
-    return folder
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps as concurrent Spark jobs, and return their results in order.
+
+    A small step then uses executors that a large one leaves idle, instead of holding it up.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        in_session = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_session(step)) for step in steps]
+        return [step.result() for step in running]

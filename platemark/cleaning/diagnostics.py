@@ -7,13 +7,13 @@ once per different text.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platemark.cleaning.records import STANDARD_RULES, blank_missing, distinct_records
-from platemark.functions.dates import (
-    DAY_FIRST_SLASHES,
-    date_reading,
-    month_label,
-    parse_date,
+from platemark.cleaning.records import (
+    STANDARD_RULES,
+    blank_missing,
+    dated_records,
+    distinct_records,
 )
+from platemark.functions.dates import DAY_FIRST_SLASHES, date_reading, month_label, parse_date
 from platemark.functions.scores import coerce_score, score_outcome
 from platemark.functions.text import null_if_missing
 from platemark.operators.joins import lookup
@@ -68,11 +68,15 @@ def standard_values(raw: DataFrame) -> DataFrame:
 
 
 def repeated_records(raw: DataFrame) -> DataFrame:
-    """Records that were delivered more than once, in one batch or in several."""
+    """Records that were delivered more than once, in one batch or in several.
+
+    Batches are compared by the SHA-256 digests of their records, so the texts are shuffled once.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.array(*FIELDS)), 256))
     first = F.min(F.struct("batch_id", "row_id"))
     return (
         distinct_records(raw)
-        .groupBy(*FIELDS)
+        .groupBy("restaurant_id", digest)
         .agg(first.alias("first"), F.sum("copies").alias("copies"), F.count("*").alias("batches"))
         .where(F.col("copies") > 1)
         .select(
@@ -87,22 +91,27 @@ def repeated_records(raw: DataFrame) -> DataFrame:
 
 def gaps_filled_from_visit(raw: DataFrame) -> DataFrame:
     """For each missing visit-wide field, the text that the visit's other rows most often have."""
+    day = parse_date(F.col("inspection_date")).alias("day")
+    texts = (null_if_missing(name).alias(name) for name in ("restaurant_id", *VISIT_WIDE_FIELDS))
     cells = (
-        blank_missing(raw)
-        .withColumn("day", parse_date(F.col("inspection_date")))
+        materialize(raw.select("row_id", day, *texts))
         .dropna(subset=["restaurant_id", "day"])
         .unpivot(["row_id", "restaurant_id", "day"], list(VISIT_WIDE_FIELDS), "field", "text")
     )
     slot = ["restaurant_id", "day", "field"]
-    most_often = F.min(F.struct((-F.col("count")).alias("order"), "text"))["text"]
+    most_often = F.min(F.struct((-F.col("votes")).alias("order"), "text"))["text"]
     winners = (
-        cells.where(F.isnotnull("text"))
-        .groupBy(*slot, "text")
-        .count()
+        cells.groupBy(*slot, "text")
+        .agg(F.count("text").alias("votes"))
         .groupBy(*slot)
-        .agg(most_often.alias("filled_value"), F.max("count").alias("support"))
+        .agg(
+            most_often.alias("filled_value"),
+            F.max("votes").alias("support"),
+            F.bool_or(F.isnull("text")).alias("has_gap"),
+        )
+        .where("has_gap")
     )
-    gaps = materialize(cells.where(F.isnull("text")).drop("text"))
+    gaps = cells.where(F.isnull("text"))
     filled = lookup(gaps, winners, slot, spread_by="row_id", how="left")
     return filled.select("row_id", "field", "filled_value", "support").fillna({"support": 0})
 
@@ -142,7 +151,7 @@ def zero_fill_bias(raw: DataFrame) -> DataFrame:
     filled = F.sum(F.when(score_outcome(F.col("score")) == "ok", 0).otherwise(F.col("count")))
     points = F.sum(cleaned["score"] * F.col("count"))
     return (
-        distinct_records(raw.where(cleaned["inspection_date"].isNotNull()))
+        dated_records(raw)
         .groupBy("category", "score")
         .count()
         .groupBy(cleaned["category"].alias("category"))

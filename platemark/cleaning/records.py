@@ -1,5 +1,6 @@
 """The cleaning steps. Raw rows have ``batch_id``, ``row_id`` and the ten text fields."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,10 @@ class CleaningRules:
             "violation_description": F.coalesce("violation_description", F.lit(NO_VIOLATION)),
         }
 
+    def apply(self, records: DataFrame, fields: Collection[str] = FIELDS) -> DataFrame:
+        """Clean the chosen fields of records that have null for their missing values."""
+        return records.withColumns({k: v for k, v in self.columns().items() if k in fields})
+
 
 STANDARD_RULES = CleaningRules()
 
@@ -62,7 +67,7 @@ def distinct_records(raw: DataFrame) -> DataFrame:
 
 def typed_records(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """``distinct_records`` with clean values. Unreadable dates are null, so they can be counted."""
-    return distinct_records(raw).withColumns(rules.columns())
+    return rules.apply(distinct_records(raw))
 
 
 def has_date() -> Column:
@@ -80,6 +85,14 @@ def clean(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     return kept_rows(typed_records(raw, rules))
 
 
+def dated_records(raw: DataFrame) -> DataFrame:
+    """The records that cleaning keeps, with their values still uncleaned.
+
+    For jobs that can reduce them first, and so run the rules on far fewer values.
+    """
+    return distinct_records(raw.where(parse_date(F.col("inspection_date")).isNotNull()))
+
+
 def cleaning_counts() -> list[Column]:
     """Aggregates over typed records that account for every raw row."""
     rows_read = F.coalesce(F.sum("copies"), F.lit(0))

@@ -38,17 +38,17 @@ def _chances(examples: DataFrame, texts: DataFrame) -> DataFrame:
     if len(weights) < 2:
         chance = (weights.get(1.0, 0) + 1) / (sum(weights.values()) + 2)
         return texts.select("text", F.lit(chance).alias("p_critical"))
-    learner = LogisticRegression(
-        weightCol="weight", regParam=1e-4, standardization=False, maxIter=30, family="binomial"
-    )
-    scored = learner.fit(_with_features(examples)).transform(_with_features(texts))
+    # Texts that differ only in their numbers have the same words, and are one example.
+    worded = examples.groupBy(words(F.col("text")).alias("words"), "label")
+    training = materialize(worded.agg(F.sum("weight").alias("weight")))
+    learner = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=20)
+    model = learner.fit(_with_features(training))
+    scored = model.transform(_with_features(texts.withColumn("words", words(F.col("text")))))
     return scored.select("text", vector_to_array(F.col("probability"))[1].alias("p_critical"))
 
 
 def _with_features(texts: DataFrame) -> DataFrame:
     """Words and three-word phrases: it takes a phrase to say what was wrong with what."""
-    phrased = NGram(n=3, inputCol="words", outputCol="phrases").transform(
-        texts.withColumn("words", words(F.col("text")))
-    )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**16, binary=True)
+    phrased = NGram(n=3, inputCol="words", outputCol="phrases").transform(texts)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**15, binary=True)
     return hashing.transform(phrased.withColumn("terms", F.concat("words", "phrases")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platemark.functions.inspections import is_critical
+from platemark.models.clustering import ranked_clusters
 from platemark.workspace import materialize
 
 MEASURES = ["mean_score", "critical_share", "a_share"]
@@ -27,10 +28,6 @@ def risk_profiles(facts: DataFrame, profiles: int = 5, seed: int = 0) -> DataFra
 
     points = VectorAssembler(inputCols=MEASURES, outputCol="measures").transform(records)
     points = StandardScaler(inputCol="measures", outputCol="features").fit(points).transform(points)
-    learner = KMeans(k=profiles, seed=seed, maxIter=30, tol=0.01, predictionCol="cluster")
-    clustered = learner.fit(points).transform(points)
-
-    levels = clustered.groupBy("cluster").agg(F.avg("mean_score").alias("level")).collect()
-    best_first = [row.cluster for row in sorted(levels, key=lambda row: (row.level, row.cluster))]
-    profile = F.array_position(F.lit(best_first), F.col("cluster")).cast("int").alias("profile")
-    return clustered.select("restaurant_id", *MEASURES, profile)
+    learner = KMeans(k=profiles, seed=seed, maxIter=30, tol=0.01)
+    clustered, _ = ranked_clusters(points, learner, F.avg("mean_score"))
+    return clustered.select("restaurant_id", *MEASURES, F.col("cluster").alias("profile"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from platemark.functions.inspections import cites_violation
 from platemark.functions.text import words
+from platemark.models.clustering import ranked_clusters
 from platemark.workspace import materialize
 
 _VOCABULARY_SIZE = 2**14
@@ -38,21 +39,19 @@ def violation_themes(facts: DataFrame, themes: int = 12, seed: int = 0) -> DataF
         CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE),
         IDF(inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=themes, seed=seed, weightCol="citations", tol=0.01, predictionCol="cluster"),
     ]
-    model = Pipeline(stages=stages).fit(worded)
-    vocabulary = model.stages[0].vocabulary
+    vectors = Pipeline(stages=stages).fit(worded)
+    learner = KMeans(k=themes, seed=seed, weightCol="citations", tol=0.01)
+    clustered, centres = ranked_clusters(vectors.transform(worded), learner, -F.sum("citations"))
+
+    vocabulary = vectors.stages[0].vocabulary
     labels = [
         ", ".join(vocabulary[place] for place in (-centre).argsort()[:_LABEL_WORDS])
-        for centre in model.stages[-1].clusterCenters()
+        for centre in centres
     ]
-
-    clustered = model.transform(worded)
-    sizes = clustered.groupBy("cluster").agg(F.sum("citations").alias("citations")).collect()
-    largest_first = [row.cluster for row in sorted(sizes, key=lambda row: (-row.citations, row.cluster))]
     return clustered.select(
         "violation_description",
         "citations",
-        F.array_position(F.lit(largest_first), F.col("cluster")).cast("int").alias("theme"),
-        F.get(F.lit(labels), "cluster").alias("theme_label"),
+        F.col("cluster").alias("theme"),
+        F.element_at(F.lit(labels), F.col("cluster")).alias("theme_label"),
     ).unionByName(wordless)

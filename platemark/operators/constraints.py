@@ -27,9 +27,9 @@ def orphan_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return used.join(parent.select(key).distinct(), key, "left_anti")
 
 
-def is_too_long(name: str, limit: int) -> Column:
+def is_too_long(text: Column, limit: int) -> Column:
     """True for text over the limit. Short values are passed on their size in bytes alone."""
-    return (F.octet_length(name) > limit) & (stored_length(F.col(name)) > limit)
+    return (F.octet_length(text) > limit) & (stored_length(text) > limit)
 
 
 def overlong_values(rows: DataFrame, limits: Mapping[str, int], key: Column) -> DataFrame:
@@ -42,9 +42,9 @@ def overlong_values(rows: DataFrame, limits: Mapping[str, int], key: Column) ->
         )
         for name, limit in limits.items()
     ]
-    offends = first_that_applies({name: is_too_long(name, limit) for name, limit in limits.items()})
+    too_long = {name: is_too_long(F.col(name), limit) for name, limit in limits.items()}
     return (
-        rows.where(offends.isNotNull())
+        rows.where(first_that_applies(too_long).isNotNull())
         .select(key, F.inline(F.array(*measured)))
         .where(F.col("text_length") > F.col("max_length"))
     )

@@ -25,22 +25,28 @@ def frequent_pairs(
     * The other groups are counted in tiles of bounded size, summed before the shuffle.
     """
     group = list(group)
-    support = members.groupBy("item").agg(F.count("*").alias("groups"))
-    support = support.where(F.col("groups") >= min_groups)
-    spread = members.withColumn("_spread", F.hash(*group))
-    kept = lookup(spread, support, ["item"], spread_by="_spread")
-
-    sizes = materialize(kept.groupBy(*group).agg(F.count("*").alias("_size")))
+    sizes = materialize(members.groupBy(*group).agg(F.count("*").alias("_size")))
     largest = sizes.orderBy(F.desc("_size"), *group).limit(min(min_groups - 1, _MAX_HELD_BACK))
-    marked = kept.join(F.broadcast(largest.select(*group, F.lit(True).alias("_held"))), group, "left")
-    items = marked.groupBy("item", "groups").agg(
-        F.collect_list(F.when(F.col("_held"), F.struct(*group))).alias("held_in")
+    held = (
+        members.join(F.broadcast(largest), group, "left_semi")
+        .groupBy("item")
+        .agg(F.collect_list(F.struct(*group)).alias("held_in"))
+    )
+    items = materialize(
+        members.groupBy("item")
+        .agg(F.count("*").alias("groups"))
+        .where(F.col("groups") >= min_groups)
+        .join(held, "item", "left")
+        .withColumn("held_in", F.coalesce("held_in", F.array()))
     )
-    ordinary = lookup(marked.where(F.isnull("_held")), sizes, group, spread_by="item")
 
-    pairs = _count_in_tiles(ordinary, group, strip_size)
+    ordinary = members.join(F.broadcast(largest), group, "left_anti")
+    ordinary = ordinary.withColumn("_spread", F.hash(*group))
+    ordinary = lookup(ordinary, items, ["item"], spread_by="_spread", how="left_semi")
+    pairs = _count_in_tiles(lookup(ordinary, sizes, group, spread_by="item"), group, strip_size)
     for side in "ab":
-        pairs = pairs.join(items.toDF(*(f"{name}_{side}" for name in items.columns)), f"item_{side}")
+        details = items.toDF(*(f"{name}_{side}" for name in items.columns))
+        pairs = pairs.join(details, f"item_{side}")
     both = F.col("count") + F.size(F.array_intersect("held_in_a", "held_in_b"))
     counted = pairs.select("item_a", "item_b", both.alias("both"), "groups_a", "groups_b")
     return counted.where(F.col("both") >= min_groups)

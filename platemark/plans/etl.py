@@ -4,16 +4,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from platemark.cleaning.faults import STANDARD_FAULTS, Faults
 from platemark.cleaning.records import STANDARD_RULES, CleaningRules
-from platemark.plans.ingestion import ingest
-from platemark.schemas import PAGE
+from platemark.plans.ingestion import ingest, source_pages
 from platemark.sources.csv_text import ParsedFiles
 from platemark.sources.landing import BATCH_PREFIX, read_batches
-from platemark.sources.service import HttpService, fetch_pages
 from platemark.sources.staging import stage_batches
 from platemark.sources.store import Store
 from platemark.warehouse.loading import Load, highest_key
@@ -67,17 +64,9 @@ def run_etl(
     return load_files(parsed, staging, warehouse, rules)
 
 
-def source_pages(spark: SparkSession, settings: Settings) -> DataFrame:
-    """The page log of the source: fetched now from a live service, or read from its path."""
-    if not settings.source.startswith(("http://", "https://")):
-        return spark.read.schema(PAGE).parquet(settings.source)
-    one_run = spark.range(1, 2).toDF("run_id").withColumn("page_limit", F.lit(settings.page_size))
-    return fetch_pages(HttpService(settings.source), one_run, settings.record_limit)
-
-
 def run(spark: SparkSession, settings: Settings) -> Load | None:
     """Ingest from the source, then load exactly what was landed; None if nothing was."""
-    pages = source_pages(spark, settings)
+    pages = source_pages(spark, settings.source, settings.record_limit, settings.page_size)
     landed = ingest(
         pages, settings.lake, settings.record_limit, settings.faults, settings.batch_prefix
     )

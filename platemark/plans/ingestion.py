@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platemark.cleaning.faults import (
@@ -16,9 +16,10 @@ from platemark.cleaning.faults import (
 from platemark.functions.dates import batch_stamp
 from platemark.operators.joins import lookup
 from platemark.operators.sampling import draw_positions
-from platemark.schemas import FIELDS
+from platemark.schemas import FIELDS, PAGE
 from platemark.sources.landing import BATCH_PREFIX, land_batches
 from platemark.sources.pages import scan_pages, to_landed_fields
+from platemark.sources.service import HttpService, fetch_pages
 from platemark.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,16 @@ class Ingestion(NamedTuple):
     records: DataFrame
 
 
+def source_pages(
+    spark: SparkSession, source: str, target: int | None = None, page_size: int = 1000
+) -> DataFrame:
+    """A page log: fetched now as one run if ``source`` is a URL, else read from that path."""
+    if not source.startswith(("http://", "https://")):
+        return spark.read.schema(PAGE).parquet(source)
+    one_run = spark.range(1, 2).toDF("run_id").withColumn("page_limit", F.lit(page_size))
+    return fetch_pages(HttpService(source), one_run, target)
+
+
 def ingest(
     pages: DataFrame,
     lake: str,

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemark.cleaning.records import STANDARD_RULES, blank_missing
+from platemark.cleaning.records import blank_missing
 from platemark.plans import etl, ingestion, reporting
 from platemark.plans.rebuild import rebuild
-from platemark.quality.audits import refusal_reason
+from platemark.quality.screening import refusal_reason, screen
 from platemark.reports.joins import wide_facts
 from platemark.sources.csv_text import ParsedFiles, file_records
 from platemark.sources.store import Store
@@ -59,8 +59,7 @@ def resume_star_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns a summary of each restaurant, which the stop must not have affected.
     """
     raw = read_table(spark, data_dir, "raw_inspections")
-    typed = blank_missing(raw).withColumns(STANDARD_RULES.columns())
-    verdicts = typed.groupBy("batch_id").agg(refusal_reason().alias("reason"))
+    verdicts = screen(blank_missing(raw)).groupBy("batch_id").agg(refusal_reason().alias("reason"))
     (stop_in,) = verdicts.where(F.isnull("reason")).agg(F.max("batch_id")).first()
 
     warehouse = Store(spark, output_folder(spark, "warehouse"))

@@ -1,28 +1,19 @@
 """Accounts of incoming batches, and comparison of the warehouse with its source."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platemark.cleaning.records import blank_missing, cleaning_counts, has_date
+from platemark.cleaning.records import blank_missing, cleaning_counts
 from platemark.functions.dates import service_day
 from platemark.functions.inspections import VISIT
-from platemark.quality.rules import row_offences
+from platemark.quality.screening import refusal_reason
 from platemark.schemas import FIELDS
 
 
-def refusal_reason() -> Column:
-    """Aggregate over typed records: the rules that the dated ones break; null if none."""
-    broken = (
-        F.when(F.bool_or(offence & has_date()), description)
-        for description, offence in row_offences(FIELDS).items()
-    )
-    return F.nullif(F.concat_ws("; ", *broken), F.lit(""))
-
-
-def batch_accounts(typed: DataFrame) -> DataFrame:
-    """Per batch of typed records: where its rows went, what they cover, and whether it loads."""
+def batch_accounts(screened: DataFrame) -> DataFrame:
+    """Per batch of screened records: where its rows went, what they cover, and whether it loads."""
     # Grouping by restaurant and place first keeps the two distinct counts off the full rows.
-    parts = typed.groupBy("batch_id", "restaurant_id", "borough", "zipcode").agg(
+    parts = screened.groupBy("batch_id", "restaurant_id", "borough", "zipcode").agg(
         *cleaning_counts(), refusal_reason().isNull().alias("accepted")
     )
     is_kept = F.col("rows_kept") > 0

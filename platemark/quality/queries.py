@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platemark.cleaning.records import typed_records
+from platemark.cleaning.records import distinct_records
 from platemark.quality import audits, checks
+from platemark.quality.screening import screen
 from platemark.sources.csv_text import ParsedFiles, file_records
 from platemark.sources.tables import DRAFT_TABLES, read_draft, read_table
 
@@ -40,7 +41,8 @@ def check_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: what each waiting batch would lose and what it would add."""
-    return audits.batch_accounts(typed_records(read_table(spark, data_dir, "raw_inspections")))
+    records = distinct_records(read_table(spark, data_dir, "raw_inspections"))
+    return audits.batch_accounts(screen(records))
 
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

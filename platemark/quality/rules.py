@@ -61,7 +61,7 @@ def row_offences(columns: Iterable[str]) -> dict[str, Column]:
     columns = list(columns)
     offences = {f"{name} is missing": F.isnull(name) for name in required_among(columns)}
     for name, limit in limits_among(columns).items():
-        offences[f"{name} is longer than {limit}"] = is_too_long(name, limit)
+        offences[f"{name} is longer than {limit}"] = is_too_long(F.col(name), limit)
     if "score" in columns:
         offences["score is negative"] = has_negative_score()
     return offences

@@ -73,7 +73,8 @@ def frequent_violations(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(text, {tracked})").alias("sketch"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for no input, where a plain aggregate would fail.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("rows"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )

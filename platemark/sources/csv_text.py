@@ -57,6 +57,28 @@ def file_records(files: DataFrame) -> DataFrame:
     return numbered.withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
 
 
+def line_records(lines: DataFrame) -> DataFrame:
+    """Like ``file_records``, for files that are too large to be one value or one task's work.
+
+    ``lines`` is a stored table of each file's ``line`` texts, split at LF and ordered by ``split``
+    and ``place``. A line starts a record if an even number of quotes comes before it, which is a
+    running total. Unlike in small files, every quote must therefore belong to a quoted field.
+    """
+    file, order = ["batch_id", "file_id"], ["split", "place"]
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    starts = F.col("quotes_before") % 2 == 0
+    marked = with_offset(lines, "quotes_before", quotes, order, file)
+    marked = materialize(marked.where(~(starts & F.col("line").isin("", "\r"))))
+
+    record_no = F.col("starts_before") + starts.cast("int") - 1
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "line")))["line"], "\n")
+    return (
+        with_offset(marked, "starts_before", starts.cast("int"), order, file)
+        .groupBy(*file, record_no.alias("record_no"))
+        .agg(F.regexp_replace(joined, r"\r\z", "").alias("text"))
+    )
+
+
 class ParsedFiles:
     """CSV files that were split once, to be checked, staged and loaded from the same records.
 

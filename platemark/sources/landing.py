@@ -1,6 +1,6 @@
 """The landing zone: one timestamped folder of CSV files per batch, kept for good."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from platemark import files
 from platemark.functions.dates import batch_stamp
 from platemark.operators.joins import lookup
 from platemark.schemas import FIELDS, RECORD
-from platemark.sources.csv_text import ParsedFiles, file_records
+from platemark.sources.csv_text import ParsedFiles, file_records, line_records
 from platemark.workspace import materialize
 
 BATCH_PREFIX = "raw_restaurant_data"
@@ -63,26 +63,49 @@ def read_archive(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     return records.select(stamp.alias("stamp"), *FIELDS)
 
 
-def read_batches(spark: SparkSession, locations: dict[int, str]) -> ParsedFiles:
+def read_batches(
+    spark: SparkSession, locations: Mapping[int, str], whole_file_bytes: int = 64 * 2**20
+) -> ParsedFiles:
     """Parse the batch at each location, by batch id. A location is a CSV file or a folder of them.
 
-    A folder's files are taken in order of name, shorter names first, as part numbers count up.
+    A file of up to ``whole_file_bytes`` is split by the task that reads it. A larger one is read
+    line by line by many tasks, at the price of shuffling the lines.
     """
-    wanted = pa.table(
-        {
-            "batch_id": pa.array(locations.keys(), pa.int64()),
-            "location": pa.array([files.qualify(spark, p) for p in locations.values()], pa.string()),
-        }
-    )
-    batches = spark.createDataFrame(wanted)
-    found = spark.read.format("binaryFile").load(sorted(set(locations.values())))
-    itself_or_folder = F.array("path", F.regexp_replace("path", "/[^/]*$", ""))
-    by_name = Window.partitionBy("batch_id").orderBy(F.length("path"), "path")
-    listing = materialize(
-        found.select("path", F.explode(itself_or_folder).alias("location"))
+    paths = sorted(set(locations.values()))
+    found = spark.read.format("binaryFile").load(paths)
+    listing = materialize(_file_listing(found, locations))
+    uri = F.col("_metadata.file_path").alias("uri")
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+
+    contents = found.where(is_small).select(uri, F.col("content").cast("string"))
+    without_files = listing.where(F.isnull("uri")).withColumn("content", F.lit(""))
+    records = file_records(contents.join(listing, "uri").unionByName(without_files))
+    if not listing.where(F.col("length") > whole_file_bytes).isEmpty():
+        lines = spark.read.text(paths, lineSep="\n").where(~is_small)
+        lines = lines.select(
+            uri,
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
+        records = records.unionByName(line_records(materialize(lines.join(listing, "uri"))))
+    return ParsedFiles(records)
+
+
+def _file_listing(found: DataFrame, locations: Mapping[int, str]) -> DataFrame:
+    """Each batch's files, numbered by name; shorter names come first, as part numbers count up.
+
+    A batch without files gets one row with a null ``uri``.
+    """
+    spark = found.sparkSession
+    qualified = [files.qualify(spark, location) for location in locations.values()]
+    batches = spark.createDataFrame(pa.table({"batch_id": list(locations), "location": qualified}))
+    itself_or_folder = F.explode(F.array("path", F.regexp_replace("path", "/[^/]*$", "")))
+    by_name = Window.partitionBy("batch_id").orderBy(F.length("uri"), "uri")
+    return (
+        found.select(F.col("_metadata.file_path").alias("uri"), "length", "path")
+        .withColumn("location", itself_or_folder)
         .join(batches, "location", "right")
-        .select("path", "batch_id", F.row_number().over(by_name).cast("bigint").alias("file_id"))
+        .withColumn("file_id", F.row_number().over(by_name).cast("bigint"))
+        .select("uri", "length", "batch_id", "file_id")
     )
-    contents = found.select("path", F.col("content").cast("string")).join(listing, "path")
-    without_files = listing.where(F.isnull("path")).withColumn("content", F.lit(""))
-    return ParsedFiles(file_records(contents.unionByName(without_files)))

@@ -7,9 +7,11 @@ may be using. A store has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from copy import deepcopy
 from dataclasses import dataclass, field
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,8 +81,14 @@ class Store:
 
     def current(self) -> Version:
         """The latest published version; an empty version 0 if there is none."""
-        names = files.list_names(self.spark, f"{self.root}/versions")
-        return self.version(int(names[-1].removesuffix(".json"))) if names else Version(self)
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self.listing_path(number))
+
+        # Numbers have no gaps, so a search finds the last without listing a stream's thousands.
+        beyond = next(2**power for power in count() if is_absent(2**power))
+        latest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_absent)
+        return self.version(latest) if latest else Version(self)
 
     def begin(self) -> Change:
         """Start a change from the current version."""
@@ -107,6 +115,27 @@ class Store:
         change.publish()
         return stored
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have scattered into a single folder."""
+        change = self.begin()
+        change.replace(name, change.table(name).hint("rebalance"))
+        change.publish()
+
+    def unused_folders(self) -> list[str]:
+        """The store's own folders that the current version does not list, for a retention job.
+
+        They hold past versions and unfinished changes. The store itself never removes them.
+        """
+        current = self.current()
+        listed = [folder for name in current.tables for folder in current.folders(name)]
+        in_use = {part for folder in listed for part in folder.split("/")}
+        return [
+            f"{self.root}/{name}/{folder}"
+            for name in current.tables
+            for folder in files.list_names(self.spark, f"{self.root}/{name}")
+            if folder not in in_use
+        ]
+
 
 def schema_of(rows: DataFrame) -> str:
     """A frame's columns and types as schema text."""

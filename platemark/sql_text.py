@@ -28,3 +28,8 @@ def statement(name: str) -> str:
     _add_step(steps, name, name)
     definitions = ",\n".join(f"{step} AS (\n{body}\n)" for step, body in steps.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def statement_names() -> set[str]:
+    """The names of all statements; a query's own has the query's name."""
+    return {path.stem for path in Path(__file__).parent.glob("*/sql/*.sql")}

@@ -28,7 +28,7 @@ def clean_records(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Stre
     )
 
     def write(change: Change, updated: DataFrame) -> None:
-        typed = updated.where("is_new").withColumns(rules.columns())
+        typed = rules.apply(updated.where("is_new"))
         change.append(CLEAN_RECORDS, typed.where(has_date()).select(*FIELDS))
 
     return StreamJob(sightings, write, "update")

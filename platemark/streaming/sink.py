@@ -1,15 +1,31 @@
 """Publishing each micro-batch of a stream to a store, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from platemark.sources.store import Change, Store
 from platemark.workspace import scratch_scope
 
 _LAST_MICRO_BATCH = "micro_batch"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams with state that can outgrow the heap, unless the session chose a store."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
 
 
 @dataclass(frozen=True)
@@ -39,13 +55,9 @@ class StreamJob:
             change.publish()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(publish)
-            .option("checkpointLocation", f"{store.root}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(publish)
+        with _state_on_disk(self.stream.sparkSession):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{store.root}/checkpoint")
 
     def catch_up(self, store: Store) -> None:
         """Process all that has arrived since the last run, and return when it is published."""

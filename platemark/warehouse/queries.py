@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemark.cleaning.records import STANDARD_RULES, blank_missing, clean, kept_rows
+from platemark.cleaning.records import (
+    STANDARD_RULES,
+    blank_missing,
+    clean,
+    dated_records,
+    kept_rows,
+)
 from platemark.operators.joins import lookup
 from platemark.operators.merging import union_all
 from platemark.operators.numbering import with_position
+from platemark.quality.screening import FACT_FIELDS
 from platemark.reports.joins import wide_facts
 from platemark.sources.store import Store
 from platemark.sources.tables import STAR_TABLES, read_draft, read_table
 from platemark.warehouse import dimensions, drafts, removal, summary
-from platemark.warehouse.loading import FACT_CONTENT, LOAD_ORDER, Load, highest_key, load_batches
+from platemark.warehouse.loading import LOAD_ORDER, Load, highest_key, load_batches
 from platemark.warehouse.tables import (
     LOCATIONS,
     RESTAURANTS,
@@ -36,7 +43,7 @@ def append_new_facts_only(spark: SparkSession, data_dir: str) -> DataFrame:
     added = load_batches(warehouse, raw, only_unseen=True).facts
     locations = star_of(warehouse.current()).locations
     placed = lookup(added, locations, ["location_id"], spread_by="inspection_id")
-    return placed.select("row_id", "batch_id", *FACT_CONTENT)
+    return placed.select("row_id", "batch_id", *FACT_FIELDS)
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +59,7 @@ def upsert_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = copy_warehouse(spark, data_dir)
     # A repeat never beats the row that it repeats, so removing repeats would be a wasted shuffle.
     raw = blank_missing(read_table(spark, data_dir, "raw_inspections"))
-    rows = kept_rows(raw.withColumns(STANDARD_RULES.columns()))
+    rows = kept_rows(STANDARD_RULES.apply(raw, ["inspection_date"]))
     current = warehouse.current().table(RESTAURANTS, VERSIONED_RESTAURANT)
     merged = warehouse.replace(RESTAURANTS, dimensions.merge_restaurants(current, rows))
     return merged.drop("batch_id")
@@ -100,13 +107,14 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the renamings and changes of cuisine that the restaurant table overwrites."""
-    versions = dimensions.restaurant_versions(clean(read_table(spark, data_dir, "raw_inspections")))
+    rows = dated_records(read_table(spark, data_dir, "raw_inspections"))
+    versions = dimensions.restaurant_versions(rows)
     return Store(spark, output_folder(spark, "history")).replace("restaurant_history", versions)
 
 
 def restaurant_best_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The details that most of a restaurant's rows agree on, and whether any disagree."""
-    return dimensions.best_records(clean(read_table(spark, data_dir, "raw_inspections")))
+    return dimensions.best_records(dated_records(read_table(spark, data_dir, "raw_inspections")))
 
 
 def update_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platemark.operators.joins import fits_broadcast, lookup
+from platemark.workspace import materialize
+
 # Low bits that each level of blocks spans. Unique ids give at most 2**16 rows per block and
 # 2**24 blocks per block of blocks; hashes are cut into 2**16 equally filled blocks.
 _ID_LEVELS = (16, 24)
 _HASH_LEVELS = (48,)
 _SPAN_BITS = 24
+_SPAN_LEVELS = (20,)
 
 
 def with_offset(
@@ -29,10 +33,9 @@ def with_offset(
 ) -> DataFrame:
     """Add the summed ``weight`` of all earlier rows of the same ``within`` group.
 
-    ``order`` names non-null integer columns that together are unique in a group. All but the
-    last should have few values, as batch numbers do.
+    ``order`` names non-null integer columns that together are unique in a group.
     """
-    return _with_offset(rows, name, weight, order, within, (), _ID_LEVELS)
+    return _offsets_by_block(rows, name, weight, order, within, _ID_LEVELS)
 
 
 def with_position(
@@ -47,58 +50,63 @@ def with_hashed_position(
 ) -> DataFrame:
     """Add each row's place, from 1, by ``first_by``, then a 64-bit hash, then its unique key."""
     keyed = rows.withColumn("_hash", hashed)
-    placed = _with_offset(keyed, name, F.lit(1), [*first_by, "_hash"], (), key, _HASH_LEVELS)
+    placed = _offsets_by_block(keyed, name, F.lit(1), [*first_by, "_hash"], (), _HASH_LEVELS, key)
     return placed.withColumn(name, F.col(name) + 1).drop("_hash")
 
 
-def key_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Reserve a range of keys for each block of rows, for use in ``with_ascending_key``."""
-    *major, last = order
-    blocks = rows.groupBy(*major, F.shiftright(last, _SPAN_BITS).alias("_span")).agg(
-        F.min(last).alias("_lowest"), (F.max(last) - F.min(last) + 1).alias("_width")
-    )
-    ranges = _with_offset(blocks, "_reserved", F.col("_width"), [*major, "_span"], (), (), (20,))
-    return ranges.drop("_width")
-
-
-def with_ascending_key(
-    rows: DataFrame, name: str, order: Sequence[str], ranges: DataFrame, above: int
-) -> DataFrame:
+def with_ascending_key(rows: DataFrame, name: str, order: Sequence[str], above: int) -> DataFrame:
     """Add unique keys over ``above`` that ascend with ``order`` but may have gaps.
 
-    A row's key is its distance from the start of its block, within the block's reserved range.
-    Unlike consecutive numbering, that needs neither a sort nor a shuffle of the rows.
+    Each block reserves as many keys as it spans, and a row's key is its distance from the start
+    of its block. Unlike consecutive numbering, that needs neither a sort nor a shuffle of the rows.
     """
     *major, last = order
+    block_key = [*major, "_span"]
     blocked = rows.withColumn("_span", F.shiftright(last, _SPAN_BITS))
-    key = F.col(last) - F.col("_lowest") + F.col("_reserved") + (above + 1)
-    return blocked.join(ranges, [*major, "_span"]).select(*rows.columns, key.alias(name))
+    blocks = blocked.groupBy(*block_key).agg(
+        F.min(last).alias("_lowest"), (F.max(last) - F.min(last) + 1).alias("_total")
+    )
+    ranges = materialize(_block_starts(blocks, block_key, (), _SPAN_LEVELS))
+    key = F.col(last) - F.col("_lowest") + F.col("_start") + (above + 1)
+    return lookup(blocked, ranges, block_key, spread_by=last).select(*rows.columns, key.alias(name))
+
 
+def _earlier(weight: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+    window = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(weight).over(window) - weight
 
-def _with_offset(
+
+def _offsets_by_block(
     rows: DataFrame,
     name: str,
     weight: Column,
     order: Sequence[str],
     within: Sequence[str],
-    ties: Sequence[str],
     levels: Sequence[int],
+    ties: Sequence[str] = (),
 ) -> DataFrame:
-    def earlier_in(group: Sequence[str]) -> Column:
-        window = Window.partitionBy(*group).orderBy(*order, *ties)
-        return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0)) - weight
-
-    if not levels:
-        return rows.withColumn(name, earlier_in(within))
-
-    *major, last = order
-    block, total, start = (f"_{part}{len(levels)}" for part in ("block", "total", "start"))
-    block_key = [*within, *major, block]
-    blocked = rows.withColumn(block, F.shiftright(F.col(last).cast("bigint"), levels[0]))
-    totals = blocked.groupBy(*block_key).agg(F.sum(weight).alias(total))
-    starts = _with_offset(totals, start, F.col(total), [*major, block], within, (), levels[1:])
+    """Cut the next level's bits off the last ordering column, or with none left, the column."""
+    *block_order, last = order
+    blocked, next_levels = rows, _ID_LEVELS
+    if levels:
+        block_order.append(f"_{last}_block")
+        high_bits = F.shiftright(F.col(last).cast("bigint"), levels[0])
+        blocked, next_levels = rows.withColumn(block_order[-1], high_bits), levels[1:]
+
+    block_key = [*within, *block_order]
+    totals = blocked.groupBy(*block_key).agg(F.sum(weight).alias("_total"))
+    starts = _block_starts(totals, block_order, within, next_levels)
     return (
-        blocked.withColumn(name, earlier_in(block_key))
-        .join(starts, block_key)
-        .select(*rows.columns, (F.col(start) + F.col(name)).alias(name))
+        blocked.withColumn("_inside", _earlier(weight, block_key, [last, *ties]))
+        .join(starts.drop("_total"), block_key)
+        .select(*rows.columns, (F.col("_start") + F.col("_inside")).alias(name))
     )
+
+
+def _block_starts(
+    totals: DataFrame, order: Sequence[str], within: Sequence[str], levels: Sequence[int]
+) -> DataFrame:
+    """Add ``_start`` to blocks with a ``_total``: in one window once they are known to be few."""
+    if fits_broadcast(totals) or (len(order) == 1 and not levels):
+        return totals.withColumn("_start", _earlier(F.col("_total"), within, order))
+    return _offsets_by_block(totals, "_start", F.col("_total"), order, within, levels)

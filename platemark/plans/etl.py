@@ -15,6 +15,7 @@ from platemark.sources.staging import stage_batches
 from platemark.sources.store import Store
 from platemark.warehouse.loading import Load, highest_key
 from platemark.warehouse.tables import load_log
+from platemark.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +47,12 @@ def load_files(
     An empty or unreadable batch stops before staging. Any other is staged even if the warehouse
     then refuses it, so that it can be examined. The load log records all of them.
     """
-    raw = parsed.ready_rows()
-    stage_batches(staging, raw)
-    return Load(warehouse.begin(), rules).add_batches(raw, parsed.skipped_batches()).publish()
+    skipped = materialize(parsed.skipped_batches())
+    ready = parsed.without(skipped)
+    _, raw = side_by_side(
+        warehouse.spark, lambda: stage_batches(staging, ready.records()), ready.raw_rows
+    )
+    return Load(warehouse.begin(), rules).add_batches(raw, skipped).publish()
 
 
 def run_etl(

@@ -8,7 +8,7 @@ from platemark.plans import etl, ingestion, reporting
 from platemark.plans.rebuild import rebuild
 from platemark.quality.screening import refusal_reason, screen
 from platemark.reports.joins import wide_facts
-from platemark.sources.csv_text import ParsedFiles, file_records
+from platemark.sources.csv_text import ParsedFiles
 from platemark.sources.store import Store
 from platemark.sources.tables import read_table, table_path
 from platemark.warehouse.loading import Load, load_batches
@@ -25,7 +25,7 @@ def ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ETL on the landed batches; return the facts it added, with their dimensions."""
     warehouse = copy_warehouse(spark, data_dir)
-    parsed = ParsedFiles(file_records(read_table(spark, data_dir, "landed_files")))
+    parsed = ParsedFiles.stored(read_table(spark, data_dir, "landed_files"))
     load = etl.load_files(parsed, Store(spark, output_folder(spark, "staging")), warehouse)
     return wide_facts(star_of(warehouse.current())._replace(facts=load.facts.drop("row_id")))
 

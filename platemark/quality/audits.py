@@ -1,13 +1,13 @@
 """Accounts of incoming batches, and comparison of the warehouse with its source."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platemark.cleaning.records import blank_missing, cleaning_counts
-from platemark.functions.dates import service_day
-from platemark.functions.inspections import VISIT
+from platemark.functions.dates import month_start, parse_date, service_day
+from platemark.functions.inspections import NOT_YET_VISITED, VISIT, day_literal
 from platemark.quality.screening import refusal_reason
-from platemark.schemas import FIELDS
+from platemark.schemas import FACT, FIELDS, column_names
 
 
 def batch_accounts(screened: DataFrame) -> DataFrame:
@@ -70,3 +70,34 @@ def reconcile(source: DataFrame, facts: DataFrame) -> DataFrame:
         .where(F.col("source_records") != F.col("facts"))
         .withColumn("status", status)
     )
+
+
+def doubled_facts(facts: DataFrame) -> DataFrame:
+    """Each content that is stored under several ids, with the lowest and the highest of them."""
+    content = [name for name in column_names(FACT) if name != "inspection_id"]
+    return (
+        facts.groupBy(*content)
+        .agg(
+            F.min("inspection_id").alias("first_id"),
+            F.max("inspection_id").alias("last_id"),
+            F.count("*").alias("copies"),
+        )
+        .where(F.col("copies") > 1)
+        .select("first_id", "last_id", *VISIT, "copies")
+    )
+
+
+def arrival_delays(raw: DataFrame) -> DataFrame:
+    """Per batch, its rows by calendar months from visit to landing, with the running share."""
+    visited = F.nullif(parse_date(F.col("inspection_date")), day_literal(NOT_YET_VISITED))
+    months_late = F.months_between("landed_in", month_start(visited)).cast("int")
+    batch = Window.partitionBy("batch_id")
+    so_far = F.sum("raw_rows").over(batch.orderBy("months_late")) / F.sum("raw_rows").over(batch)
+    return (
+        raw.groupBy("batch_id", month_start("landed_at").alias("landed_in"), "inspection_date")
+        .count()
+        .groupBy("batch_id", months_late.alias("months_late"))
+        .agg(F.sum("count").alias("raw_rows"))
+        .where(F.isnotnull("months_late"))
+        .withColumn("share_so_far", so_far)
+    )

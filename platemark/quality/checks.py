@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platemark.operators.constraints import (
@@ -22,18 +22,8 @@ class IntegrityError(Exception):
 
 def clashing_keys(star: Star) -> DataFrame:
     """Each unique key that several rows have: its rule, its one or two parts, and the rows."""
-
-    def clashes(rows: DataFrame, rule: str, key: Sequence[str]) -> DataFrame:
-        parts = F.array(*(F.col(name).cast("string") for name in key))
-        return duplicate_keys(rows, key).select(
-            F.lit(rule).alias("rule_name"),
-            F.get(parts, 0).alias("key_1"),
-            F.get(parts, 1).alias("key_2"),
-            "copies",
-        )
-
     return union_all(
-        clashes(rows, rule, key)
+        duplicate_keys(rows, key).select(F.lit(rule).alias("rule_name"), *_key_parts(key), "copies")
         for rows, keys in zip(star, STAR_KEYS)
         for rule, key in keys.unique.items()
     )
@@ -84,8 +74,31 @@ def overlong_texts(star: Star, names: Sequence[str] = STAR_TABLES) -> DataFrame:
 
 
 def require_sound_keys(star: Star) -> None:
-    """Raise ``IntegrityError`` if any key of the star clashes or dangles."""
-    findings = clashing_keys(star).select("rule_name").union(dangling_keys(star).select("rule_name"))
-    broken = dict(findings.groupBy("rule_name").count().collect())
+    """Raise ``IntegrityError`` unless every key that the star has or uses is on exactly one row.
+
+    This covers ``clashing_keys`` and ``dangling_keys`` in a single aggregate.
+    """
+
+    def mentions(rows: DataFrame, rule: str, key: Sequence[str], owners: int) -> DataFrame:
+        constants = {"rule_name": F.lit(rule), "owners": F.lit(owners)}
+        return rows.dropna(subset=key).select(*_key_parts(key)).withColumns(constants)
+
+    owned = (
+        mentions(rows, rule, key, owners=1)
+        for rows, keys in zip(star, STAR_KEYS)
+        for rule, key in keys.unique.items()
+    )
+    used = (
+        mentions(star.facts, "restaurant_key", ["restaurant_id"], owners=0),
+        mentions(star.facts, "location_key", ["location_id"], owners=0),
+    )
+    keys = union_all([*owned, *used]).groupBy("rule_name", "key_1", "key_2")
+    unsound = keys.agg(F.sum("owners").alias("owners")).where(F.col("owners") != 1)
+    broken = dict(unsound.groupBy("rule_name").count().collect())
     if broken:
-        raise IntegrityError(f"keys that break each rule: {broken}")
+        raise IntegrityError(f"keys that clash or dangle, by rule: {broken}")
+
+
+def _key_parts(key: Sequence[str]) -> list[Column]:
+    parts = F.array(*(F.col(name).cast("string") for name in key))
+    return [F.get(parts, 0).alias("key_1"), F.get(parts, 1).alias("key_2")]

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platemark.cleaning.records import distinct_records
 from platemark.quality import audits, checks
 from platemark.quality.screening import screen
-from platemark.sources.csv_text import ParsedFiles, file_records
+from platemark.sources.csv_text import ParsedFiles, split_files
 from platemark.sources.tables import DRAFT_TABLES, read_draft, read_table
 
 
@@ -36,7 +36,7 @@ def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed batch is worth starting a load for."""
-    return ParsedFiles(file_records(read_table(spark, data_dir, "landed_files"))).batches()
+    return ParsedFiles(split_files(read_table(spark, data_dir, "landed_files"))).batches()
 
 
 def batch_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +54,13 @@ def reconcile_source_with_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a fresh pull from the service and the warehouse disagree, visit by visit."""
     source = read_table(spark, data_dir, "api_records")
     return audits.reconcile(source, read_table(spark, data_dir, "fact_inspection"))
+
+
+def doubled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts that replayed or overlapping loads have doubled, and that inflate every report."""
+    return audits.doubled_facts(read_table(spark, data_dir, "fact_inspection"))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each waiting batch's rows are, and so how long a month's figures keep changing."""
+    return audits.arrival_delays(read_table(spark, data_dir, "raw_inspections"))

@@ -5,6 +5,8 @@ inside the quoted fields of CRLF files. Two patterns do the splitting instead, i
 backslash is an ordinary character, and so is a quote that does not open a field.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,28 +20,16 @@ from platemark.workspace import materialize
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
+_FILE = ["batch_id", "file_id"]
 
-def record_texts(content: Column) -> Column:
-    """The text of each record in a file, the header first; empty lines give none."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
+def _cells(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
-def split_records(records: DataFrame) -> DataFrame:
-    """Replace the ``text`` of each record by the ten fields, and a flag for ``extra_fields``.
 
-    Short records are padded with nulls, and missing-value tokens become null.
-    """
-    cells = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    others = [name for name in records.columns if name != "text"]
-    return (
-        records.withColumn("cells", cells)
-        .select(
-            *others,
-            (F.array_size("cells") > len(FIELDS)).alias("extra_fields"),
-            *(_unquote(F.get("cells", place)).alias(name) for place, name in enumerate(FIELDS)),
-        )
-        .withColumns({name: null_if_missing(name) for name in FIELDS})
-    )
+def _fits(cells: Column, record_no: Column) -> Column:
+    """Whether a record has no more than ten fields. The header may have any number."""
+    return (record_no == 0) | (F.size(cells) <= len(FIELDS))
 
 
 def _unquote(cell: Column) -> Column:
@@ -47,53 +37,73 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
 
 
-def file_records(files: DataFrame) -> DataFrame:
-    """From files (``batch_id``, ``file_id``, ``content``) to each record's number and ``text``.
+def _with_fields(records: DataFrame) -> DataFrame:
+    fields = (_unquote(F.get("cells", place)).alias(name) for place, name in enumerate(FIELDS))
+    spread = records.select(*_FILE, "records", "readable", "record_no", *fields)
+    return spread.withColumns({name: null_if_missing(name) for name in FIELDS})
 
-    The header is record 0. A file without any text gets that row too, so that it is not lost.
+
+def split_files(files: DataFrame) -> DataFrame:
+    """From files (``batch_id``, ``file_id``, ``content``) to numbered records, without a shuffle.
+
+    Short records are padded with nulls, and missing-value tokens become null. Every row also says
+    how many ``records`` its file has and whether it is ``readable``, which means that none has
+    more than ten fields. Each file has a row with ``record_no`` 0, which stands for its header.
     """
-    exploded = F.posexplode_outer(record_texts(F.col("content"))).alias("record_no", "text")
-    numbered = files.select("batch_id", "file_id", exploded)
-    return numbered.withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("bigint"))
+    texts = F.regexp_extract_all("content", F.lit(_RECORD), 0)
+    parsed = files.select(*_FILE, F.transform(texts, _cells).alias("all_cells"))
+    judged = parsed.withColumns(
+        {
+            "records": F.greatest(F.size("all_cells") - 1, F.lit(0)).cast("bigint"),
+            "readable": ~F.array_contains(F.transform("all_cells", _fits), False),
+        }
+    )
+    records = judged.select("*", F.posexplode_outer("all_cells").alias("place", "cells"))
+    record_no = F.coalesce("place", F.lit(0)).cast("bigint")
+    return _with_fields(records.withColumn("record_no", record_no))
 
 
-def line_records(lines: DataFrame) -> DataFrame:
-    """Like ``file_records``, for files that are too large to be one value or one task's work.
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Like ``split_files``, for files that are too large to be one value or one task's work.
 
-    ``lines`` is a stored table of each file's ``line`` texts, split at LF and ordered by ``split``
+    ``lines`` is a stored table of each file's ``line`` texts, cut at LF and ordered by ``split``
     and ``place``. A line starts a record if an even number of quotes comes before it, which is a
     running total. Unlike in small files, every quote must therefore belong to a quoted field.
     """
-    file, order = ["batch_id", "file_id"], ["split", "place"]
+    order = ["split", "place"]
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     starts = F.col("quotes_before") % 2 == 0
-    marked = with_offset(lines, "quotes_before", quotes, order, file)
+    marked = with_offset(lines, "quotes_before", quotes, order, _FILE)
     marked = materialize(marked.where(~(starts & F.col("line").isin("", "\r"))))
 
     record_no = F.col("starts_before") + starts.cast("int") - 1
     joined = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "line")))["line"], "\n")
-    return (
-        with_offset(marked, "starts_before", starts.cast("int"), order, file)
-        .groupBy(*file, record_no.alias("record_no"))
-        .agg(F.regexp_replace(joined, r"\r\z", "").alias("text"))
+    records = materialize(
+        with_offset(marked, "starts_before", starts.cast("int"), order, _FILE)
+        .groupBy(*_FILE, record_no.alias("record_no"))
+        .agg(_cells(F.regexp_replace(joined, r"\r\z", "")).alias("cells"))
+    )
+    files = records.groupBy(*_FILE).agg(
+        F.max("record_no").alias("records"),
+        F.bool_and(_fits(F.col("cells"), F.col("record_no"))).alias("readable"),
     )
+    return _with_fields(lookup(records, materialize(files), _FILE, spread_by="record_no"))
 
 
+@dataclass(frozen=True)
 class ParsedFiles:
-    """CSV files that were split once, to be checked, staged and loaded from the same records.
+    """Views of the result of ``split_files``, which should be stored if several are used."""
 
-    A file is unreadable if one of its records has more than ten fields.
-    """
+    split: DataFrame
 
-    def __init__(self, numbered_texts: DataFrame):
-        self._split = materialize(split_records(numbered_texts))
-        is_record = F.col("record_no") > 0
-        self.files = materialize(
-            self._split.groupBy("batch_id", "file_id").agg(
-                F.count_if(is_record).alias("records"),
-                (F.count_if(is_record & F.col("extra_fields")) == 0).alias("readable"),
-            )
-        )
+    @classmethod
+    def stored(cls, files: DataFrame) -> "ParsedFiles":
+        """Split files once, to check, stage and load them from the same records."""
+        return cls(materialize(split_files(files)))
+
+    def files(self) -> DataFrame:
+        """Each file's number of ``records``, and whether it is ``readable``."""
+        return self.split.where(F.col("record_no") == 0).select(*_FILE, "records", "readable")
 
     def batches(self) -> DataFrame:
         """Each batch's counts and ``status``: ``unreadable``, ``empty`` or ``ready``."""
@@ -103,13 +113,17 @@ class ParsedFiles:
             .when(F.col("records") == 0, "empty")
             .otherwise("ready")
         )
-        counted = self.files.groupBy("batch_id").agg(
-            F.count("*").alias("files"),
-            F.count_if(~readable).alias("unreadable_files"),
-            F.count_if(readable & (F.col("records") == 0)).alias("empty_files"),
-            F.sum(F.when(readable, F.col("records")).otherwise(0)).alias("records"),
+        return (
+            self.files()
+            .groupBy("batch_id")
+            .agg(
+                F.count("*").alias("files"),
+                F.count_if(~readable).alias("unreadable_files"),
+                F.count_if(F.col("records") == 0).alias("empty_files"),
+                F.sum(F.when(readable, F.col("records")).otherwise(0)).alias("records"),
+            )
+            .withColumn("status", status)
         )
-        return counted.withColumn("status", status)
 
     def skipped_batches(self) -> DataFrame:
         """The ``batch_id`` and ``status`` of the batches that are not ``ready``."""
@@ -117,17 +131,17 @@ class ParsedFiles:
 
     def records(self) -> DataFrame:
         """The records of all readable files."""
-        records = self._records_of(self.files.where("readable"))
+        records = self.split.where(F.col("readable") & (F.col("record_no") > 0))
         return records.select("file_id", "record_no", "batch_id", *FIELDS)
 
-    def ready_rows(self) -> DataFrame:
-        """The ``ready`` batches as raw rows; ``row_id`` follows file order, then record order."""
-        ready = self.batches().where(F.col("status") == "ready").select("batch_id")
-        files = lookup(self.files, ready, ["batch_id"], spread_by="file_id", how="left_semi")
-        starts = with_offset(files, "before", F.col("records"), ["file_id"], ["batch_id"])
-        row_id = (F.col("before") + F.col("record_no")).alias("row_id")
-        return self._records_of(materialize(starts)).select(row_id, "batch_id", *FIELDS)
+    def without(self, batches: DataFrame) -> "ParsedFiles":
+        """The files of all other batches."""
+        kept = lookup(self.split, batches, ["batch_id"], spread_by="file_id", how="left_anti")
+        return ParsedFiles(kept)
 
-    def _records_of(self, files: DataFrame) -> DataFrame:
-        records = self._split.where(F.col("record_no") > 0)
-        return lookup(records, files, ["batch_id", "file_id"], spread_by="record_no")
+    def raw_rows(self) -> DataFrame:
+        """The records with a ``row_id`` that follows their batch's file order, then record order."""
+        starts = with_offset(self.files(), "before", F.col("records"), ["file_id"], ["batch_id"])
+        placed = lookup(self.records(), materialize(starts), _FILE, spread_by="record_no")
+        row_id = (F.col("before") + F.col("record_no")).alias("row_id")
+        return placed.select(row_id, "batch_id", *FIELDS)

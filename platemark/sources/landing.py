@@ -11,7 +11,7 @@ from platemark import files
 from platemark.functions.dates import batch_stamp
 from platemark.operators.joins import lookup
 from platemark.schemas import FIELDS, RECORD
-from platemark.sources.csv_text import ParsedFiles, file_records, line_records
+from platemark.sources.csv_text import ParsedFiles, split_files, split_lines
 from platemark.workspace import materialize
 
 BATCH_PREFIX = "raw_restaurant_data"
@@ -79,7 +79,7 @@ def read_batches(
 
     contents = found.where(is_small).select(uri, F.col("content").cast("string"))
     without_files = listing.where(F.isnull("uri")).withColumn("content", F.lit(""))
-    records = file_records(contents.join(listing, "uri").unionByName(without_files))
+    records = split_files(contents.join(listing, "uri").unionByName(without_files))
     if not listing.where(F.col("length") > whole_file_bytes).isEmpty():
         lines = spark.read.text(paths, lineSep="\n").where(~is_small)
         lines = lines.select(
@@ -88,8 +88,8 @@ def read_batches(
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),
         )
-        records = records.unionByName(line_records(materialize(lines.join(listing, "uri"))))
-    return ParsedFiles(records)
+        records = records.unionByName(split_lines(materialize(lines.join(listing, "uri"))))
+    return ParsedFiles(materialize(records))
 
 
 def _file_listing(found: DataFrame, locations: Mapping[int, str]) -> DataFrame:

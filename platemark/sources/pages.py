@@ -83,6 +83,26 @@ def scan_pages(pages: DataFrame, target: int | None = None) -> DataFrame:
     return records if target is None else records.where(F.col("record_no") <= target)
 
 
+def run_outcomes(pages: DataFrame) -> DataFrame:
+    """Per run: its requests and retries, the pages and records that count, and why it ended."""
+    requests = pages.groupBy("run_id").agg(
+        F.count("*").alias("requests"),
+        (F.count("*") - F.countDistinct("page_offset")).alias("retries"),
+    )
+    ended_by = (
+        F.when(F.bool_or(F.isnull("records")), "failed_page")
+        .when(F.min("records") == 0, "empty_page")
+        .otherwise("last_request")
+    )
+    yields = _page_index(pages).groupBy("run_id").agg(
+        F.count_if(F.col("records") > 0).alias("pages"),
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+        ended_by.alias("ended_by"),
+        F.max("page_offset").alias("last_offset"),
+    )
+    return requests.join(yields, "run_id")
+
+
 def _page_index(pages: DataFrame) -> DataFrame:
     """The standing pages up to and including each run's last, with the records before each."""
     standing = materialize(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platemark.operators.joins import lookup
 from platemark.reports.joins import wide_facts
 from platemark.sources import catalog, landing, layout, pages, service, staging
-from platemark.sources.csv_text import ParsedFiles, file_records
+from platemark.sources.csv_text import ParsedFiles
 from platemark.sources.database import Database
 from platemark.sources.store import Store
 from platemark.sources.tables import read_star, read_table
@@ -31,6 +31,11 @@ def fetch_live_pages(spark: SparkSession, data_dir: str, target: int | None = No
     return pages.scan_pages(service.fetch_pages(recorded, recorded.runs(), target), target)
 
 
+def service_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each logged run went, so that a partial batch is not mistaken for a complete one."""
+    return pages.run_outcomes(read_table(spark, data_dir, "api_pages"))
+
+
 def map_api_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's records under the landed field names, with no value absent."""
     return pages.to_landed_fields(read_table(spark, data_dir, "api_records"))
@@ -38,8 +43,8 @@ def map_api_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every readable landed file. The other files are reported."""
-    parsed = ParsedFiles(file_records(read_table(spark, data_dir, "landed_files")))
-    unreadable = parsed.files.where(~F.col("readable")).select("batch_id", "file_id")
+    parsed = ParsedFiles.stored(read_table(spark, data_dir, "landed_files"))
+    unreadable = parsed.files().where(~F.col("readable")).select("batch_id", "file_id")
     report_findings(unreadable, "unreadable_files")
     return parsed.records()
 

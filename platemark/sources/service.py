@@ -137,7 +137,8 @@ def fetch_pages(
     answer at all. The number of pages is not known ahead, so they are requested in growing waves.
     Each wave is stored as it arrives: a lost executor never makes a later step fetch again.
     """
-    progress = runs.select("run_id", "page_limit", F.lit(0).alias("page"), F.lit(0).alias("held"))
+    page_limit = F.greatest("page_limit", F.lit(1)).alias("page_limit")
+    progress = runs.select("run_id", page_limit, F.lit(0).alias("page"), F.lit(0).alias("held"))
     waves, wave_size = [], first_wave
     while not (waves and progress.isEmpty()):
         wanted = F.lit(wave_size)

@@ -1,15 +1,4 @@
-WITH standing AS (
-    SELECT run_id, page_offset,
-           CASE WHEN http_status = 200 AND json_valid(body) THEN
-               CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END END AS items
-    FROM api_pages
-    QUALIFY request_id = max(request_id) OVER (PARTITION BY run_id, page_offset)
-), reached AS (
-    SELECT * FROM standing
-    QUALIFY bool_and(coalesce(len(items) > 0 AND len(items) = len(
-        list_filter(items, lambda item: json_type(item) = 'OBJECT')), false)
-    ) OVER (PARTITION BY run_id ORDER BY page_offset)
-)
+-- uses: reached_pages
 SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY page_offset, place) AS record_no,
        item ->> 'camis' AS camis, item ->> 'dba' AS dba, item ->> 'boro' AS boro,
        item ->> 'zipcode' AS zipcode, item ->> 'cuisine_description' AS cuisine_description,
@@ -18,5 +7,5 @@ SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY page_offset, plac
        item ->> 'critical_flag' AS critical_flag
 FROM (
     SELECT run_id, page_offset, unnest(items) AS item, generate_subscripts(items, 1) AS place
-    FROM reached
+    FROM reached_pages
 )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platemark.cleaning.records import STANDARD_RULES, CleaningRules, blank_missing, has_date
 from platemark.schemas import FIELDS
-from platemark.sources.csv_text import ParsedFiles, file_records
+from platemark.sources.csv_text import ParsedFiles
 from platemark.sources.store import Change
 from platemark.streaming.sink import StreamJob
 from platemark.warehouse.loading import Load
@@ -42,7 +42,7 @@ def star_load(files: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Stream
     """
 
     def write(change: Change, arrived: DataFrame) -> None:
-        parsed = ParsedFiles(file_records(arrived.withColumn("batch_id", F.col("file_id"))))
+        parsed = ParsedFiles.stored(arrived.withColumn("batch_id", F.col("file_id")))
         raw = parsed.records().withColumnRenamed("record_no", "row_id")
         Load(change, rules).add_batches(raw, parsed.skipped_batches()).report()
 

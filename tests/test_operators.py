@@ -58,7 +58,14 @@ def scattered_rows():
     return [(draw.choice([-1, 2, 9]), key, draw.randrange(4)) for key in ids]
 
 
+@pytest.fixture(params=["10MB", "-1"], ids=["few blocks", "many blocks"])
+def any_size(spark, request):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
+@pytest.mark.usefixtures("any_size")
 def test_offsets_and_positions(spark, partitions):
     rows = scattered_rows()
     table = frame(spark, "part bigint, id bigint, weight int", rows).repartition(partitions)
@@ -76,10 +83,10 @@ def test_hashed_positions_survive_equal_hashes(spark):
     assert sorted(row.place for row in placed.collect()) == list(range(1, 51))
 
 
+@pytest.mark.usefixtures("any_size")
 def test_ascending_keys(spark):
     table = frame(spark, "part bigint, id bigint, weight int", scattered_rows())
-    order = ["part", "id"]
-    keyed = numbering.with_ascending_key(table, "key", order, numbering.key_ranges(table, order), 40)
+    keyed = numbering.with_ascending_key(table, "key", ["part", "id"], above=40)
     keys = [row.key for row in sorted(keyed.collect())]
     assert len(keys) == table.count()
     assert keys == sorted(set(keys))

@@ -48,7 +48,7 @@ def test_a_location_is_a_file_or_a_folder_and_may_be_empty(spark, tmp_path):
     locations = {1: str(tmp_path / "one.csv"), 2: f"{tmp_path}/nothing/"}
     parsed = landing.read_batches(spark, locations)
     assert parsed.skipped_batches().collect() == [(2, "empty")]
-    rows = parsed.ready_rows().select("row_id", "name", "borough")
+    rows = parsed.raw_rows().select("row_id", "name", "borough")
     assert sorted(rows.collect()) == [(1, 'The 5" Pan', "a\rb"), (2, "x", None)]
 
 

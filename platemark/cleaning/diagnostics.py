@@ -11,13 +11,13 @@ from platemark.cleaning.records import (
     STANDARD_RULES,
     blank_missing,
     dated_records,
-    distinct_records,
+    merge_copies,
+    with_fingerprint,
 )
 from platemark.functions.dates import DAY_FIRST_SLASHES, date_reading, month_label, parse_date
 from platemark.functions.scores import coerce_score, score_outcome
 from platemark.functions.text import null_if_missing
 from platemark.operators.joins import lookup
-from platemark.schemas import FIELDS
 from platemark.workspace import materialize
 
 STANDARDIZED_FIELDS = ("name", "borough", "category", "zipcode")
@@ -52,40 +52,33 @@ def score_spellings(raw: DataFrame) -> DataFrame:
 
 def standard_values(raw: DataFrame) -> DataFrame:
     """Each clean name, borough, category and zip code with its rows and raw ``spellings``."""
-    cleaned = STANDARD_RULES.columns()
-    clean_value = F.coalesce(
-        *(F.when(F.col("field") == name, cleaned[name]) for name in STANDARDIZED_FIELDS)
+    by_own_rule = (
+        F.when(F.col("field") == field, STANDARD_RULES.value(field, "text"))
+        for field in STANDARDIZED_FIELDS
     )
     return (
         blank_missing(raw)
         .unpivot([], list(STANDARDIZED_FIELDS), "field", "text")
         .groupBy("field", "text")
         .count()
-        .withColumns(dict.fromkeys(STANDARDIZED_FIELDS, F.col("text")))
-        .groupBy("field", clean_value.alias("clean_value"))
+        .groupBy("field", F.coalesce(*by_own_rule).alias("clean_value"))
         .agg(F.sum("count").alias("raw_rows"), F.count("*").alias("spellings"))
     )
 
 
 def repeated_records(raw: DataFrame) -> DataFrame:
-    """Records that were delivered more than once, in one batch or in several.
-
-    Batches are compared by the SHA-256 digests of their records, so the texts are shuffled once.
-    """
-    digest = F.unhex(F.sha2(F.to_json(F.array(*FIELDS)), 256))
-    first = F.min(F.struct("batch_id", "row_id"))
+    """Records that were delivered more than once, in one batch or in several."""
     return (
-        distinct_records(raw)
-        .groupBy("restaurant_id", digest)
-        .agg(first.alias("first"), F.sum("copies").alias("copies"), F.count("*").alias("batches"))
-        .where(F.col("copies") > 1)
-        .select(
-            F.col("first.row_id").alias("first_row_id"),
-            F.col("first.batch_id").alias("first_batch_id"),
-            "restaurant_id",
-            "copies",
-            "batches",
+        merge_copies(with_fingerprint(raw), "fingerprint", "restaurant_id")
+        .groupBy("fingerprint", "restaurant_id")
+        .agg(
+            F.min_by("row_id", "batch_id").alias("first_row_id"),
+            F.min("batch_id").alias("first_batch_id"),
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("batches"),
         )
+        .where(F.col("copies") > 1)
+        .select("first_row_id", "first_batch_id", "restaurant_id", "copies", "batches")
     )
 
 
@@ -146,15 +139,14 @@ def ambiguous_date_impact(raw: DataFrame) -> DataFrame:
 
 def zero_fill_bias(raw: DataFrame) -> DataFrame:
     """Each category's mean score with and without the rows whose score had to be set to 0."""
-    cleaned = STANDARD_RULES.columns()
     records = F.sum("count")
     filled = F.sum(F.when(score_outcome(F.col("score")) == "ok", 0).otherwise(F.col("count")))
-    points = F.sum(cleaned["score"] * F.col("count"))
+    points = F.sum(STANDARD_RULES.value("score") * F.col("count"))
     return (
-        dated_records(raw)
+        dated_records(raw, "category", "score")
         .groupBy("category", "score")
         .count()
-        .groupBy(cleaned["category"].alias("category"))
+        .groupBy(STANDARD_RULES.value("category").alias("category"))
         .agg(
             records.alias("records"),
             filled.alias("filled"),

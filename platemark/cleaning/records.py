@@ -1,6 +1,10 @@
-"""The cleaning steps. Raw rows have ``batch_id``, ``row_id`` and the ten text fields."""
+"""The cleaning steps. Raw rows have ``batch_id``, ``row_id`` and the ten text fields.
 
-from collections.abc import Collection
+Repeats are found before values are cleaned, so two spellings of one record both stay. Copies are
+merged in each task ahead of the shuffle, however many there are.
+"""
+
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +13,11 @@ from pyspark.sql import functions as F
 from platemark.functions.dates import MONTH_FIRST, Spelling, parse_date
 from platemark.functions.inspections import NO_GRADE, NO_NAME, NO_VIOLATION, NO_ZIPCODE, UNKNOWN
 from platemark.functions.scores import coerce_score
-from platemark.functions.text import null_if_missing, strip_float_marks, title_case
+from platemark.functions.text import fingerprint, null_if_missing, strip_float_marks, title_case
 from platemark.schemas import FIELDS
 
-# Title-cased categories that name no cuisine.
-_EMPTY_CATEGORIES = ("Nan", "None")
+# Categories that name no cuisine, in whatever case they are written.
+_EMPTY_CATEGORIES = ("nan", "none")
 
 
 @dataclass(frozen=True)
@@ -28,23 +32,31 @@ class CleaningRules:
     score_fill: int | None = 0
     date_spellings: tuple[Spelling, ...] = MONTH_FIRST
 
-    def columns(self) -> dict[str, Column]:
-        """The clean value of each field that changes, from the raw column of the same name."""
-        category = title_case(F.coalesce("category", F.lit(UNKNOWN)))
-        return {
-            "name": F.coalesce(title_case(F.col("name")), F.lit(self.missing_label)),
-            "borough": F.coalesce(title_case(F.col("borough")), F.lit(self.missing_label)),
-            "zipcode": strip_float_marks(F.coalesce("zipcode", F.lit(NO_ZIPCODE))),
-            "category": F.when(category.isin(*_EMPTY_CATEGORIES), UNKNOWN).otherwise(category),
-            "inspection_date": parse_date(F.col("inspection_date"), self.date_spellings),
-            "score": coerce_score(F.col("score"), self.score_fill),
-            "grade": F.coalesce("grade", F.lit(NO_GRADE)),
-            "violation_description": F.coalesce("violation_description", F.lit(NO_VIOLATION)),
-        }
-
-    def apply(self, records: DataFrame, fields: Collection[str] = FIELDS) -> DataFrame:
+    def value(self, field: str, column: str | None = None) -> Column:
+        """The clean value of a field, from the raw column of its name or another ``column``."""
+        text = F.col(column or field)
+        match field:
+            case "name" | "borough":
+                return F.coalesce(title_case(text), F.lit(self.missing_label))
+            case "category":
+                names_cuisine = ~F.lower(text).isin(*_EMPTY_CATEGORIES)
+                return F.when(names_cuisine, title_case(text)).otherwise(UNKNOWN)
+            case "zipcode":
+                return strip_float_marks(F.coalesce(text, F.lit(NO_ZIPCODE)))
+            case "inspection_date":
+                return parse_date(text, self.date_spellings)
+            case "score":
+                return coerce_score(text, self.score_fill)
+            case "grade":
+                return F.coalesce(text, F.lit(NO_GRADE))
+            case "violation_description":
+                return F.coalesce(text, F.lit(NO_VIOLATION))
+            case _:
+                return text
+
+    def apply(self, records: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
         """Clean the chosen fields of records that have null for their missing values."""
-        return records.withColumns({k: v for k, v in self.columns().items() if k in fields})
+        return records.withColumns({field: self.value(field) for field in fields})
 
 
 STANDARD_RULES = CleaningRules()
@@ -55,14 +67,23 @@ def blank_missing(records: DataFrame) -> DataFrame:
     return records.withColumns({name: null_if_missing(name) for name in FIELDS})
 
 
-def distinct_records(raw: DataFrame) -> DataFrame:
-    """Each batch's different records, with the first ``row_id`` and the number of ``copies``.
+def with_fingerprint(raw: DataFrame) -> DataFrame:
+    """``blank_missing``, plus a ``fingerprint`` that the repeats of a record share."""
+    return blank_missing(raw).withColumn("fingerprint", fingerprint(FIELDS))
+
+
+def merge_copies(records: DataFrame, *columns: str) -> DataFrame:
+    """Each batch's different ``columns``, with the first ``row_id`` and the number of ``copies``.
 
-    Records are compared before their values are cleaned, so two spellings of one record both
-    stay. Copies are merged in each task before the shuffle, however many there are.
+    A job that needs few fields names those and the ``fingerprint``, and shuffles no others.
     """
-    records = blank_missing(raw).groupBy("batch_id", *FIELDS)
-    return records.agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
+    merged = records.groupBy("batch_id", *columns)
+    return merged.agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
+
+
+def distinct_records(raw: DataFrame) -> DataFrame:
+    """Each batch's different records in full, with null for their missing values."""
+    return merge_copies(blank_missing(raw), *FIELDS)
 
 
 def typed_records(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
@@ -72,7 +93,7 @@ def typed_records(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Data
 
 def has_date() -> Column:
     """True for a typed record that cleaning keeps."""
-    return F.col("inspection_date").isNotNull()
+    return F.isnotnull("inspection_date")
 
 
 def kept_rows(typed: DataFrame) -> DataFrame:
@@ -85,12 +106,14 @@ def clean(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     return kept_rows(typed_records(raw, rules))
 
 
-def dated_records(raw: DataFrame) -> DataFrame:
-    """The records that cleaning keeps, with their values still uncleaned.
+def dated_records(raw: DataFrame, *fields: str) -> DataFrame:
+    """The rows that cleaning keeps, with only the given fields, and those still uncleaned.
 
-    For jobs that can reduce them first, and so run the rules on far fewer values.
+    For jobs that can reduce the rows first, and so run the rules on far fewer values.
     """
-    return distinct_records(raw.where(parse_date(F.col("inspection_date")).isNotNull()))
+    dated = raw.where(F.isnotnull(STANDARD_RULES.value("inspection_date")))
+    records = merge_copies(with_fingerprint(dated), "fingerprint", *fields)
+    return records.select("row_id", "batch_id", *fields)
 
 
 def cleaning_counts() -> list[Column]:

@@ -1,4 +1,7 @@
-"""Missing values, letter case, zip codes and text lengths."""
+"""Missing values, letter case, zip codes, text lengths and fingerprints."""
+
+from collections.abc import Sequence
+from string import ascii_letters
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +30,9 @@ MISSING_TOKENS = (
 )
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+# A character without case, other than a space. The first class passes over plain text quickly.
+_UNCASED = f"[[^{ascii_letters} ]&&[^{_CASED}]]"
+_WORD_BREAK = "\0 "
 
 
 def null_if_missing(name: str) -> Column:
@@ -38,12 +44,11 @@ def null_if_missing(name: str) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise each run of cased letters: ``COOK'S 5TH`` becomes ``Cook'S 5Th``.
 
-    ``initcap`` starts words only after a space. That is enough for plain letters and spaces;
-    any other text is cut into runs first.
+    ``initcap`` starts words only after a space, so it is shown one after every other uncased
+    character. These breaks begin with an uncased mark, which keeps them apart from the text's own.
     """
-    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+[^{_CASED}]*|[^{_CASED}]+"), 0)
-    by_run = F.array_join(F.transform(runs, F.initcap), "")
-    return F.when(text.rlike(r"\A[A-Za-z ]*+\z"), F.initcap(text)).otherwise(by_run)
+    capitalised = F.initcap(F.regexp_replace(text, _UNCASED, f"$0{_WORD_BREAK}"))
+    return F.replace(capitalised, F.lit(_WORD_BREAK))
 
 
 def fold_name(name: Column) -> Column:
@@ -64,3 +69,14 @@ def stored_length(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The words of a text, case folded. A script without case is set off from its neighbours."""
     return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"[\p{Ll}\p{M}]+|[\p{Lo}\p{M}]+"), 0)
+
+
+def fingerprint(names: Sequence[str]) -> Column:
+    """The first 16 bytes of a SHA-256 over the named text columns, to compare them by.
+
+    The lengths are included, so that no null or comma can move from one column to the next
+    unnoticed. The odds of a clash anywhere among a trillion rows are about one in 10**15.
+    """
+    texts = [f"`{name}`" for name in names]
+    lengths = [f"coalesce(octet_length({text}), -1)" for text in texts]
+    return F.expr(f"unhex(left(sha2(concat_ws(',', {', '.join(lengths + texts)}), 256), 32))")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from platemark.functions.inspections import GENERAL, UNKNOWN
 from platemark.functions.text import words
 from platemark.operators.joins import lookup
+from platemark.operators.sizes import across_cores
 from platemark.workspace import materialize
 
 
@@ -19,10 +20,11 @@ def predict_categories(restaurants: DataFrame) -> DataFrame:
     """Each restaurant's ``predicted_category``, learnt from all other ``labelled`` restaurants."""
     labelled = F.coalesce(~F.col("category").isin(UNKNOWN, GENERAL), F.lit(False))
     whole_name = F.concat_ws(" ", F.lit("="), "words")
-    clues = restaurants.withColumns({"labelled": labelled, "words": words(F.col("name"))}).select(
+    named = across_cores(restaurants, "restaurant_id").withColumn("words", words(F.col("name")))
+    clues = named.select(
         "restaurant_id",
         "category",
-        "labelled",
+        labelled.alias("labelled"),
         F.explode(F.array_union("words", F.array(whole_name, F.lit("")))).alias("clue"),
     )
     votes = lookup(clues, _leaders(clues), ["clue"], spread_by="restaurant_id", how="left")

@@ -20,30 +20,23 @@ def frequent_pairs(
     down without losing a pair:
 
     * An item in fewer than ``min_groups`` groups is in no frequent pair, and is dropped.
-    * The largest ``min_groups - 1`` groups cannot make a pair frequent by themselves. They are
-      never expanded, only consulted for the pairs that the other groups propose.
+    * The largest ``min_groups - 1`` groups cannot make a pair frequent by themselves. If they
+      exceed ``strip_size`` they are never expanded, only consulted for the pairs of the others.
     * The other groups are counted in tiles of bounded size, summed before the shuffle.
     """
     group = list(group)
-    sizes = materialize(members.groupBy(*group).agg(F.count("*").alias("_size")))
-    largest = sizes.orderBy(F.desc("_size"), *group).limit(min(min_groups - 1, _MAX_HELD_BACK))
-    held = (
-        members.join(F.broadcast(largest), group, "left_semi")
-        .groupBy("item")
-        .agg(F.collect_list(F.struct(*group)).alias("held_in"))
-    )
-    items = materialize(
-        members.groupBy("item")
-        .agg(F.count("*").alias("groups"))
-        .where(F.col("groups") >= min_groups)
-        .join(held, "item", "left")
-        .withColumn("held_in", F.coalesce("held_in", F.array()))
-    )
+    sizes = members.groupBy(*group).agg(F.count("*").alias("_size"))
+    large = materialize(sizes.where(F.col("_size") > strip_size))
+    largest = large.orderBy(F.desc("_size"), *group).limit(min(min_groups - 1, _MAX_HELD_BACK))
+    held_back = F.broadcast(largest)
+    items = materialize(_frequent_items(members, group, min_groups, held_back))
+
+    others = members.join(held_back, group, "left_anti").withColumn("_spread", F.hash(*group))
+    others = lookup(others, items, ["item"], spread_by="_spread", how="left_semi")
+    sized = lookup(others, large, group, spread_by="item", how="left")
+    strips = F.coalesce(F.ceil(F.col("_size") / strip_size), F.lit(1))
+    pairs = _count_in_tiles(sized.withColumn("_strips", strips), group)
 
-    ordinary = members.join(F.broadcast(largest), group, "left_anti")
-    ordinary = ordinary.withColumn("_spread", F.hash(*group))
-    ordinary = lookup(ordinary, items, ["item"], spread_by="_spread", how="left_semi")
-    pairs = _count_in_tiles(lookup(ordinary, sizes, group, spread_by="item"), group, strip_size)
     for side in "ab":
         details = items.toDF(*(f"{name}_{side}" for name in items.columns))
         pairs = pairs.join(details, f"item_{side}")
@@ -52,30 +45,46 @@ def frequent_pairs(
     return counted.where(F.col("both") >= min_groups)
 
 
-def _count_in_tiles(members: DataFrame, group: list[str], strip_size: int) -> DataFrame:
-    """Deal each group's items into strips; a tile is two strips, and is its own join key."""
-    strips = (
-        members.withColumn("_strips", F.ceil(F.col("_size") / strip_size))
-        .groupBy(*group, "_strips", F.pmod(F.xxhash64("item"), "_strips").alias("_strip"))
-        .agg(F.collect_list("item").alias("_items"))
+def _frequent_items(
+    members: DataFrame, group: list[str], min_groups: int, held_back: DataFrame
+) -> DataFrame:
+    """Each frequent item with its number of ``groups``, and the held-back ones that it is in."""
+    held = members.join(held_back, group, "left_semi").groupBy("item")
+    return (
+        members.groupBy("item")
+        .agg(F.count("*").alias("groups"))
+        .where(F.col("groups") >= min_groups)
+        .join(held.agg(F.collect_list(F.struct(*group)).alias("held_in")), "item", "left")
+        .withColumn("held_in", F.coalesce("held_in", F.array()))
     )
-    rows = strips.select(
+
+
+def _count_in_tiles(members: DataFrame, group: list[str]) -> DataFrame:
+    """Deal each group's items into its ``_strips``, and count pairs tile by tile.
+
+    A tile is a strip with itself, which is all that most groups have, or two strips of a group.
+    Each of the latter is its own join key, so a large group is shared by many tasks.
+    """
+    strip = F.pmod(F.xxhash64("item"), "_strips").alias("_strip")
+    strips = members.groupBy(*group, "_strips", strip).agg(F.collect_list("item").alias("_items"))
+    rows = strips.where(F.col("_strip") < F.col("_strips") - 1).select(
         *group,
         F.col("_strip").alias("_row"),
-        F.explode(F.sequence("_strip", F.col("_strips") - 1)).alias("_column"),
-        F.col("_items").alias("_row_items"),
+        F.explode(F.sequence(F.col("_strip") + 1, F.col("_strips") - 1)).alias("_column"),
+        "_items",
     )
-    columns = strips.select(
+    columns = strips.where(F.col("_strip") > 0).select(
         *group,
-        F.explode(F.sequence(F.lit(0), "_strip")).alias("_row"),
+        F.explode(F.sequence(F.lit(0), F.col("_strip") - 1)).alias("_row"),
         F.col("_strip").alias("_column"),
-        F.col("_items").alias("_column_items"),
+        F.col("_items").alias("_partners"),
     )
+    mixed = rows.join(columns.hint("merge"), [*group, "_row", "_column"])
     return (
-        rows.join(columns.hint("merge"), [*group, "_row", "_column"])
-        .select("_row", "_column", "_column_items", F.explode("_row_items").alias("x"))
-        .select("_row", "_column", "x", F.explode("_column_items").alias("y"))
-        .where((F.col("_row") < F.col("_column")) | (F.col("x") < F.col("y")))
+        mixed.unionByName(strips, allowMissingColumns=True)
+        .withColumn("x", F.explode("_items"))
+        .withColumn("y", F.explode(F.coalesce("_partners", "_items")))
+        .where(F.isnotnull("_partners") | (F.col("x") < F.col("y")))
         .groupBy(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
         .count()
     )

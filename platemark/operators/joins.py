@@ -1,23 +1,18 @@
-"""A many-to-one join that stays balanced when one key holds much of the table."""
+"""Joins that stay balanced when one key holds much of a table, and cheap when a side is small."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platemark.operators.sizes import fits_broadcast
+
 # A key outside the 1,000 most frequent holds at most 0.1% of the rows, and needs no splitting.
 _HOT_KEYS = 1000
 _MAX_SALTS = 1000
 _PROBE_FRACTION = 0.01
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's broadcast threshold."""
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -52,6 +47,18 @@ def lookup(
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrowed_to(history: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those rows of ``history`` that share their non-null ``keys`` with an arrival.
+
+    If the arrivals pass the size check, the others are dropped during the scan. Comparing a small
+    batch with a long history then does not shuffle that history.
+    """
+    wanted = arrivals.select(*keys)
+    if not fits_broadcast(wanted):
+        return history
+    return history.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     """SQL for a hash of the key as text, which is the same for an int and an equal bigint."""
     return f"hash({', '.join(f'string(`{key}`)' for key in keys)})"

@@ -13,12 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platemark.operators.joins import fits_broadcast, lookup
-from platemark.workspace import materialize
+from platemark.operators.joins import lookup
+from platemark.operators.sizes import fits_broadcast, with_known_size
 
-# Low bits that each level of blocks spans. Unique ids give at most 2**16 rows per block and
-# 2**24 blocks per block of blocks; hashes are cut into 2**16 equally filled blocks.
-_ID_LEVELS = (16, 24)
+# Low bits that each level of blocks spans. Unique ids give at most 2**12 rows per block and
+# 2**16 blocks per block of blocks; hashes are cut into 2**16 equally filled blocks.
+_ID_LEVELS = (12, 16, 16)
 _HASH_LEVELS = (48,)
 _SPAN_BITS = 24
 _SPAN_LEVELS = (20,)
@@ -66,7 +66,7 @@ def with_ascending_key(rows: DataFrame, name: str, order: Sequence[str], above:
     blocks = blocked.groupBy(*block_key).agg(
         F.min(last).alias("_lowest"), (F.max(last) - F.min(last) + 1).alias("_total")
     )
-    ranges = materialize(_block_starts(blocks, block_key, (), _SPAN_LEVELS))
+    ranges = with_known_size(_block_starts(blocks, block_key, (), _SPAN_LEVELS))
     key = F.col(last) - F.col("_lowest") + F.col("_start") + (above + 1)
     return lookup(blocked, ranges, block_key, spread_by=last).select(*rows.columns, key.alias(name))
 
@@ -107,6 +107,7 @@ def _block_starts(
     totals: DataFrame, order: Sequence[str], within: Sequence[str], levels: Sequence[int]
 ) -> DataFrame:
     """Add ``_start`` to blocks with a ``_total``: in one window once they are known to be few."""
+    totals = with_known_size(totals)
     if fits_broadcast(totals) or (len(order) == 1 and not levels):
         return totals.withColumn("_start", _earlier(F.col("_total"), within, order))
     return _offsets_by_block(totals, "_start", F.col("_total"), order, within, levels)

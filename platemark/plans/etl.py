@@ -13,8 +13,8 @@ from platemark.sources.csv_text import ParsedFiles
 from platemark.sources.landing import BATCH_PREFIX, read_batches
 from platemark.sources.staging import stage_batches
 from platemark.sources.store import Store
-from platemark.warehouse.loading import Load, highest_key
-from platemark.warehouse.tables import load_log
+from platemark.warehouse.loading import Load
+from platemark.warehouse.tables import highest_key, load_log
 from platemark.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
@@ -49,10 +49,13 @@ def load_files(
     """
     skipped = materialize(parsed.skipped_batches())
     ready = parsed.without(skipped)
-    _, raw = side_by_side(
-        warehouse.spark, lambda: stage_batches(staging, ready.records()), ready.raw_rows
+    load = Load(warehouse.begin(), rules)
+    side_by_side(
+        warehouse.spark,
+        lambda: stage_batches(staging, ready.records()),
+        lambda: load.add_batches(ready.raw_rows(), skipped),
     )
-    return Load(warehouse.begin(), rules).add_batches(raw, skipped).publish()
+    return load.publish()
 
 
 def run_etl(

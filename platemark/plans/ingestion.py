@@ -20,7 +20,7 @@ from platemark.schemas import FIELDS, PAGE
 from platemark.sources.landing import BATCH_PREFIX, land_batches
 from platemark.sources.pages import scan_pages, to_landed_fields
 from platemark.sources.service import HttpService, fetch_pages
-from platemark.workspace import materialize
+from platemark.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -55,18 +55,17 @@ def ingest(
 
     A run without records lands nothing. Batches that are in the lake already stay as they are.
     """
-    mapped = to_landed_fields(scan_pages(pages, target))
-    dirtied = materialize(with_field_faults(mapped, _RECORD_KEY, faults))
-    drawn = draw_positions(dirtied, faults.duplicates, faults.seed, "record_no", ["run_id"])
-    runs = materialize(_run_labels(pages))
-    copied = with_copies(dirtied, materialize(drawn), _RECORD_KEY)
+    copied, runs = side_by_side(
+        pages.sparkSession,
+        lambda: _with_faults(to_landed_fields(scan_pages(pages, target)), faults),
+        lambda: materialize(_run_labels(pages)),
+    )
     records = lookup(copied, runs, ["run_id"], spread_by="record_no")
-
     lines = expand_copies(records, _RECORD_KEY, faults.seed).withColumn("stamp", F.col("label"))
     landed = land_batches(lines.orderBy("stamp", "shuffle_key", "record_no"), lake, prefix)
 
     locations = {}
-    for run in runs.orderBy("run_id").toLocalIterator():
+    for run in sorted(runs.collect()):
         if run.label in landed:
             locations[run.run_id] = landed[run.label]
             log.info("run %d landed at %s", run.run_id, landed[run.label])
@@ -75,6 +74,13 @@ def ingest(
     return Ingestion(locations, records.select(*_RECORD_KEY, "stamp", *FIELDS, "copies"))
 
 
+def _with_faults(records: DataFrame, faults: Faults) -> DataFrame:
+    """The records with dirtied fields, and with the number of ``copies`` to land of each."""
+    dirtied = materialize(with_field_faults(records, _RECORD_KEY, faults))
+    drawn = draw_positions(dirtied, faults.duplicates, faults.seed, "record_no", ["run_id"])
+    return with_copies(dirtied, materialize(drawn), _RECORD_KEY)
+
+
 def _run_labels(pages: DataFrame) -> DataFrame:
     """Each run's ``stamp``, and a folder ``label`` that keeps runs of the same second apart."""
     runs = pages.groupBy("run_id").agg(batch_stamp(F.min("fetched_at")).alias("stamp"))

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from platemark.cleaning.records import blank_missing, cleaning_counts
 from platemark.functions.dates import month_start, parse_date, service_day
 from platemark.functions.inspections import NOT_YET_VISITED, VISIT, day_literal
-from platemark.quality.screening import refusal_reason
+from platemark.quality.screening import refusal_reason, screened_outline
 from platemark.schemas import FACT, FIELDS, column_names
 
 
-def batch_accounts(screened: DataFrame) -> DataFrame:
-    """Per batch of screened records: where its rows went, what they cover, and whether it loads."""
+def batch_accounts(raw: DataFrame) -> DataFrame:
+    """Per raw batch: where its rows would go, what they cover, and whether it would load."""
+    screened = screened_outline(raw, "borough", "zipcode")
     # Grouping by restaurant and place first keeps the two distinct counts off the full rows.
     parts = screened.groupBy("batch_id", "restaurant_id", "borough", "zipcode").agg(
         *cleaning_counts(), refusal_reason().isNull().alias("accepted")
@@ -91,13 +92,16 @@ def arrival_delays(raw: DataFrame) -> DataFrame:
     """Per batch, its rows by calendar months from visit to landing, with the running share."""
     visited = F.nullif(parse_date(F.col("inspection_date")), day_literal(NOT_YET_VISITED))
     months_late = F.months_between("landed_in", month_start(visited)).cast("int")
+    # Undated rows are left out of the sum. A filter would be pushed down to every raw row.
+    dated_rows = F.sum(F.when(F.isnotnull("months_late"), F.col("count")))
     batch = Window.partitionBy("batch_id")
     so_far = F.sum("raw_rows").over(batch.orderBy("months_late")) / F.sum("raw_rows").over(batch)
     return (
         raw.groupBy("batch_id", month_start("landed_at").alias("landed_in"), "inspection_date")
         .count()
-        .groupBy("batch_id", months_late.alias("months_late"))
-        .agg(F.sum("count").alias("raw_rows"))
-        .where(F.isnotnull("months_late"))
+        .withColumn("months_late", months_late)
+        .groupBy("batch_id", "months_late")
+        .agg(dated_rows.alias("raw_rows"))
+        .where(F.isnotnull("raw_rows"))
         .withColumn("share_so_far", so_far)
     )

@@ -74,27 +74,9 @@ def overlong_texts(star: Star, names: Sequence[str] = STAR_TABLES) -> DataFrame:
 
 
 def require_sound_keys(star: Star) -> None:
-    """Raise ``IntegrityError`` unless every key that the star has or uses is on exactly one row.
-
-    This covers ``clashing_keys`` and ``dangling_keys`` in a single aggregate.
-    """
-
-    def mentions(rows: DataFrame, rule: str, key: Sequence[str], owners: int) -> DataFrame:
-        constants = {"rule_name": F.lit(rule), "owners": F.lit(owners)}
-        return rows.dropna(subset=key).select(*_key_parts(key)).withColumns(constants)
-
-    owned = (
-        mentions(rows, rule, key, owners=1)
-        for rows, keys in zip(star, STAR_KEYS)
-        for rule, key in keys.unique.items()
-    )
-    used = (
-        mentions(star.facts, "restaurant_key", ["restaurant_id"], owners=0),
-        mentions(star.facts, "location_key", ["location_id"], owners=0),
-    )
-    keys = union_all([*owned, *used]).groupBy("rule_name", "key_1", "key_2")
-    unsound = keys.agg(F.sum("owners").alias("owners")).where(F.col("owners") != 1)
-    broken = dict(unsound.groupBy("rule_name").count().collect())
+    """Raise ``IntegrityError`` if the star has any clashing or dangling key."""
+    findings = union_all(check(star).select("rule_name") for check in (clashing_keys, dangling_keys))
+    broken = dict(findings.groupBy("rule_name").count().collect())
     if broken:
         raise IntegrityError(f"keys that clash or dangle, by rule: {broken}")
 

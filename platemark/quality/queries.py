@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platemark.cleaning.records import distinct_records
 from platemark.quality import audits, checks
-from platemark.quality.screening import screen
 from platemark.sources.csv_text import ParsedFiles, split_files
 from platemark.sources.tables import DRAFT_TABLES, read_draft, read_table
 
@@ -41,8 +39,7 @@ def check_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: what each waiting batch would lose and what it would add."""
-    records = distinct_records(read_table(spark, data_dir, "raw_inspections"))
-    return audits.batch_accounts(screen(records))
+    return audits.batch_accounts(read_table(spark, data_dir, "raw_inspections"))
 
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 from platemark.functions.text import null_if_missing
 from platemark.operators.joins import lookup
 from platemark.operators.numbering import with_offset
+from platemark.operators.sizes import across_cores
 from platemark.schemas import FIELDS
 from platemark.workspace import materialize
 
 # Possessive repeats keep matching linear in time and flat in stack use, however long a field is.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORD = r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+")++|"|\r(?!\n))++'
 
 _FILE = ["batch_id", "file_id"]
 
 
 def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), minding_quotes).otherwise(F.split(record, ","))
 
 
 def _fits(cells: Column, record_no: Column) -> Column:
@@ -44,14 +46,15 @@ def _with_fields(records: DataFrame) -> DataFrame:
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """From files (``batch_id``, ``file_id``, ``content``) to numbered records, without a shuffle.
+    """From files (``batch_id``, ``file_id``, ``content``) to numbered records, file by file.
 
     Short records are padded with nulls, and missing-value tokens become null. Every row also says
     how many ``records`` its file has and whether it is ``readable``, which means that none has
     more than ten fields. Each file has a row with ``record_no`` 0, which stands for its header.
     """
     texts = F.regexp_extract_all("content", F.lit(_RECORD), 0)
-    parsed = files.select(*_FILE, F.transform(texts, _cells).alias("all_cells"))
+    all_cells = F.transform(texts, _cells).alias("all_cells")
+    parsed = across_cores(files, "file_id").select(*_FILE, all_cells)
     judged = parsed.withColumns(
         {
             "records": F.greatest(F.size("all_cells") - 1, F.lit(0)).cast("bigint"),

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from platemark.workspace import runs_in_one_process
+from platemark import files
+from platemark.workspace import output_folder, runs_in_one_process
 
 URL_SETTING = "spark.platemark.jdbc.url"
 
@@ -35,7 +35,9 @@ class Database:
         spark._jvm.System.getProperties().putIfAbsent(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )
-        return cls(spark, f"jdbc:derby:memory:platemark_{uuid4().hex};create=true")
+        scheme, _, path = files.qualify(spark, output_folder(spark, "database")).partition(":")
+        medium = "directory" if scheme == "file" else "memory"
+        return cls(spark, f"jdbc:derby:{medium}:{path};create=true")
 
     def write(self, table: str, rows: DataFrame, mode: str) -> None:
         """Write rows in batches; ``mode`` is ``overwrite``, ``append`` or ``errorifexists``."""

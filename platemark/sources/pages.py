@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from platemark.operators.joins import lookup
 from platemark.operators.numbering import with_offset, with_position
+from platemark.operators.sizes import across_cores
 from platemark.schemas import FIELDS, SERVICE_FIELDS, SERVICE_RECORD
 from platemark.workspace import materialize, report_findings
 
@@ -76,7 +77,8 @@ def scan_pages(pages: DataFrame, target: int | None = None) -> DataFrame:
     parsed = F.from_json("body", f"array<struct<{SERVICE_RECORD}>>", _STRICT_JSON)
     record_no = F.col("records_before") + F.col("place") + 1
     records = (
-        pages.join(starts, request)
+        across_cores(pages, "request_id")
+        .join(starts, request)
         .select("run_id", "records_before", F.posexplode(parsed).alias("place", "record"))
         .select("run_id", record_no.alias("record_no"), "record.*")
     )
@@ -106,7 +108,8 @@ def run_outcomes(pages: DataFrame) -> DataFrame:
 def _page_index(pages: DataFrame) -> DataFrame:
     """The standing pages up to and including each run's last, with the records before each."""
     standing = materialize(
-        pages.withColumn("records", record_count())
+        across_cores(pages, "request_id")
+        .withColumn("records", record_count())
         .groupBy("run_id", "page_offset")
         .agg(
             F.max("request_id").alias("request_id"),

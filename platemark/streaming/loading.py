@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platemark.cleaning.records import STANDARD_RULES, CleaningRules, blank_missing, has_date
+from platemark.cleaning.records import (
+    STANDARD_RULES,
+    CleaningRules,
+    blank_missing,
+    has_date,
+    with_fingerprint,
+)
+from platemark.functions.text import fingerprint
+from platemark.operators.joins import narrowed_to
 from platemark.schemas import FIELDS
 from platemark.sources.csv_text import ParsedFiles
 from platemark.sources.store import Change
@@ -16,22 +24,21 @@ CLEAN_RECORDS = "clean_records"
 def clean_records(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> StreamJob:
     """Append each different raw record to ``clean_records`` once, however late its repeats come.
 
-    Repeats are found by an aggregate rather than ``dropDuplicates``, which would send every copy
-    of a much repeated record to one task. Within a stream ``current_timestamp`` is the time of
-    the micro-batch, so a record is new exactly when its first and last sightings coincide.
+    Each stored row keeps the ``fingerprint`` of its raw record, so the table itself is the memory
+    of what was seen. A streaming ``dropDuplicates`` would hold the same in state that never
+    shrinks, and would send every copy of a much repeated record to one task.
     """
-    sightings = (
-        blank_missing(raw)
-        .withColumn("seen_at", F.current_timestamp())
-        .groupBy(*FIELDS)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-    )
-
-    def write(change: Change, updated: DataFrame) -> None:
-        typed = rules.apply(updated.where("is_new"))
-        change.append(CLEAN_RECORDS, typed.where(has_date()).select(*FIELDS))
-
-    return StreamJob(sightings, write, "update")
+
+    def write(change: Change, arrived: DataFrame) -> None:
+        records = blank_missing(arrived).distinct().withColumn("fingerprint", fingerprint(FIELDS))
+        if CLEAN_RECORDS in change.tables:
+            stored = change.table(CLEAN_RECORDS)
+            seen = narrowed_to(stored, with_fingerprint(arrived), ["fingerprint"])
+            records = records.join(seen, "fingerprint", "left_anti")
+        cleaned = rules.apply(records).where(has_date())
+        change.append(CLEAN_RECORDS, cleaned.select(*FIELDS, "fingerprint"))
+
+    return StreamJob(raw.select(*FIELDS), write)
 
 
 def star_load(files: DataFrame, rules: CleaningRules = STANDARD_RULES) -> StreamJob:

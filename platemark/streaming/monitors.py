@@ -52,7 +52,8 @@ def cuisine_risk(facts: DataFrame, restaurants: DataFrame, locations: DataFrame)
         )
         change.replace(CUISINE_RISK, risk)
 
-    return StreamJob(facts, write)
+    # Columns are not pruned across a micro-batch sink, so the long texts are left out here.
+    return StreamJob(facts.drop("inspection_date", "grade", "violation_description"), write)
 
 
 def restaurant_status(facts: DataFrame) -> StreamJob:

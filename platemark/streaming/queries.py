@@ -33,7 +33,7 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean form of each different record in the stream of raw rows."""
     job = loading.clean_records(stream_table(spark, data_dir, "raw_inspections"))
-    return _caught_up(spark, job, loading.CLEAN_RECORDS)
+    return _caught_up(spark, job, loading.CLEAN_RECORDS).drop("fingerprint")
 
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Publishing the part of an unchecked star that keeps every rule."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +9,17 @@ from pyspark.sql import functions as F
 from platemark.operators.constraints import duplicate_keys, first_that_applies
 from platemark.operators.joins import lookup
 from platemark.operators.merging import repeat_rows, union_all
-from platemark.quality.rules import STAR_KEYS, Keys, row_offences
-from platemark.sources.store import Store
+from platemark.operators.sizes import with_known_size
+from platemark.quality.rules import STAR_KEYS, row_offences
+from platemark.sources.store import Change, Store, Version
 from platemark.sources.tables import DRAFT_TABLES, STAR_TABLES, Star
-from platemark.warehouse.tables import FACTS
-from platemark.workspace import materialize
+from platemark.warehouse.tables import FACTS, LOCATIONS, RESTAURANTS, SURROGATE_KEYS, note_keys
+from platemark.workspace import materialize, side_by_side
 
 PUBLISHED = "published"
 
+_KEYS = dict(zip(STAR_TABLES, STAR_KEYS))
+
 
 def publish_draft(warehouse: Store, draft: Star) -> DataFrame:
     """Replace the warehouse's star by the draft's sound rows; return the rows per outcome.
@@ -25,36 +29,57 @@ def publish_draft(warehouse: Store, draft: Star) -> DataFrame:
     ``orphan``. All six tables appear together.
     """
     change = warehouse.begin()
-    dimensions, counts = {}, []
-    for rows, keys, name, draft_name in zip(draft, STAR_KEYS, STAR_TABLES, DRAFT_TABLES):
-        distinct = materialize(_judge_distinct(rows, keys, dimensions if name == FACTS else {}))
-        outcome = F.coalesce(F.when(F.col("copy_no") > 1, "repeat"), "outcome", F.lit(PUBLISHED))
-        judged = repeat_rows(distinct, "count").select(*rows.columns, outcome.alias("outcome"))
-        sound = distinct.where(F.isnull("outcome")).select(*rows.columns)
-        dimensions[keys.primary] = change.replace(name, sound)
-        change.replace(f"set_aside_{name}", judged.where(F.col("outcome") != PUBLISHED))
-        change.marks.pop(keys.primary, None)
-        counts.append(judged.select(F.lit(draft_name).alias("table_name"), "outcome"))
+    side_by_side(
+        warehouse.spark,
+        partial(_sort_out, change, RESTAURANTS, draft.restaurants),
+        partial(_sort_out, change, LOCATIONS, draft.locations),
+    )
+    _sort_out(change, FACTS, draft.facts, parents=(RESTAURANTS, LOCATIONS))
+    for table, key in SURROGATE_KEYS.items():
+        if key in change.marks:
+            note_keys(change, table, change.table(table))
     change.publish()
-    return union_all(counts).groupBy("table_name", "outcome").agg(F.count("*").alias("draft_rows"))
-
-
-def _judge_distinct(rows: DataFrame, keys: Keys, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Each different row with its ``count``, and as ``outcome`` its first fault, if it has one."""
-    columns = rows.columns
-    offence = first_that_applies(row_offences(columns))
-    distinct = rows.groupBy(*columns).count().withColumn("spread", F.hash(*columns))
-    judged = distinct.withColumn("outcome", F.when(offence.isNotNull(), "invalid"))
-
-    def mark(outcome: str, table: DataFrame, key: list[str], if_found: bool) -> DataFrame:
-        flagged = table.select(*key, F.lit(True).alias("found"))
-        matched = lookup(judged, flagged, key, spread_by="spread", how="left")
-        verdict = F.when(F.isnotnull("found") == if_found, outcome)
-        return matched.withColumn("outcome", F.coalesce("outcome", verdict)).drop("found")
-
-    for key in keys.unique.values():
-        clashes = duplicate_keys(distinct.where(offence.isNull()), key)
-        judged = mark("key_clash", clashes, list(key), if_found=True)
-    for key, parent in parents.items():
-        judged = mark("orphan", parent, [key], if_found=False)
-    return judged
+
+    outcomes = union_all(
+        _stored_outcomes(change, table).withColumn("table_name", F.lit(draft_table))
+        for table, draft_table in zip(STAR_TABLES, DRAFT_TABLES)
+    )
+    return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("draft_rows"))
+
+
+def _sort_out(change: Change, table: str, rows: DataFrame, parents: Sequence[str] = ()) -> None:
+    """Write a table's sound rows and its others. Each different row is judged once."""
+    offence = first_that_applies(row_offences(rows.columns))
+    distinct = with_known_size(rows.groupBy(*rows.columns).count())
+    judged = distinct.withColumns(
+        {"outcome": F.when(offence.isNotNull(), "invalid"), "spread": F.hash(*rows.columns)}
+    )
+    for key in _KEYS[table].unique.values():
+        clashes = with_known_size(duplicate_keys(distinct.where(offence.isNull()), key))
+        judged = _mark(judged, "key_clash", clashes.select(*key), if_found=True)
+    for parent in parents:
+        parent_keys = change.table(parent).select(_KEYS[parent].primary)
+        judged = _mark(judged, "orphan", parent_keys, if_found=False)
+    judged = materialize(judged.select(*rows.columns, "count", "outcome"))
+
+    sound = judged.where(F.isnull("outcome")).select(*rows.columns)
+    outcome = F.when(F.col("copy_no") > 1, "repeat").otherwise(F.col("outcome"))
+    others = repeat_rows(judged, "count").select(*rows.columns, outcome.alias("outcome"))
+    side_by_side(
+        rows.sparkSession,
+        partial(change.replace, table, sound),
+        partial(change.replace, f"set_aside_{table}", others.where(F.isnotnull("outcome"))),
+    )
+
+
+def _mark(judged: DataFrame, outcome: str, keys: DataFrame, if_found: bool) -> DataFrame:
+    """Give an outcome to the rows that have none yet, and whose key is or is not among ``keys``."""
+    flagged = keys.withColumn("found", F.lit(True))
+    matched = lookup(judged, flagged, keys.columns, spread_by="spread", how="left")
+    verdict = F.when(F.isnotnull("found") == if_found, outcome)
+    return matched.withColumn("outcome", F.coalesce("outcome", verdict)).drop("found")
+
+
+def _stored_outcomes(version: Version, table: str) -> DataFrame:
+    published = version.table(table).select(F.lit(PUBLISHED).alias("outcome"))
+    return published.unionByName(version.table(f"set_aside_{table}").select("outcome"))

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemark.cleaning.records import (
-    STANDARD_RULES,
-    blank_missing,
-    clean,
-    dated_records,
-    kept_rows,
-)
+from platemark.cleaning.records import STANDARD_RULES, blank_missing, dated_records, kept_rows
 from platemark.operators.joins import lookup
 from platemark.operators.merging import union_all
 from platemark.operators.numbering import with_position
@@ -18,12 +12,13 @@ from platemark.reports.joins import wide_facts
 from platemark.sources.store import Store
 from platemark.sources.tables import STAR_TABLES, read_draft, read_table
 from platemark.warehouse import dimensions, drafts, removal, summary
-from platemark.warehouse.loading import LOAD_ORDER, Load, highest_key, load_batches
+from platemark.warehouse.loading import LOAD_ORDER, Load, load_batches
 from platemark.warehouse.tables import (
     LOCATIONS,
     RESTAURANTS,
     VERSIONED_RESTAURANT,
     copy_warehouse,
+    highest_key,
     star_of,
 )
 from platemark.workspace import materialize, output_folder
@@ -68,12 +63,7 @@ def upsert_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give an id to every new place in the waiting batches; count the clean rows at each place."""
     warehouse = copy_warehouse(spark, data_dir)
-    rows = clean(read_table(spark, data_dir, "raw_inspections"))
-    places = materialize(
-        rows.groupBy(*dimensions.PLACE).agg(
-            *(F.min(name).alias(name) for name in LOAD_ORDER), F.count("*").alias("clean_rows")
-        )
-    )
+    places = materialize(dimensions.places_in(read_table(spark, data_dir, "raw_inspections")))
     known = star_of(warehouse.current()).locations
     last_id = highest_key(known, "location_id")
     added = dimensions.new_locations(known, places, above=last_id)
@@ -90,7 +80,7 @@ def sync_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free fact keys for the clean rows, in load order, following on from the stored facts."""
     last_id = highest_key(read_table(spark, data_dir, "fact_inspection"), "inspection_id")
-    rows = materialize(clean(read_table(spark, data_dir, "raw_inspections")).select(*LOAD_ORDER))
+    rows = materialize(dated_records(read_table(spark, data_dir, "raw_inspections")))
     key = (F.col("place") + last_id).alias("inspection_id")
     return with_position(rows, "place", LOAD_ORDER).select("row_id", "batch_id", key)
 
@@ -107,14 +97,13 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the renamings and changes of cuisine that the restaurant table overwrites."""
-    rows = dated_records(read_table(spark, data_dir, "raw_inspections"))
-    versions = dimensions.restaurant_versions(rows)
+    versions = dimensions.restaurant_versions(read_table(spark, data_dir, "raw_inspections"))
     return Store(spark, output_folder(spark, "history")).replace("restaurant_history", versions)
 
 
 def restaurant_best_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The details that most of a restaurant's rows agree on, and whether any disagree."""
-    return dimensions.best_records(dated_records(read_table(spark, data_dir, "raw_inspections")))
+    return dimensions.best_records(read_table(spark, data_dir, "raw_inspections"))
 
 
 def update_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,24 @@
 """Deleting restaurants and locations together with their facts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from platemark.operators.joins import lookup
-from platemark.schemas import column_names
-from platemark.sources.store import Store
-from platemark.warehouse.loading import highest_key
+from platemark.schemas import LOCATION, column_names
+from platemark.sources.store import Change, Store
 from platemark.warehouse.tables import (
     FACTS,
     LOCATIONS,
     RESTAURANTS,
+    SURROGATE_KEYS,
     TRACED_FACT,
     VERSIONED_RESTAURANT,
-    star_of,
+    last_key,
 )
-from platemark.workspace import materialize
+from platemark.workspace import materialize, side_by_side
+
+_DIMENSIONS = {RESTAURANTS: VERSIONED_RESTAURANT, LOCATIONS: LOCATION}
 
 
 def delete_with_facts(warehouse: Store, requests: DataFrame) -> None:
@@ -23,23 +27,26 @@ def delete_with_facts(warehouse: Store, requests: DataFrame) -> None:
     Targets that the warehouse does not hold are ignored; if it holds none, nothing is written.
     The keys of deleted rows are never given out again. Earlier versions keep their rows.
     """
-    change = warehouse.begin()
-    star = star_of(change)
-    facts = untouched = change.table(FACTS, TRACED_FACT)
-    dimensions = (
-        (RESTAURANTS, change.table(RESTAURANTS, VERSIONED_RESTAURANT), "restaurant_id"),
-        (LOCATIONS, star.locations, "location_id"),
-    )
-    for name, rows, key in dimensions:
-        doomed = materialize(requests.select(key).distinct().join(rows, key, "left_semi"))
-        if not doomed.isEmpty():
-            change.replace(name, rows.join(doomed, key, "left_anti"))
-            facts = lookup(facts, doomed, [key], spread_by="inspection_id", how="left_anti")
-    if facts is untouched:
+    spark, change = warehouse.spark, warehouse.begin()
+    side_by_side(spark, *(partial(last_key, change, table) for table in SURROGATE_KEYS))
+    deletions = (partial(_delete_from, change, table, requests) for table in _DIMENSIONS)
+    deleted = [keys for keys in side_by_side(spark, *deletions) if keys is not None]
+    if not deleted:
         return
 
-    for rows, key in ((star.locations, "location_id"), (star.facts, "inspection_id")):
-        if key not in change.marks:
-            change.marks[key] = highest_key(rows, key)
+    facts = change.table(FACTS, TRACED_FACT)
+    for keys in deleted:
+        facts = lookup(facts, keys, keys.columns, spread_by="inspection_id", how="left_anti")
     change.replace(FACTS, facts.select(*column_names(TRACED_FACT)))
     change.publish()
+
+
+def _delete_from(change: Change, dimension: str, requests: DataFrame) -> DataFrame | None:
+    """Delete a dimension's requested rows, and return their keys; None if it has none of them."""
+    rows = change.table(dimension, _DIMENSIONS[dimension])
+    key = rows.columns[0]
+    doomed = materialize(requests.select(key).distinct().join(rows, key, "left_semi"))
+    if doomed.isEmpty():
+        return None
+    change.replace(dimension, rows.join(doomed, key, "left_anti"))
+    return doomed

@@ -6,12 +6,11 @@ It keeps sums and counts rather than means, so batches can be merged in any orde
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platemark.cleaning.records import distinct_records
 from platemark.functions.dates import month_label, month_start
 from platemark.functions.inspections import TOTALS, merged_totals, totals
 from platemark.functions.rounding import rounded_mean
 from platemark.operators.joins import lookup
-from platemark.quality.screening import refusal_reason, screen
+from platemark.quality.screening import refusal_reason, screened_outline
 from platemark.sources.store import Store
 from platemark.workspace import materialize
 
@@ -33,7 +32,7 @@ def merge_batches(store: Store, raw: DataFrame) -> None:
     change = store.begin()
     fresh = lookup(raw, change.table(MERGED), ["batch_id"], spread_by="row_id", how="left_anti")
     accepted = materialize(
-        screen(distinct_records(fresh))
+        screened_outline(fresh, "critical_flag")
         .groupBy("batch_id", month_start("inspection_date").alias("month"))
         .agg(*totals(), refusal_reason().alias("reason"))
         .withColumn("objections", F.count("reason").over(Window.partitionBy("batch_id")))

@@ -1,14 +1,16 @@
 """A warehouse is a store with the three star tables and a log of the batches offered to it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platemark.schemas import FACT, RESTAURANT, TABLES
-from platemark.sources.store import Store, Version
+from platemark.sources.store import Change, Store, Version
 from platemark.sources.tables import STAR_TABLES, Star, table_path
 from platemark.workspace import output_folder
 
 RESTAURANTS, LOCATIONS, FACTS = STAR_TABLES
 LOAD_LOG = "load_log"
+SURROGATE_KEYS = {LOCATIONS: "location_id", FACTS: "inspection_id"}
 
 # Stored restaurants remember the batch that last set them; null if they predate all loads.
 VERSIONED_RESTAURANT = f"{RESTAURANT}, batch_id bigint"
@@ -30,6 +32,28 @@ def load_log(version: Version) -> DataFrame:
     return version.table(LOAD_LOG, LOG_ENTRY)
 
 
+def highest_key(rows: DataFrame, key: str) -> int:
+    """The highest value of an integer column; 0 for an empty table."""
+    return rows.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+
+
+def last_key(change: Change, table: str) -> int:
+    """The highest surrogate key that a table has ever had, even if that row is gone.
+
+    It is kept as a mark, so only a warehouse's first change has to scan for it.
+    """
+    key = SURROGATE_KEYS[table]
+    if key not in change.marks:
+        change.marks[key] = highest_key(change.table(table, TABLES[table]), key)
+    return change.marks[key]
+
+
+def note_keys(change: Change, table: str, written: DataFrame) -> None:
+    """Keep the surrogate keys of newly written rows from being given out again."""
+    key = SURROGATE_KEYS[table]
+    change.marks[key] = max(last_key(change, table), highest_key(written, key))
+
+
 def copy_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> Store:
     """A new warehouse that starts from a data folder's star, whose files it only ever reads."""
     store = Store(spark, root or output_folder(spark, "warehouse"))

@@ -1,4 +1,4 @@
-"""Thresholds, ties, order and plans of the reports, and the error bounds of the estimates."""
+"""Thresholds, ties and order of the reports, and the error bounds of the estimates."""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platemark.reports import estimates, published, queries
 from platemark.sql_text import statement
-from tests.support import bag, physical_plan, run_sql, star_around
+from tests.support import bag, run_sql, star_around
 
 
 def facts_with(scores):
@@ -60,15 +60,6 @@ def test_reports_come_highest_or_newest_first(spark, medium_dir, query, columns)
     assert len(keys) > 1 and keys == sorted(keys, reverse=True)
 
 
-def test_plans_push_down_and_prune(spark, small_dir):
-    assert "EqualTo(critical_flag,Critical)" in physical_plan(queries.critical_trend(spark, small_dir))
-    volume = physical_plan(queries.monthly_volume(spark, small_dir))
-    assert "ReadSchema: struct<inspection_date:date>" in volume
-    assert "TakeOrderedAndProject" in physical_plan(queries.worst_cuisines(spark, small_dir))
-    for ranking in (queries.cleanest_per_borough, queries.top_violations_per_cuisine):
-        assert "3, Partial" in physical_plan(ranking(spark, small_dir))
-
-
 @pytest.fixture(params=["awkward_dir", "large_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platemark.cleaning.records import (
     STANDARD_RULES,
-    blank_missing,
+    clean_value_counts,
     dated_records,
     merge_copies,
     with_fingerprint,
@@ -17,11 +17,8 @@ from platemark.cleaning.records import (
 from platemark.functions.dates import DAY_FIRST_SLASHES, date_reading, month_label, parse_date
 from platemark.functions.scores import coerce_score, score_outcome
 from platemark.functions.text import null_if_missing
-from platemark.operators.joins import lookup
-from platemark.workspace import materialize
 
 STANDARDIZED_FIELDS = ("name", "borough", "category", "zipcode")
-VISIT_WIDE_FIELDS = ("zipcode", "category", "score", "grade")
 
 
 def _rows_per_text(raw: DataFrame, name: str) -> DataFrame:
@@ -52,18 +49,7 @@ def score_spellings(raw: DataFrame) -> DataFrame:
 
 def standard_values(raw: DataFrame) -> DataFrame:
     """Each clean name, borough, category and zip code with its rows and raw ``spellings``."""
-    by_own_rule = (
-        F.when(F.col("field") == field, STANDARD_RULES.value(field, "text"))
-        for field in STANDARDIZED_FIELDS
-    )
-    return (
-        blank_missing(raw)
-        .unpivot([], list(STANDARDIZED_FIELDS), "field", "text")
-        .groupBy("field", "text")
-        .count()
-        .groupBy("field", F.coalesce(*by_own_rule).alias("clean_value"))
-        .agg(F.sum("count").alias("raw_rows"), F.count("*").alias("spellings"))
-    )
+    return clean_value_counts(raw, STANDARDIZED_FIELDS)
 
 
 def repeated_records(raw: DataFrame) -> DataFrame:
@@ -82,33 +68,6 @@ def repeated_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def gaps_filled_from_visit(raw: DataFrame) -> DataFrame:
-    """For each missing visit-wide field, the text that the visit's other rows most often have."""
-    day = parse_date(F.col("inspection_date")).alias("day")
-    texts = (null_if_missing(name).alias(name) for name in ("restaurant_id", *VISIT_WIDE_FIELDS))
-    cells = (
-        materialize(raw.select("row_id", day, *texts))
-        .dropna(subset=["restaurant_id", "day"])
-        .unpivot(["row_id", "restaurant_id", "day"], list(VISIT_WIDE_FIELDS), "field", "text")
-    )
-    slot = ["restaurant_id", "day", "field"]
-    most_often = F.min(F.struct((-F.col("votes")).alias("order"), "text"))["text"]
-    winners = (
-        cells.groupBy(*slot, "text")
-        .agg(F.count("text").alias("votes"))
-        .groupBy(*slot)
-        .agg(
-            most_often.alias("filled_value"),
-            F.max("votes").alias("support"),
-            F.bool_or(F.isnull("text")).alias("has_gap"),
-        )
-        .where("has_gap")
-    )
-    gaps = cells.where(F.isnull("text"))
-    filled = lookup(gaps, winners, slot, spread_by="row_id", how="left")
-    return filled.select("row_id", "field", "filled_value", "support").fillna({"support": 0})
-
-
 def ambiguous_date_impact(raw: DataFrame) -> DataFrame:
     """Rows per month as loaded, and as they would be if slash dates were read day first."""
     text = F.col("raw_text")

@@ -4,9 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platemark.cleaning import diagnostics, faults, records
+from platemark.cleaning import diagnostics, faults, records, repairs
 from platemark.sources.pages import to_landed_fields
-from platemark.sources.tables import read_table
+from platemark.sources.tables import read_star, read_table
 from platemark.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,17 @@ def repeated_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_gaps_from_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evidence-based values for blank fields, taken from the rest of the same visit."""
-    return diagnostics.gaps_filled_from_visit(read_table(spark, data_dir, "raw_inspections"))
+    return repairs.gaps_filled_from_visit(read_table(spark, data_dir, "raw_inspections"))
+
+
+def resolve_ambiguous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether 04/03 meant March or April, judged by the restaurant's other rows."""
+    return repairs.resolved_slash_dates(read_table(spark, data_dir, "raw_inspections"))
+
+
+def infer_unknown_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the facts belong that borough reports now list under a stand-in."""
+    return repairs.inferred_boroughs(read_star(spark, data_dir))
 
 
 def ambiguous_date_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Repeats are found before values are cleaned, so two spellings of one record both
 merged in each task ahead of the shuffle, however many there are.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from platemark.functions.dates import MONTH_FIRST, Spelling, parse_date
 from platemark.functions.inspections import NO_GRADE, NO_NAME, NO_VIOLATION, NO_ZIPCODE, UNKNOWN
 from platemark.functions.scores import coerce_score
 from platemark.functions.text import fingerprint, null_if_missing, strip_float_marks, title_case
+from platemark.operators.sizes import across_cores
 from platemark.schemas import FIELDS
 
 # Categories that name no cuisine, in whatever case they are written.
@@ -69,7 +70,7 @@ def blank_missing(records: DataFrame) -> DataFrame:
 
 def with_fingerprint(raw: DataFrame) -> DataFrame:
     """``blank_missing``, plus a ``fingerprint`` that the repeats of a record share."""
-    return blank_missing(raw).withColumn("fingerprint", fingerprint(FIELDS))
+    return blank_missing(across_cores(raw, "row_id")).withColumn("fingerprint", fingerprint(FIELDS))
 
 
 def merge_copies(records: DataFrame, *columns: str) -> DataFrame:
@@ -83,7 +84,7 @@ def merge_copies(records: DataFrame, *columns: str) -> DataFrame:
 
 def distinct_records(raw: DataFrame) -> DataFrame:
     """Each batch's different records in full, with null for their missing values."""
-    return merge_copies(blank_missing(raw), *FIELDS)
+    return merge_copies(blank_missing(across_cores(raw, "row_id")), *FIELDS)
 
 
 def typed_records(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
@@ -116,6 +117,22 @@ def dated_records(raw: DataFrame, *fields: str) -> DataFrame:
     return records.select("row_id", "batch_id", *fields)
 
 
+def clean_value_counts(raw: DataFrame, fields: Sequence[str], *by: str) -> DataFrame:
+    """Each ``field`` and ``clean_value`` with its ``raw_rows`` and different raw ``spellings``.
+
+    Rows are counted per text first, so the rules run once for each spelling.
+    """
+    by_own_rule = (F.when(F.col("field") == f, STANDARD_RULES.value(f, "text")) for f in fields)
+    return (
+        blank_missing(raw)
+        .unpivot(list(by), list(fields), "field", "text")
+        .groupBy(*by, "field", "text")
+        .count()
+        .groupBy(*by, "field", F.coalesce(*by_own_rule).alias("clean_value"))
+        .agg(F.sum("count").alias("raw_rows"), F.count("*").alias("spellings"))
+    )
+
+
 def cleaning_counts() -> list[Column]:
     """Aggregates over typed records that account for every raw row."""
     rows_read = F.coalesce(F.sum("copies"), F.lit(0))

@@ -5,17 +5,19 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from platemark.cleaning.faults import NO_FAULTS, Faults
 from platemark.cleaning.records import CleaningRules
 from platemark.functions.dates import DAY_FIRST_SLASHES, MONTH_FIRST
-from platemark.plans import etl
+from platemark.plans import etl, sharing
 from platemark.plans.ingestion import ingest, source_pages
 from platemark.plans.rebuild import rebuild
 from platemark.plans.reporting import publish_reports
 from platemark.registry import all_queries
 from platemark.schemas import TABLES
+from platemark.sources.database import URL_SETTING, Database
+from platemark.sources.landing import BATCH_PREFIX
 from platemark.sources.store import Store
 from platemark.warehouse.removal import delete_with_facts
 
@@ -29,8 +31,10 @@ def _run(spark: SparkSession, args: Namespace) -> int:
         warehouse=args.warehouse,
         record_limit=args.limit,
         page_size=args.page_size,
+        batch_prefix=args.batch_prefix,
         faults=_faults(args),
         rules=_rules(args),
+        only_unseen=args.only_unseen,
     )
     load = etl.run(spark, settings)
     return 0 if load and load.took_every_batch() else 1
@@ -39,7 +43,7 @@ def _run(spark: SparkSession, args: Namespace) -> int:
 def _ingest(spark: SparkSession, args: Namespace) -> int:
     """Land a batch from the service, and print its location."""
     pages = source_pages(spark, args.source, args.limit, args.page_size)
-    locations = ingest(pages, args.lake, args.limit, _faults(args)).locations
+    locations = ingest(pages, args.lake, args.limit, _faults(args), args.batch_prefix).locations
     print(*locations.values(), sep="\n")
     return 0 if locations else 1
 
@@ -47,40 +51,72 @@ def _ingest(spark: SparkSession, args: Namespace) -> int:
 def _etl(spark: SparkSession, args: Namespace) -> int:
     """Stage, clean and load landed batches."""
     staging, warehouse = Store(spark, args.staging), Store(spark, args.warehouse)
-    return 0 if etl.run_etl(args.locations, staging, warehouse, _rules(args)).took_every_batch() else 1
+    load = etl.run_etl(args.locations, staging, warehouse, _rules(args), args.only_unseen)
+    return 0 if load.took_every_batch() else 1
 
 
-def _rebuild(spark: SparkSession, args: Namespace) -> int:
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Load the raw batches that a warehouse has not seen yet; safe to run again after a stop."""
     raw = spark.read.schema(TABLES["raw_inspections"]).parquet(args.raw)
     rebuild(Store(spark, args.warehouse), raw)
-    return 0
 
 
-def _delete(spark: SparkSession, args: Namespace) -> int:
+def _delete(spark: SparkSession, args: Namespace) -> None:
     """Delete the requested restaurants and locations, with their facts."""
     requests = spark.read.schema(TABLES["removal_requests"]).parquet(args.requests)
-    delete_with_facts(Store(spark, args.warehouse), requests)
-    return 0
+    delete_with_facts(_existing_warehouse(spark, args), requests)
 
 
-def _report(spark: SparkSession, args: Namespace) -> int:
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the folders that many loads have left, and print those that are no longer used."""
+    warehouse = _existing_warehouse(spark, args)
+    warehouse.compact()
+    print(*warehouse.unused_folders(), sep="\n")
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
     """Publish the six reports on a warehouse, and show their first rows."""
-    reports = publish_reports(Store(spark, args.warehouse), Store(spark, args.out))
+    reports = publish_reports(_existing_warehouse(spark, args), Store(spark, args.out))
     for name in sorted(reports.tables):
         print(name)
-        reports.table(name).show()
-    return 0
+        reports.table(name).show(truncate=False)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL statement on a warehouse's tables."""
+    sharing.declare_views(_existing_warehouse(spark, args), args.namespace)
+    _deliver(spark.sql(args.statement), args)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write a warehouse as one flat table, and print the folder to read it from."""
+    print(sharing.export_flat(_existing_warehouse(spark, args), Store(spark, args.out)))
+
 
+def _mirror(spark: SparkSession, args: Namespace) -> None:
+    """Replace the three star tables in the database at spark.platemark.jdbc.url."""
+    database = Database(spark, spark.conf.get(URL_SETTING), connections=args.connections)
+    sharing.mirror(_existing_warehouse(spark, args), database, args.namespace)
 
-def _query(spark: SparkSession, args: Namespace) -> int:
+
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
-    result = all_queries()[args.name](spark, args.data)
+    _deliver(all_queries()[args.name](spark, args.data), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)
     else:
-        result.show(truncate=60)
-    return 0
+        result.show(args.rows, truncate=60)
+
+
+def _existing_warehouse(spark: SparkSession, args: Namespace) -> Store:
+    """A mistyped path would otherwise pass for an empty warehouse, and empty what it feeds."""
+    warehouse = Store(spark, args.warehouse)
+    if not warehouse.current().tables:
+        raise SystemExit(f"there is no warehouse at {args.warehouse}")
+    return warehouse
 
 
 def _faults(args: Namespace) -> Faults:
@@ -98,6 +134,7 @@ def _parser() -> ArgumentParser:
     source = ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="the service's URL, or a page log")
     source.add_argument("--lake", required=True, help="where batches land, under raw/")
+    source.add_argument("--batch-prefix", default=BATCH_PREFIX, help="starts each batch's name")
     source.add_argument("--limit", type=int, help="records to fetch (default: all)")
     source.add_argument("--page-size", type=int, default=1000, help="records per request")
     source.add_argument("--seed", type=int, default=0, help="fixes the test faults")
@@ -110,6 +147,14 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--staging", required=True, help="the staging table's folder")
     loading.add_argument("--day-first", action="store_true", help="read 04/03 as 4 March")
     loading.add_argument("--null-scores", action="store_true", help="bad scores are null, not 0")
+    loading.add_argument("--only-unseen", action="store_true", help="never store a fact twice")
+
+    named = ArgumentParser(add_help=False, parents=[warehouse])
+    named.add_argument("--namespace", default="presentation", help="qualifies the tables' names")
+
+    result = ArgumentParser(add_help=False)
+    result.add_argument("--out", help="write Parquet to this new folder instead of showing rows")
+    result.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     parser = ArgumentParser(prog="platemark", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -124,18 +169,21 @@ def _parser() -> ArgumentParser:
     command("etl", _etl, loading).add_argument("locations", nargs="+", help="CSV files or folders")
     command("rebuild", _rebuild, warehouse).add_argument("raw", help="a table of raw rows")
     command("delete", _delete, warehouse).add_argument("requests", help="a table of requests")
+    command("compact", _compact, warehouse)
     command("report", _report, warehouse).add_argument("out", help="the reports' folder")
-    query = command("query", _query)
+    command("sql", _sql, named, result).add_argument("statement")
+    command("export", _export, warehouse).add_argument("out", help="the export's folder")
+    command("mirror", _mirror, named).add_argument("--connections", type=int, default=8)
+    query = command("query", _query, result)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data", help="the data folder")
-    query.add_argument("--out", help="write Parquet to this new folder instead of showing rows")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command in the current Spark session, or in a new one."""
+    """Run one command in the current Spark session, or in a new one; return its exit code."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("platemark").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"platemark {args.command}")
-    return args.action(SparkSession.getActiveSession() or builder.getOrCreate(), args)
+    return args.action(SparkSession.getActiveSession() or builder.getOrCreate(), args) or 0

@@ -11,6 +11,7 @@ NOT_CRITICAL = "Not Critical"
 NO_NAME = "Nan"
 UNKNOWN = "Unknown"
 GENERAL = "General"
+UNKNOWN_BOROUGHS = (NO_NAME, UNKNOWN, "0")
 NO_ZIPCODE = "00000"
 NO_GRADE = "N/A"
 NO_VIOLATION = "No violation recorded"

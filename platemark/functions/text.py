@@ -71,6 +71,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"[\p{Ll}\p{M}]+|[\p{Lo}\p{M}]+"), 0)
 
 
+def most_often(text: str, count: str) -> Column:
+    """Aggregate: the non-null text with the highest count; of several, the lowest."""
+    return F.min(F.when(F.isnotnull(text), F.struct((-F.col(count)).alias("_order"), text)))[text]
+
+
 def fingerprint(names: Sequence[str]) -> Column:
     """The first 16 bytes of a SHA-256 over the named text columns, to compare them by.
 

@@ -27,13 +27,14 @@ def predict_flags(facts: DataFrame, learn_before: date) -> DataFrame:
     texts = materialize(facts.groupBy("text", label).agg(F.count("*").alias("weight")))
 
     chances = _chances(texts.where(F.isnotnull("label")), texts.where(F.isnull("label")))
+    others = facts.where(~is_example).select("text", "inspection_id", "critical_flag")
+    scored = lookup(others, materialize(chances), ["text"], spread_by="inspection_id")
     flag = F.when(F.col("p_critical") >= 0.5, CRITICAL).otherwise(NOT_CRITICAL)
-    scored = lookup(facts.where(~is_example), materialize(chances), ["text"], spread_by="inspection_id")
-    return scored.select("inspection_id", "critical_flag", "p_critical", flag.alias("predicted_flag"))
+    return scored.drop("text").withColumn("predicted_flag", flag)
 
 
 def _chances(examples: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each text's ``p_critical``. Without examples of both flags, the rule of succession gives it."""
+    """Each text's ``p_critical``; by the rule of succession unless both flags have examples."""
     weights = dict(examples.groupBy("label").agg(F.sum("weight")).collect())
     if len(weights) < 2:
         chance = (weights.get(1.0, 0) + 1) / (sum(weights.values()) + 2)
@@ -41,7 +42,9 @@ def _chances(examples: DataFrame, texts: DataFrame) -> DataFrame:
     # Texts that differ only in their numbers have the same words, and are one example.
     worded = examples.groupBy(words(F.col("text")).alias("words"), "label")
     training = materialize(worded.agg(F.sum("weight").alias("weight")))
-    learner = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=20)
+    learner = LogisticRegression(
+        weightCol="weight", regParam=1e-4, standardization=False, maxIter=20
+    )
     model = learner.fit(_with_features(training))
     scored = model.transform(_with_features(texts.withColumn("words", words(F.col("text")))))
     return scored.select("text", vector_to_array(F.col("probability"))[1].alias("p_critical"))

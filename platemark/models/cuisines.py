@@ -43,7 +43,7 @@ def predict_categories(restaurants: DataFrame) -> DataFrame:
 
 
 def _leaders(clues: DataFrame) -> DataFrame:
-    """Each clue's ``total`` and two most frequent cuisines; one of them leads without any one row."""
+    """Each clue's ``total`` and two top cuisines, one of which leads if any row is left out."""
     counts = materialize(
         clues.where("labelled").groupBy("clue", F.col("category").alias("candidate")).count()
     )

@@ -4,7 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platemark.models import critical_flags, cuisines, profiles, ratings, themes, visit_scores, volumes
+from platemark.models import (
+    critical_flags,
+    cuisines,
+    profiles,
+    ratings,
+    themes,
+    visit_scores,
+    volumes,
+)
 from platemark.sources.tables import read_star, read_table
 
 # By default models learn from what came before this day, and are judged on the rest.

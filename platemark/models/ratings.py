@@ -74,7 +74,9 @@ def _vector(values: np.ndarray) -> Column:
 def _month_part(effects: np.ndarray) -> Column:
     """The month effects, summed over a restaurant's facts."""
     vector = _vector(effects)
-    return F.aggregate("cells", F.lit(0.0), lambda part, cell: part + vector[cell.slot] * cell.weight)
+    return F.aggregate(
+        "cells", F.lit(0.0), lambda part, cell: part + vector[cell.slot] * cell.weight
+    )
 
 
 def _conjugate_gradients(

@@ -19,7 +19,7 @@ _HARMONICS = (1, 2)
 
 
 def forecast_year(star: Star, year: int) -> DataFrame:
-    """Each borough's ``actual`` facts in the months of a year, and a ``forecast`` from before it."""
+    """Each borough's ``actual`` facts in a year's months, and a ``forecast`` from before it."""
     months_in = (F.year("month") - year) * 12 + F.month("month") - 1
     counts = materialize(
         with_borough(star.facts.where(was_visited()), star.locations)
@@ -48,6 +48,7 @@ def forecast_year(star: Star, year: int) -> DataFrame:
 
 
 def _recency(months_after_latest):
+    """The weight of a month; works on numbers, arrays and columns alike."""
     return 2.0 ** (months_after_latest / _HALF_LIFE_MONTHS)
 
 

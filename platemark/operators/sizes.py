@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from platemark.workspace import materialize
 
-# Spark gives each task at least this much of a file to read.
+# The least that Spark gives a task to read of a file, and the least that is worth a task.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SMALLEST_SHARE_BYTES = 64 * 2**10
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -27,9 +28,11 @@ def with_known_size(summary: DataFrame) -> DataFrame:
 def across_cores(rows: DataFrame, unique_key: str) -> DataFrame:
     """Deal out a table that is read by too few tasks, ahead of costly work on each row.
 
-    A few megabytes of compressed text can keep a core busy for seconds. A table that fills all
-    cores by itself is left as it is.
+    A few megabytes of compressed text can keep a core busy for seconds. A table that fills half
+    of the cores by itself is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES // 2
-    return rows.repartition(cores, unique_key) if is_small else rows
+    size = estimated_bytes(rows)
+    tasks = min(size // _SMALLEST_SHARE_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    if tasks <= 2 * (size // _SMALLEST_SPLIT_BYTES + 1) or tasks <= 2 * len(rows.inputFiles()):
+        return rows
+    return rows.repartition(tasks, unique_key)

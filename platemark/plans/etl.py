@@ -25,7 +25,8 @@ class Settings:
     """Where a run reads and writes.
 
     ``source`` is the address of the live service, or the path of a page log to read in its place;
-    logged pages have their own size. ``record_limit`` None takes all that the source has.
+    logged pages have their own size. ``record_limit`` None takes all that the source has. With
+    ``only_unseen``, records that an earlier run has loaded are not stored again.
     """
 
     source: str
@@ -37,10 +38,15 @@ class Settings:
     batch_prefix: str = BATCH_PREFIX
     faults: Faults = STANDARD_FAULTS
     rules: CleaningRules = STANDARD_RULES
+    only_unseen: bool = False
 
 
 def load_files(
-    parsed: ParsedFiles, staging: Store, warehouse: Store, rules: CleaningRules = STANDARD_RULES
+    parsed: ParsedFiles,
+    staging: Store,
+    warehouse: Store,
+    rules: CleaningRules = STANDARD_RULES,
+    only_unseen: bool = False,
 ) -> Load:
     """Take parsed batches through the empty check, staging and cleaning into the warehouse.
 
@@ -53,7 +59,7 @@ def load_files(
     side_by_side(
         warehouse.spark,
         lambda: stage_batches(staging, ready.records()),
-        lambda: load.add_batches(ready.raw_rows(), skipped),
+        lambda: load.add_batches(ready.raw_rows(), skipped, only_unseen),
     )
     return load.publish()
 
@@ -63,12 +69,13 @@ def run_etl(
     staging: Store,
     warehouse: Store,
     rules: CleaningRules = STANDARD_RULES,
+    only_unseen: bool = False,
 ) -> Load:
     """Load the landed batch at a location, or several in the order given, as the next batches."""
     locations = [locations] if isinstance(locations, str) else locations
     next_batch = highest_key(load_log(warehouse.current()), "batch_id") + 1
     parsed = read_batches(warehouse.spark, dict(enumerate(locations, start=next_batch)))
-    return load_files(parsed, staging, warehouse, rules)
+    return load_files(parsed, staging, warehouse, rules, only_unseen)
 
 
 def run(spark: SparkSession, settings: Settings) -> Load | None:
@@ -81,4 +88,5 @@ def run(spark: SparkSession, settings: Settings) -> Load | None:
         log.warning("no batch was landed, so nothing is loaded")
         return None
     staging, warehouse = Store(spark, settings.staging), Store(spark, settings.warehouse)
-    return run_etl(list(landed.locations.values()), staging, warehouse, settings.rules)
+    locations = list(landed.locations.values())
+    return run_etl(locations, staging, warehouse, settings.rules, settings.only_unseen)

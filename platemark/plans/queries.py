@@ -81,7 +81,7 @@ def resume_star_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a warehouse from the waiting batches alone, publish its reports, and list their rows."""
+    """Build a warehouse from the waiting batches alone, and publish and list its reports."""
     warehouse = Store(spark, output_folder(spark, "warehouse"))
     load_batches(warehouse, read_table(spark, data_dir, "raw_inspections"))
     reports = Store(spark, output_folder(spark, "reports"))

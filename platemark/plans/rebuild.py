@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from platemark.sources.store import Store
 from platemark.warehouse.loading import load_batches
 from platemark.warehouse.tables import load_log
+from platemark.workspace import scratch_scope
 
 
 def rebuild(warehouse: Store, raw: DataFrame, batches_per_step: int = 100) -> int:
@@ -20,7 +21,8 @@ def rebuild(warehouse: Store, raw: DataFrame, batches_per_step: int = 100) -> in
         pending = raw.select("batch_id").distinct().join(logged, "batch_id", "left_anti")
         step = [row.batch_id for row in pending.orderBy("batch_id").take(batches_per_step)]
         if step:
-            load_batches(warehouse, raw.where(F.col("batch_id").isin(step)))
+            with scratch_scope(warehouse.spark):
+                load_batches(warehouse, raw.where(F.col("batch_id").isin(step)))
         done += len(step)
         if len(step) < batches_per_step:
             return done

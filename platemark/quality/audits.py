@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platemark.cleaning.records import blank_missing, cleaning_counts
+from platemark.cleaning.records import blank_missing, clean_value_counts, cleaning_counts
 from platemark.functions.dates import month_start, parse_date, service_day
 from platemark.functions.inspections import NOT_YET_VISITED, VISIT, day_literal
+from platemark.functions.text import most_often
+from platemark.operators.joins import lookup
+from platemark.operators.sizes import across_cores
 from platemark.quality.screening import refusal_reason, screened_outline
 from platemark.schemas import FACT, FIELDS, column_names
+from platemark.workspace import materialize
+
+CATEGORICAL_FIELDS = ("borough", "category", "grade", "critical_flag")
 
 
 def batch_accounts(raw: DataFrame) -> DataFrame:
@@ -32,9 +38,8 @@ def batch_accounts(raw: DataFrame) -> DataFrame:
 def field_profile(raw: DataFrame) -> DataFrame:
     """Per batch and field: missing rows, different values, the longest and the most frequent."""
     present = F.isnotnull("text")
-    most_often = F.min(F.when(present, F.struct((-F.col("count")).alias("order"), "text")))
     return (
-        blank_missing(raw)
+        blank_missing(across_cores(raw, "row_id"))
         .unpivot("batch_id", list(FIELDS), "field", "text")
         .groupBy("batch_id", "field", "text")
         .count()
@@ -44,12 +49,41 @@ def field_profile(raw: DataFrame) -> DataFrame:
             F.sum(F.when(present, 0).otherwise(F.col("count"))).alias("missing_rows"),
             F.count("text").alias("distinct_values"),
             F.max(F.length("text")).alias("max_length"),
-            most_often["text"].alias("top_value"),
+            most_often("text", "count").alias("top_value"),
             F.max(F.when(present, F.col("count"))).alias("top_rows"),
         )
     )
 
 
+def batch_drift(raw: DataFrame) -> DataFrame:
+    """How far each batch's mix of clean values is from that of all batches, field by field.
+
+    ``drift`` is the total variation distance: the share of the batch's rows that would have to
+    change for it to have the usual mix. ``swollen_value`` accounts for most of them; an empty one
+    is a missing flag.
+    """
+    value = ["field", "clean_value"]
+    counts = clean_value_counts(raw, CATEGORICAL_FIELDS, "batch_id").fillna({"clean_value": ""})
+    counts = materialize(counts.withColumn("raw_rows", F.col("raw_rows").cast("decimal(18,0)")))
+    usual = counts.groupBy(*value).agg(F.sum("raw_rows").alias("usual"))
+    one_field = counts.where(F.col("field") == CATEGORICAL_FIELDS[0])
+    sizes = one_field.groupBy("batch_id").agg(F.sum("raw_rows").alias("batch_rows"))
+    compared = lookup(counts, usual, value, spread_by="batch_id")
+    compared = lookup(compared, sizes, ["batch_id"], spread_by="clean_value")
+
+    # Shares are compared over a common denominator, so that equal ones cancel exactly.
+    surplus = F.col("raw_rows") * F.col("all_rows") - F.col("usual") * F.col("batch_rows")
+    denominator = (F.col("batch_rows") * F.col("all_rows")).cast("double")
+    swollen = F.when(F.max("surplus") > 0, most_often("clean_value", "surplus"))
+    return (
+        compared.withColumn("all_rows", one_field.agg(F.sum("raw_rows")).scalar())
+        .withColumn("surplus", F.greatest(surplus, F.lit(0)))
+        .groupBy("batch_id", "field", "batch_rows", "all_rows")
+        .agg((F.sum("surplus") / denominator).alias("drift"), swollen.alias("swollen_value"))
+        .drop("batch_rows", "all_rows")
+    )
+
+
 def reconcile(source: DataFrame, facts: DataFrame) -> DataFrame:
     """The visits that have different numbers of service records and of facts."""
     at_source = source.select("camis", service_day(F.col("inspection_date")), F.lit(True))

@@ -75,7 +75,8 @@ def overlong_texts(star: Star, names: Sequence[str] = STAR_TABLES) -> DataFrame:
 
 def require_sound_keys(star: Star) -> None:
     """Raise ``IntegrityError`` if the star has any clashing or dangling key."""
-    findings = union_all(check(star).select("rule_name") for check in (clashing_keys, dangling_keys))
+    checks = (clashing_keys, dangling_keys)
+    findings = union_all(check(star).select("rule_name") for check in checks)
     broken = dict(findings.groupBy("rule_name").count().collect())
     if broken:
         raise IntegrityError(f"keys that clash or dangle, by rule: {broken}")

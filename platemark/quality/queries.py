@@ -47,6 +47,11 @@ def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.field_profile(read_table(spark, data_dir, "raw_inspections"))
 
 
+def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a waiting batch has an unusual mix of boroughs, cuisines, grades or flags."""
+    return audits.batch_drift(read_table(spark, data_dir, "raw_inspections"))
+
+
 def reconcile_source_with_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a fresh pull from the service and the warehouse disagree, visit by visit."""
     source = read_table(spark, data_dir, "api_records")

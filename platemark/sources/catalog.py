@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemark.operators.merging import union_all
-from platemark.sources.store import Store, schema_of
+from platemark.schemas import column_names
+from platemark.sources.store import Store, Version, schema_of
 from platemark.sources.tables import STAR_TABLES, Star
 from platemark.workspace import side_by_side
 
@@ -30,16 +31,30 @@ def declare_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
     change.publish()
 
     for name, rows in tables.items():
-        namespace = name.partition(".")[0]
-        home = _text(f"{store.root}/{namespace}.db")
+        _declare_namespace(store, name.partition(".")[0])
         folder = _text(change.folders(name)[0])
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {home}")
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
         else:
             spark.sql(f"CREATE TABLE {name} ({schema_of(rows)}) USING parquet LOCATION {folder}")
 
 
+def declare_view(version: Version, namespace: str, table: str, schema: str) -> None:
+    """Create or replace ``<namespace>.<table>`` as a view of a stored table's own folders."""
+    columns = ", ".join(column_names(schema))
+    no_rows = f"SELECT inline(CAST(array() AS array<struct<{schema}>>))"
+    folders = (folder.replace("`", "``") for folder in version.folders(table))
+    parts = [f"SELECT {columns} FROM parquet.`{folder}`" for folder in folders]
+    content = " UNION ALL ".join(parts) or no_rows
+    _declare_namespace(version.store, namespace)
+    version.store.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{table} AS {content}")
+
+
+def _declare_namespace(store: Store, namespace: str) -> None:
+    home = _text(f"{store.root}/{namespace}.db")
+    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {home}")
+
+
 def _text(value: str) -> str:
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -143,7 +143,7 @@ class ParsedFiles:
         return ParsedFiles(kept)
 
     def raw_rows(self) -> DataFrame:
-        """The records with a ``row_id`` that follows their batch's file order, then record order."""
+        """The records with a ``row_id`` that counts through their batch, file by file."""
         starts = with_offset(self.files(), "before", F.col("records"), ["file_id"], ["batch_id"])
         placed = lookup(self.records(), materialize(starts), _FILE, spread_by="record_no")
         row_id = (F.col("before") + F.col("record_no")).alias("row_id")

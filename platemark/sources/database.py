@@ -3,13 +3,16 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from platemark import files
+from platemark.operators.sizes import across_cores
 from platemark.workspace import output_folder, runs_in_one_process
 
 URL_SETTING = "spark.platemark.jdbc.url"
 
+_ROWS_PER_CALL = 5000
+
 
 @dataclass(frozen=True)
 class Database:
@@ -22,16 +25,17 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
-        """The database at ``spark.platemark.jdbc.url``.
-
-        In local mode the default is a new embedded one, which only this process can see.
-        """
-        url = spark.conf.get(URL_SETTING, None)
-        if url:
+        """The database at ``spark.platemark.jdbc.url``; in local mode, else an embedded one."""
+        if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
         if not runs_in_one_process(spark):
             raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
-        # Without this, the embedded database leaves a log file in the working directory.
+        return cls.embedded(spark)
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> "Database":
+        """A new database that only this process sees; on disk if the shared folder is local."""
+        # Without this, it leaves a log file in the working directory.
         spark._jvm.System.getProperties().putIfAbsent(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )
@@ -39,24 +43,50 @@ class Database:
         medium = "directory" if scheme == "file" else "memory"
         return cls(spark, f"jdbc:derby:{medium}:{path};create=true")
 
-    def write(self, table: str, rows: DataFrame, mode: str) -> None:
-        """Write rows in batches; ``mode`` is ``overwrite``, ``append`` or ``errorifexists``."""
-        writer = rows.write.format("jdbc").mode(mode)
-        writer.options(url=self.url, dbtable=table, numPartitions=self.connections, batchsize=5000)
-        writer.options(**self.options).save()
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table, creating it if absent.
+
+        Each task commits by itself, so one that is lost just afterwards adds its rows again.
+        """
+        self._write(table, rows, "append")
+
+    def replace(self, table: str, rows: DataFrame, attempts: int = 3) -> None:
+        """Make a table hold exactly these rows, writing it anew if a repeated task left more."""
+        for _ in range(attempts):
+            self._write(table, rows, "overwrite")
+            if self._has_as_many(table, rows):
+                return
+        raise RuntimeError(f"{table} does not hold as many rows as were written to it")
+
+    def create(self, table: str, rows: DataFrame) -> None:
+        """Create an empty table, which must be absent, and append each of the rows to it once."""
+        self._write(table, rows.limit(0), "errorifexists")
+        self.append(table, rows)
+        if not self._has_as_many(table, rows):
+            self.replace(table, rows)
 
     def read(self, table: str, columns: Sequence[str], split_by: str) -> DataFrame:
         """Read chosen columns, each connection taking a range of the integer ``split_by``."""
         quoted = self._quote(split_by)
-        bounds = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}"
-        low, high = self._reader().load(query=bounds).first()
+        low, high = self._ask(f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}")
         reader = self._reader().option("dbtable", table)
         if low is not None:
             reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
         return reader.load(numPartitions=self.connections).select(*columns)
 
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        writer = across_cores(rows, rows.columns[0]).write.format("jdbc").mode(mode)
+        writer.options(url=self.url, numPartitions=self.connections, batchsize=_ROWS_PER_CALL)
+        writer.options(**self.options).save(dbtable=table)
+
+    def _has_as_many(self, table: str, rows: DataFrame) -> bool:
+        return self._ask(f"SELECT COUNT(*) AS held FROM {table}")[0] == rows.count()
+
+    def _ask(self, query: str) -> Row:
+        return self._reader().load(query=query).first()
+
     def _reader(self) -> DataFrameReader:
-        reader = self.spark.read.format("jdbc").options(url=self.url, fetchsize=5000)
+        reader = self.spark.read.format("jdbc").options(url=self.url, fetchsize=_ROWS_PER_CALL)
         return reader.options(**self.options)
 
     def _quote(self, column: str) -> str:

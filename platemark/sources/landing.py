@@ -57,7 +57,11 @@ def land_batches(records: DataFrame, lake: str, prefix: str = BATCH_PREFIX) -> d
 
 
 def read_archive(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The ``stamp`` and untouched fields of batches that ``land_batches`` wrote; blanks are null."""
+    """The ``stamp`` and untouched fields of batches that ``land_batches`` wrote.
+
+    Blanks are null. This uses Spark's own CSV reader, which drops a NUL character directly after a
+    line feed; ``read_batches`` keeps even that.
+    """
     records = spark.read.schema(RECORD).options(**_READ_OPTIONS).csv(list(locations))
     stamp = F.regexp_extract("_metadata.file_path", r"_(\d{8}_\d{6})[^/]*/[^/]*$", 1)
     return records.select(stamp.alias("stamp"), *FIELDS)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from platemark.sources.store import Store
 
+FACTS_BY_YEAR = "facts_by_year"
+WIDE_EXPORT = "wide_inspections"
+
 
 def clustered(rows: DataFrame, by: Sequence[str], unique_key: str) -> DataFrame:
     """Arrange rows so that each file covers a narrow range of the ``by`` columns.
@@ -23,15 +26,17 @@ def write_facts_by_year(store: Store, facts: DataFrame) -> DataFrame:
     has few locations, so its facts lie in few row groups, which a Bloom filter singles out.
     """
     dated = facts.withColumn("inspection_year", F.year("inspection_date"))
-    arranged = clustered(dated, ["inspection_year", "location_id", "restaurant_id"], "inspection_id")
+    order = ["inspection_year", "location_id", "restaurant_id"]
+    arranged = clustered(dated, order, "inspection_id")
     return store.replace(
-        "facts_by_year", arranged, partition_by=["inspection_year"], bloom_filter=["restaurant_id"]
+        FACTS_BY_YEAR, arranged, partition_by=["inspection_year"], bloom_filter=["restaurant_id"]
     )
 
 
 def yearly_contents(facts_by_year: DataFrame) -> DataFrame:
     """What each year's folder holds."""
-    return facts_by_year.groupBy(F.col("inspection_year").cast("bigint").alias("inspection_year")).agg(
+    year = F.col("inspection_year").cast("bigint").alias("inspection_year")
+    return facts_by_year.groupBy(year).agg(
         F.count("*").alias("facts"),
         F.countDistinct("restaurant_id").alias("restaurants"),
         F.countDistinct("location_id").alias("locations"),
@@ -46,4 +51,4 @@ def write_wide_export(store: Store, wide: DataFrame) -> DataFrame:
 
     Folders per value are avoided: they would turn an empty text into null.
     """
-    return store.replace("wide_inspections", clustered(wide, ["borough", "category"], "inspection_id"))
+    return store.replace(WIDE_EXPORT, clustered(wide, ["borough", "category"], "inspection_id"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemark.operators.joins import lookup
-from platemark.operators.sizes import across_cores
 from platemark.reports.joins import wide_facts
 from platemark.sources import catalog, landing, layout, pages, service, staging
 from platemark.sources.csv_text import ParsedFiles
@@ -69,8 +68,8 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     star = read_star(spark, data_dir)
     database = Database.from_settings(spark)
     fact_table = f"fact_inspection_{uuid4().hex[:12]}"
-    database.write("dim_location", star.locations, "overwrite")
-    database.write(fact_table, across_cores(star.facts, "inspection_id"), "append")
+    database.replace("dim_location", star.locations)
+    database.create(fact_table, star.facts)
 
     keys = ["inspection_id", "restaurant_id"]
     place = ["borough", "zipcode"]

@@ -30,7 +30,8 @@ class Version:
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders of a table, for tools that read them directly."""
-        return self.tables[name]["folders"] if name in self.tables else []
+        listed = self.tables[name]["folders"] if name in self.tables else []
+        return [path if ":/" in path else f"{self.store.root}/{path}" for path in listed]
 
     def table(self, name: str, schema: str | None = None) -> DataFrame:
         """Read a table. Given a ``schema``, one that was never written reads as empty."""
@@ -42,8 +43,13 @@ class Change(Version):
     """The next version while it is being written. It reads its own writes; nobody else does."""
 
     def link(self, name: str, folders: Sequence[str], schema: str) -> None:
-        """Make existing Parquet folders the content of a table, without copying them."""
-        self.tables[name] = {"schema": schema, "folders": list(folders)}
+        """Make existing Parquet folders the content of a table, without copying them.
+
+        The store's own folders are listed relative to its root, so that it can be moved.
+        """
+        root, *paths = (files.qualify(self.store.spark, p) for p in (self.store.root, *folders))
+        listed = [path.removeprefix(f"{root}/") for path in paths]
+        self.tables[name] = {"schema": schema, "folders": listed}
 
     def replace(self, name: str, rows: DataFrame, **layout: Sequence[str]) -> DataFrame:
         """Write the whole new content of a table, and return it as stored."""
@@ -52,9 +58,9 @@ class Change(Version):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to an unpartitioned table, and return those rows as stored."""
-        earlier = self.folders(name)
+        earlier = self.tables[name]["folders"] if name in self.tables else []
         added = self.replace(name, rows)
-        self.link(name, earlier + self.folders(name), schema_of(rows))
+        self.tables[name]["folders"][:0] = earlier
         return added
 
     def publish(self) -> None:
@@ -115,11 +121,14 @@ class Store:
         change.publish()
         return stored
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have scattered into a single folder."""
+    def compact(self) -> None:
+        """Rewrite each table that appends have scattered into a single folder."""
         change = self.begin()
-        change.replace(name, change.table(name).hint("rebalance"))
-        change.publish()
+        scattered = [name for name in change.tables if len(change.folders(name)) > 1]
+        for name in scattered:
+            change.replace(name, change.table(name))
+        if scattered:
+            change.publish()
 
     def unused_folders(self) -> list[str]:
         """The store's own folders that the current version does not list, for a retention job.

@@ -12,6 +12,7 @@ from platemark.cleaning.records import (
 )
 from platemark.functions.text import fingerprint
 from platemark.operators.joins import narrowed_to
+from platemark.operators.sizes import across_cores
 from platemark.schemas import FIELDS
 from platemark.sources.csv_text import ParsedFiles
 from platemark.sources.store import Change
@@ -30,7 +31,8 @@ def clean_records(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Stre
     """
 
     def write(change: Change, arrived: DataFrame) -> None:
-        records = blank_missing(arrived).distinct().withColumn("fingerprint", fingerprint(FIELDS))
+        records = blank_missing(across_cores(arrived, "row_id")).select(*FIELDS).distinct()
+        records = records.withColumn("fingerprint", fingerprint(FIELDS))
         if CLEAN_RECORDS in change.tables:
             stored = change.table(CLEAN_RECORDS)
             seen = narrowed_to(stored, with_fingerprint(arrived), ["fingerprint"])
@@ -38,7 +40,7 @@ def clean_records(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Stre
         cleaned = rules.apply(records).where(has_date())
         change.append(CLEAN_RECORDS, cleaned.select(*FIELDS, "fingerprint"))
 
-    return StreamJob(raw.select(*FIELDS), write)
+    return StreamJob(raw, write)
 
 
 def star_load(files: DataFrame, rules: CleaningRules = STANDARD_RULES) -> StreamJob:

@@ -25,7 +25,7 @@ from platemark.workspace import materialize, output_folder
 
 
 def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the waiting batches, each whole or not at all; return all facts with their dimensions."""
+    """Load the waiting batches, each whole or not at all; return the star as a flat table."""
     warehouse = copy_warehouse(spark, data_dir)
     load_batches(warehouse, read_table(spark, data_dir, "raw_inspections"))
     return wide_facts(star_of(warehouse.current()), how="left")

@@ -110,10 +110,11 @@ def _files(draw):
     def text(ending="\r\n"):
         return csv_text(draw.choices(pool, k=12), ending)
 
+    ragged = '8,Short\n   \r\n""\r\n"NULL",,,,,,,,,\n9,"x",,,,2020-01-01,3,"N/A",last,"end"'
     contents = [
         (1, text()),
         (1, "\n\r\n" + text("\n") + "\n\n"),
-        (1, text() + '8,Short\n   \r\n""\r\n"NULL",,,,,,,,,\n9,"x",,,,2020-01-01,3,"N/A",last,"end"'),
+        (1, text() + ragged),
         (2, csv_text([])),
         (2, ""),
         (3, text()),

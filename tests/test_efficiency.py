@@ -53,11 +53,11 @@ def test_a_summary_of_a_large_table_is_judged_by_its_own_size(spark):
     assert fits_broadcast(with_known_size(summary))
 
 
-def test_only_small_tables_are_dealt_out(spark):
-    small, large = spark.range(1000, numPartitions=1), spark.range(10**12)
-    cores = spark.sparkContext.defaultParallelism
-    assert across_cores(small, "id").rdd.getNumPartitions() == cores
-    assert across_cores(large, "id") is large
+def test_only_small_tables_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    tiny, small, large = (spark.range(size, numPartitions=1) for size in (10, 10**5, 10**12))
+    assert across_cores(small, "id").rdd.getNumPartitions() == 8
+    assert across_cores(tiny, "id") is tiny and across_cores(large, "id") is large
 
 
 def test_history_is_narrowed_only_by_few_arrivals(spark):

@@ -19,7 +19,8 @@ SIZE = 20_000
 
 
 def plain_records(spark, size=SIZE, **fields):
-    values = PLAIN_RECORD | {"name": "Étoile", "inspection_date": "2023-03-04T00:00:00.000"} | fields
+    as_served = {"name": "Étoile", "inspection_date": "2023-03-04T00:00:00.000"}
+    values = PLAIN_RECORD | as_served | fields
     return spark.range(size).withColumns({name: F.lit(value) for name, value in values.items()})
 
 

@@ -98,7 +98,8 @@ def test_visit_scores_beat_the_mean(spark, medium_dir):
     visits = scored_facts(medium_dir).groupby(["restaurant_id", "day"], as_index=False).score.max()
     visits["earlier_visits"] = visits.groupby("restaurant_id").cumcount()
     earlier, later = visits[visits.day < "2024"], visits[visits.day >= "2024"]
-    found = as_pandas(queries.predict_visit_score(spark, medium_dir)).astype({"inspection_date": str})
+    found = as_pandas(queries.predict_visit_score(spark, medium_dir))
+    found = found.astype({"inspection_date": str})
 
     assert bag(found.iloc[:, :4].values) == bag(later.values)
     error = np.linalg.norm(found.score - found.predicted_score)
@@ -157,7 +158,9 @@ def test_the_forecast_beats_repeating_last_year(spark, large_dir):
     found = queries.forecast_monthly_volume(spark, large_dir).collect()
     assert len(found) == 12 * len({borough for borough, _ in counts})
     assert all(row.actual == counts[row[:2]] for row in found)
-    repeated = sum(abs(row.actual - counts[row[0], row[1].replace("2024", "2023")]) for row in found)
+    repeated = sum(
+        abs(row.actual - counts[row[0], row[1].replace("2024", "2023")]) for row in found
+    )
     assert sum(abs(row.actual - row.forecast) for row in found) < 0.8 * repeated
 
 

@@ -40,7 +40,8 @@ def test_salted_lookup_equals_a_join(skewed, labels, how):
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_lookup_spreads_a_hot_key(spark, skewed, labels):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 32}):
+    fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 32}
+    with settings(spark, fixed_tasks):
         joined = lookup(skewed, labels, ["key"], spread_by="id")
         per_task = joined.groupBy(F.spark_partition_id()).count()
         assert per_task.agg(F.max("count")).first()[0] < 3000
@@ -79,7 +80,8 @@ def test_offsets_and_positions(spark, partitions):
 
 
 def test_hashed_positions_survive_equal_hashes(spark):
-    placed = numbering.with_hashed_position(spark.range(50), "place", F.hash(F.col("id") % 3), ["id"])
+    poor_hash = F.hash(F.col("id") % 3)
+    placed = numbering.with_hashed_position(spark.range(50), "place", poor_hash, ["id"])
     assert sorted(row.place for row in placed.collect()) == list(range(1, 51))
 
 
@@ -97,7 +99,9 @@ def test_upsert(spark):
     schema = "id int, value string, version int"
     current = [(1, "a", None), (2, None, 1), (3, None, 1), (4, "d", 1), (5, "newer", 9)]
     incoming = [(1, None, 2), (2, None, 2), (3, "c", 1), (5, "stale", 2), (6, "f", 2)]
-    merged = upsert(frame(spark, schema, current), frame(spark, schema, incoming), ["id"], "version")
+    merged = upsert(
+        frame(spark, schema, current), frame(spark, schema, incoming), ["id"], "version"
+    )
     assert sorted(merged.collect()) == [
         (1, None, 2, "updated"),
         (2, None, 2, "unchanged"),
@@ -126,7 +130,8 @@ def test_stratified_sample_takes_the_lowest_draws(spark, one_in):
         for place, row in enumerate((row for row in by_draw if row.stratum == name), start=1)
         if place <= math.ceil(size / one_in)
     ]
-    assert bag(stratified_sample(table.repartition(5), ["stratum"], "id", one_in, 5)) == bag(expected)
+    sample = stratified_sample(table.repartition(5), ["stratum"], "id", one_in, 5)
+    assert bag(sample) == bag(expected)
 
 
 def test_drawn_positions_add_up(spark):
@@ -139,7 +144,8 @@ def test_drawn_positions_add_up(spark):
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(100, 400), 300)
-    links = [*zip(chain, chain[1:]), *((50, spoke) for spoke in range(20, 90)), (5, 5), (2, 1), (1, 2)]
+    links = [*zip(chain, chain[1:]), *((50, spoke) for spoke in range(20, 90))]
+    links += [(5, 5), (2, 1), (1, 2)]
     expected = {node: 100 for node in range(101, 400)} | {node: 20 for node in range(21, 90)}
     assert dict(component_roots(frame(spark, "a int, b int", links)).collect()) == expected | {2: 1}
 
@@ -172,7 +178,8 @@ def test_frequent_pairs_with_giant_groups(spark, min_groups):
     rows = [(key, item) for key, items in enumerate(groups) for item in items]
     alone = Counter(item for _, item in rows)
     both = Counter(pair for items in groups for pair in combinations(sorted(items), 2))
-    found = frequent_pairs(frame(spark, "g int, item bigint", rows), ["g"], min_groups, strip_size=4)
+    members = frame(spark, "g int, item bigint", rows)
+    found = frequent_pairs(members, ["g"], min_groups, strip_size=4)
     assert bag(found) == bag(
         (a, b, count, alone[a], alone[b]) for (a, b), count in both.items() if count >= min_groups
     )

@@ -30,7 +30,8 @@ def test_small_groups_are_left_out(spark, report, smallest):
 
 
 def test_ranks_follow_the_unrounded_mean_and_ties_share_one(spark):
-    scores = {"a": [2] + [1] * 999, "b": [5] + [1] * 999, "c": [2] * 3, "d": [1, 2, 3], "e": [3] * 3}
+    scores = {"a": [2] + [1] * 999, "b": [5] + [1] * 999}
+    scores |= {"c": [2] * 3, "d": [1, 2, 3], "e": [3] * 3}
     ranked = published.cleanest_per_borough(star_around(spark, facts_with(scores)))
     assert sorted(ranked.select("restaurant_name", "avg_score", "safety_rank").collect()) == [
         ("a", 1.0, 1),
@@ -77,7 +78,8 @@ def test_distinct_restaurants_are_within_five_percent(spark, data_dir):
         GROUP BY ALL
         """,
     )
-    found = {row[:3]: row[3] for row in queries.approx_restaurants_inspected(spark, data_dir).collect()}
+    estimated = queries.approx_restaurants_inspected(spark, data_dir)
+    found = {row[:3]: row[3] for row in estimated.collect()}
     assert found == pytest.approx({row[:3]: row[3] for row in bag(exact)}, rel=0.05)
 
 
@@ -141,4 +143,5 @@ def test_the_audit_sample_covers_every_stratum_evenly(spark, data_dir):
         ]
         places = {ids.index(row.inspection_id) for row in drawn}
         assert len(places) == quota
-        assert abs(sum(place < len(ids) / 2 for place in places) - quota / 2) <= 3 * math.sqrt(quota)
+        from_lower_half = sum(place < len(ids) / 2 for place in places)
+        assert abs(from_lower_half - quota / 2) <= 3 * math.sqrt(quota)

@@ -6,8 +6,6 @@ from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 from uuid import uuid4
 
-import pytest
-
 from platemark.schemas import SERVICE_FIELDS
 from platemark.sources import queries
 from platemark.sources.pages import scan_pages

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from platemark.functions.text import MISSING_TOKENS
@@ -80,12 +81,25 @@ def test_each_batch_replaces_the_staging_table(spark, store):
 def test_database_tables_are_replaced_or_appended_to(spark):
     rows = frame(spark, "id bigint, note string, other int", [(2**62, "a ", 1), (None, "", None)])
     with settings(spark, {URL_SETTING: Database.from_settings(spark).url}):
-        for mode in ("append", "overwrite", "append"):
-            Database.from_settings(spark).write("notes", rows, mode)
+        for write in (Database.append, Database.replace, Database.append):
+            write(Database.from_settings(spark), "notes", rows)
         found = Database.from_settings(spark).read("notes", ["note", "id"], "id")
     assert bag(found) == {("a ", 2**62): 2, ("", None): 2}
 
 
+def test_a_new_database_table_gets_each_row_once_even_if_a_task_repeats(spark, monkeypatch):
+    database, append = Database.embedded(spark), Database.append
+
+    def append_some_twice(self, table, rows):
+        append(self, table, rows.union(rows.limit(2)))
+
+    monkeypatch.setattr(Database, "append", append_some_twice)
+    database.create("numbers", spark.range(5))
+    with pytest.raises(AnalysisException):
+        database.create("numbers", spark.range(1))
+    assert bag(database.read("numbers", ["id"], "id")) == bag(spark.range(5))
+
+
 def test_declared_tables_answer_sql_and_can_be_refilled(spark, store):
     for size in (5, 2):
         catalog.declare_tables(store, {"shelf.numbers": spark.range(size)})

@@ -1,11 +1,13 @@
 """Publishing tables together, and the shared working space."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from platemark import workspace
+from platemark.sources.store import Store
 from tests.support import bag
 
 
@@ -26,6 +28,12 @@ def test_a_reader_keeps_its_version(spark, store):
     assert store.current().table("a").collect() == [(2,)]
 
 
+def test_a_copy_of_a_store_reads_its_own_files(spark, store, tmp_path):
+    store.replace("a", spark.range(3))
+    copy = Store(spark, shutil.copytree(store.root, f"{tmp_path}/copy")).current().table("a")
+    assert copy.count() == 3 and all("/copy/a/" in path for path in copy.inputFiles())
+
+
 def test_the_second_of_two_writers_fails(spark, store):
     first, second = store.begin(), store.begin()
     first.marks["winner"], second.marks["winner"] = 1, 2
@@ -48,7 +56,7 @@ def test_compaction_keeps_the_rows_and_frees_the_folders(spark, store):
         change.publish()
     scattered = store.current().folders("a")
     assert store.unused_folders() == []
-    store.compact("a")
+    store.compact()
     assert bag(store.current().table("a")) == {(0,): 2, (1,): 2}
     assert store.unused_folders() == sorted(scattered)
 

@@ -11,7 +11,7 @@ from platemark.warehouse.drafts import publish_draft
 from platemark.warehouse.loading import QUARANTINE, Load, load_batches
 from platemark.warehouse.removal import delete_with_facts
 from platemark.warehouse.tables import copy_warehouse, load_log, star_of
-from tests.support import NOON, bag, fact_frame, frame, raw_frame
+from tests.support import NOON, bag, fact_frame, frame, raw_frame, star_around
 
 
 def contents(store):
@@ -44,7 +44,7 @@ def test_one_load_of_many_batches_equals_one_load_each(spark, store, tmp_path):
     raw = raw_frame(
         spark,
         {
-            1: [{}, {"restaurant_id": "2", "name": "first"}, {"restaurant_id": "2", "name": "next"}],
+            1: [{}, *({"restaurant_id": "2", "name": name} for name in ("first", "next"))],
             2: [{"name": "refused", "zipcode": "1"}, {"grade": "x" * 11}],
             3: [{"category": "", "zipcode": "2"}, {"restaurant_id": "3"}],
         },
@@ -123,7 +123,8 @@ def test_deletion_cascades_once_and_frees_no_keys(spark, store):
     delete_with_facts(store, requests)
     delete_with_facts(store, requests)
     assert store.current().number == 2
-    assert [len(table) for table in contents(store)] == [1, 1, 1] and contents(store)[2] == facts[:1]
+    assert [len(table) for table in contents(store)] == [1, 1, 1]
+    assert contents(store)[2] == facts[:1]
 
     (added,) = load_batches(store, raw_frame(spark, {2: [{"zipcode": "2"}]})).facts.collect()
     assert (added.inspection_id, added.location_id) == (4, 3)
@@ -147,6 +148,13 @@ def test_the_summary_takes_batches_in_any_order_and_once(spark, store):
     ]
 
 
+def test_publishing_a_draft_frees_no_keys(spark, store):
+    load_batches(store, raw_frame(spark, {1: [{}, {"score": "6"}]}))
+    publish_draft(store, star_around(spark, [{}]))
+    (added,) = load_batches(store, raw_frame(spark, {2: [{}]})).facts.collect()
+    assert added.inspection_id == 3
+
+
 def test_a_published_draft_keeps_every_rule_and_loses_no_row(spark, awkward_dir, store):
     draft = read_draft(spark, awkward_dir)
     publish_draft(store, draft)

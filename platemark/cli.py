@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +101,11 @@ def _mirror(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder."""
-    _deliver(all_queries()[args.name](spark, args.data), args)
+    query = all_queries()[args.name]
+    if args.home and "home" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} keeps no tables, so it takes no --home")
+    options = {"home": args.home} if args.home else {}
+    _deliver(query(spark, args.data, **options), args)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -175,11 +179,18 @@ def _parser() -> ArgumentParser:
     command("export", _export, warehouse).add_argument("out", help="the export's folder")
     command("mirror", _mirror, named).add_argument("--connections", type=int, default=8)
     query = command("query", _query, result)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see below")
     query.add_argument("data", help="the data folder")
+    query.add_argument("--home", help="where the query keeps its tables, and resumes from")
+    query.formatter_class, query.epilog = RawDescriptionHelpFormatter, _query_list()
     return parser
 
 
+def _query_list() -> str:
+    purposes = ((name, inspect.getdoc(query)) for name, query in all_queries().items())
+    return "\n".join(f"{name}\n    {purpose.splitlines()[0]}" for name, purpose in purposes)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command in the current Spark session, or in a new one; return its exit code."""
     args = _parser().parse_args(argv)

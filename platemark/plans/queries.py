@@ -1,4 +1,8 @@
-"""The whole jobs, run on the tables of a data folder, with their output in the shared folder."""
+"""The whole jobs, run on the tables of a data folder.
+
+Their ``lake``, ``staging``, ``warehouse`` and ``reports`` lie in the folder ``home``, by default a
+new one in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,27 +16,28 @@ from platemark.sources.csv_text import ParsedFiles
 from platemark.sources.store import Store
 from platemark.sources.tables import read_table, table_path
 from platemark.warehouse.loading import Load, load_batches
-from platemark.warehouse.tables import FACTS, TRACED_FACT, copy_warehouse, star_of
+from platemark.warehouse.tables import FACTS, TRACED_FACT, star_of, working_copy
 from platemark.workspace import output_folder
 
 
-def ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_batches(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Land each logged run as a dirtied CSV batch; return its records and how often each landed."""
-    pages = read_table(spark, data_dir, "api_pages")
-    return ingestion.ingest(pages, output_folder(spark, "lake")).records
+    home = home or output_folder(spark, "ingestion")
+    return ingestion.ingest(read_table(spark, data_dir, "api_pages"), f"{home}/lake").records
 
 
-def etl_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_landed_files(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Run the ETL on the landed batches; return the facts it added, with their dimensions."""
-    warehouse = copy_warehouse(spark, data_dir)
+    home = home or output_folder(spark, "etl")
+    warehouse = working_copy(spark, data_dir, f"{home}/warehouse")
     parsed = ParsedFiles.stored(read_table(spark, data_dir, "landed_files"))
-    load = etl.load_files(parsed, Store(spark, output_folder(spark, "staging")), warehouse)
+    load = etl.load_files(parsed, Store(spark, f"{home}/staging"), warehouse)
     return wide_facts(star_of(warehouse.current())._replace(facts=load.facts.drop("row_id")))
 
 
-def api_to_star_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_to_star_run(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Fill an empty warehouse from the logged runs by way of CSV; sum up each restaurant."""
-    home = output_folder(spark, "run")
+    home = home or output_folder(spark, "run")
     settings = etl.Settings(
         source=table_path(data_dir, "api_pages"),
         lake=f"{home}/lake",
@@ -53,7 +58,7 @@ def api_to_star_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_of(state).restaurants.join(per_restaurant, "restaurant_id")
 
 
-def resume_star_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_star_rebuild(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """A recovery drill: rebuild from nothing, stop within the last good batch, and restart twice.
 
     Returns a summary of each restaurant, which the stop must not have affected.
@@ -62,7 +67,8 @@ def resume_star_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = screen(blank_missing(raw)).groupBy("batch_id").agg(refusal_reason().alias("reason"))
     (stop_in,) = verdicts.where(F.isnull("reason")).agg(F.max("batch_id")).first()
 
-    warehouse = Store(spark, output_folder(spark, "warehouse"))
+    home = home or output_folder(spark, "rebuild")
+    warehouse = Store(spark, f"{home}/warehouse")
     rebuild(warehouse, raw.where(F.col("batch_id") < stop_in))
     # The stop: this batch's files are written, but the load is never published.
     Load(warehouse.begin()).add_batches(raw.where(F.col("batch_id") == stop_in))
@@ -80,9 +86,9 @@ def resume_star_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.restaurants.join(per_restaurant, "restaurant_id")
 
 
-def raw_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_to_reports(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Build a warehouse from the waiting batches alone, and publish and list its reports."""
-    warehouse = Store(spark, output_folder(spark, "warehouse"))
+    home = home or output_folder(spark, "reporting")
+    warehouse, reports = Store(spark, f"{home}/warehouse"), Store(spark, f"{home}/reports")
     load_batches(warehouse, read_table(spark, data_dir, "raw_inspections"))
-    reports = Store(spark, output_folder(spark, "reports"))
     return reporting.digest(reporting.publish_reports(warehouse, reports))

@@ -14,6 +14,7 @@ from platemark.operators.constraints import (
 from platemark.operators.merging import union_all
 from platemark.quality.rules import STAR_KEYS, has_negative_score, limits_among, required_among
 from platemark.sources.tables import STAR_TABLES, Star
+from platemark.workspace import side_by_side
 
 
 class IntegrityError(Exception):
@@ -23,25 +24,20 @@ class IntegrityError(Exception):
 def clashing_keys(star: Star) -> DataFrame:
     """Each unique key that several rows have: its rule, its one or two parts, and the rows."""
     return union_all(
-        duplicate_keys(rows, key).select(F.lit(rule).alias("rule_name"), *_key_parts(key), "copies")
-        for rows, keys in zip(star, STAR_KEYS)
-        for rule, key in keys.unique.items()
+        found.select(F.lit(rule).alias("rule_name"), *_key_parts(found.columns[:-1]), "copies")
+        for rule, found in _clashes(star).items()
     )
 
 
 def dangling_keys(star: Star) -> DataFrame:
     """Each restaurant or location key that facts use but its dimension lacks."""
-    parents = (
-        ("fk_restaurant", star.restaurants, "restaurant_id"),
-        ("fk_location", star.locations, "location_id"),
-    )
     return union_all(
-        orphan_keys(star.facts, parent, key).select(
+        found.select(
             F.lit(rule).alias("rule_name"),
-            F.col(key).cast("string").alias("missing_key"),
+            found[0].cast("string").alias("missing_key"),
             F.col("orphans").alias("facts"),
         )
-        for rule, parent, key in parents
+        for rule, found in _orphans(star).items()
     )
 
 
@@ -75,11 +71,26 @@ def overlong_texts(star: Star, names: Sequence[str] = STAR_TABLES) -> DataFrame:
 
 def require_sound_keys(star: Star) -> None:
     """Raise ``IntegrityError`` if the star has any clashing or dangling key."""
-    checks = (clashing_keys, dangling_keys)
-    findings = union_all(check(star).select("rule_name") for check in checks)
-    broken = dict(findings.groupBy("rule_name").count().collect())
+    findings = _clashes(star) | _orphans(star)
+    are_empty = side_by_side(star.facts.sparkSession, *(keys.isEmpty for keys in findings.values()))
+    broken = [rule for rule, is_empty in zip(findings, are_empty) if not is_empty]
     if broken:
-        raise IntegrityError(f"keys that clash or dangle, by rule: {broken}")
+        raise IntegrityError(f"keys clash or dangle under these rules: {', '.join(broken)}")
+
+
+def _clashes(star: Star) -> dict[str, DataFrame]:
+    return {
+        rule: duplicate_keys(rows, key)
+        for rows, keys in zip(star, STAR_KEYS)
+        for rule, key in keys.unique.items()
+    }
+
+
+def _orphans(star: Star) -> dict[str, DataFrame]:
+    return {
+        "fk_restaurant": orphan_keys(star.facts, star.restaurants, "restaurant_id"),
+        "fk_location": orphan_keys(star.facts, star.locations, "location_id"),
+    }
 
 
 def _key_parts(key: Sequence[str]) -> list[Column]:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platemark.reports import dashboards, estimates, published, violations, visits
-from platemark.sources.store import Store
+from platemark.sources.store import output_store
 from platemark.sources.tables import read_star, read_table
-from platemark.workspace import output_folder
 
 
 def cleanest_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +97,11 @@ def violation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations.violation_pairs(read_table(spark, data_dir, "fact_inspection"))
 
 
-def approx_restaurants_inspected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store monthly sketches, then answer every period from them without touching the facts."""
-    store = Store(spark, output_folder(spark, "sketches"))
+def approx_restaurants_inspected(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
+    """Store monthly sketches in ``home``, and answer every period from those alone."""
+    store = output_store(spark, "sketches", home)
     sketches = estimates.restaurant_sketches(read_star(spark, data_dir))
     return estimates.restaurants_per_period(store.replace("restaurant_sketches", sketches))
 

@@ -22,6 +22,7 @@ _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+")++|"|\r(?!\n))++'
 
 _FILE = ["batch_id", "file_id"]
+_LINE_ORDER = ["split", "place"]
 
 
 def _cells(record: Column) -> Column:
@@ -66,33 +67,45 @@ def split_files(files: DataFrame) -> DataFrame:
     return _with_fields(records.withColumn("record_no", record_no))
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame, record_bytes: int = 256 * 2**20) -> DataFrame:
     """Like ``split_files``, for files that are too large to be one value or one task's work.
 
     ``lines`` is a stored table of each file's ``line`` texts, cut at LF and ordered by ``split``
-    and ``place``. A line starts a record if an even number of quotes comes before it, which is a
-    running total. Unlike in small files, every quote must therefore belong to a quoted field.
+    and ``place``. Unlike in small files, every quote must belong to a quoted field. A stray one
+    can make the rest of the file look like a single record. One of more than ``record_bytes`` is
+    therefore not put together, and makes its file unreadable.
     """
-    order = ["split", "place"]
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    starts = F.col("quotes_before") % 2 == 0
-    marked = with_offset(lines, "quotes_before", quotes, order, _FILE)
-    marked = materialize(marked.where(~(starts & F.col("line").isin("", "\r"))))
+    record = [*_FILE, "record_no"]
+    numbered = materialize(_with_record_no(lines))
+    sizes = numbered.groupBy(*record).agg(F.sum(F.octet_length("line")).alias("bytes"))
+    runaways = materialize(sizes.where(F.col("bytes") > record_bytes).drop("bytes"))
 
-    record_no = F.col("starts_before") + starts.cast("int") - 1
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "line")))["line"], "\n")
+    in_order = F.sort_array(F.collect_list(F.struct(*_LINE_ORDER, "line")))["line"]
     records = materialize(
-        with_offset(marked, "starts_before", starts.cast("int"), order, _FILE)
-        .groupBy(*_FILE, record_no.alias("record_no"))
-        .agg(_cells(F.regexp_replace(joined, r"\r\z", "")).alias("cells"))
+        lookup(numbered, runaways, record, spread_by="place", how="left_anti")
+        .groupBy(*record)
+        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("text"))
+        .select(*record, _cells(F.col("text")).alias("cells"))
+        .unionByName(runaways, allowMissingColumns=True)
     )
+    is_sound = F.isnotnull("cells") & _fits(F.col("cells"), F.col("record_no"))
     files = records.groupBy(*_FILE).agg(
-        F.max("record_no").alias("records"),
-        F.bool_and(_fits(F.col("cells"), F.col("record_no"))).alias("readable"),
+        F.max("record_no").alias("records"), F.bool_and(is_sound).alias("readable")
     )
     return _with_fields(lookup(records, materialize(files), _FILE, spread_by="record_no"))
 
 
+def _with_record_no(lines: DataFrame) -> DataFrame:
+    """A line starts a record if an even number of quotes comes before it: two running totals."""
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    starts = F.col("quotes_before") % 2 == 0
+    marked = with_offset(lines, "quotes_before", quotes, _LINE_ORDER, _FILE)
+    marked = materialize(marked.where(~(starts & F.col("line").isin("", "\r"))))
+    counted = with_offset(marked, "starts_before", starts.cast("int"), _LINE_ORDER, _FILE)
+    record_no = F.col("starts_before") + starts.cast("int") - 1
+    return counted.select(*_FILE, *_LINE_ORDER, "line", record_no.alias("record_no"))
+
+
 @dataclass(frozen=True)
 class ParsedFiles:
     """Views of the result of ``split_files``, which should be stored if several are used."""

@@ -1,4 +1,8 @@
-"""The sources and sinks, run on the tables of a data folder. Sinks return what they read back."""
+"""The sources and sinks, run on the tables of a data folder.
+
+Sinks write to the folder ``home``, by default a new one in the shared folder, and return what they
+read back.
+"""
 
 from uuid import uuid4
 
@@ -10,7 +14,7 @@ from platemark.reports.joins import wide_facts
 from platemark.sources import catalog, landing, layout, pages, service, staging
 from platemark.sources.csv_text import ParsedFiles
 from platemark.sources.database import Database
-from platemark.sources.store import Store
+from platemark.sources.store import output_store
 from platemark.sources.tables import read_star, read_table
 from platemark.workspace import materialize, output_folder, report_findings
 
@@ -49,16 +53,16 @@ def read_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.records()
 
 
-def land_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_raw_batches(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Archive the waiting batches as CSV, one timestamped folder each."""
     stamped = landing.with_stamp(read_table(spark, data_dir, "raw_inspections"))
-    locations = landing.land_batches(stamped, output_folder(spark, "lake"))
+    locations = landing.land_batches(stamped, home or output_folder(spark, "lake"))
     return landing.read_archive(spark, list(locations.values()))
 
 
-def replace_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_staging(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Pass the waiting batches through the staging table, which ends up with the last."""
-    store = Store(spark, output_folder(spark, "staging"))
+    store = output_store(spark, "staging", home)
     staging.stage_batches(store, read_table(spark, data_dir, "raw_inspections"))
     return staging.read_staging(store)
 
@@ -80,22 +84,24 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(*keys, *place, *values)
 
 
-def declare_star_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def declare_star_catalog(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Make the staging table and the star available to SQL by name, and describe their columns."""
     staged = staging.latest_batch(read_table(spark, data_dir, "raw_inspections"))
     tables = catalog.warehouse_names(read_star(spark, data_dir), staged)
-    catalog.declare_tables(Store(spark, output_folder(spark, "catalog")), tables)
+    catalog.declare_tables(output_store(spark, "catalog", home), tables)
     return catalog.describe_tables(spark, tables)
 
 
-def write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_fact_layout(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Lay the facts out for selective reads, and sum up each year's folder."""
-    store = Store(spark, output_folder(spark, "layout"))
+    store = output_store(spark, "layout", home)
     stored = layout.write_facts_by_year(store, read_table(spark, data_dir, "fact_inspection"))
     return layout.yearly_contents(stored)
 
 
-def export_wide_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_wide_inspections(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Export facts together with their dimensions, for tools that would rather not join."""
-    store = Store(spark, output_folder(spark, "export"))
+    store = output_store(spark, "export", home)
     return layout.write_wide_export(store, wide_facts(read_star(spark, data_dir)))

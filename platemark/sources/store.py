@@ -17,6 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from platemark import files
+from platemark.workspace import output_folder
 
 
 @dataclass
@@ -146,6 +147,11 @@ class Store:
         ]
 
 
+def output_store(spark: SparkSession, label: str, root: str | None = None) -> Store:
+    """The store at ``root``; without one, a new store in the shared folder."""
+    return Store(spark, root or output_folder(spark, label))
+
+
 def schema_of(rows: DataFrame) -> str:
     """A frame's columns and types as schema text."""
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)

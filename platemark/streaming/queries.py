@@ -1,25 +1,28 @@
-"""The streams, run over the tables of a data folder until they have caught up."""
+"""The streams, run over the tables of a data folder until they have caught up.
+
+Each keeps its table and its progress in the folder ``home``, by default a new one in the shared
+folder. Given the same ``home`` again, it takes in only the files that have arrived since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemark.sources.store import Store
+from platemark.sources.store import output_store
 from platemark.sources.tables import read_star, stream_table
 from platemark.streaming import loading, monitors
 from platemark.streaming.sink import StreamJob
-from platemark.warehouse.tables import FACTS, TRACED_FACT, copy_warehouse, star_of
-from platemark.workspace import output_folder
+from platemark.warehouse.tables import FACTS, TRACED_FACT, star_of, working_copy
 
 
-def _caught_up(spark: SparkSession, job: StreamJob, table: str) -> DataFrame:
-    store = Store(spark, output_folder(spark, table))
+def _caught_up(job: StreamJob, table: str, home: str | None) -> DataFrame:
+    store = output_store(job.stream.sparkSession, table, home)
     job.catch_up(store)
     return store.current().table(table)
 
 
-def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_star_load(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Stream the landed files into a copy of the warehouse; count each restaurant's facts."""
-    warehouse = copy_warehouse(spark, data_dir)
+    warehouse = working_copy(spark, data_dir, home)
     loading.star_load(stream_table(spark, data_dir, "landed_files")).catch_up(warehouse)
     state = warehouse.current()
     counts = (
@@ -30,33 +33,37 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_of(state).restaurants.join(counts, "restaurant_id", "left").fillna(0)
 
 
-def stream_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_records(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The clean form of each different record in the stream of raw rows."""
     job = loading.clean_records(stream_table(spark, data_dir, "raw_inspections"))
-    return _caught_up(spark, job, loading.CLEAN_RECORDS).drop("fingerprint")
+    return _caught_up(job, loading.CLEAN_RECORDS, home).drop("fingerprint")
 
 
-def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_trend(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Volume and critical violations per month, kept current from the stream of facts."""
     job = monitors.monthly_trend(stream_table(spark, data_dir, "fact_inspection"))
-    return _caught_up(spark, job, monitors.MONTHLY_TREND)
+    return _caught_up(job, monitors.MONTHLY_TREND, home)
 
 
-def stream_cuisine_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cuisine_risk(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The critical rate per borough and cuisine, kept current from the stream of facts."""
     star = read_star(spark, data_dir)
     facts = stream_table(spark, data_dir, "fact_inspection")
     job = monitors.cuisine_risk(facts, star.restaurants, star.locations)
-    return _caught_up(spark, job, monitors.CUISINE_RISK).drop("score_sum", "scores")
+    return _caught_up(job, monitors.CUISINE_RISK, home).drop("score_sum", "scores")
 
 
-def stream_restaurant_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_restaurant_status(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """How each restaurant's latest visit went, kept current from the stream of facts."""
     job = monitors.restaurant_status(stream_table(spark, data_dir, "fact_inspection"))
-    return _caught_up(spark, job, monitors.RESTAURANT_STATUS)
+    return _caught_up(job, monitors.RESTAURANT_STATUS, home)
 
 
-def stream_critical_alerts(spark: SparkSession, data_dir: str, threshold: int = 3) -> DataFrame:
+def stream_critical_alerts(
+    spark: SparkSession, data_dir: str, home: str | None = None, threshold: int = 3
+) -> DataFrame:
     """One alert per restaurant and week with ``threshold`` different critical violations."""
     job = monitors.critical_alerts(stream_table(spark, data_dir, "fact_inspection"), threshold)
-    return _caught_up(spark, job, monitors.CRITICAL_ALERTS)
+    return _caught_up(job, monitors.CRITICAL_ALERTS, home)

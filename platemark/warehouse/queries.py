@@ -1,4 +1,8 @@
-"""The warehouse jobs, run on a copy of a data folder's star. The folder itself never changes."""
+"""The warehouse jobs, run on a copy of a data folder's star. The folder itself never changes.
+
+Jobs keep their tables in the folder ``home``, by default a new one in the shared folder. Given the
+``home`` of an earlier job, they carry on from what that left.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +13,7 @@ from platemark.operators.merging import union_all
 from platemark.operators.numbering import with_position
 from platemark.quality.screening import FACT_FIELDS
 from platemark.reports.joins import wide_facts
-from platemark.sources.store import Store
+from platemark.sources.store import output_store
 from platemark.sources.tables import STAR_TABLES, read_draft, read_table
 from platemark.warehouse import dimensions, drafts, removal, summary
 from platemark.warehouse.loading import LOAD_ORDER, Load, load_batches
@@ -17,23 +21,25 @@ from platemark.warehouse.tables import (
     LOCATIONS,
     RESTAURANTS,
     VERSIONED_RESTAURANT,
-    copy_warehouse,
     highest_key,
+    last_key,
+    note_keys,
     star_of,
+    working_copy,
 )
-from platemark.workspace import materialize, output_folder
+from platemark.workspace import materialize
 
 
-def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_star(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Load the waiting batches, each whole or not at all; return the star as a flat table."""
-    warehouse = copy_warehouse(spark, data_dir)
+    warehouse = working_copy(spark, data_dir, home)
     load_batches(warehouse, read_table(spark, data_dir, "raw_inspections"))
     return wide_facts(star_of(warehouse.current()), how="left")
 
 
-def append_new_facts_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_new_facts_only(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Load the waiting batches without repeating any fact; return the facts that were new."""
-    warehouse = copy_warehouse(spark, data_dir)
+    warehouse = working_copy(spark, data_dir, home)
     raw = read_table(spark, data_dir, "raw_inspections")
     added = load_batches(warehouse, raw, only_unseen=True).facts
     locations = star_of(warehouse.current()).locations
@@ -41,17 +47,17 @@ def append_new_facts_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("row_id", "batch_id", *FACT_FIELDS)
 
 
-def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_with_quarantine(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Load row by row rather than batch by batch; return what became of each raw row."""
-    load = Load(copy_warehouse(spark, data_dir).begin())
+    load = Load(working_copy(spark, data_dir, home).begin())
     outcomes = load.add_good_rows(read_table(spark, data_dir, "raw_inspections"))
     load.publish()
     return outcomes
 
 
-def upsert_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_restaurants(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Bring the restaurants up to date from all waiting batches, noting the effect on each."""
-    warehouse = copy_warehouse(spark, data_dir)
+    warehouse = working_copy(spark, data_dir, home)
     # A repeat never beats the row that it repeats, so removing repeats would be a wasted shuffle.
     raw = blank_missing(read_table(spark, data_dir, "raw_inspections"))
     rows = kept_rows(STANDARD_RULES.apply(raw, ["inspection_date"]))
@@ -60,14 +66,14 @@ def upsert_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.drop("batch_id")
 
 
-def sync_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_locations(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Give an id to every new place in the waiting batches; count the clean rows at each place."""
-    warehouse = copy_warehouse(spark, data_dir)
+    change = working_copy(spark, data_dir, home).begin()
     places = materialize(dimensions.places_in(read_table(spark, data_dir, "raw_inspections")))
-    known = star_of(warehouse.current()).locations
-    last_id = highest_key(known, "location_id")
-    added = dimensions.new_locations(known, places, above=last_id)
-    locations = warehouse.replace(LOCATIONS, known.unionByName(added))
+    last_id = last_key(change, LOCATIONS)
+    locations = dimensions.add_locations(change, places)
+    note_keys(change, LOCATIONS, locations)
+    change.publish()
     resolved = dimensions.with_location_id(places, locations).select("location_id", "clean_rows")
     return locations.join(resolved, "location_id", "left").select(
         *dimensions.PLACE,
@@ -85,9 +91,9 @@ def number_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_position(rows, "place", LOAD_ORDER).select("row_id", "batch_id", key)
 
 
-def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade_delete(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Carry out the removal requests; return the key of every row that remains."""
-    warehouse = copy_warehouse(spark, data_dir)
+    warehouse = working_copy(spark, data_dir, home)
     removal.delete_with_facts(warehouse, read_table(spark, data_dir, "removal_requests"))
     return union_all(
         rows.select(F.lit(name).alias("table_name"), rows[0].cast("string").alias("row_key"))
@@ -95,10 +101,10 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def restaurant_history(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Store the renamings and changes of cuisine that the restaurant table overwrites."""
     versions = dimensions.restaurant_versions(read_table(spark, data_dir, "raw_inspections"))
-    return Store(spark, output_folder(spark, "history")).replace("restaurant_history", versions)
+    return output_store(spark, "history", home).replace("restaurant_history", versions)
 
 
 def restaurant_best_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,15 +112,18 @@ def restaurant_best_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.best_records(read_table(spark, data_dir, "raw_inspections"))
 
 
-def update_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_monthly_summary(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Summarise the stored facts by month, then fold the waiting batches into that summary."""
-    store = Store(spark, output_folder(spark, "summary"))
-    summary.start_summary(store, read_table(spark, data_dir, "fact_inspection"))
+    store = output_store(spark, "summary", home)
+    if not store.current().tables:
+        summary.start_summary(store, read_table(spark, data_dir, "fact_inspection"))
     summary.merge_batches(store, read_table(spark, data_dir, "raw_inspections"))
     return summary.read_summary(store)
 
 
-def publish_valid_draft(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_valid_draft(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Publish what is sound in the draft; count each table's rows by what became of them."""
-    warehouse = Store(spark, output_folder(spark, "warehouse"))
+    warehouse = output_store(spark, "warehouse", home)
     return drafts.publish_draft(warehouse, read_draft(spark, data_dir))

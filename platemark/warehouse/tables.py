@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemark.schemas import FACT, RESTAURANT, TABLES
-from platemark.sources.store import Change, Store, Version
+from platemark.sources.store import Change, Store, Version, output_store
 from platemark.sources.tables import STAR_TABLES, Star, table_path
-from platemark.workspace import output_folder
 
 RESTAURANTS, LOCATIONS, FACTS = STAR_TABLES
 LOAD_LOG = "load_log"
@@ -54,13 +53,12 @@ def note_keys(change: Change, table: str, written: DataFrame) -> None:
     change.marks[key] = max(last_key(change, table), highest_key(written, key))
 
 
-def copy_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> Store:
-    """A new warehouse that starts from a data folder's star, whose files it only ever reads."""
-    store = Store(spark, root or output_folder(spark, "warehouse"))
+def working_copy(spark: SparkSession, data_dir: str, root: str | None = None) -> Store:
+    """The warehouse at ``root``. A new one starts from a data folder's star, without copying it."""
+    store = output_store(spark, "warehouse", root)
     change = store.begin()
-    if change.tables:
-        raise FileExistsError(f"there is a warehouse at {store.root} already")
-    for name in STAR_TABLES:
-        change.link(name, [table_path(data_dir, name)], TABLES[name])
-    change.publish()
+    if not change.tables:
+        for name in STAR_TABLES:
+            change.link(name, [table_path(data_dir, name)], TABLES[name])
+        change.publish()
     return store

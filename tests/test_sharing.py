@@ -6,7 +6,7 @@ from platemark import cli
 from platemark.schemas import FACT, LOCATION, column_names
 from platemark.sources.catalog import declare_view
 from platemark.sources.database import URL_SETTING, Database
-from platemark.warehouse.tables import FACTS, copy_warehouse, load_log, star_of
+from platemark.warehouse.tables import FACTS, load_log, star_of, working_copy
 from tests.support import PLAIN_RECORD, bag, csv_text, settings
 
 
@@ -14,7 +14,7 @@ from tests.support import PLAIN_RECORD, bag, csv_text, settings
 def warehouse(spark, small_dir, tmp_path_factory):
     """The supplied star, and a batch of one record that was offered twice."""
     home = tmp_path_factory.mktemp("sharing")
-    store = copy_warehouse(spark, small_dir, f"{home}/the cook's warehouse")
+    store = working_copy(spark, small_dir, f"{home}/the cook's warehouse")
     (home / "batch.csv").write_text(csv_text([PLAIN_RECORD.values()]))
     for _ in range(2):
         run(store, "etl", f"{home}/batch.csv", f"--staging={home}/staging", "--only-unseen")

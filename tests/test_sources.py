@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from platemark.functions.text import MISSING_TOKENS
 from platemark.schemas import FIELDS
 from platemark.sources import catalog, landing, layout, staging
+from platemark.sources.csv_text import ParsedFiles, split_lines
 from platemark.sources.database import URL_SETTING, Database
 from platemark.sources.tables import read_table
 from tests import awkward_tables
@@ -43,6 +44,15 @@ def test_files_read_like_pythons_reader_whole_or_in_splits(spark, tmp_path, whol
     )
 
 
+def test_a_stray_quote_does_not_gather_the_rest_of_a_large_file(spark):
+    texts = {1: ["id,name", '1,The 5" Pan', *["2,Inn"] * 50], 2: ["id,name", *["2,Inn"] * 50]}
+    rows = [(1, key, 0, place, line) for key in texts for place, line in enumerate(texts[key])]
+    schema = "batch_id bigint, file_id bigint, split bigint, place bigint, line string"
+    parsed = ParsedFiles(split_lines(frame(spark, schema, rows), record_bytes=100))
+    assert dict(parsed.files().select("file_id", "readable").collect()) == {1: False, 2: True}
+    assert parsed.records().count() == 50
+
+
 def test_a_location_is_a_file_or_a_folder_and_may_be_empty(spark, tmp_path):
     (tmp_path / "nothing").mkdir()
     (tmp_path / "one.csv").write_text(csv_text([], "\n") + '1,The 5" Pan,a\rb\n2,"x"\n')

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from platemark.sources.store import Change
 from platemark.streaming import queries
-from platemark.warehouse.tables import copy_warehouse, load_log
+from platemark.warehouse.tables import load_log, working_copy
 from tests.support import assert_matches_sql
 
 STREAMED_TABLES = {
@@ -30,14 +30,12 @@ def test_shuffled_arrivals_with_stops(spark, awkward_dir, store, tmp_path, monke
     data_dir = shutil.copytree(awkward_dir, tmp_path / "data", ignore=shutil.ignore_patterns(table))
     (data_dir / table).mkdir()
 
-    copy_warehouse(spark, awkward_dir, store.root)
-    monkeypatch.setattr(queries, "copy_warehouse", lambda *_: store)
-    monkeypatch.setattr(queries, "output_folder", lambda *_: store.root)
+    working_copy(spark, awkward_dir, store.root)
     publish = Change.publish
 
     def run_after_arrival(number):
         pq.write_table(rows.take(order[number::3]), data_dir / table / f"{number}.parquet")
-        return getattr(queries, name)(spark, str(data_dir))
+        return getattr(queries, name)(spark, str(data_dir), home=store.root)
 
     def stop_before_publishing(change):
         raise InterruptedError

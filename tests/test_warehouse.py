@@ -10,7 +10,7 @@ from platemark.warehouse import summary
 from platemark.warehouse.drafts import publish_draft
 from platemark.warehouse.loading import QUARANTINE, Load, load_batches
 from platemark.warehouse.removal import delete_with_facts
-from platemark.warehouse.tables import copy_warehouse, load_log, star_of
+from platemark.warehouse.tables import load_log, star_of, working_copy
 from tests.support import NOON, bag, fact_frame, frame, raw_frame, star_around
 
 
@@ -20,7 +20,7 @@ def contents(store):
 
 def test_keys_are_kept_and_new_ones_ascend_in_load_order(spark, awkward_dir, store):
     before = read_star(spark, awkward_dir)
-    warehouse = copy_warehouse(spark, awkward_dir, store.root)
+    warehouse = working_copy(spark, awkward_dir, store.root)
     load = load_batches(warehouse, read_table(spark, awkward_dir, "raw_inspections"))
     after = star_of(warehouse.current())
 
@@ -36,8 +36,8 @@ def test_keys_are_kept_and_new_ones_ascend_in_load_order(spark, awkward_dir, sto
         (3, "restaurant_id is missing", 0),
         (11, "name is longer than 255", 0),
     ]
-    with pytest.raises(FileExistsError):
-        copy_warehouse(spark, awkward_dir, store.root)
+    loaded = warehouse.current()
+    assert working_copy(spark, awkward_dir, store.root).current() == loaded
 
 
 def test_one_load_of_many_batches_equals_one_load_each(spark, store, tmp_path):

@@ -1,30 +1,24 @@
 """k-means with clusters that are numbered in a meaningful order."""
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def ranked_clusters(
-    points: DataFrame, learner: KMeans, rank_by: Column
-) -> tuple[DataFrame, list[np.ndarray]]:
-    """Add a ``cluster`` number to each row of ``features``, and list the centres in that order.
+def ranked_clusters(points: DataFrame, learner: KMeans, rank_by: Column) -> DataFrame:
+    """Add a ``cluster`` number to each row of ``features``.
 
     Clusters count from 1 by the aggregate ``rank_by``, lowest first. There are fewer than the
     learner asks for if there are fewer different points.
     """
-    fingerprint = F.xxhash64("features")
-    (varied,) = points.agg(F.min(fingerprint) != F.max(fingerprint)).first()
+    hashed = F.xxhash64("features")
+    (varied,) = points.agg(F.min(hashed) != F.max(hashed)).first()
     if not varied:
         # The learner fails unless it sees two different points.
-        centres = [point.features.toArray() for point in points.take(1)]
-        return points.withColumn("cluster", F.lit(1)), centres
+        return points.withColumn("cluster", F.lit(1))
 
-    model = learner.fit(points)
-    assigned = model.transform(points)
+    assigned = learner.fit(points).transform(points)
     ranked = assigned.groupBy("prediction").agg(rank_by.alias("rank")).orderBy("rank", "prediction")
     order = [row.prediction for row in ranked.take(learner.getK())]
     number = F.array_position(F.lit(order), F.col("prediction")).cast("int")
-    centres = model.clusterCenters()
-    return assigned.withColumn("cluster", number), [centres[found] for found in order]
+    return assigned.withColumn("cluster", number)

@@ -29,5 +29,5 @@ def risk_profiles(facts: DataFrame, profiles: int = 5, seed: int = 0) -> DataFra
     points = VectorAssembler(inputCols=MEASURES, outputCol="measures").transform(records)
     points = StandardScaler(inputCol="measures", outputCol="features").fit(points).transform(points)
     learner = KMeans(k=profiles, seed=seed, maxIter=30, tol=0.01)
-    clustered, _ = ranked_clusters(points, learner, F.avg("mean_score"))
+    clustered = ranked_clusters(points, learner, F.avg("mean_score"))
     return clustered.select("restaurant_id", *MEASURES, F.col("cluster").alias("profile"))

@@ -1,57 +1,118 @@
-"""Themes in violation texts: k-means on TF-IDF vectors of the different texts."""
+"""Themes in violation texts, by spectral clustering of the graph between wordings and words.
 
-from pyspark.ml import Pipeline
+Two texts on one problem often share no word, but are linked through others that do. The leading
+principal components of the degree-scaled word counts follow such links (Dhillon, "Co-clustering
+Documents and Words Using Bipartite Spectral Graph Partitioning", 2001), and k-means then separates
+the themes. A wording is a set of words, so texts that differ only in their numbers are one point.
+"""
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import (
+    PCA,
+    CountVectorizer,
+    ElementwiseProduct,
+    Interaction,
+    Normalizer,
+    StopWordsRemover,
+    VectorSlicer,
+)
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platemark.functions.inspections import cites_violation
 from platemark.functions.text import words
 from platemark.models.clustering import ranked_clusters
+from platemark.operators.joins import lookup
 from platemark.workspace import materialize
 
-_VOCABULARY_SIZE = 2**14
-_LABEL_WORDS = 4
+TEXT = "violation_description"
+
+_VOCABULARY_SIZE = 2**11
+_MOST_THEMES = 30
+_LABEL_WORDS = 5
+# Every word's degree is raised by this share of the mean, or rare words would form themes.
+_DEGREE_PRIOR = 0.3
 
 
-def violation_themes(facts: DataFrame, themes: int = 12, seed: int = 0) -> DataFrame:
+def violation_themes(facts: DataFrame, themes: int | None = None, seed: int = 0) -> DataFrame:
     """Each different violation text with its ``citations``, its ``theme`` and a ``theme_label``.
 
-    Texts weigh as much as they are cited, so standard wordings shape the themes and one-off notes
-    join the nearest. Themes are numbered from 1 by citations, and labelled by their most telling
-    words. Theme 0 holds the texts that have no such words at all.
+    Unless the number of ``themes`` is given, the data decides it. They are numbered from 1 by
+    citations, and labelled by their most telling words. Theme 0 holds the texts without any of the
+    words in common use.
     """
     stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
     texts = materialize(
         facts.where(cites_violation())
-        .groupBy("violation_description")
+        .groupBy(TEXT)
         .agg(F.count("*").alias("citations"))
-        .withColumn("words", F.array_except(words(F.col("violation_description")), stop_words))
+        .withColumn("words", F.sort_array(F.array_except(words(F.col(TEXT)), stop_words)))
     )
     worded = texts.where(F.size("words") > 0)
-    wordless = texts.where(F.size("words") == 0).drop("words")
-    wordless = wordless.withColumns({"theme": F.lit(0), "theme_label": F.lit("")})
-    if worded.isEmpty():
-        return wordless
-
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE),
-        IDF(inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    ]
-    vectors = Pipeline(stages=stages).fit(worded)
-    learner = KMeans(k=themes, seed=seed, weightCol="citations", tol=0.01)
-    clustered, centres = ranked_clusters(vectors.transform(worded), learner, -F.sum("citations"))
-
-    vocabulary = vectors.stages[0].vocabulary
-    labels = [
-        ", ".join(vocabulary[place] for place in (-centre).argsort()[:_LABEL_WORDS])
-        for centre in centres
-    ]
-    return clustered.select(
-        "violation_description",
-        "citations",
-        F.col("cluster").alias("theme"),
-        F.element_at(F.lit(labels), F.col("cluster")).alias("theme_label"),
-    ).unionByName(wordless)
+    wordings = materialize(worded.groupBy("words").agg(F.sum("citations").alias("citations")))
+    if wordings.isEmpty():
+        return texts.drop("words").withColumns({"theme": F.lit(0), "theme_label": F.lit("")})
+
+    themed = materialize(_themed(wordings, themes, seed))
+    found = lookup(texts, themed, ["words"], spread_by=TEXT, how="left")
+    return found.drop("words").fillna({"theme": 0, "theme_label": ""})
+
+
+def _themed(wordings: DataFrame, themes: int | None, seed: int) -> DataFrame:
+    counting = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE)
+    counter = counting.fit(wordings)
+    vocabulary = counter.vocabulary
+    counted = counter.transform(wordings.where(F.arrays_overlap("words", F.lit(vocabulary))))
+
+    if counted.limit(2).count() < 2:
+        clustered = counted.withColumn("cluster", F.lit(1))
+    else:
+        points, themes = _spectral_points(counted, themes)
+        learner = KMeans(k=themes, seed=seed, weightCol="citations")
+        clustered = ranked_clusters(materialize(points), learner, -F.sum("citations"))
+    label = F.element_at(F.lit(_labels(clustered, vocabulary)), F.col("cluster"))
+    return clustered.select("words", F.col("cluster").alias("theme"), label.alias("theme_label"))
+
+
+def _spectral_points(counted: DataFrame, themes: int | None) -> tuple[DataFrame, int]:
+    """Add ``features`` in which the themes lie apart, and say how many themes there are.
+
+    A wording weighs the square root of its citations, shared among its words. Telling n themes
+    apart takes n - 1 components; left open, they end at the first gap in the spectrum.
+    """
+    weight, size = F.sqrt("citations"), F.size("words")
+    degrees = counted.agg(Summarizer.sum(F.col("counts"), weight / size)).first()[0].toArray()
+    word_scales = (degrees + _DEGREE_PRIOR * degrees.mean()) ** -0.5
+    scaled = counted.withColumn("scale", F.sqrt(weight) / size)
+    scaled = Interaction(inputCols=["scale", "counts"], outputCol="shares").transform(scaled)
+    by_word = ElementwiseProduct(scalingVec=word_scales, inputCol="shares", outputCol="links")
+    links = by_word.transform(scaled)
+
+    components = min((themes or _MOST_THEMES) - 1, len(degrees))
+    projection = PCA(k=components, inputCol="links", outputCol="components").fit(links)
+    themes = themes or _before_first_gap(projection.explainedVariance.toArray()) + 1
+
+    leading = list(range(min(themes - 1, components)))
+    slicer = VectorSlicer(inputCol="components", outputCol="leading", indices=leading)
+    points = slicer.transform(projection.transform(links))
+    points = Normalizer(inputCol="leading", outputCol="features").transform(points)
+    return points.select(*counted.columns, "features"), themes
+
+
+def _before_first_gap(spectrum: np.ndarray) -> int:
+    """How many values come before the first fall that is nearly as steep as any."""
+    falls = np.append(-np.diff(spectrum), 0)
+    return int(np.argmax(falls >= 0.75 * falls.max())) + 1
+
+
+def _labels(clustered: DataFrame, vocabulary: list[str]) -> list[str]:
+    """For each theme in turn, the words that are most often cited in it and least elsewhere."""
+    cited = clustered.groupBy("cluster").agg(Summarizer.sum(F.col("counts"), F.col("citations")))
+    uses = np.array([counts.toArray() for _, counts in sorted(cited.collect())])
+    labels = []
+    for merits in uses**2 / uses.sum(axis=0):
+        ranked = sorted((-merit, word) for merit, word in zip(merits, vocabulary) if merit)
+        labels.append(", ".join(word for _, word in ranked[:_LABEL_WORDS]))
+    return labels

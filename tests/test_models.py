@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -196,3 +197,22 @@ def test_a_text_with_a_note_joins_the_theme_of_its_standard_wording(spark, mediu
         if row[0] != wording and row[0].startswith(wording)
     )
     assert agrees[True] > 100 and agrees[True] >= 0.8 * agrees.total()
+
+
+def test_the_number_of_themes_is_found_even_if_their_texts_share_no_word(spark):
+    parts = [
+        (["Mice", "Ants", "Moths"], ["nest nearby", "crawl about", "left droppings"]),
+        (["Milk", "Custard", "Fish"], ["sat warm", "cooled slowly", "thawed badly"]),
+        (["Permit", "Chart", "Logbook"], ["expired lately", "went missing", "stays hidden"]),
+        (["Sink", "Gully", "Tap"], ["drips steadily", "smells foul", "needs plumbing"]),
+    ]
+    kinds = [[" ".join(pair) for pair in product(*kind)] for kind in parts]
+    facts = [{"violation_description": text} for texts in kinds for text in texts]
+    found = {row[0]: row.theme for row in violation_themes(fact_frame(spark, facts)).collect()}
+    themes = [list({found[text] for text in texts}) for texts in kinds]
+    assert sorted(themes) == [[1], [2], [3], [4]]
+
+
+def test_a_single_wording_is_a_single_theme(spark):
+    facts = fact_frame(spark, [{"violation_description": text} for text in ("dust", "Dust, 5")])
+    assert bag(violation_themes(facts).select("theme", "theme_label")) == {(1, "dust"): 2}

@@ -14,7 +14,6 @@ from platemark.functions.dates import MONTH_FIRST, Spelling, parse_date
 from platemark.functions.inspections import NO_GRADE, NO_NAME, NO_VIOLATION, NO_ZIPCODE, UNKNOWN
 from platemark.functions.scores import coerce_score
 from platemark.functions.text import fingerprint, null_if_missing, strip_float_marks, title_case
-from platemark.operators.sizes import across_cores
 from platemark.schemas import FIELDS
 
 # Categories that name no cuisine, in whatever case they are written.
@@ -70,7 +69,7 @@ def blank_missing(records: DataFrame) -> DataFrame:
 
 def with_fingerprint(raw: DataFrame) -> DataFrame:
     """``blank_missing``, plus a ``fingerprint`` that the repeats of a record share."""
-    return blank_missing(across_cores(raw, "row_id")).withColumn("fingerprint", fingerprint(FIELDS))
+    return blank_missing(raw).withColumn("fingerprint", fingerprint(FIELDS))
 
 
 def merge_copies(records: DataFrame, *columns: str) -> DataFrame:
@@ -78,13 +77,17 @@ def merge_copies(records: DataFrame, *columns: str) -> DataFrame:
 
     A job that needs few fields names those and the ``fingerprint``, and shuffles no others.
     """
-    merged = records.groupBy("batch_id", *columns)
-    return merged.agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
+    # Spark hashes one struct faster than as many text keys.
+    return (
+        records.groupBy("batch_id", F.struct(*columns).alias("record"))
+        .agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
+        .select("batch_id", "record.*", "row_id", "copies")
+    )
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
     """Each batch's different records in full, with null for their missing values."""
-    return merge_copies(blank_missing(across_cores(raw, "row_id")), *FIELDS)
+    return merge_copies(blank_missing(raw), *FIELDS)
 
 
 def typed_records(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:

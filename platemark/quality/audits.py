@@ -8,7 +8,6 @@ from platemark.functions.dates import month_start, parse_date, service_day
 from platemark.functions.inspections import NOT_YET_VISITED, VISIT, day_literal
 from platemark.functions.text import most_often
 from platemark.operators.joins import lookup
-from platemark.operators.sizes import across_cores
 from platemark.quality.screening import refusal_reason, screened_outline
 from platemark.schemas import FACT, FIELDS, column_names
 from platemark.workspace import materialize
@@ -39,7 +38,7 @@ def field_profile(raw: DataFrame) -> DataFrame:
     """Per batch and field: missing rows, different values, the longest and the most frequent."""
     present = F.isnotnull("text")
     return (
-        blank_missing(across_cores(raw, "row_id"))
+        blank_missing(raw)
         .unpivot("batch_id", list(FIELDS), "field", "text")
         .groupBy("batch_id", "field", "text")
         .count()

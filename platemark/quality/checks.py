@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platemark.operators.constraints import (
+    crowded_id_blocks,
     duplicate_keys,
     null_counts,
     orphan_keys,
@@ -72,8 +73,9 @@ def overlong_texts(star: Star, names: Sequence[str] = STAR_TABLES) -> DataFrame:
 def require_sound_keys(star: Star) -> None:
     """Raise ``IntegrityError`` if the star has any clashing or dangling key."""
     findings = _clashes(star) | _orphans(star)
-    are_empty = side_by_side(star.facts.sparkSession, *(keys.isEmpty for keys in findings.values()))
-    broken = [rule for rule, is_empty in zip(findings, are_empty) if not is_empty]
+    findings["fact_key"] = crowded_id_blocks(star.facts, "inspection_id")
+    counts = side_by_side(star.facts.sparkSession, *(found.count for found in findings.values()))
+    broken = [rule for rule, count in zip(findings, counts) if count]
     if broken:
         raise IntegrityError(f"keys clash or dangle under these rules: {', '.join(broken)}")
 

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from platemark.cleaning.records import (
     STANDARD_RULES,
     CleaningRules,
-    blank_missing,
+    distinct_records,
     has_date,
     with_fingerprint,
 )
 from platemark.functions.text import fingerprint
 from platemark.operators.joins import narrowed_to
-from platemark.operators.sizes import across_cores
 from platemark.schemas import FIELDS
 from platemark.sources.csv_text import ParsedFiles
 from platemark.sources.store import Change
@@ -31,8 +30,8 @@ def clean_records(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Stre
     """
 
     def write(change: Change, arrived: DataFrame) -> None:
-        records = blank_missing(across_cores(arrived, "row_id")).select(*FIELDS).distinct()
-        records = records.withColumn("fingerprint", fingerprint(FIELDS))
+        as_one_batch = arrived.withColumn("batch_id", F.lit(0))
+        records = distinct_records(as_one_batch).withColumn("fingerprint", fingerprint(FIELDS))
         if CLEAN_RECORDS in change.tables:
             stored = change.table(CLEAN_RECORDS)
             seen = narrowed_to(stored, with_fingerprint(arrived), ["fingerprint"])

@@ -8,7 +8,7 @@ from platemark.functions.inspections import CRITICAL, is_critical, merged_totals
 from platemark.functions.rounding import rounded_mean, rounded_percent
 from platemark.reports.joins import restaurant_totals, with_borough
 from platemark.sources.store import Change, schema_of
-from platemark.streaming.sink import StreamJob
+from platemark.streaming.sink import STATE_ON_DISK, StreamJob
 
 MONTHLY_TREND = "monthly_trend"
 CUISINE_RISK = "cuisine_risk"
@@ -109,4 +109,4 @@ def critical_alerts(facts: DataFrame, threshold: int = 3) -> StreamJob:
         raised = change.table(CRITICAL_ALERTS, schema_of(due))
         change.append(CRITICAL_ALERTS, due.join(raised, due.columns, "left_anti"))
 
-    return StreamJob(weeks, write, "update")
+    return StreamJob(weeks, write, "update", STATE_ON_DISK)

@@ -1,8 +1,8 @@
 """Publishing each micro-batch of a stream to a store, exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,30 +11,41 @@ from platemark.sources.store import Change, Store
 from platemark.workspace import scratch_scope
 
 _LAST_MICRO_BATCH = "micro_batch"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE = "spark.sql.streaming.stateStore"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Settings for a stream whose state can outgrow the heap.
+STATE_ON_DISK = {
+    f"{_STATE}.providerClass": _ROCKS_DB,
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with state that can outgrow the heap, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings on which the session has made no choice."""
+    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_choices:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in open_choices:
+            spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and how to ``write`` one of its micro-batches into a change of a store."""
+    """A stream, and how to ``write`` one of its micro-batches into a change of a store.
+
+    It starts with the Spark ``settings`` that suit it, unless the session has its own.
+    """
 
     stream: DataFrame
     write: Callable[[Change, DataFrame], object]
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Start or resume: ``every`` so often, or else until what has arrived so far is done.
@@ -56,7 +67,7 @@ class StreamJob:
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(publish)
-        with _state_on_disk(self.stream.sparkSession):
+        with _defaults(self.stream.sparkSession, self.settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{store.root}/checkpoint")
 
     def catch_up(self, store: Store) -> None:

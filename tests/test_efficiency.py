@@ -8,7 +8,7 @@ from platemark.cleaning.records import clean, dated_records, distinct_records
 from platemark.operators.joins import narrowed_to
 from platemark.operators.sizes import across_cores, fits_broadcast, with_known_size
 from platemark.quality.audits import batch_accounts
-from platemark.quality.screening import screen
+from platemark.quality.screening import screen, suspect_rows
 from platemark.reports import queries as reports
 from platemark.sources.tables import read_table
 from tests.support import bag, physical_plan, settings
@@ -33,13 +33,18 @@ def test_cleaning_shuffles_once_and_stays_in_the_jvm(spark, small_dir):
     assert plan.count("Exchange") == 1 and "Python" not in plan
 
 
-def test_a_job_that_needs_few_fields_shuffles_no_others(spark, small_dir):
-    plan = physical_plan(dated_records(read_table(spark, small_dir, "raw_inspections"), "grade"))
-    (shuffled,) = re.findall(r"Exchange hashpartitioning\((.*)\)", plan)
-    assert re.findall(r"(\w+)#", shuffled) == ["batch_id", "fingerprint", "grade"]
+def test_a_job_that_needs_few_fields_shuffles_no_others(spark, small_dir, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        dated_records(read_table(spark, small_dir, "raw_inspections"), "grade").explain("formatted")
+    (shuffled,) = re.findall(r"struct\((.*)\) AS _groupingexpression", capsys.readouterr().out)
+    assert re.findall(r"(?:^|, )(\w+), (?:unhex|CASE|\1#)", shuffled) == ["fingerprint", "grade"]
+
+
+def screened(raw):
+    return screen(distinct_records(raw))
 
 
-@pytest.mark.parametrize("job", [clean, batch_accounts, lambda raw: screen(distinct_records(raw))])
+@pytest.mark.parametrize("job", [clean, screened, batch_accounts, suspect_rows])
 def test_the_code_generated_for_cleaning_is_small_enough_to_compile(spark, small_dir, capsys, job):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         job(read_table(spark, small_dir, "raw_inspections")).explain("codegen")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from platemark.functions.draws import uniform
 from platemark.operators import numbering
 from platemark.operators.components import component_roots
+from platemark.operators.constraints import crowded_id_blocks
 from platemark.operators.cooccurrence import frequent_pairs
 from platemark.operators.edits import one_edit_pairs
 from platemark.operators.joins import lookup
@@ -95,6 +96,13 @@ def test_ascending_keys(spark):
     assert keys[0] == 41 and keys[-1] < 2**32
 
 
+def test_crowded_id_blocks_are_those_with_a_repeated_id(spark):
+    repeated = [-(2**63), -65, 63, 2**63 - 1]
+    ids = [*{*range(-200, 200), *repeated}, *repeated, None, None]
+    found = crowded_id_blocks(frame(spark, "id bigint", [(key,) for key in ids]), "id")
+    assert bag(found) == bag((key // 64,) for key in repeated)
+
+
 def test_upsert(spark):
     schema = "id int, value string, version int"
     current = [(1, "a", None), (2, None, 1), (3, None, 1), (4, "d", 1), (5, "newer", 9)]

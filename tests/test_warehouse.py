@@ -94,6 +94,12 @@ def test_a_load_with_clashing_keys_is_not_published(spark, store):
     assert store.current().number == 1
 
 
+def test_the_key_check_names_every_broken_rule(spark, awkward_dir):
+    rules = "restaurant_key, location_key, unique_location, fact_key, fk_restaurant, fk_location"
+    with pytest.raises(checks.IntegrityError, match=rules):
+        checks.require_sound_keys(read_draft(spark, awkward_dir))
+
+
 def test_quarantine_keeps_the_raw_fields_of_bad_rows(spark, store):
     rows = [
         {"name": "bad", "inspection_date": "N/A"},

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from platemark.cleaning.records import blank_missing
 from platemark.plans import etl, ingestion, reporting
 from platemark.plans.rebuild import rebuild
-from platemark.quality.screening import refusal_reason, screen
+from platemark.quality.screening import is_acceptable, screen
 from platemark.reports.joins import wide_facts
 from platemark.sources.csv_text import ParsedFiles
 from platemark.sources.store import Store
@@ -64,8 +64,8 @@ def resume_star_rebuild(spark: SparkSession, data_dir: str, home: str | None = N
     Returns a summary of each restaurant, which the stop must not have affected.
     """
     raw = read_table(spark, data_dir, "raw_inspections")
-    verdicts = screen(blank_missing(raw)).groupBy("batch_id").agg(refusal_reason().alias("reason"))
-    (stop_in,) = verdicts.where(F.isnull("reason")).agg(F.max("batch_id")).first()
+    verdicts = screen(blank_missing(raw)).groupBy("batch_id").agg(is_acceptable().alias("loads"))
+    (stop_in,) = verdicts.where("loads").agg(F.max("batch_id")).first()
 
     home = home or output_folder(spark, "rebuild")
     warehouse = Store(spark, f"{home}/warehouse")

@@ -8,7 +8,7 @@ from platemark.functions.dates import month_start, parse_date, service_day
 from platemark.functions.inspections import NOT_YET_VISITED, VISIT, day_literal
 from platemark.functions.text import most_often
 from platemark.operators.joins import lookup
-from platemark.quality.screening import refusal_reason, screened_outline
+from platemark.quality.screening import is_acceptable, screened_outline
 from platemark.schemas import FACT, FIELDS, column_names
 from platemark.workspace import materialize
 
@@ -20,7 +20,7 @@ def batch_accounts(raw: DataFrame) -> DataFrame:
     screened = screened_outline(raw, "borough", "zipcode")
     # Grouping by restaurant and place first keeps the two distinct counts off the full rows.
     parts = screened.groupBy("batch_id", "restaurant_id", "borough", "zipcode").agg(
-        *cleaning_counts(), refusal_reason().isNull().alias("accepted")
+        *cleaning_counts(), is_acceptable().alias("accepted")
     )
     is_kept = F.col("rows_kept") > 0
     counts = ("rows_read", "duplicates_removed", "dates_dropped", "rows_kept")

@@ -10,7 +10,7 @@ from platemark.functions.dates import month_label, month_start
 from platemark.functions.inspections import TOTALS, merged_totals, totals
 from platemark.functions.rounding import rounded_mean
 from platemark.operators.joins import lookup
-from platemark.quality.screening import refusal_reason, screened_outline
+from platemark.quality.screening import is_acceptable, screened_outline
 from platemark.sources.store import Store
 from platemark.workspace import materialize
 
@@ -34,9 +34,9 @@ def merge_batches(store: Store, raw: DataFrame) -> None:
     accepted = materialize(
         screened_outline(fresh, "critical_flag")
         .groupBy("batch_id", month_start("inspection_date").alias("month"))
-        .agg(*totals(), refusal_reason().alias("reason"))
-        .withColumn("objections", F.count("reason").over(Window.partitionBy("batch_id")))
-        .where((F.col("objections") == 0) & F.isnotnull("month"))
+        .agg(*totals(), is_acceptable().alias("is_sound"))
+        .withColumn("loads", F.bool_and("is_sound").over(Window.partitionBy("batch_id")))
+        .where(F.col("loads") & F.isnotnull("month"))
         .select("month", *TOTALS, F.col("batch_id").alias("last_batch"))
     )
     months = change.table(SUMMARY).unionByName(accepted).groupBy("month")

@@ -74,8 +74,8 @@ def sync_locations(spark: SparkSession, data_dir: str, home: str | None = None)
     locations = dimensions.add_locations(change, places)
     note_keys(change, LOCATIONS, locations)
     change.publish()
-    resolved = dimensions.with_location_id(places, locations).select("location_id", "clean_rows")
-    return locations.join(resolved, "location_id", "left").select(
+    counted = dimensions.one_per_place(locations).join(places, dimensions.PLACE, "left")
+    return counted.select(
         *dimensions.PLACE,
         "location_id",
         (F.col("location_id") > last_id).alias("is_new"),

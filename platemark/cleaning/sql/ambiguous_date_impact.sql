@@ -8,7 +8,8 @@ FROM (
     SELECT *, unnest(list_distinct([loaded, intended])) AS inspection_month
     FROM (
         SELECT strftime(day, '%Y-%m') AS loaded,
-               strftime(if(inspection_date LIKE '%/%', coalesce(dmy, day), day), '%Y-%m') AS intended
+               strftime(if(inspection_date LIKE '%/%', coalesce(dmy, day), day), '%Y-%m')
+                   AS intended
         FROM dated_rows
         WHERE day IS NOT NULL
     )

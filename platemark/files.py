@@ -67,8 +67,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 class TransientFolder:
     """A new, uniquely named folder that lasts until ``close`` or the end of the application."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid4().hex}"
         self._system, self._made = _resolve(spark, self.path)
         self._system.mkdirs(self._made)
         self._system.deleteOnExit(self._made)

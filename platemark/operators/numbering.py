@@ -14,15 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platemark.operators.joins import lookup
-from platemark.operators.sizes import fits_broadcast, with_known_size
+from platemark.operators.sizes import estimated_bytes, fits_broadcast, with_known_size
 from platemark.workspace import materialize
 
 # Low bits that each level of blocks spans. Unique ids give at most 2**12 rows per block and
-# 2**16 blocks per block of blocks; hashes are cut into 2**16 equally filled blocks.
+# 2**16 blocks per block of blocks.
 _ID_LEVELS = (12, 16, 16)
-_HASH_LEVELS = (48,)
 _SPAN_BITS = 24
 _SPAN_LEVELS = (20,)
+# Hashes fill their blocks evenly, so the number of blocks can follow the size of the table.
+_HASH_BLOCK_BYTES = 2**14
+_MOST_HASH_BITS = 20
 
 
 def with_offset(
@@ -47,11 +49,21 @@ def with_position(
 
 
 def with_hashed_position(
-    rows: DataFrame, name: str, hashed: Column, key: Sequence[str], first_by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    hashed: Column,
+    key: Sequence[str],
+    first_by: Sequence[str] = (),
+    size_bytes: int | None = None,
 ) -> DataFrame:
-    """Add each row's place, from 1, by ``first_by``, then a 64-bit hash, then its unique key."""
-    keyed = rows.withColumn("_hash", hashed)
-    placed = _offsets_by_block(keyed, name, F.lit(1), [*first_by, "_hash"], (), _HASH_LEVELS, key)
+    """Add each row's place, from 1, by ``first_by``, then a 64-bit hash, then its unique key.
+
+    ``size_bytes`` only sets the number of blocks. Give it after a join, which blurs the estimate.
+    """
+    blocks = (size_bytes or estimated_bytes(rows)) // _HASH_BLOCK_BYTES + 1
+    block_bits = min(blocks.bit_length(), _MOST_HASH_BITS)
+    keyed, order = rows.withColumn("_hash", hashed), [*first_by, "_hash"]
+    placed = _offsets_by_block(keyed, name, F.lit(1), order, (), [64 - block_bits], ties=key)
     return placed.withColumn(name, F.col(name) + 1).drop("_hash")
 
 

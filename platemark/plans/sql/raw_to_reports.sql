@@ -3,7 +3,8 @@ SELECT 'cleanest_per_borough' AS report, borough AS label_1, restaurant_name AS
        category AS label_3, total_inspections AS amount, avg_score AS measure
 FROM cleanest_per_borough
 UNION ALL
-SELECT 'riskiest_cuisines', cuisine_type, NULL, NULL, critical_violations, critical_violation_rate_pct
+SELECT 'riskiest_cuisines', cuisine_type, NULL, NULL, critical_violations,
+       critical_violation_rate_pct
 FROM riskiest_cuisines
 UNION ALL
 SELECT 'critical_trend', printf('%04d-%02d', inspection_year, inspection_month), NULL, NULL,

@@ -1,6 +1,8 @@
 """The warehouse's rules as queries on a star. ``names`` label its three tables in the results."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from platemark.workspace import side_by_side
 
 
 class IntegrityError(Exception):
-    """Tables that were about to be published have clashing or dangling keys."""
+    """Tables that were about to be published have clashing, dangling or absent keys."""
 
 
 def clashing_keys(star: Star) -> DataFrame:
@@ -71,13 +73,15 @@ def overlong_texts(star: Star, names: Sequence[str] = STAR_TABLES) -> DataFrame:
 
 
 def require_sound_keys(star: Star) -> None:
-    """Raise ``IntegrityError`` if the star has any clashing or dangling key."""
+    """Raise ``IntegrityError`` if keys clash or dangle, or a fact lacks a required value."""
     findings = _clashes(star) | _orphans(star)
     findings["fact_key"] = crowded_id_blocks(star.facts, "inspection_id")
+    absences = map(F.isnull, required_among(star.facts.columns))
+    findings["required_value"] = star.facts.where(reduce(or_, absences))
     counts = side_by_side(star.facts.sparkSession, *(found.count for found in findings.values()))
     broken = [rule for rule, count in zip(findings, counts) if count]
     if broken:
-        raise IntegrityError(f"keys clash or dangle under these rules: {', '.join(broken)}")
+        raise IntegrityError(f"broken rules: {', '.join(broken)}")
 
 
 def _clashes(star: Star) -> dict[str, DataFrame]:

@@ -1,6 +1,7 @@
 -- uses: landed_records
 WITH per_file AS (
-    SELECT file_id, batch_id, count(record_no) AS found, coalesce(max(len(fields)), 0) > 10 AS broken
+    SELECT file_id, batch_id, count(record_no) AS found,
+           coalesce(max(len(fields)), 0) > 10 AS broken
     FROM landed_files LEFT JOIN landed_records USING (file_id, batch_id)
     GROUP BY ALL
 )

@@ -12,6 +12,7 @@ FROM (
     UNION ALL
     SELECT 'draft_fact', count(*),
            unnest(['inspection_id', 'restaurant_id', 'location_id', 'inspection_date']),
-           unnest([count(inspection_id), count(restaurant_id), count(location_id), count(inspection_date)])
+           unnest([count(inspection_id), count(restaurant_id), count(location_id),
+                   count(inspection_date)])
     FROM draft_fact
 )

@@ -1,4 +1,5 @@
-SELECT table_name, column_name, row_key, length(rtrim(cell, ' '))::INTEGER AS text_length, max_length
+SELECT table_name, column_name, row_key, length(rtrim(cell, ' '))::INTEGER AS text_length,
+       max_length
 FROM (
     SELECT 'draft_restaurant' AS table_name, restaurant_id AS row_key,
            unnest(['restaurant_id', 'name', 'category']) AS column_name,
@@ -9,7 +10,8 @@ FROM (
            unnest([borough, zipcode]), unnest([100, 20])
     FROM draft_location
     UNION ALL
-    SELECT 'draft_fact', inspection_id::VARCHAR, unnest(['restaurant_id', 'grade', 'critical_flag']),
+    SELECT 'draft_fact', inspection_id::VARCHAR,
+           unnest(['restaurant_id', 'grade', 'critical_flag']),
            unnest([restaurant_id, grade, critical_flag]), unnest([50, 10, 50])
     FROM draft_fact
 )

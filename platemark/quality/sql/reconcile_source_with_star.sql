@@ -8,7 +8,8 @@ WITH at_source AS (
 ), in_warehouse AS (
     SELECT restaurant_id, inspection_date, count(*) AS n FROM fact_inspection GROUP BY ALL
 )
-SELECT restaurant_id, inspection_date, coalesce(s.n, 0) AS source_records, coalesce(w.n, 0) AS facts,
+SELECT restaurant_id, inspection_date, coalesce(s.n, 0) AS source_records,
+       coalesce(w.n, 0) AS facts,
        CASE WHEN w.n IS NULL THEN 'not_loaded' WHEN s.n IS NULL THEN 'not_in_source'
             WHEN w.n < s.n THEN 'fewer_loaded' ELSE 'more_loaded' END AS status
 FROM at_source s FULL JOIN in_warehouse w USING (restaurant_id, inspection_date)

@@ -1,7 +1,8 @@
 -- uses: report_facts
 SELECT category AS cuisine_type, count(*) AS total_inspections,
        count(*) FILTER (critical_flag = 'Critical') AS critical_violations,
-       (20000 * critical_violations + count(*)) // (2 * count(*)) / 100 AS critical_violation_rate_pct
+       (20000 * critical_violations + count(*)) // (2 * count(*)) / 100
+           AS critical_violation_rate_pct
 FROM report_facts
 WHERE name IS NOT NULL
 GROUP BY category

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from platemark.operators.merging import union_all
 from platemark.schemas import column_names
-from platemark.sources.store import Store, Version, schema_of
+from platemark.sources.store import Store, Version, schema_of, select_no_rows
 from platemark.sources.tables import STAR_TABLES, Star
 from platemark.workspace import side_by_side
 
@@ -42,10 +42,9 @@ def declare_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
 def declare_view(version: Version, namespace: str, table: str, schema: str) -> None:
     """Create or replace ``<namespace>.<table>`` as a view of a stored table's own folders."""
     columns = ", ".join(column_names(schema))
-    no_rows = f"SELECT inline(CAST(array() AS array<struct<{schema}>>))"
     folders = (folder.replace("`", "``") for folder in version.folders(table))
     parts = [f"SELECT {columns} FROM parquet.`{folder}`" for folder in folders]
-    content = " UNION ALL ".join(parts) or no_rows
+    content = " UNION ALL ".join(parts) or select_no_rows(schema)
     _declare_namespace(version.store, namespace)
     version.store.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{table} AS {content}")
 

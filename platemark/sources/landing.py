@@ -41,7 +41,7 @@ def land_batches(records: DataFrame, lake: str, prefix: str = BATCH_PREFIX) -> d
     locations is taken, ``FileExistsError`` is raised and nothing lands.
     """
     spark = records.sparkSession
-    with closing(files.TransientFolder(spark, f"{lake}/raw/_incoming")) as hidden:
+    with closing(files.TransientFolder(spark, f"{lake}/raw", "_incoming")) as hidden:
         incoming = f"{hidden.path}/batches"
         writer = records.select("stamp", *FIELDS).write.options(**_WRITE_OPTIONS)
         writer.partitionBy("stamp").csv(incoming)

@@ -1,6 +1,7 @@
 -- uses: replace_staging
 WITH filled AS (
-    SELECT 'transformation' AS namespace, 'inspections_staging' AS table_name, count(*) AS total_rows,
+    SELECT 'transformation' AS namespace, 'inspections_staging' AS table_name,
+           count(*) AS total_rows,
            ['restaurant_id', 'name', 'borough', 'zipcode', 'category', 'inspection_date', 'score',
             'grade', 'violation_description', 'critical_flag'] AS names,
            [count(restaurant_id), count(name), count(borough), count(zipcode), count(category),

@@ -36,8 +36,10 @@ class Version:
 
     def table(self, name: str, schema: str | None = None) -> DataFrame:
         """Read a table. Given a ``schema``, one that was never written reads as empty."""
-        reader = self.store.spark.read.schema(schema or self.tables[name]["schema"])
-        return reader.parquet(*self.folders(name))
+        spark, schema = self.store.spark, schema or self.tables[name]["schema"]
+        if folders := self.folders(name):
+            return spark.read.schema(schema).parquet(*folders)
+        return spark.sql(select_no_rows(schema))
 
 
 class Change(Version):
@@ -152,6 +154,11 @@ def output_store(spark: SparkSession, label: str, root: str | None = None) -> St
     return Store(spark, root or output_folder(spark, label))
 
 
+def select_no_rows(schema: str) -> str:
+    """SQL for an empty table with the given columns."""
+    return f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0"
+
+
 def schema_of(rows: DataFrame) -> str:
     """A frame's columns and types as schema text."""
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)

@@ -25,8 +25,10 @@ WITH restaurants AS (
     SELECT copies,
            CASE WHEN NOT sound THEN 'invalid'
                 WHEN count(*) OVER (PARTITION BY sound, inspection_id) > 1 THEN 'key_clash'
-                WHEN restaurant_id IN (SELECT restaurant_id FROM restaurants r WHERE r.outcome = 'published')
-                 AND location_id IN (SELECT location_id FROM locations l WHERE l.outcome = 'published')
+                WHEN restaurant_id IN (SELECT restaurant_id FROM restaurants r
+                                       WHERE r.outcome = 'published')
+                 AND location_id IN (SELECT location_id FROM locations l
+                                     WHERE l.outcome = 'published')
                 THEN 'published' ELSE 'orphan' END AS outcome
     FROM (
         SELECT *, count(*) AS copies,

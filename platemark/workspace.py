@@ -17,6 +17,8 @@ from platemark.files import TransientFolder
 
 log = logging.getLogger(__name__)
 
+_FINDINGS_SHOWN = 5
+
 _application_scratch: dict[tuple[str, str], str] = {}
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
@@ -46,7 +48,7 @@ def output_folder(spark: SparkSession, label: str) -> str:
 
 
 def _new_scratch(spark: SparkSession) -> TransientFolder:
-    return TransientFolder(spark, f"{shared_folder(spark)}/scratch")
+    return TransientFolder(spark, shared_folder(spark), "scratch")
 
 
 def _scratch_folder(spark: SparkSession) -> str:
@@ -83,11 +85,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def report_findings(findings: DataFrame, label: str) -> None:
-    """If there are any findings, save all of them as JSON lines and warn where they are."""
-    if not findings.isEmpty():
+    """If there are any findings, save all of them as JSON lines, and warn with the first few."""
+    if shown := [finding.asDict() for finding in findings.take(_FINDINGS_SHOWN)]:
         folder = output_folder(findings.sparkSession, label)
         findings.write.json(folder)
-        log.warning("%s: listed in %s", label, folder)
+        log.warning("%s include %s; all are listed in %s", label, shown, folder)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

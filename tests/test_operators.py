@@ -80,6 +80,14 @@ def test_offsets_and_positions(spark, partitions):
     assert bag(places) == bag((*row, place) for place, row in enumerate(sorted(rows), start=1))
 
 
+@pytest.mark.parametrize("size_bytes", [1, 10**6, 10**15])
+def test_hashed_positions_do_not_depend_on_the_number_of_blocks(spark, size_bytes):
+    rows, hashed = spark.range(500), F.xxhash64("id")
+    placed = numbering.with_hashed_position(rows, "place", hashed, ["id"], size_bytes=size_bytes)
+    in_order = enumerate(rows.orderBy(hashed).collect(), start=1)
+    assert bag(placed) == bag((row.id, place) for place, row in in_order)
+
+
 def test_hashed_positions_survive_equal_hashes(spark):
     poor_hash = F.hash(F.col("id") % 3)
     placed = numbering.with_hashed_position(spark.range(50), "place", poor_hash, ["id"])

@@ -69,8 +69,8 @@ def test_a_failed_page_ends_the_run_and_is_reported(spark, tmp_path, caplog):
     assert fetch(spark, backend, 100) == list(range(10))
     assert backend.offsets().count(10) == 4
     (warning,) = [record for record in caplog.records if record.levelname == "WARNING"]
-    label, report = warning.args
-    assert label == "runs_cut_short"
+    label, (shown,), report = warning.args
+    assert label == "runs_cut_short" and shown["run_id"] == 1
     assert spark.read.json(report).select("page_offset", "http_status").collect() == [(10, 503)]
 
 

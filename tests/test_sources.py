@@ -45,6 +45,7 @@ def test_files_read_like_pythons_reader_whole_or_in_splits(spark, tmp_path, whol
 
 
 def test_a_stray_quote_does_not_gather_the_rest_of_a_large_file(spark):
+    # The broken file is made up for the test.
     texts = {1: ["id,name", '1,The 5" Pan', *["2,Inn"] * 50], 2: ["id,name", *["2,Inn"] * 50]}
     rows = [(1, key, 0, place, line) for key in texts for place, line in enumerate(texts[key])]
     schema = "batch_id bigint, file_id bigint, split bigint, place bigint, line string"
@@ -55,6 +56,7 @@ def test_a_stray_quote_does_not_gather_the_rest_of_a_large_file(spark):
 
 def test_a_location_is_a_file_or_a_folder_and_may_be_empty(spark, tmp_path):
     (tmp_path / "nothing").mkdir()
+    # The stray quote and the lone carriage return are made up for the test.
     (tmp_path / "one.csv").write_text(csv_text([], "\n") + '1,The 5" Pan,a\rb\n2,"x"\n')
     locations = {1: str(tmp_path / "one.csv"), 2: f"{tmp_path}/nothing/"}
     parsed = landing.read_batches(spark, locations)

@@ -96,7 +96,7 @@ def test_a_load_with_clashing_keys_is_not_published(spark, store):
 
 def test_the_key_check_names_every_broken_rule(spark, awkward_dir):
     rules = "restaurant_key, location_key, unique_location, fact_key, fk_restaurant, fk_location"
-    with pytest.raises(checks.IntegrityError, match=rules):
+    with pytest.raises(checks.IntegrityError, match=f"{rules}, required_value"):
         checks.require_sound_keys(read_draft(spark, awkward_dir))
 
 

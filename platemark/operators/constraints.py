@@ -35,7 +35,9 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def orphan_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Non-null keys that ``parent`` lacks, with the number of ``orphans`` that have each."""
     used = rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("orphans"))
-    return used.join(parent.select(key).distinct(), key, "left_anti")
+    # Spark may move an anti join ahead of the counting, which sends a frequent key to one task.
+    known = parent.select(key).distinct().withColumn("_known", F.lit(True))
+    return used.join(known, key, "left").where(F.isnull("_known")).drop("_known")
 
 
 def is_too_long(text: Column, limit: int) -> Column:

@@ -9,8 +9,10 @@ from platemark.operators.sizes import fits_broadcast
 
 # A key outside the 1,000 most frequent holds at most 0.1% of the rows, and needs no splitting.
 _HOT_KEYS = 1000
-_MAX_SALTS = 1000
 _PROBE_FRACTION = 0.01
+# Salts are hashed to tasks, so it takes several per task to even them out.
+_SALTS_PER_TASK = 8
+_MAX_SALTS = 1000
 
 
 def lookup(
@@ -36,7 +38,7 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(partitions, _MAX_SALTS)
+    salts = min(partitions * _SALTS_PER_TASK, _MAX_SALTS)
     hot = _hot_key_hashes(rows, keys)
     if not hot:
         return rows.join(table, keys, how)

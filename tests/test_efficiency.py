@@ -5,12 +5,13 @@ import re
 import pytest
 
 from platemark.cleaning.records import clean, dated_records, distinct_records
+from platemark.operators.constraints import orphan_keys
 from platemark.operators.joins import narrowed_to
 from platemark.operators.sizes import across_cores, fits_broadcast, with_known_size
 from platemark.quality.audits import batch_accounts
 from platemark.quality.screening import screen, suspect_rows
 from platemark.reports import queries as reports
-from platemark.sources.tables import read_table
+from platemark.sources.tables import read_star, read_table
 from tests.support import bag, physical_plan, settings
 
 # The JVM interprets a method with more bytecode than this, several times slower.
@@ -52,6 +53,12 @@ def test_the_code_generated_for_cleaning_is_small_enough_to_compile(spark, small
     assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
 
 
+def test_references_are_counted_per_key_before_they_are_looked_up(spark, small_dir):
+    star = read_star(spark, small_dir)
+    plan = physical_plan(orphan_keys(star.facts, star.restaurants, "restaurant_id"))
+    assert plan.index("Join") < plan.index("partial_count")
+
+
 def test_a_summary_of_a_large_table_is_judged_by_its_own_size(spark):
     summary = spark.range(2_000_000).selectExpr("id % 3 AS rest").groupBy("rest").count()
     assert not fits_broadcast(summary)

@@ -15,6 +15,7 @@ from platemark.functions.draws import random_bits, uniform
 from platemark.operators.numbering import with_hashed_position, with_position
 from platemark.operators.sampling import draw_positions
 from platemark.operators.sizes import estimated_bytes
+from platemark.workspace import materialize
 
 # The chance that a field is blanked, and that a date is written in each format.
 BLANK_RATES = {"category": 0.05, "zipcode": 0.05, "score": 0.08, "grade": 0.1}
@@ -87,7 +88,7 @@ def duplicate_and_shuffle(
     positions = with_position(records.select(key), "position", [key])
     # Both broadcasts hold at most one row per requested duplicate.
     draws = F.broadcast(draw_positions(records, faults.duplicates, faults.seed, "position"))
-    drawn = F.broadcast(positions.join(draws, "position").drop("position"))
+    drawn = F.broadcast(materialize(positions.join(draws, "position").drop("position")))
     rows = expand_copies(with_copies(records, drawn, [key]), [key], faults.seed)
     lines = with_hashed_position(
         rows, "line_no", F.col("shuffle_key"), [key, "copy_no"], size_bytes=estimated_bytes(records)

@@ -1,18 +1,20 @@
 """Joins that stay balanced when one key holds much of a table, and cheap when a side is small."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platemark.operators.sizes import fits_broadcast
+from platemark.operators.sizes import fits_broadcast, is_plain_scan
+from platemark.workspace import materialize
 
-# A key outside the 1,000 most frequent holds at most 0.1% of the rows, and needs no splitting.
-_HOT_KEYS = 1000
 _PROBE_FRACTION = 0.01
+# A key that a probe meets less often than this may have been met by chance.
+_LEAST_SIGHTINGS = 5
 # Salts are hashed to tasks, so it takes several per task to even them out.
 _SALTS_PER_TASK = 8
-_MAX_SALTS = 1000
 
 
 def lookup(
@@ -22,14 +24,18 @@ def lookup(
     *,
     spread_by: str,
     how: str = "inner",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
     The result is that of ``rows.join(table, keys, how)``, for an ``inner``, ``left``,
     ``left_semi`` or ``left_anti`` join. A table that passes the size check is broadcast.
-    Otherwise the rows of each frequent key are spread over many tasks by their ``spread_by``
-    column, which should differ between them, and that key's table row goes to all those tasks.
+    Otherwise a key with more than one task's share of the rows is spread over as many tasks as it
+    needs, by the ``spread_by`` column, and that key's table row goes to all those tasks.
     Adaptive execution splits skewed joins too, but not next to an aggregate on the same key.
+
+    Such keys are found in a sample of ``probe``, a stored table whose keys are distributed like
+    those of ``rows``. Without one, costly ``rows`` are stored first, to be computed only once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -37,13 +43,16 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(partitions * _SALTS_PER_TASK, _MAX_SALTS)
-    hot = _hot_key_hashes(rows, keys)
+    if probe is None:
+        rows = probe = rows if is_plain_scan(rows) else materialize(rows)
+    hot = _hot_key_hashes(probe, keys)
     if not hot:
         return rows.join(table, keys, how)
-    is_hot = F.expr(f"{_key_hash(keys)} IN ({', '.join(map(str, hot))})")
-    ways = F.when(is_hot, salts).otherwise(1)
+    cases = (
+        f"WHEN {_key_hash(keys)} IN ({', '.join(map(str, hashes))}) THEN {salts}"
+        for salts, hashes in hot.items()
+    )
+    ways = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -66,8 +75,18 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"hash({', '.join(f'string(`{key}`)' for key in keys)})"
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys in a probe. A miss costs balance, never rows."""
-    probe = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(_PROBE_FRACTION, seed=0)
-    repeated = probe.groupBy("key").count().where(F.col("count") > 1)
-    return [row.key for row in repeated.orderBy(F.desc("count")).limit(_HOT_KEYS).collect()]
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """Hashes of the keys that overfill a task, by the power of two of salts that they need.
+
+    There are fewer such keys than tasks. One that the sample misses costs balance, never rows.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(_PROBE_FRACTION, seed=0)
+    commonest = sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(tasks + 1)
+    sightings = dict(commonest.collect())
+    share = sightings.pop(None, 0) / tasks
+    hot = defaultdict(list)
+    for key, count in sightings.items():
+        if count > share and count >= _LEAST_SIGHTINGS:
+            hot[2 ** math.ceil(math.log2(_SALTS_PER_TASK * count / share))].append(key)
+    return hot

@@ -1,5 +1,7 @@
 """Choices that depend on how large a table is."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 from platemark.workspace import materialize
@@ -8,6 +10,10 @@ from platemark.workspace import materialize
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _SMALLEST_SHARE_BYTES = 64 * 2**10
 
+_COSTLY_STEP = re.compile(
+    r"^[ :+-]*(Join|Aggregate|Window|Sort|Repartition|\w*(Python|Pandas|Arrow))", re.MULTILINE
+)
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The planner's estimate, which assumes that no filter or aggregate removes anything."""
@@ -20,6 +26,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
+def is_plain_scan(frame: DataFrame) -> bool:
+    """Whether reading a frame again would repeat no join, shuffle or Python step."""
+    return not _COSTLY_STEP.search(frame._jdf.queryExecution().optimizedPlan().toString())
+
+
 def with_known_size(summary: DataFrame) -> DataFrame:
     """Store a summary of large tables, so that it is judged by its own size and not by theirs."""
     return summary if fits_broadcast(summary) else materialize(summary)

@@ -48,6 +48,13 @@ def wide_facts(star: Star, how: str = "inner") -> DataFrame:
     Columns of the facts beyond the usual ones come first.
     """
     placed = lookup(star.facts, star.locations, ["location_id"], spread_by="inspection_id", how=how)
-    named = lookup(placed, star.restaurants, ["restaurant_id"], spread_by="inspection_id", how=how)
+    named = lookup(
+        placed,
+        star.restaurants,
+        ["restaurant_id"],
+        spread_by="inspection_id",
+        how=how,
+        probe=star.facts,
+    )
     extra = [name for name in star.facts.columns if name not in WIDE_COLUMNS]
     return named.select(*extra, *WIDE_COLUMNS)

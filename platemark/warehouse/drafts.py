@@ -56,10 +56,10 @@ def _sort_out(change: Change, table: str, rows: DataFrame, parents: Sequence[str
     )
     for key in _KEYS[table].unique.values():
         clashes = with_known_size(duplicate_keys(distinct.where(offence.isNull()), key))
-        judged = _mark(judged, "key_clash", clashes.select(*key), if_found=True)
+        judged = _mark(judged, distinct, "key_clash", clashes.select(*key), if_found=True)
     for parent in parents:
         parent_keys = change.table(parent).select(_KEYS[parent].primary)
-        judged = _mark(judged, "orphan", parent_keys, if_found=False)
+        judged = _mark(judged, distinct, "orphan", parent_keys, if_found=False)
     judged = materialize(judged.select(*rows.columns, "count", "outcome"))
 
     sound = judged.where(F.isnull("outcome")).select(*rows.columns)
@@ -72,10 +72,12 @@ def _sort_out(change: Change, table: str, rows: DataFrame, parents: Sequence[str
     )
 
 
-def _mark(judged: DataFrame, outcome: str, keys: DataFrame, if_found: bool) -> DataFrame:
+def _mark(
+    judged: DataFrame, origin: DataFrame, outcome: str, keys: DataFrame, if_found: bool
+) -> DataFrame:
     """Give an outcome to the rows that have none yet, and whose key is or is not among ``keys``."""
     flagged = keys.withColumn("found", F.lit(True))
-    matched = lookup(judged, flagged, keys.columns, spread_by="spread", how="left")
+    matched = lookup(judged, flagged, keys.columns, spread_by="spread", how="left", probe=origin)
     verdict = F.when(F.isnotnull("found") == if_found, outcome)
     return matched.withColumn("outcome", F.coalesce("outcome", verdict)).drop("found")
 

@@ -3,11 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platemark.llm.contamination import with_contamination
 from platemark.llm.jaccard import with_similarity_groups
 from platemark.llm.language import learn_languages, with_language
 from platemark.llm.packing import pack_pieces
+from platemark.llm.ppm import learn_language_model, score_texts
+from platemark.llm.repeated_lines import remove_repeated_lines
 from platemark.llm.tables import in_fold, read_text_table
 from platemark.llm.tokens import tokenize_pieces
+from platemark.llm.toxicity import learn_toxicity, with_toxicity
+from platemark.llm.urls import ALLOW, BLOCK, url_rules, with_url_verdict
+
+PAGE_RULES = (
+    (ALLOW, "com/"),
+    (BLOCK, "example.com/en/"),
+    (ALLOW, "www.example.com/en/"),
+    (BLOCK, "net/es/"),
+    (BLOCK, "net/fr/"),
+)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +36,42 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_language(docs, samples).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that occurred earlier, and where those stood."""
+    docs = read_text_table(spark, data_dir, "documents")
+    return remove_repeated_lines(docs.select("doc_id", "text"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of each document whether it contains four fifths of a benchmark item's shingles."""
+    docs, items = (read_text_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    judged = with_contamination(docs, items)
+    return judged.select("doc_id", "contaminated", "n_items", "item_id", "containment")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, having learned from the labels of four fifths."""
+    docs, labels = (read_text_table(spark, data_dir, name) for name in ("documents", "labels"))
+    judged = with_toxicity(docs, learn_toxicity(docs, labels.where(~in_fold(0))))
+    held_out = in_fold(0).alias("held_out")
+    return judged.select("doc_id", held_out, "score", "predicted", "n_clauses", "worst_clause")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the rule that fits its URL, or else by its aliases."""
+    pages = read_text_table(spark, data_dir, "pages")
+    judged = with_url_verdict(pages, url_rules(spark, PAGE_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_alias")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document's tokens in sequences of 2,048, with a checksum of each piece."""
     pieces = tokenize_pieces(read_text_table(spark, data_dir, "documents"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document under a byte model and a word model of four fifths of them."""
+    docs = read_text_table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", in_fold(1).alias("held_out"), "text")
+    return score_texts(docs, learn_language_model(docs.where(~F.col("held_out"))))

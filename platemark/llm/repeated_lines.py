@@ -3,8 +3,8 @@
 A *window* is a shortest run of lines, from or up to some line, that is long enough to delete. The
 lowest line hash of each window is a fingerprint (Schleimer et al., 2003). Equal windows select the
 same line, so every repeat that is long enough shares a fingerprint with its original. Positions are
-joined with the first of their fingerprint, never with each other, and the matches are extended both
-ways. Those of neighbouring fingerprints overlap, and so add up to runs of any length.
+joined with the first of their fingerprint, never with each other, and the matches are extended
+both ways. Those of neighbouring fingerprints overlap, and so add up to runs of any length.
 """
 
 from collections import defaultdict
@@ -21,15 +21,17 @@ from platemark.operators.joins import lookup
 _FINGERPRINTS = """array<struct<
     fingerprint: bigint, position: int, before: array<bigint>, after: array<bigint>,
     windows: array<struct<back: int, ahead: int>>>>"""
-_EDIT = "text string, removed_lines int, removed_runs array<struct<first_line: int, last_line: int>>"
+_EDIT = """text string, removed_lines int,
+    removed_runs array<struct<first_line: int, last_line: int>>"""
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 200) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 100) -> DataFrame:
     """Delete from ``text`` each run of lines that also starts earlier in this or another document.
 
-    A run must have ``min_lines`` lines or ``min_bytes`` bytes, so that common short lines stay; with
-    ``min_lines=1`` every repeated line goes. Lines are compared without surrounding white space, by
-    64-bit hashes. Blank ones neither count nor end a run. A line's first occurrence always stays.
+    A run must have ``min_lines`` lines or ``min_bytes`` bytes, so that common short lines stay. By
+    default, that covers every run of over 50 words; with ``min_lines=1``, every repeated line goes.
+    Lines are compared without surrounding white space, by 64-bit hashes. Blank ones neither count
+    nor end a run. A line's first occurrence always stays.
 
     Adds ``removed_lines`` and ``removed_runs``, whose line numbers count from 0. No row is dropped:
     a copy becomes empty, and a text without repeats, even a null one, is returned as it is.

@@ -1,24 +1,22 @@
 """Themes in violation texts, by spectral clustering of the graph between wordings and words.
 
 Two texts on one problem often share no word, but are linked through others that do. The leading
-principal components of the degree-scaled word counts follow such links (Dhillon, "Co-clustering
-Documents and Words Using Bipartite Spectral Graph Partitioning", 2001), and k-means then separates
-the themes. A wording is a set of words, so texts that differ only in their numbers are one point.
+singular vectors of the degree-scaled graph follow such links (Dhillon, "Co-clustering Documents and
+Words Using Bipartite Spectral Graph Partitioning", 2001), and k-means then separates the themes. A
+wording is a set of words, so texts that differ only in their numbers are one point.
+
+The graph is a table of links, and multiplying by it is a join. Every word therefore counts, and
+only matrices with a few rows for each theme are ever held in one place.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    PCA,
-    CountVectorizer,
-    ElementwiseProduct,
-    Interaction,
-    Normalizer,
-    StopWordsRemover,
-    VectorSlicer,
-)
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platemark.functions.inspections import cites_violation
@@ -29,19 +27,22 @@ from platemark.workspace import materialize
 
 TEXT = "violation_description"
 
-_VOCABULARY_SIZE = 2**11
-_MOST_THEMES = 30
 _LABEL_WORDS = 5
-# Every word's degree is raised by this share of the mean, or rare words would form themes.
-_DEGREE_PRIOR = 0.3
+# Every word's degree is raised by this share of a typical one, or rare words would form themes.
+_DEGREE_PRIOR = 0.1
+# The search starts with this many vectors, and doubles them for as long as the weakest is strong.
+_FIRST_WIDTH = 32
+_STEPS = 8
+# A wording with less than this share of the longest projection is linked to none of the themes.
+_UNLINKED = 1e-3
 
 
 def violation_themes(facts: DataFrame, themes: int | None = None, seed: int = 0) -> DataFrame:
     """Each different violation text with its ``citations``, its ``theme`` and a ``theme_label``.
 
     Unless the number of ``themes`` is given, the data decides it. They are numbered from 1 by
-    citations, and labelled by their most telling words. Theme 0 holds the texts without any of the
-    words in common use.
+    citations, and labelled by their most telling words. Rare texts that no word links to any of
+    them form one more. Theme 0 holds the texts that have no words, or only stop words.
     """
     stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
     texts = materialize(
@@ -49,70 +50,141 @@ def violation_themes(facts: DataFrame, themes: int | None = None, seed: int = 0)
         .groupBy(TEXT)
         .agg(F.count("*").alias("citations"))
         .withColumn("words", F.sort_array(F.array_except(words(F.col(TEXT)), stop_words)))
+        .withColumn("wording", F.md5(F.array_join("words", " ")))
     )
-    worded = texts.where(F.size("words") > 0)
-    wordings = materialize(worded.groupBy("words").agg(F.sum("citations").alias("citations")))
-    if wordings.isEmpty():
-        return texts.drop("words").withColumns({"theme": F.lit(0), "theme_label": F.lit("")})
+    links = _links(texts)
+    if links.isEmpty():
+        unthemed = {"theme": F.lit(0), "theme_label": F.lit("")}
+        return texts.select(TEXT, "citations").withColumns(unthemed)
 
-    themed = materialize(_themed(wordings, themes, seed))
-    found = lookup(texts, themed, ["words"], spread_by=TEXT, how="left")
-    return found.drop("words").fillna({"theme": 0, "theme_label": ""})
+    themed = materialize(_themed(links, themes, seed))
+    labels = materialize(_labels(links.join(themed, "wording")))
+    found = lookup(texts, themed, ["wording"], spread_by=TEXT, how="left")
+    found = lookup(found, labels, ["theme"], spread_by=TEXT, how="left")
+    return found.select(TEXT, "citations", "theme", "theme_label").fillna(0).fillna("")
 
 
-def _themed(wordings: DataFrame, themes: int | None, seed: int) -> DataFrame:
-    counting = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE)
-    counter = counting.fit(wordings)
-    vocabulary = counter.vocabulary
-    counted = counter.transform(wordings.where(F.arrays_overlap("words", F.lit(vocabulary))))
+def _links(texts: DataFrame) -> DataFrame:
+    """Each ``wording`` and ``word`` with the wording's ``citations`` and the link's ``strength``.
 
-    if counted.limit(2).count() < 2:
-        clustered = counted.withColumn("cluster", F.lit(1))
+    A wording weighs the square root of its citations, shared among its words.
+    """
+    shares = materialize(
+        texts.groupBy("wording", "words")
+        .agg(F.sum("citations").alias("citations"))
+        .withColumns({"share": F.sqrt("citations") / F.greatest(F.size("words"), F.lit(1))})
+        .select("wording", "citations", "share", F.explode("words").alias("word"))
+    )
+    degree = F.col("degree")
+    degrees = materialize(shares.groupBy("word").agg(F.sum("share").alias("degree")))
+    (typical,) = degrees.agg(F.sum(degree**2) / F.sum(degree)).first()
+    scale = F.sqrt(F.sqrt("citations") * (degree + _DEGREE_PRIOR * (typical or 0)))
+    linked = lookup(shares, degrees, ["word"], spread_by="wording")
+    strength = (F.col("share") / scale).alias("strength")
+    return materialize(linked.select("wording", "word", "citations", strength))
+
+
+def _themed(links: DataFrame, themes: int | None, seed: int) -> DataFrame:
+    """Each ``wording`` with its ``theme``."""
+    width = max(_FIRST_WIDTH, 2 * (themes or 0))
+    vectors, spectrum, axes = _leading_subspace(links, width, seed)
+    while not themes and spectrum[-1] > spectrum[0] / 2:
+        width *= 2
+        vectors, spectrum, axes = _leading_subspace(links, width, seed)
+    themes = themes or _before_first_gap(spectrum)
+
+    length = F.sqrt(F.aggregate("point", F.lit(0.0), lambda total, x: total + x * x))
+    points = materialize(
+        vectors.select("wording", _times(axes[:, :themes]).alias("point"))
+        .join(links.select("wording", "citations").distinct(), "wording")
+        .withColumn("length", length)
+    )
+    is_linked = F.col("length") > _UNLINKED * points.agg(F.max("length")).first()[0]
+    direction = array_to_vector(F.transform("point", lambda x: x / F.col("length")))
+    linked = points.where(is_linked).withColumn("features", direction)
+    if themes == 1:
+        clustered = linked.withColumn("cluster", F.lit(1))
     else:
-        points, themes = _spectral_points(counted, themes)
-        learner = KMeans(k=themes, seed=seed, weightCol="citations")
-        clustered = ranked_clusters(materialize(points), learner, -F.sum("citations"))
-    label = F.element_at(F.lit(_labels(clustered, vocabulary)), F.col("cluster"))
-    return clustered.select("words", F.col("cluster").alias("theme"), label.alias("theme_label"))
+        learner = KMeans(k=themes, seed=seed, weightCol="citations", initSteps=5)
+        clustered = ranked_clusters(linked, learner, -F.sum("citations"))
+    others = points.where(~is_linked).select("wording", F.lit(themes + 1))
+    return clustered.select("wording", F.col("cluster").alias("theme")).union(others)
 
 
-def _spectral_points(counted: DataFrame, themes: int | None) -> tuple[DataFrame, int]:
-    """Add ``features`` in which the themes lie apart, and say how many themes there are.
+def _leading_subspace(
+    links: DataFrame, width: int, seed: int
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Subspace iteration: a ``vector`` for each wording, the spectrum, and the axes that give it."""
+    draws = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda n: F.hash("word", n, F.lit(seed)))
+    start = links.select("word").distinct().withColumn("vector", draws.cast("array<double>"))
+    of_words = materialize(start)
+    for _ in range(_STEPS):
+        of_wordings = _spread(links, of_words, "word", "wording", width)
+        of_words = _spread(links, of_wordings, "wording", "word", width)
+
+    # The vectors have grown nearly parallel. Directions that have all but died out are dropped.
+    sizes, directions = np.linalg.eigh(_gram_matrix(of_words, width))
+    is_alive = sizes > 1e-13 * sizes.max()
+    to_unit = directions * is_alive / np.sqrt(np.where(is_alive, sizes, 1))
+    of_words = materialize(of_words.select("word", _times(to_unit).alias("vector")))
+    of_wordings = _spread(links, of_words, "word", "wording", width)
+    spectrum, axes = np.linalg.eigh(_gram_matrix(of_wordings, width))
+    return of_wordings, spectrum[::-1], axes[:, ::-1]
+
+
+def _spread(links: DataFrame, vectors: DataFrame, source: str, target: str, width: int) -> DataFrame:
+    """For each node on the ``target`` side, the weighted sum of its neighbours' vectors."""
+    sums = ", ".join(f"sum(strength * vector[{at}])" for at in range(width))
+    reached = lookup(links, vectors, [source], spread_by=target)
+    return materialize(reached.groupBy(target).agg(F.expr(f"array({sums})").alias("vector")))
 
-    A wording weighs the square root of its citations, shared among its words. Telling n themes
-    apart takes n - 1 components; left open, they end at the first gap in the spectrum.
-    """
-    weight, size = F.sqrt("citations"), F.size("words")
-    degrees = counted.agg(Summarizer.sum(F.col("counts"), weight / size)).first()[0].toArray()
-    word_scales = (degrees + _DEGREE_PRIOR * degrees.mean()) ** -0.5
-    scaled = counted.withColumn("scale", F.sqrt(weight) / size)
-    scaled = Interaction(inputCols=["scale", "counts"], outputCol="shares").transform(scaled)
-    by_word = ElementwiseProduct(scalingVec=word_scales, inputCol="shares", outputCol="links")
-    links = by_word.transform(scaled)
 
-    components = min((themes or _MOST_THEMES) - 1, len(degrees))
-    projection = PCA(k=components, inputCol="links", outputCol="components").fit(links)
-    themes = themes or _before_first_gap(projection.explainedVariance.toArray()) + 1
+def _times(matrix: np.ndarray) -> Column:
+    """The product of each row's ``vector`` with a matrix."""
 
-    leading = list(range(min(themes - 1, components)))
-    slicer = VectorSlicer(inputCol="components", outputCol="leading", indices=leading)
-    points = slicer.transform(projection.transform(links))
-    points = Normalizer(inputCol="leading", outputCol="features").transform(points)
-    return points.select(*counted.columns, "features"), themes
+    def multiply(vectors: pa.Array) -> pa.Array:
+        rows = vectors.flatten().to_numpy().reshape(-1, len(matrix))
+        return pa.array(list(rows @ matrix), pa.list_(pa.float64()))
+
+    return F.arrow_udf(multiply, "array<double>")("vector")
+
+
+def _gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
+    """The sum of each ``vector``'s outer product with itself."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            rows = batch["vector"].flatten().to_numpy().reshape(-1, width)
+            total += rows.T @ rows
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+    cells = vectors.select("vector").mapInArrow(partial_sums, "cell bigint, value double")
+    sums = sorted(cells.groupBy("cell").sum("value").collect())
+    return np.array([value for _, value in sums]).reshape(width, width)
 
 
 def _before_first_gap(spectrum: np.ndarray) -> int:
-    """How many values come before the first fall that is nearly as steep as any."""
-    falls = np.append(-np.diff(spectrum), 0)
-    return int(np.argmax(falls >= 0.75 * falls.max())) + 1
-
-
-def _labels(clustered: DataFrame, vocabulary: list[str]) -> list[str]:
-    """For each theme in turn, the words that are most often cited in it and least elsewhere."""
-    cited = clustered.groupBy("cluster").agg(Summarizer.sum(F.col("counts"), F.col("citations")))
-    uses = np.array([counts.toArray() for _, counts in sorted(cited.collect())])
-    labels = []
-    for merits in uses**2 / uses.sum(axis=0):
-        ranked = sorted((-merit, word) for merit, word in zip(merits, vocabulary) if merit)
-        labels.append(", ".join(word for _, word in ranked[:_LABEL_WORDS]))
-    return labels
+    """How many values come before the first fall that is nearly as steep as any.
+
+    The first value stands for the graph as a whole, so a fall after it counts only if it is total.
+    """
+    if spectrum[1] < spectrum[0] / 4:
+        return 1
+    falls = -np.diff(spectrum[1:])
+    return int(np.argmax(falls >= 0.75 * falls.max())) + 2
+
+
+def _labels(themed_links: DataFrame) -> DataFrame:
+    """For each ``theme``, the words that are most often cited in it and least elsewhere."""
+    uses = themed_links.groupBy("theme", "word").agg(F.sum("citations").alias("uses"))
+    merit = F.col("uses") ** 2 / F.sum("uses").over(Window.partitionBy("word"))
+    rank = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("merit"), "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return (
+        uses.withColumn("merit", merit)
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= _LABEL_WORDS)
+        .groupBy("theme")
+        .agg(F.array_join(in_order, ", ").alias("theme_label"))
+    )

@@ -213,6 +213,27 @@ def test_the_number_of_themes_is_found_even_if_their_texts_share_no_word(spark):
     assert sorted(themes) == [[1], [2], [3], [4]]
 
 
+def made_up_words(start, count):
+    return ["z" + "".join(chr(97 + int(d)) for d in str(no)) for no in range(start, start + count)]
+
+
+def test_a_much_cited_text_has_a_theme_beside_thousands_of_other_words(spark):
+    tail = [" ".join(made_up_words(40 * no, 40)) for no in range(140)]
+    facts = [{"violation_description": text} for text in ["Grease trap overflows"] * 5000 + tail]
+    found = {row[0]: row for row in violation_themes(fact_frame(spark, facts)).collect()}
+    assert found["Grease trap overflows"][1:] == (5000, 1, "grease, overflows, trap")
+    assert all(found[text].theme > 1 and found[text].theme_label for text in tail)
+
+
+def test_forty_planted_themes_are_found(spark):
+    vocabularies = [made_up_words(6 * no, 6) for no in range(40)]
+    kinds = [[" ".join(pair) for pair in product(own[:3], own[3:])] for own in vocabularies]
+    facts = [{"violation_description": text} for texts in kinds for text in texts]
+    found = {row[0]: row.theme for row in violation_themes(fact_frame(spark, facts)).collect()}
+    themes = [list({found[text] for text in texts}) for texts in kinds]
+    assert sorted(themes) == [[theme] for theme in range(1, 41)]
+
+
 def test_a_single_wording_is_a_single_theme(spark):
     facts = fact_frame(spark, [{"violation_description": text} for text in ("dust", "Dust, 5")])
     assert bag(violation_themes(facts).select("theme", "theme_label")) == {(1, "dust"): 2}

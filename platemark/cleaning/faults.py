@@ -10,8 +10,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platemark.cleaning.records import STANDARD_RULES, CleaningRules
 from platemark.functions.dates import service_day
 from platemark.functions.draws import random_bits, uniform
+from platemark.functions.text import null_if_missing
 from platemark.operators.numbering import with_hashed_position, with_position
 from platemark.operators.sampling import draw_positions
 from platemark.operators.sizes import estimated_bytes
@@ -66,6 +68,41 @@ def with_field_faults(
     return records.withColumns({name: dirtied(name) for name in variants})
 
 
+def cleaning_recovery(
+    records: DataFrame,
+    key: str,
+    faults: Faults = STANDARD_FAULTS,
+    rules: CleaningRules = STANDARD_RULES,
+) -> DataFrame:
+    """For each record and each ``field`` that can get a fault, whether cleaning undoes it.
+
+    ``expected_value`` and ``clean_value`` are what the rules make of the ``source_text`` and of the
+    ``dirty_text``. The ``outcome`` is ``untouched``, ``restored``, ``lost`` for a blank that is
+    filled with something else, or ``wrong``, which no later step can notice.
+    """
+    fields = ("name", "category", "zipcode", "score", "grade", "inspection_date")
+    dirtied = with_field_faults(records.withColumn("source", F.struct(*fields)), [key], faults)
+    cells = ", ".join(f"'{name}', source.{name}, {name}" for name in fields)
+    texts = dirtied.selectExpr(key, f"stack(6, {cells}) AS (field, source_text, dirty_text)")
+
+    def cleaned(text: str) -> Column:
+        values = {name: rules.value(name, text).cast("string") for name in fields}
+        return F.coalesce(*(F.when(F.col("field") == name, values[name]) for name in fields))
+
+    outcome = (
+        F.when(F.col("dirty_text") == F.col("source_text"), "untouched")
+        .when(F.col("clean_value").eqNullSafe(F.col("expected_value")), "restored")
+        .when(F.col("dirty_text") == "", "lost")
+        .otherwise("wrong")
+    )
+    values = {"expected_value": "source_text", "clean_value": "dirty_text"}
+    return (
+        texts.withColumns({value: null_if_missing(text) for value, text in values.items()})
+        .withColumns({value: cleaned(value) for value in values})
+        .withColumn("outcome", outcome)
+    )
+
+
 def with_copies(records: DataFrame, drawn: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``copies``: 1 for the record itself, plus its ``times_drawn`` in ``drawn``."""
     copies = F.coalesce("times_drawn", F.lit(0)) + 1

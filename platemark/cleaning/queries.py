@@ -2,21 +2,26 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from platemark.cleaning import diagnostics, faults, records, repairs
+from platemark.operators.sizes import across_cores
 from platemark.sources.pages import to_landed_fields
+from platemark.sources.store import output_store
 from platemark.sources.tables import read_star, read_table
 from platemark.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
-def clean_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean all waiting batches in one pass, and log how many rows were removed and kept."""
-    typed = materialize(records.typed_records(read_table(spark, data_dir, "raw_inspections")))
-    log.info("cleaned: %s", typed.agg(*records.cleaning_counts()).first().asDict())
-    return records.kept_rows(typed)
+def clean_inspections(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """Clean all waiting batches into a table at ``home``, and log the rows removed and kept."""
+    counts = Observation()
+    typed = records.typed_records(read_table(spark, data_dir, "raw_inspections"))
+    kept = records.kept_rows(typed.observe(counts, *records.cleaning_counts()))
+    stored = output_store(spark, "cleaning", home).replace("clean_inspections", kept)
+    log.info("cleaned: %s", counts.get)
+    return stored
 
 
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +75,15 @@ def inject_field_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.with_field_faults(mapped, ["record_id"])
 
 
+def measure_cleaning_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which injected faults cleaning restores, loses or gets wrong; the counts are logged."""
+    mapped = to_landed_fields(across_cores(read_table(spark, data_dir, "api_records"), "record_id"))
+    judged = materialize(faults.cleaning_recovery(mapped, "record_id"))
+    for field, outcome, count in sorted(judged.groupBy("field", "outcome").count().collect()):
+        log.info("%s: %d %s", field, count, outcome)
+    return judged
+
+
 def inject_duplicates_and_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's records plus 400 random copies, in a repeatable random order."""
     return faults.duplicate_and_shuffle(read_table(spark, data_dir, "api_records"), "record_id")

@@ -41,10 +41,11 @@ def gaps_filled_from_visit(raw: DataFrame) -> DataFrame:
 
 
 def resolved_slash_dates(raw: DataFrame) -> DataFrame:
-    """Each restaurant's slash dates that name two days, such as 04/03, and the likelier day.
+    """Each restaurant's slash dates that name two days, such as 04/03, and the day that was meant.
 
     A visit has several rows, and their dates are spelt in different ways. A day's support is the
-    restaurant's rows that name it beyond doubt. ``resolved_date`` is null if neither has more.
+    restaurant's rows that name it beyond doubt. ``resolved_date`` is the one day with support.
+    It is null if the restaurant was visited on both, since either visit may then own the rows.
     """
     text = F.col("raw_text")
     readings = {"month_first": parse_date(text), "day_first": parse_date(text, DAY_FIRST_SLASHES)}
@@ -61,8 +62,9 @@ def resolved_slash_dates(raw: DataFrame) -> DataFrame:
     for reading in readings:
         support = certain.toDF("restaurant_id", reading, f"{reading}_support")
         doubtful = doubtful.join(support, ["restaurant_id", reading], "left").fillna(0)
-    lead = F.col("day_first_support") - F.col("month_first_support")
-    resolved = F.when(lead > 0, F.col("day_first")).when(lead < 0, F.col("month_first"))
+    day_first, month_first = F.col("day_first_support") > 0, F.col("month_first_support") > 0
+    supported = F.when(day_first, F.col("day_first")).otherwise(F.col("month_first"))
+    resolved = F.when(day_first != month_first, supported)
     weighed = doubtful.select(*spellings.columns, "month_first_support", "day_first_support")
     return weighed.withColumn("resolved_date", resolved)
 

@@ -20,6 +20,7 @@ WITH named AS (
     FROM doubtful
 )
 SELECT *,
-       CASE WHEN day_first_support > month_first_support THEN day_first
-            WHEN day_first_support < month_first_support THEN month_first END AS resolved_date
+       CASE WHEN day_first_support > 0 AND month_first_support = 0 THEN day_first
+            WHEN day_first_support = 0 AND month_first_support > 0 THEN month_first
+       END AS resolved_date
 FROM weighed

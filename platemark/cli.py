@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platemark.cleaning.faults import NO_FAULTS, Faults
 from platemark.cleaning.records import CleaningRules
-from platemark.functions.dates import DAY_FIRST_SLASHES, MONTH_FIRST
+from platemark.functions.dates import DAY_FIRST_SLASHES, FURTHER_SPELLINGS, MONTH_FIRST
 from platemark.plans import etl, sharing
 from platemark.plans.ingestion import ingest, source_pages
 from platemark.plans.rebuild import rebuild
@@ -19,7 +19,10 @@ from platemark.schemas import TABLES
 from platemark.sources.database import URL_SETTING, Database
 from platemark.sources.landing import BATCH_PREFIX
 from platemark.sources.store import Store
+from platemark.warehouse import relational
+from platemark.warehouse.loading import Load
 from platemark.warehouse.removal import delete_with_facts
+from platemark.warehouse.tables import compact, star_of
 
 
 def _run(spark: SparkSession, args: Namespace) -> int:
@@ -43,8 +46,9 @@ def _run(spark: SparkSession, args: Namespace) -> int:
 def _ingest(spark: SparkSession, args: Namespace) -> int:
     """Land a batch from the service, and print its location."""
     pages = source_pages(spark, args.source, args.limit, args.page_size)
-    locations = ingest(pages, args.lake, args.limit, _faults(args), args.batch_prefix).locations
-    print(*locations.values(), sep="\n")
+    landed = ingest(pages, args.lake, args.limit, _faults(args), args.batch_prefix)
+    locations = list(landed.new_locations())
+    print(*locations, sep="\n")
     return 0 if locations else 1
 
 
@@ -61,6 +65,22 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
     rebuild(Store(spark, args.warehouse), raw)
 
 
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Load the rows that are quarantined for their date, if the given rules can read it."""
+    load = Load(_existing_warehouse(spark, args).begin(), _rules(args))
+    load.add_quarantined_rows()
+    load.publish()
+
+
+def _load_database(spark: SparkSession, args: Namespace) -> None:
+    """Load new raw batches into the star at spark.platemark.jdbc.url, creating it if absent."""
+    database = Database(spark, spark.conf.get(URL_SETTING), connections=args.connections)
+    start = _existing_warehouse(spark, args).current() if args.warehouse else None
+    relational.start_warehouse(database, start and star_of(start))
+    raw = spark.read.schema(TABLES["raw_inspections"]).parquet(args.raw)
+    relational.load_warehouse(database, raw, _rules(args))
+
+
 def _delete(spark: SparkSession, args: Namespace) -> None:
     """Delete the requested restaurants and locations, with their facts."""
     requests = spark.read.schema(TABLES["removal_requests"]).parquet(args.requests)
@@ -70,7 +90,7 @@ def _delete(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the folders that many loads have left, and print those that are no longer used."""
     warehouse = _existing_warehouse(spark, args)
-    warehouse.compact()
+    compact(warehouse)
     print(*warehouse.unused_folders(), sep="\n")
 
 
@@ -128,9 +148,10 @@ def _faults(args: Namespace) -> Faults:
 
 
 def _rules(args: Namespace) -> CleaningRules:
+    usual = DAY_FIRST_SLASHES if args.day_first else MONTH_FIRST
     return CleaningRules(
         score_fill=None if args.null_scores else 0,
-        date_spellings=DAY_FIRST_SLASHES if args.day_first else MONTH_FIRST,
+        date_spellings=usual + FURTHER_SPELLINGS if args.more_dates else usual,
     )
 
 
@@ -147,10 +168,13 @@ def _parser() -> ArgumentParser:
     warehouse = ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
 
-    loading = ArgumentParser(add_help=False, parents=[warehouse])
+    rules = ArgumentParser(add_help=False)
+    rules.add_argument("--day-first", action="store_true", help="read 04/03 as 4 March")
+    rules.add_argument("--more-dates", action="store_true", help="also read dates like 5 Mar 2023")
+    rules.add_argument("--null-scores", action="store_true", help="bad scores are null, not 0")
+
+    loading = ArgumentParser(add_help=False, parents=[warehouse, rules])
     loading.add_argument("--staging", required=True, help="the staging table's folder")
-    loading.add_argument("--day-first", action="store_true", help="read 04/03 as 4 March")
-    loading.add_argument("--null-scores", action="store_true", help="bad scores are null, not 0")
     loading.add_argument("--only-unseen", action="store_true", help="never store a fact twice")
 
     named = ArgumentParser(add_help=False, parents=[warehouse])
@@ -170,8 +194,13 @@ def _parser() -> ArgumentParser:
 
     command("run", _run, source, loading)
     command("ingest", _ingest, source)
-    command("etl", _etl, loading).add_argument("locations", nargs="+", help="CSV files or folders")
+    command("etl", _etl, loading).add_argument("locations", nargs="+", help="paths or patterns")
     command("rebuild", _rebuild, warehouse).add_argument("raw", help="a table of raw rows")
+    command("replay", _replay, warehouse, rules)
+    into_database = command("load-database", _load_database, rules)
+    into_database.add_argument("raw", help="a table of raw rows")
+    into_database.add_argument("--warehouse", help="the warehouse that a new database starts from")
+    into_database.add_argument("--connections", type=int, default=8)
     command("delete", _delete, warehouse).add_argument("requests", help="a table of requests")
     command("compact", _compact, warehouse)
     command("report", _report, warehouse).add_argument("out", help="the reports' folder")

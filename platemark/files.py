@@ -1,5 +1,7 @@
 """Small file operations on any path that Spark can address: local, HDFS or an object store."""
 
+import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,29 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def path_of(uri: str) -> str:
+    """The qualified path of a file that Spark reports by its URI."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def literal(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def expand(spark: SparkSession, location: str) -> list[str]:
+    """The qualified path of a file or folder, or else those that match it as a pattern.
+
+    Raises ``FileNotFoundError`` if there are none, or only hidden ones, which Spark does not read.
+    """
+    system, target = _resolve(spark, location)
+    found = [system.getFileStatus(target)] if system.exists(target) else system.globStatus(target)
+    paths = [status.getPath().toString() for status in found or ()]
+    if visible := [path for path in paths if not path.rpartition("/")[2].startswith((".", "_"))]:
+        return visible
+    raise FileNotFoundError(f"{location} names nothing that is not hidden")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, target = _resolve(spark, path)

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 _YEAR = r"((?!0000)\d{4})"
 _MONTH = r"(1[0-2]|0?[1-9])"
 _DAY = r"([12]\d|3[01]|0?[1-9])"
-_TIME = r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_TIME = rf"T{_CLOCK}\.\d{{3}}"
+
+_MONTH_NAMES = (
+    "january february march april may june july august september october november december"
+).split()
+_SHORT_NAMES = [name[:3] for name in _MONTH_NAMES]
 
 
 class Spelling(NamedTuple):
@@ -17,11 +23,19 @@ class Spelling(NamedTuple):
 
     reading: str
     pattern: str
+    names_month: bool = False
 
     def year_first(self, text: Column) -> Column:
         """A text in this spelling as year-month-day; null for any other text."""
-        groups = "-".join(f"${self.reading.index(part) + 1}" for part in "ymd")
-        reordered = text if self.reading == "ymd" else F.regexp_replace(text, self.pattern, groups)
+        groups = [self.reading.index(part) + 1 for part in "ymd"]
+        if self.names_month:
+            year, name, day = (F.regexp_extract(text, self.pattern, group) for group in groups)
+            month = F.find_in_set(F.lower(name.substr(1, 3)), F.lit(",".join(_SHORT_NAMES)))
+            reordered = F.concat_ws("-", year, month, day)
+        elif self == ISO:
+            reordered = text
+        else:
+            reordered = F.regexp_replace(text, self.pattern, "${}-${}-${}".format(*groups))
         return F.when(text.rlike(self.pattern), reordered)
 
 
@@ -34,6 +48,16 @@ DAY_DASH_MONTH = Spelling("dmy", rf"\A{_DAY}-{_MONTH}-{_YEAR}\z")
 # Orders of preference. They differ on texts such as 04/03/2023, which fit two spellings.
 MONTH_FIRST = (ISO, MONTH_SLASH_DAY, DAY_SLASH_MONTH, MONTH_DASH_DAY, DAY_DASH_MONTH)
 DAY_FIRST_SLASHES = (ISO, DAY_SLASH_MONTH, MONTH_SLASH_DAY, MONTH_DASH_DAY, DAY_DASH_MONTH)
+DAY_FIRST_DASHES = (ISO, MONTH_SLASH_DAY, DAY_SLASH_MONTH, DAY_DASH_MONTH, MONTH_DASH_DAY)
+
+# Accepted only on request: 2023/03/01, 2023-03-02 10:00:00, 20230303, March 4, 2023, 5 Mar 2023.
+FURTHER_SPELLINGS = (
+    Spelling("ymd", rf"\A{_YEAR}/{_MONTH}/{_DAY}\z"),
+    Spelling("ymd", rf"\A{_YEAR}-{_MONTH}-{_DAY} {_CLOCK}\z"),
+    Spelling("ymd", rf"\A{_YEAR}(\d\d)(\d\d)\z"),
+    Spelling("mdy", rf"(?i)\A({'|'.join(_MONTH_NAMES)}) {_DAY}, {_YEAR}\z", names_month=True),
+    Spelling("dmy", rf"(?i)\A{_DAY} ({'|'.join(_SHORT_NAMES)}) {_YEAR}\z", names_month=True),
+)
 
 
 def parse_date(text: Column, spellings: Sequence[Spelling] = MONTH_FIRST) -> Column:
@@ -48,7 +72,7 @@ def parse_date(text: Column, spellings: Sequence[Spelling] = MONTH_FIRST) -> Col
 
 def date_reading(text: Column, spellings: Sequence[Spelling] = MONTH_FIRST) -> Column:
     """The order of parts that ``parse_date`` settles on: ``ymd``, ``mdy``, ``dmy`` or null."""
-    readings = (F.when(text.rlike(pattern), reading) for reading, pattern in spellings)
+    readings = (F.when(text.rlike(spelling.pattern), spelling.reading) for spelling in spellings)
     return F.when(parse_date(text, spellings).isNotNull(), F.coalesce(*readings))
 
 

@@ -14,17 +14,6 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return complete.groupBy(*key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
-def crowded_id_blocks(rows: DataFrame, key: str) -> DataFrame:
-    """Each ``block`` of 64 consecutive integer ids in which several rows have the same one.
-
-    Ids are ticked off as the bits of one number. If they are dense, that shuffles far fewer rows
-    than ``duplicate_keys`` does.
-    """
-    different = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int(`{key}` & 63))")))
-    blocks = rows.groupBy(F.shiftright(key, 6).alias("block"))
-    return blocks.agg((F.count(key) > different).alias("crowded")).where("crowded").select("block")
-
-
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``column_name``, the table's ``total_rows`` and the ``null_rows``, from one scan."""
     nulls = [F.count_if(F.isnull(name)).alias(name) for name in columns]

@@ -27,19 +27,30 @@ def repeat_rows(rows: DataFrame, times: str, run_length: int = 100_000) -> DataF
     return runs.select(*rows.columns, F.explode(numbers).alias("copy_no"))
 
 
-def upsert(current: DataFrame, incoming: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+def upsert(
+    current: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    version: str,
+    within: Sequence[str] = (),
+) -> DataFrame:
     """Merge ``incoming`` into ``current``; both have the same columns and one row per key.
 
-    An incoming row replaces the whole current one, unless that has a higher ``version``. So
-    merges can be repeated and can arrive in any order. The added ``action`` says what became of
-    each key: ``inserted``, ``updated``, ``unchanged`` (replaced by equal values) or ``untouched``.
+    An incoming row replaces the whole current one, unless that has a higher ``version`` and the
+    same ``within`` columns, which say who counted the versions. So one sender's merges can be
+    repeated and can arrive in any order. The added ``action`` says what became of each key:
+    ``inserted``, ``updated``, ``unchanged`` (replaced by equal values) or ``untouched``.
     """
-    values = [name for name in current.columns if name not in (*key, version)]
+    stamp = [version, *within]
+    values = [name for name in current.columns if name not in (*key, *stamp)]
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*key, F.struct(F.struct(*values).alias("values"), version).alias(side))
+        return rows.select(*key, F.struct(F.struct(*values).alias("values"), *stamp).alias(side))
 
-    is_stale = F.coalesce(F.col("_new")[version] < F.col("_old")[version], F.lit(False))
+    is_older = F.col("_new")[version] < F.col("_old")[version]
+    for name in within:
+        is_older &= F.col("_new")[name] == F.col("_old")[name]
+    is_stale = F.coalesce(is_older, F.lit(False))
     keeps_old = F.isnull("_new") | is_stale
     action = (
         F.when(keeps_old, "untouched")
@@ -52,5 +63,5 @@ def upsert(current: DataFrame, incoming: DataFrame, key: Sequence[str], version:
         packed(current, "_old")
         .join(packed(incoming, "_new"), list(key), "full")
         .select(*key, winner.alias("_row"), action.alias("action"))
-        .select(*key, "_row.values.*", f"_row.{version}", "action")
+        .select(*key, "_row.values.*", *(f"_row.{name}" for name in stamp), "action")
     )

@@ -3,7 +3,8 @@
 Rows are cut into blocks by the high bits of their last ordering column. Each block is summed by
 itself, and a block's starting offset is the same problem again on the far smaller table of block
 totals. Block sizes follow from the bits alone, so no task's share depends on how the data is
-distributed, and the results do not depend on partitioning.
+distributed, and the results do not depend on partitioning. A table that is small enough to
+broadcast is summed as one block.
 
 Each function reads its input more than once: pass a stored table or a cheap plan.
 """
@@ -99,6 +100,8 @@ def _offsets_by_block(
     ties: Sequence[str] = (),
 ) -> DataFrame:
     """Cut the next level's bits off the last ordering column, or with none left, the column."""
+    if fits_broadcast(rows):
+        return rows.withColumn(name, _earlier(weight, within, [*order, *ties]))
     *block_order, last = order
     blocked, next_levels = rows, _ID_LEVELS
     if levels:

@@ -9,13 +9,11 @@ from pyspark.sql import SparkSession
 from platemark.cleaning.faults import STANDARD_FAULTS, Faults
 from platemark.cleaning.records import STANDARD_RULES, CleaningRules
 from platemark.plans.ingestion import ingest, source_pages
-from platemark.sources.csv_text import ParsedFiles
-from platemark.sources.landing import BATCH_PREFIX, read_batches
-from platemark.sources.staging import stage_batches
+from platemark.sources.landing import BATCH_PREFIX, landed_sections
+from platemark.sources.staging import Received, receive_files
 from platemark.sources.store import Store
 from platemark.warehouse.loading import Load
-from platemark.warehouse.tables import highest_key, load_log
-from platemark.workspace import materialize, side_by_side
+from platemark.warehouse.tables import LANDED_BATCHES, LOCATED_BATCHES, highest_key, load_log
 
 log = logging.getLogger(__name__)
 
@@ -42,26 +40,22 @@ class Settings:
 
 
 def load_files(
-    parsed: ParsedFiles,
-    staging: Store,
+    received: Received,
     warehouse: Store,
     rules: CleaningRules = STANDARD_RULES,
     only_unseen: bool = False,
+    source: str = LANDED_BATCHES,
 ) -> Load:
     """Take parsed batches through the empty check, staging and cleaning into the warehouse.
 
     An empty or unreadable batch stops before staging. Any other is staged even if the warehouse
     then refuses it, so that it can be examined. The load log records all of them.
     """
-    skipped = materialize(parsed.skipped_batches())
-    ready = parsed.without(skipped)
-    load = Load(warehouse.begin(), rules)
-    side_by_side(
-        warehouse.spark,
-        lambda: stage_batches(staging, ready.records()),
-        lambda: load.add_batches(ready.raw_rows(), skipped, only_unseen),
-    )
-    return load.publish()
+    skipped = received.parsed.skipped_batches().toArrow()
+    skipped_ids = skipped["batch_id"].to_pylist()
+    received.stage(skipped_ids)
+    raw, entries = received.parsed.raw_rows(skipped_ids), warehouse.spark.createDataFrame(skipped)
+    return Load(warehouse.begin(), rules, source).add_batches(raw, entries, only_unseen).publish()
 
 
 def run_etl(
@@ -71,11 +65,15 @@ def run_etl(
     rules: CleaningRules = STANDARD_RULES,
     only_unseen: bool = False,
 ) -> Load:
-    """Load the landed batch at a location, or several in the order given, as the next batches."""
+    """Load the landed batch at a location, or several in the order given, as the next batches.
+
+    A location is a CSV file, a folder or a pattern; see ``landed_sections``.
+    """
     locations = [locations] if isinstance(locations, str) else locations
-    next_batch = highest_key(load_log(warehouse.current()), "batch_id") + 1
-    parsed = read_batches(warehouse.spark, dict(enumerate(locations, start=next_batch)))
-    return load_files(parsed, staging, warehouse, rules, only_unseen)
+    next_batch = highest_key(load_log(warehouse.current(), LOCATED_BATCHES), "batch_id") + 1
+    with landed_sections(warehouse.spark, dict(enumerate(locations, next_batch))) as sections:
+        received = receive_files(staging, sections)
+    return load_files(received, warehouse, rules, only_unseen, LOCATED_BATCHES)
 
 
 def run(spark: SparkSession, settings: Settings) -> Load | None:
@@ -84,9 +82,9 @@ def run(spark: SparkSession, settings: Settings) -> Load | None:
     landed = ingest(
         pages, settings.lake, settings.record_limit, settings.faults, settings.batch_prefix
     )
-    if not landed.locations:
+    locations = list(landed.new_locations())
+    if not locations:
         log.warning("no batch was landed, so nothing is loaded")
         return None
     staging, warehouse = Store(spark, settings.staging), Store(spark, settings.warehouse)
-    locations = list(landed.locations.values())
     return run_etl(locations, staging, warehouse, settings.rules, settings.only_unseen)

@@ -1,8 +1,9 @@
 """Ingestion: from the service's pages to one landed CSV batch per run."""
 
-import logging
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,22 +18,33 @@ from platemark.functions.dates import batch_stamp
 from platemark.operators.joins import lookup
 from platemark.operators.sampling import draw_positions
 from platemark.schemas import FIELDS, PAGE
-from platemark.sources.landing import BATCH_PREFIX, land_batches
+from platemark.sources.landing import BATCH_PREFIX, batch_location, land_batches, landed_stamps
 from platemark.sources.pages import scan_pages, to_landed_fields
 from platemark.sources.service import HttpService, fetch_pages
-from platemark.workspace import materialize, side_by_side
-
-log = logging.getLogger(__name__)
+from platemark.sources.store import Store
+from platemark.workspace import materialize, report_findings, side_by_side
 
 _RECORD_KEY = ["run_id", "record_no"]
+_RUN_KEY = ["run_id", "started_at"]
+_LABELLED_RUN = "run_id bigint, started_at timestamp_ntz, label string"
+_LABEL = r"^(\d+_\d+)_?(\d*)$"
 
 
 class Ingestion(NamedTuple):
-    """Each landed batch's location by ``run_id``, and the records with their landed ``copies``."""
+    """What became of each run, and the records that were landed now, with their ``copies``.
+
+    ``runs`` has each ``run_id`` with its batch's ``location``, and a ``status``: ``landed``,
+    ``landed_before`` or, without a location, ``no_records``.
+    """
 
-    locations: dict[int, str]
+    runs: DataFrame
     records: DataFrame
 
+    def new_locations(self) -> Iterator[str]:
+        """The locations of the batches that were landed now, in the order of their runs."""
+        landed = self.runs.where(F.col("status") == "landed").orderBy("run_id")
+        return (run.location for run in landed.toLocalIterator())
+
 
 def source_pages(
     spark: SparkSession, source: str, target: int | None = None, page_size: int = 1000
@@ -53,25 +65,37 @@ def ingest(
 ) -> Ingestion:
     """Read each run of a page log, add the faults, and land it in random order.
 
-    A run without records lands nothing. Batches that are in the lake already stay as they are.
+    Runs without records, and runs that the lake holds already, land nothing and are reported. So a
+    log that has grown can be ingested again.
     """
-    copied, runs = side_by_side(
-        pages.sparkSession,
-        lambda: _with_faults(to_landed_fields(scan_pages(pages, target)), faults),
-        lambda: materialize(_run_labels(pages)),
-    )
+    spark = pages.sparkSession
+    present = landed_stamps(spark, lake, prefix)
+
+    def label_runs() -> DataFrame:
+        return _labelled_runs(pages, Store(spark, f"{lake}/runs"), prefix, present)
+
+    def read(wanted: DataFrame) -> DataFrame:
+        return _with_faults(to_landed_fields(scan_pages(wanted, target)), faults)
+
+    if present:
+        runs = label_runs()
+        done = runs.join(_labels(spark, present), "label").select("run_id")
+        copied = read(lookup(pages, done, ["run_id"], spread_by="request_id", how="left_anti"))
+    else:
+        runs, copied = side_by_side(spark, label_runs, lambda: read(pages))
     records = lookup(copied, runs, ["run_id"], spread_by="record_no")
     lines = expand_copies(records, _RECORD_KEY, faults.seed).withColumn("stamp", F.col("label"))
     landed = land_batches(lines.orderBy("stamp", "shuffle_key", "record_no"), lake, prefix)
 
-    locations = {}
-    for run in sorted(runs.collect()):
-        if run.label in landed:
-            locations[run.run_id] = landed[run.label]
-            log.info("run %d landed at %s", run.run_id, landed[run.label])
-        else:
-            log.warning("run %d has no records, and lands nothing", run.run_id)
-    return Ingestion(locations, records.select(*_RECORD_KEY, "stamp", *FIELDS, "copies"))
+    statuses = _labels(spark, landed, "landed").union(_labels(spark, present, "landed_before"))
+    location = F.concat(F.lit(batch_location(lake, "", prefix)), "label")
+    outcomes = runs.join(statuses, "label", "left").select(
+        "run_id",
+        F.coalesce("status", F.lit("no_records")).alias("status"),
+        F.when(F.isnotnull("status"), location).alias("location"),
+    )
+    report_findings(outcomes.where(F.col("status") != "landed"), "runs_not_landed")
+    return Ingestion(outcomes, records.select(*_RECORD_KEY, "stamp", *FIELDS, "copies"))
 
 
 def _with_faults(records: DataFrame, faults: Faults) -> DataFrame:
@@ -81,8 +105,32 @@ def _with_faults(records: DataFrame, faults: Faults) -> DataFrame:
     return with_copies(dirtied, materialize(drawn), _RECORD_KEY)
 
 
-def _run_labels(pages: DataFrame) -> DataFrame:
-    """Each run's ``stamp``, and a folder ``label`` that keeps runs of the same second apart."""
-    runs = pages.groupBy("run_id").agg(batch_stamp(F.min("fetched_at")).alias("stamp"))
-    turn = F.row_number().over(Window.partitionBy("stamp").orderBy("run_id"))
-    return runs.withColumn("label", F.concat_ws("_", "stamp", F.when(turn > 1, turn)))
+def _labels(spark: SparkSession, labels: Iterable[str], status: str = "") -> DataFrame:
+    table = pa.table({"label": pa.array(list(labels), pa.string())})
+    return spark.createDataFrame(table).withColumn("status", F.lit(status))
+
+
+def _labelled_runs(pages: DataFrame, store: Store, prefix: str, present: list[str]) -> DataFrame:
+    """Each run's ``stamp``, and a folder ``label`` that keeps runs of the same second apart.
+
+    A run's label is put on record before its batch lands, so it finds that folder again later.
+    """
+    change = store.begin()
+    known = change.table(prefix, _LABELLED_RUN)
+    used = known.select("label").union(_labels(store.spark, present).select("label"))
+    stamp, suffix = (F.regexp_extract("label", _LABEL, group) for group in (1, 2))
+    last_turn = F.max(F.coalesce(suffix.try_cast("int"), F.lit(1))).alias("last_turn")
+    newcomers = Window.partitionBy("stamp", "label").orderBy("run_id")
+    turn = F.row_number().over(newcomers) + F.coalesce("last_turn", F.lit(0))
+    runs = materialize(
+        pages.groupBy("run_id")
+        .agg(F.min("fetched_at").alias("started_at"))
+        .withColumn("stamp", batch_stamp(F.col("started_at")))
+        .join(known, _RUN_KEY, "left")
+        .join(used.groupBy(stamp.alias("stamp")).agg(last_turn), "stamp", "left")
+        .withColumns({"is_new": F.isnull("label"), "suffix": F.nullif(turn, F.lit(1))})
+        .withColumn("label", F.coalesce("label", F.concat_ws("_", "stamp", "suffix")))
+    )
+    change.append(prefix, runs.where("is_new").select(*_RUN_KEY, "label"))
+    change.publish()
+    return runs.select("run_id", "stamp", "label")

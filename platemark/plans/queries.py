@@ -12,7 +12,7 @@ from platemark.plans import etl, ingestion, reporting
 from platemark.plans.rebuild import rebuild
 from platemark.quality.screening import is_acceptable, screen
 from platemark.reports.joins import wide_facts
-from platemark.sources.csv_text import ParsedFiles
+from platemark.sources.staging import receive_files
 from platemark.sources.store import Store
 from platemark.sources.tables import read_table, table_path
 from platemark.warehouse.loading import Load, load_batches
@@ -30,9 +30,10 @@ def etl_landed_files(spark: SparkSession, data_dir: str, home: str | None = None
     """Run the ETL on the landed batches; return the facts it added, with their dimensions."""
     home = home or output_folder(spark, "etl")
     warehouse = working_copy(spark, data_dir, f"{home}/warehouse")
-    parsed = ParsedFiles.stored(read_table(spark, data_dir, "landed_files"))
-    load = etl.load_files(parsed, Store(spark, f"{home}/staging"), warehouse)
-    return wide_facts(star_of(warehouse.current())._replace(facts=load.facts.drop("row_id")))
+    staging = Store(spark, f"{home}/staging")
+    received = receive_files(staging, read_table(spark, data_dir, "landed_files"))
+    added = etl.load_files(received, warehouse).facts.drop("row_id", "source")
+    return wide_facts(star_of(warehouse.current())._replace(facts=added))
 
 
 def api_to_star_run(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

@@ -4,25 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platemark.sources.store import Store
-from platemark.warehouse.loading import load_batches
-from platemark.warehouse.tables import load_log
+from platemark.warehouse.loading import Load
+from platemark.warehouse.tables import RAW_BATCHES, load_log
 from platemark.workspace import scratch_scope
 
 
-def rebuild(warehouse: Store, raw: DataFrame, batches_per_step: int = 100) -> int:
-    """Load the batches that the load log does not list yet, oldest first; return how many.
+def rebuild(
+    warehouse: Store, raw: DataFrame, batches_per_step: int = 100, source: str = RAW_BATCHES
+) -> int:
+    """Load the batches that the log does not list for their source, oldest first; return how many.
 
     The log is published together with the tables. After a stop, calling this again therefore
     redoes at most the step that was under way, and keeps every key that readers have seen.
     """
     done = 0
     while True:
-        logged = load_log(warehouse.current())
+        logged = load_log(warehouse.current(), source)
         pending = raw.select("batch_id").distinct().join(logged, "batch_id", "left_anti")
         step = [row.batch_id for row in pending.orderBy("batch_id").take(batches_per_step)]
         if step:
             with scratch_scope(warehouse.spark):
-                load_batches(warehouse, raw.where(F.col("batch_id").isin(step)))
+                batches = raw.where(F.col("batch_id").isin(step))
+                Load(warehouse.begin(), source=source).add_batches(batches).publish()
         done += len(step)
         if len(step) < batches_per_step:
             return done

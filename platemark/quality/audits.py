@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platemark.cleaning.records import blank_missing, clean_value_counts, cleaning_counts
-from platemark.functions.dates import month_start, parse_date, service_day
+from platemark.functions.dates import (
+    DAY_FIRST_DASHES,
+    DAY_FIRST_SLASHES,
+    month_start,
+    parse_date,
+    service_day,
+)
 from platemark.functions.inspections import NOT_YET_VISITED, VISIT, day_literal
 from platemark.functions.text import most_often
 from platemark.operators.joins import lookup
@@ -122,19 +128,30 @@ def doubled_facts(facts: DataFrame) -> DataFrame:
 
 
 def arrival_delays(raw: DataFrame) -> DataFrame:
-    """Per batch, its rows by calendar months from visit to landing, with the running share."""
-    visited = F.nullif(parse_date(F.col("inspection_date")), day_literal(NOT_YET_VISITED))
-    months_late = F.months_between("landed_in", month_start(visited)).cast("int")
+    """Per batch, its rows by calendar months from visit to landing, with the running share.
+
+    The feed writes slash dates day first and dash dates month first. They are read so, unless only
+    the other reading is not after the landing. Rows that are dated after their landing either way
+    have a null ``months_late``, and no part in ``share_so_far``.
+    """
+    text, landed = F.col("inspection_date"), F.col("landed_on")
+    usual, other = (
+        F.nullif(parse_date(text, spellings), day_literal(NOT_YET_VISITED))
+        for spellings in (DAY_FIRST_SLASHES, DAY_FIRST_DASHES)
+    )
+    visited = F.coalesce(*(F.when(F.col(day) <= landed, F.col(day)) for day in ("usual", "other")))
+    months_late = F.months_between(month_start(landed), month_start(visited)).cast("int")
     # Undated rows are left out of the sum. A filter would be pushed down to every raw row.
-    dated_rows = F.sum(F.when(F.isnotnull("months_late"), F.col("count")))
-    batch = Window.partitionBy("batch_id")
+    dated_rows = F.sum(F.when(F.isnotnull("usual"), F.col("count")))
+    is_possible = F.isnotnull("months_late")
+    batch = Window.partitionBy("batch_id", is_possible)
     so_far = F.sum("raw_rows").over(batch.orderBy("months_late")) / F.sum("raw_rows").over(batch)
     return (
-        raw.groupBy("batch_id", month_start("landed_at").alias("landed_in"), "inspection_date")
+        raw.groupBy("batch_id", F.to_date("landed_at").alias("landed_on"), "inspection_date")
         .count()
-        .withColumn("months_late", months_late)
-        .groupBy("batch_id", "months_late")
+        .withColumns({"usual": usual, "other": other})
+        .groupBy("batch_id", months_late.alias("months_late"))
         .agg(dated_rows.alias("raw_rows"))
         .where(F.isnotnull("raw_rows"))
-        .withColumn("share_so_far", so_far)
+        .withColumn("share_so_far", F.when(is_possible, so_far))
     )

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platemark.operators.constraints import (
-    crowded_id_blocks,
     duplicate_keys,
     null_counts,
     orphan_keys,
@@ -17,7 +16,13 @@ from platemark.operators.constraints import (
 from platemark.operators.merging import union_all
 from platemark.quality.rules import STAR_KEYS, has_negative_score, limits_among, required_among
 from platemark.sources.tables import STAR_TABLES, Star
-from platemark.workspace import side_by_side
+
+# The rule that is broken when facts need something that no row provides.
+_UNMET = {
+    "restaurant_key": "fk_restaurant",
+    "location_key": "fk_location",
+    "absent_value": "required_value",
+}
 
 
 class IntegrityError(Exception):
@@ -72,16 +77,56 @@ def overlong_texts(star: Star, names: Sequence[str] = STAR_TABLES) -> DataFrame:
     )
 
 
-def require_sound_keys(star: Star) -> None:
-    """Raise ``IntegrityError`` if keys clash or dangle, or a fact lacks a required value."""
-    findings = _clashes(star) | _orphans(star)
-    findings["fact_key"] = crowded_id_blocks(star.facts, "inspection_id")
-    absences = map(F.isnull, required_among(star.facts.columns))
-    findings["required_value"] = star.facts.where(reduce(or_, absences))
-    counts = side_by_side(star.facts.sparkSession, *(found.count for found in findings.values()))
-    broken = [rule for rule, count in zip(findings, counts) if count]
+def require_sound_keys(star: Star) -> dict[str, int | None]:
+    """Raise ``IntegrityError`` if keys clash or dangle, or a fact lacks a required value.
+
+    All rules are checked in one pass with one shuffle, which also finds and returns the highest
+    ``location_id`` and ``inspection_id``. A row that has a key ticks off a bit under it; fact ids
+    share one entry for each 64, so dense ones shuffle few rows.
+    """
+    restaurant, location, fact = map(F.col, ("restaurant_id", "location_id", "inspection_id"))
+    place = F.concat(F.length("borough"), F.lit(":"), "borough", "zipcode")
+    is_incomplete = reduce(or_, map(F.isnull, required_among(star.facts.columns)))
+    own_bit, only_bit = F.expr("shiftleft(1L, int(inspection_id & 63))"), F.lit(1)
+    mentions = (
+        [_mention("restaurant_key", text=restaurant, bit=only_bit)],
+        [
+            _mention("location_key", number=location, bit=only_bit, id=location),
+            _mention("unique_location", text=place, bit=only_bit),
+        ],
+        [
+            _mention("fact_key", number=F.shiftright(fact, 6), bit=own_bit, id=fact),
+            _mention("restaurant_key", text=restaurant),
+            _mention("location_key", number=location),
+            _mention("absent_value", number=F.when(is_incomplete, 0)),
+        ],
+    )
+    rule = F.col("rule")
+    unmet = F.coalesce(*(F.when(rule == needed, name) for needed, name in _UNMET.items()))
+    ticks = F.count("bit")
+    breach = F.when(ticks == 0, unmet).when(ticks > F.bit_count(F.bit_or("bit")), rule)
+    broken, last_location, last_fact = (
+        union_all(rows.select(F.inline(F.array(*own))) for rows, own in zip(star, mentions))
+        .where(F.isnotnull("text") | F.isnotnull("number"))
+        .groupBy("rule", "text", "number")
+        .agg(breach.alias("breach"), F.max("id").alias("id"))
+        .agg(
+            F.collect_set("breach"),
+            *(F.max(F.when(rule == name, F.col("id"))) for name in ("location_key", "fact_key")),
+        )
+        .first()
+    )
     if broken:
-        raise IntegrityError(f"broken rules: {', '.join(broken)}")
+        rules = [*(name for keys in STAR_KEYS for name in keys.unique), *_UNMET.values()]
+        raise IntegrityError(f"broken rules: {', '.join(sorted(broken, key=rules.index))}")
+    return {"location_id": last_location, "inspection_id": last_fact}
+
+
+def _mention(rule: str, **given: Column) -> Column:
+    """A key under a rule, as ``text`` or ``number``. Without a ``bit``, the row only needs it."""
+    types = {"text": "string", "number": "bigint", "bit": "bigint", "id": "bigint"}
+    fields = (given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in types.items())
+    return F.struct(F.lit(rule).alias("rule"), *fields)
 
 
 def _clashes(star: Star) -> dict[str, DataFrame]:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platemark.files import literal
 from platemark.operators.merging import union_all
 from platemark.schemas import column_names
 from platemark.sources.store import Store, Version, schema_of, select_no_rows
@@ -42,8 +43,11 @@ def declare_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
 def declare_view(version: Version, namespace: str, table: str, schema: str) -> None:
     """Create or replace ``<namespace>.<table>`` as a view of a stored table's own folders."""
     columns = ", ".join(column_names(schema))
-    folders = (folder.replace("`", "``") for folder in version.folders(table))
-    parts = [f"SELECT {columns} FROM parquet.`{folder}`" for folder in folders]
+    own, folders = f"{version.store.root}/", version.folders(table)
+    patterns = [literal(folder) for folder in folders if not folder.startswith(own)]
+    if inside := [folder.removeprefix(own) for folder in folders if folder.startswith(own)]:
+        patterns.append(literal(own) + "{" + ",".join(inside) + "}")
+    parts = [f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`" for path in patterns]
     content = " UNION ALL ".join(parts) or select_no_rows(schema)
     _declare_namespace(version.store, namespace)
     version.store.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{table} AS {content}")

@@ -5,8 +5,13 @@ inside the quoted fields of CRLF files. Two patterns do the splitting instead, i
 backslash is an ordinary character, and so is a quote that does not open a field.
 """
 
+import re
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +25,13 @@ from platemark.workspace import materialize
 # Possessive repeats keep matching linear in time and flat in stack use, however long a field is.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+")++|"|\r(?!\n))++'
+# A line that ends outside quotes, given that it starts outside them.
+_CLOSED_LINE = re.compile(rb'(?:[^"]++|(?<![^,])(?:"[^"]*+")++(?!")|(?<=[^,])")*+')
+
+SECTION_BYTES = 2**20
 
 _FILE = ["batch_id", "file_id"]
-_LINE_ORDER = ["split", "place"]
+_UNREADABLE = "a file is not UTF-8 text, or has a record of more than ten fields"
 
 
 def _cells(record: Column) -> Column:
@@ -40,70 +49,66 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    fields = (_unquote(F.get("cells", place)).alias(name) for place, name in enumerate(FIELDS))
-    spread = records.select(*_FILE, "records", "readable", "record_no", *fields)
-    return spread.withColumns({name: null_if_missing(name) for name in FIELDS})
-
-
-def split_files(files: DataFrame) -> DataFrame:
+def split_files(files: DataFrame, keep_tokens: bool = False) -> DataFrame:
     """From files (``batch_id``, ``file_id``, ``content``) to numbered records, file by file.
 
-    Short records are padded with nulls, and missing-value tokens become null. Every row also says
-    how many ``records`` its file has and whether it is ``readable``, which means that none has
-    more than ten fields. Each file has a row with ``record_no`` 0, which stands for its header.
+    Short records are padded with nulls. Empty fields become null, and so do the other missing-value
+    tokens unless they are kept. Every row also says how many ``records`` its file has and whether
+    it is ``readable``: UTF-8 text in which no record has more than ten fields. Each file has a row
+    with ``record_no`` 0, which stands for its header.
     """
     texts = F.regexp_extract_all("content", F.lit(_RECORD), 0)
-    all_cells = F.transform(texts, _cells).alias("all_cells")
-    parsed = across_cores(files, "file_id").select(*_FILE, all_cells)
+    parsed = across_cores(files, "file_id").select(
+        *_FILE,
+        F.transform(texts, _cells).alias("all_cells"),
+        F.coalesce(F.is_valid_utf8("content"), F.lit(True)).alias("is_text"),
+    )
     judged = parsed.withColumns(
         {
             "records": F.greatest(F.size("all_cells") - 1, F.lit(0)).cast("bigint"),
-            "readable": ~F.array_contains(F.transform("all_cells", _fits), False),
+            "readable": parsed.is_text & ~F.array_contains(F.transform("all_cells", _fits), False),
         }
     )
     records = judged.select("*", F.posexplode_outer("all_cells").alias("place", "cells"))
-    record_no = F.coalesce("place", F.lit(0)).cast("bigint")
-    return _with_fields(records.withColumn("record_no", record_no))
+    record_no = F.coalesce("place", F.lit(0)).cast("bigint").alias("record_no")
+    fields = (_unquote(F.get("cells", place)).alias(name) for place, name in enumerate(FIELDS))
+    blanked = {
+        name: F.nullif(F.col(name), F.lit("")) if keep_tokens else null_if_missing(name)
+        for name in FIELDS
+    }
+    return records.select(*_FILE, "records", "readable", record_no, *fields).withColumns(blanked)
 
 
-def split_lines(lines: DataFrame, record_bytes: int = 256 * 2**20) -> DataFrame:
-    """Like ``split_files``, for files that are too large to be one value or one task's work.
+def cut_sections(lines: DataFrame, section_bytes: int = SECTION_BYTES) -> DataFrame:
+    """Gather the lines of whole files (``uri``, ``value``) into each ``section``'s ``content``.
 
-    ``lines`` is a stored table of each file's ``line`` texts, cut at LF and ordered by ``split``
-    and ``place``. Unlike in small files, every quote must belong to a quoted field. A stray one
-    can make the rest of the file look like a single record. One of more than ``record_bytes`` is
-    therefore not put together, and makes its file unreadable.
+    A section ends at the first record boundary after ``section_bytes``, and the next one starts
+    with a header of its own. ``split_files`` thus finds the same records as in the whole file, and
+    memory is needed only for a section and its last record.
     """
-    record = [*_FILE, "record_no"]
-    numbered = materialize(_with_record_no(lines))
-    sizes = numbered.groupBy(*record).agg(F.sum(F.octet_length("line")).alias("bytes"))
-    runaways = materialize(sizes.where(F.col("bytes") > record_bytes).drop("bytes"))
-
-    in_order = F.sort_array(F.collect_list(F.struct(*_LINE_ORDER, "line")))["line"]
-    records = materialize(
-        lookup(numbered, runaways, record, spread_by="place", how="left_anti")
-        .groupBy(*record)
-        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("text"))
-        .select(*record, _cells(F.col("text")).alias("cells"))
-        .unionByName(runaways, allowMissingColumns=True)
-    )
-    is_sound = F.isnotnull("cells") & _fits(F.col("cells"), F.col("record_no"))
-    files = records.groupBy(*_FILE).agg(
-        F.max("record_no").alias("records"), F.bool_and(is_sound).alias("readable")
-    )
-    return _with_fields(lookup(records, materialize(files), _FILE, spread_by="record_no"))
 
-
-def _with_record_no(lines: DataFrame) -> DataFrame:
-    """A line starts a record if an even number of quotes comes before it: two running totals."""
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    starts = F.col("quotes_before") % 2 == 0
-    marked = with_offset(lines, "quotes_before", quotes, _LINE_ORDER, _FILE)
-    marked = materialize(marked.where(~(starts & F.col("line").isin("", "\r"))))
-    counted = with_offset(marked, "starts_before", starts.cast("int"), _LINE_ORDER, _FILE)
-    record_no = F.col("starts_before") + starts.cast("int") - 1
-    return counted.select(*_FILE, *_LINE_ORDER, "line", record_no.alias("record_no"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def section(uri: str, number: int, held: list[bytes]) -> pa.RecordBatch:
+            content = b"\n".join([*held, b""])
+            return pa.record_batch({"uri": [uri], "section": [number], "content": [content]})
+
+        rows = (row for batch in batches for row in batch.to_pandas().itertuples(False, None))
+        for uri, own in groupby(rows, itemgetter(0)):
+            number, held, size, is_quoted = 0, [], 0, False
+            for _, line in own:
+                if size >= section_bytes and not is_quoted:
+                    yield section(uri, number, held)
+                    number, held, size = number + 1, [b"header"], 0
+                if is_quoted or line not in (b"", b"\r"):
+                    held.append(line)
+                    size += len(line) + 1
+                if b'"' in line:
+                    is_quoted = not _CLOSED_LINE.fullmatch(b'"' * is_quoted + line)
+            yield section(uri, number, held)
+
+    as_bytes = lines.select("uri", F.col("value").cast("binary"))
+    sections = as_bytes.mapInArrow(cut, "uri string, section bigint, content binary")
+    return sections.withColumn("content", F.col("content").cast("string"))
 
 
 @dataclass(frozen=True)
@@ -142,22 +147,19 @@ class ParsedFiles:
         )
 
     def skipped_batches(self) -> DataFrame:
-        """The ``batch_id`` and ``status`` of the batches that are not ``ready``."""
-        return self.batches().where(F.col("status") != "ready").select("batch_id", "status")
+        """The ``batch_id``, ``status`` and any ``reason`` of the batches that are not ``ready``."""
+        reason = F.when(F.col("status") == "unreadable", _UNREADABLE).alias("reason")
+        return self.batches().where(F.col("status") != "ready").select("batch_id", "status", reason)
 
     def records(self) -> DataFrame:
         """The records of all readable files."""
         records = self.split.where(F.col("readable") & (F.col("record_no") > 0))
         return records.select("file_id", "record_no", "batch_id", *FIELDS)
 
-    def without(self, batches: DataFrame) -> "ParsedFiles":
-        """The files of all other batches."""
-        kept = lookup(self.split, batches, ["batch_id"], spread_by="file_id", how="left_anti")
-        return ParsedFiles(kept)
-
-    def raw_rows(self) -> DataFrame:
-        """The records with a ``row_id`` that counts through their batch, file by file."""
-        starts = with_offset(self.files(), "before", F.col("records"), ["file_id"], ["batch_id"])
+    def raw_rows(self, skipped: Collection[int] = ()) -> DataFrame:
+        """The other batches' records, with a ``row_id`` that counts through each, file by file."""
+        files = self.files().where(~F.col("batch_id").isin(*skipped))
+        starts = with_offset(files, "before", F.col("records"), ["file_id"], ["batch_id"])
         placed = lookup(self.records(), materialize(starts), _FILE, spread_by="record_no")
         row_id = (F.col("before") + F.col("record_no")).alias("row_id")
         return placed.select(row_id, "batch_id", *FIELDS)

@@ -1,6 +1,7 @@
 """Moving tables to and from a relational database over JDBC, in parallel."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
@@ -74,6 +75,47 @@ class Database:
             reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
         return reader.load(numPartitions=self.connections).select(*columns)
 
+    def execute(self, *statements: str) -> list[int]:
+        """Run statements as one transaction, and return how many rows each changed."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                changed = [connection.createStatement().executeUpdate(text) for text in statements]
+                connection.commit()
+            finally:
+                connection.rollback()
+        return changed
+
+    def has_table(self, table: str) -> bool:
+        """Whether a table exists."""
+        with closing(self._connect()) as connection:
+            options = self._jdbc.JdbcOptionsInWrite(self.url, table, self._scala_options())
+            return self._jdbc.JdbcUtils.tableExists(connection, options)
+
+    def highest(self, table: str, key: str) -> int:
+        """The highest value of an integer column; 0 for an empty table."""
+        return self._ask(f"SELECT MAX({self._quote(key)}) AS high FROM {table}")[0] or 0
+
+    def text_type(self) -> str:
+        """What this database calls text of any length."""
+        text = self.spark._jvm.org.apache.spark.sql.types.DataTypes.StringType
+        return self._jdbc.JdbcUtils.getJdbcType(text, self._dialect).databaseTypeDefinition()
+
+    @property
+    def _jdbc(self):
+        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    @property
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _scala_options(self):
+        return self.spark._jvm.PythonUtils.toScalaMap(dict(self.options))
+
+    def _connect(self):
+        options = self._jdbc.JDBCOptions(self.url, "any_table", self._scala_options())
+        return self._dialect.createConnectionFactory(options).apply(-1)
+
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         writer = across_cores(rows, rows.columns[0]).write.format("jdbc").mode(mode)
         writer.options(url=self.url, numPartitions=self.connections, batchsize=_ROWS_PER_CALL)
@@ -90,5 +132,4 @@ class Database:
         return reader.options(**self.options)
 
     def _quote(self, column: str) -> str:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return dialect.quoteIdentifier(column)
+        return self._dialect.quoteIdentifier(column)

@@ -1,18 +1,19 @@
 """The landing zone: one timestamped folder of CSV files per batch, kept for good."""
 
-from collections.abc import Mapping, Sequence
-from contextlib import closing
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platemark import files
 from platemark.functions.dates import batch_stamp
 from platemark.operators.joins import lookup
-from platemark.schemas import FIELDS, RECORD
-from platemark.sources.csv_text import ParsedFiles, split_files, split_lines
-from platemark.workspace import materialize
+from platemark.schemas import FIELDS
+from platemark.sources.csv_text import SECTION_BYTES, ParsedFiles, cut_sections, split_files
+from platemark.workspace import materialize, session_settings
 
 BATCH_PREFIX = "raw_restaurant_data"
 
@@ -25,7 +26,8 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": 100_000,
 }
-_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+_MOVES_AT_A_TIME = 32
+_SECTION_BITS = 24
 
 
 def with_stamp(raw: DataFrame) -> DataFrame:
@@ -34,11 +36,22 @@ def with_stamp(raw: DataFrame) -> DataFrame:
     return lookup(raw, materialize(stamps), ["batch_id"], spread_by="row_id")
 
 
+def batch_location(lake: str, stamp: str, prefix: str = BATCH_PREFIX) -> str:
+    """The folder of the batch with a stamp."""
+    return f"{lake}/raw/{prefix}_{stamp}"
+
+
+def landed_stamps(spark: SparkSession, lake: str, prefix: str = BATCH_PREFIX) -> list[str]:
+    """The stamps of the batches that a lake holds."""
+    names = files.list_names(spark, f"{lake}/raw")
+    return [name.removeprefix(f"{prefix}_") for name in names if name.startswith(f"{prefix}_")]
+
+
 def land_batches(records: DataFrame, lake: str, prefix: str = BATCH_PREFIX) -> dict[str, str]:
-    """Write each ``stamp``'s records to ``<lake>/raw/<prefix>_<stamp>``; return those locations.
+    """Write each ``stamp``'s records to its ``batch_location``; return those locations.
 
-    One job writes all batches out of sight, and each is then moved into place. If any of the
-    locations is taken, ``FileExistsError`` is raised and nothing lands.
+    One job writes all batches out of sight, and they are then moved into place side by side. If
+    any of the locations is taken, ``FileExistsError`` is raised and nothing lands.
     """
     spark = records.sparkSession
     with closing(files.TransientFolder(spark, f"{lake}/raw", "_incoming")) as hidden:
@@ -47,69 +60,109 @@ def land_batches(records: DataFrame, lake: str, prefix: str = BATCH_PREFIX) -> d
         writer.partitionBy("stamp").csv(incoming)
 
         stamps = [name.removeprefix("stamp=") for name in files.list_names(spark, incoming)]
-        locations = {stamp: f"{lake}/raw/{prefix}_{stamp}" for stamp in stamps}
-        taken = [location for location in locations.values() if files.exists(spark, location)]
-        if taken:
-            raise FileExistsError(f"already landed: {', '.join(taken)}")
-        for stamp, location in locations.items():
-            files.move(spark, f"{incoming}/stamp={stamp}", location)
-    return locations
+        locations = {stamp: batch_location(lake, stamp, prefix) for stamp in stamps}
+        if taken := locations.keys() & landed_stamps(spark, lake, prefix):
+            raise FileExistsError(f"already landed in {lake}: {', '.join(sorted(taken))}")
 
+        def move(stamp: str) -> None:
+            files.move(spark, f"{incoming}/stamp={stamp}", locations[stamp])
 
-def read_archive(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The ``stamp`` and untouched fields of batches that ``land_batches`` wrote.
-
-    Blanks are null. This uses Spark's own CSV reader, which drops a NUL character directly after a
-    line feed; ``read_batches`` keeps even that.
-    """
-    records = spark.read.schema(RECORD).options(**_READ_OPTIONS).csv(list(locations))
-    stamp = F.regexp_extract("_metadata.file_path", r"_(\d{8}_\d{6})[^/]*/[^/]*$", 1)
-    return records.select(stamp.alias("stamp"), *FIELDS)
-
+        with ThreadPoolExecutor(_MOVES_AT_A_TIME) as pool:
+            list(pool.map(move, stamps))
+    return locations
 
-def read_batches(
-    spark: SparkSession, locations: Mapping[int, str], whole_file_bytes: int = 64 * 2**20
-) -> ParsedFiles:
-    """Parse the batch at each location, by batch id. A location is a CSV file or a folder of them.
 
-    A file of up to ``whole_file_bytes`` is split by the task that reads it. A larger one is read
-    line by line by many tasks, at the price of shuffling the lines.
+def read_archive(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """The ``stamp`` and untouched fields of batches that ``land_batches`` wrote; blanks are null."""
+    batches = dict(enumerate(locations))
+    with landed_sections(spark, batches) as sections:
+        parsed = ParsedFiles(materialize(split_files(sections, keep_tokens=True)))
+    if not parsed.files().where(~F.col("readable")).isEmpty():
+        raise ValueError("an archived batch holds a file that is not landed CSV")
+    stamp = F.regexp_extract("root", r"_(\d{8}_\d{6})[^/]*/?$", 1).alias("stamp")
+    stamps = _root_table(spark, list(batches.items())).select("batch_id", stamp)
+    records = lookup(parsed.records(), stamps, ["batch_id"], spread_by="record_no")
+    return records.select("stamp", *FIELDS)
+
+
+def read_batches(spark: SparkSession, locations: Mapping[int, str]) -> ParsedFiles:
+    """Parse and store the batch at each location, by batch id; see ``landed_sections``."""
+    with landed_sections(spark, locations) as sections:
+        return ParsedFiles.stored(sections)
+
+
+@contextmanager
+def landed_sections(
+    spark: SparkSession, locations: Mapping[int, str], section_bytes: int = SECTION_BYTES
+) -> Iterator[DataFrame]:
+    """The files of each batch as ``batch_id``, ``file_id`` and ``content``, to store in the block.
+
+    A location is a file, a folder with all its subfolders, or a pattern; ``FileNotFoundError`` is
+    raised if it names nothing. Within folders, names that start with ``_`` or ``.`` are hidden.
+    Files are decompressed by their suffix, and ordered by the length of their path, then by path.
+
+    Only what precedes a line break shows whether it lies within quotes. Every file is therefore
+    streamed from its start by one task, and comes as consecutive sections that any task can parse.
     """
-    paths = sorted(set(locations.values()))
-    found = spark.read.format("binaryFile").load(paths)
-    listing = materialize(_file_listing(found, locations))
-    uri = F.col("_metadata.file_path").alias("uri")
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-
-    contents = found.where(is_small).select(uri, F.col("content").cast("string"))
-    without_files = listing.where(F.isnull("uri")).withColumn("content", F.lit(""))
-    records = split_files(contents.join(listing, "uri").unionByName(without_files))
-    if not listing.where(F.col("length") > whole_file_bytes).isEmpty():
-        lines = spark.read.text(paths, lineSep="\n").where(~is_small)
-        lines = lines.select(
-            uri,
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-        )
-        records = records.unionByName(split_lines(materialize(lines.join(listing, "uri"))))
-    return ParsedFiles(materialize(records))
-
-
-def _file_listing(found: DataFrame, locations: Mapping[int, str]) -> DataFrame:
-    """Each batch's files, numbered by name; shorter names come first, as part numbers count up.
-
-    A batch without files gets one row with a null ``uri``.
+    roots = [(key, root) for key, place in locations.items() for root in files.expand(spark, place)]
+    paths = sorted({files.literal(root) for _, root in roots})
+    found = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    batches = _root_table(spark, roots)
+    listing = materialize(_file_listing(found, batches))
+    largest, total, stray = listing.dropDuplicates(["uri"]).agg(*_file_totals()).first()
+    if stray:
+        raise ValueError(f"{stray} was found, but belongs to none of the batches")
+
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    is_whole = F.col("_metadata.file_block_start") == 0
+    uri = F.when(is_whole, F.col("_metadata.file_path")).otherwise(F.raise_error("file was split"))
+    sections = cut_sections(lines.select(uri.alias("uri"), "value"), section_bytes)
+    cores = spark.sparkContext.defaultParallelism
+    busy_tasks = min(max(total // largest, 1), cores)
+    if 2 * busy_tasks < cores and largest > 2 * section_bytes:
+        sections = sections.repartition(cores, "uri", "section")
+
+    file_id = F.shiftleft("file_no", _SECTION_BITS) + F.col("section")
+    numbered = sections.join(listing, "uri").select("batch_id", file_id.alias("file_id"), "content")
+    # An empty first section makes each batch appear, even if no file of it has a line.
+    openings = batches.select("batch_id").distinct().select("batch_id", F.lit(0), F.lit(""))
+    usual_split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    whole_files = {
+        "spark.sql.files.maxPartitionBytes": max(largest, usual_split),
+        "spark.sql.files.minPartitionNum": busy_tasks,
+    }
+    with session_settings(spark, whole_files):
+        yield numbered.union(openings)
+
+
+def _root_table(spark: SparkSession, roots: Sequence[tuple[int, str]]) -> DataFrame:
+    columns = pa.schema({"batch_id": pa.int64(), "root": pa.string()})
+    rows = [dict(zip(columns.names, root)) for root in roots]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, columns))
+
+
+def _file_totals() -> list[Column]:
+    """Aggregates over a listing: the largest size, the total size, and any file without a batch."""
+    return [
+        F.greatest(F.max("length"), F.lit(1)),
+        F.coalesce(F.sum("length"), F.lit(0)),
+        F.min(F.when(F.isnull("batch_id"), F.col("uri"))),
+    ]
+
+
+def _file_listing(found: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each batch's files with a ``file_no``; shorter paths come first, as part numbers count up.
+
+    A file that lies under none of the roots gets a null ``batch_id``.
     """
-    spark = found.sparkSession
-    qualified = [files.qualify(spark, location) for location in locations.values()]
-    batches = spark.createDataFrame(pa.table({"batch_id": list(locations), "location": qualified}))
-    itself_or_folder = F.explode(F.array("path", F.regexp_replace("path", "/[^/]*$", "")))
+    listed = found.select(F.col("_metadata.file_path").alias("uri"), "length", "path")
+    steps = F.split("path", "/")
+    ancestors = F.transform(steps, lambda _, at: F.array_join(F.slice(steps, 1, at + 1), "/"))
+    owned = listed.select("uri", F.explode(ancestors).alias("root")).join(roots, "root")
     by_name = Window.partitionBy("batch_id").orderBy(F.length("uri"), "uri")
     return (
-        found.select(F.col("_metadata.file_path").alias("uri"), "length", "path")
-        .withColumn("location", itself_or_folder)
-        .join(batches, "location", "right")
-        .withColumn("file_id", F.row_number().over(by_name).cast("bigint"))
-        .select("uri", "length", "batch_id", "file_id")
+        owned.select("uri", "batch_id")
+        .distinct()
+        .join(listed.drop("path"), "uri", "right")
+        .withColumn("file_no", F.row_number().over(by_name).cast("bigint"))
     )

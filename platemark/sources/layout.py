@@ -1,24 +1,15 @@
 """File layouts that let selective reads skip most of a table, as indexes do in a database."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platemark.sources.parts import clustered
 from platemark.sources.store import Store
 
 FACTS_BY_YEAR = "facts_by_year"
 WIDE_EXPORT = "wide_inspections"
 
 
-def clustered(rows: DataFrame, by: Sequence[str], unique_key: str) -> DataFrame:
-    """Arrange rows so that each file covers a narrow range of the ``by`` columns.
-
-    Ending the order with a unique key lets a very frequent value span as many files as it needs.
-    """
-    return rows.repartitionByRange(*by, unique_key).sortWithinPartitions(*by, unique_key)
-
-
 def write_facts_by_year(store: Store, facts: DataFrame) -> DataFrame:
     """Replace ``facts_by_year``: one folder per year, ordered by location and restaurant.
 

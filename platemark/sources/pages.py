@@ -4,6 +4,8 @@ A page log has one row per request (``schemas.PAGE``). A run is one ingestion. I
 in order of offset, and ends at the first that is empty or failed.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,19 +42,21 @@ def to_landed_fields(records: DataFrame) -> DataFrame:
     return records.select(*others, *landed)
 
 
-def record_count() -> Column:
-    """The number of records on a page; null unless it is a 200 with a whole array of objects."""
-    # from_json takes a lone object for an array, and overlooks text after the closing bracket.
-    # Inside an outer array with a second element, both are errors.
-    wrapped = F.concat(F.lit("["), "body", F.lit(",[]]"))
-    parsed = F.from_json(wrapped, "array<array<struct<>>>", _STRICT_JSON)
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``records``; null unless a 200 brought a whole array of objects."""
+    # from_json takes a lone object for an array, and overlooks text after the closing bracket. So
+    # the body is put into an outer array, whose second element it can neither hide nor guess.
+    closing = uuid4().hex
+    wrapped = F.concat(F.lit("["), "body", F.lit(f',[{{"{SERVICE_FIELDS[0]}":"{closing}"}}]]'))
+    parsed = F.from_json(wrapped, f"array<array<struct<{SERVICE_RECORD}>>>", _STRICT_JSON)
 
-    def count(outer: Column) -> Column:
-        page = F.get(outer, 0)
-        return F.when((F.size(outer) == 2) & F.forall(page, F.isnotnull), F.size(page))
+    def checked(outer: Column) -> Column:
+        page, last = F.get(outer, 0), F.get(F.get(outer, 1), 0)
+        return F.when((last[SERVICE_FIELDS[0]] == closing) & F.forall(page, F.isnotnull), page)
 
     # Passing the parsed value through a lambda makes sure that the body is parsed once.
-    return F.when(F.col("http_status") == 200, F.transform(F.array(parsed), count)[0])
+    records = F.when(F.col("http_status") == 200, F.transform(F.array(parsed), checked)[0])
+    return across_cores(pages, "request_id").withColumn("records", records).drop("body")
 
 
 def scan_pages(pages: DataFrame, target: int | None = None) -> DataFrame:
@@ -61,11 +65,11 @@ def scan_pages(pages: DataFrame, target: int | None = None) -> DataFrame:
     Where a page was requested again, the last answer stands. Runs that a failed page cut short
     are reported, and keep the records before it.
 
-    Which pages count, and where their numbers start, is worked out on a slim index of the pages.
-    No task ever holds a whole run.
+    Each body is parsed once, unless ``parse_pages`` has done it already. Which pages count, and
+    where their numbers start, is worked out on a slim index. No task ever holds a whole run.
     """
-    if target is not None:
-        pages = _within_reach(pages, target)
+    if "body" in pages.columns:
+        pages = materialize(parse_pages(within_reach(pages, target)))
     index = _page_index(pages)
     if target is not None:
         index = index.where(F.col("records_before") < target)
@@ -74,12 +78,10 @@ def scan_pages(pages: DataFrame, target: int | None = None) -> DataFrame:
 
     request = ["run_id", "page_offset", "request_id"]
     starts = index.where(F.col("records") > 0).select(*request, "records_before")
-    parsed = F.from_json("body", f"array<struct<{SERVICE_RECORD}>>", _STRICT_JSON)
     record_no = F.col("records_before") + F.col("place") + 1
     records = (
-        across_cores(pages, "request_id")
-        .join(starts, request)
-        .select("run_id", "records_before", F.posexplode(parsed).alias("place", "record"))
+        pages.join(starts, request)
+        .select("run_id", "records_before", F.posexplode("records").alias("place", "record"))
         .select("run_id", record_no.alias("record_no"), "record.*")
     )
     return records if target is None else records.where(F.col("record_no") <= target)
@@ -96,7 +98,8 @@ def run_outcomes(pages: DataFrame) -> DataFrame:
         .when(F.min("records") == 0, "empty_page")
         .otherwise("last_request")
     )
-    yields = _page_index(pages).groupBy("run_id").agg(
+    index = _page_index(parse_pages(pages))
+    yields = index.groupBy("run_id").agg(
         F.count_if(F.col("records") > 0).alias("pages"),
         F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
         ended_by.alias("ended_by"),
@@ -108,8 +111,7 @@ def run_outcomes(pages: DataFrame) -> DataFrame:
 def _page_index(pages: DataFrame) -> DataFrame:
     """The standing pages up to and including each run's last, with the records before each."""
     standing = materialize(
-        across_cores(pages, "request_id")
-        .withColumn("records", record_count())
+        pages.withColumn("records", F.array_size("records"))
         .groupBy("run_id", "page_offset")
         .agg(
             F.max("request_id").alias("request_id"),
@@ -123,8 +125,10 @@ def _page_index(pages: DataFrame) -> DataFrame:
     return materialize(with_offset(reached, "records_before", records, ["page_offset"], ["run_id"]))
 
 
-def _within_reach(pages: DataFrame, target: int) -> DataFrame:
-    """Each run's first ``target`` pages. Any that counts has a record, so no more are parsed."""
+def within_reach(pages: DataFrame, target: int | None) -> DataFrame:
+    """Each run's first ``target`` pages. Any that counts has a record, so no more are needed."""
+    if target is None:
+        return pages
     offsets = pages.select("run_id", "page_offset").distinct()
     ends = with_position(offsets, "page_no", ["page_offset"], ["run_id"])
     ends = ends.where(F.col("page_no") == max(target, 1))

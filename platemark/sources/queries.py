@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platemark.operators.joins import lookup
 from platemark.reports.joins import wide_facts
-from platemark.sources import catalog, landing, layout, pages, service, staging
+from platemark.sources import catalog, landing, layout, pages, staging
 from platemark.sources.csv_text import ParsedFiles
 from platemark.sources.database import Database
 from platemark.sources.store import output_store
@@ -29,12 +29,6 @@ def first_api_records(spark: SparkSession, data_dir: str, target: int = 100) ->
     return pages.scan_pages(read_table(spark, data_dir, "api_pages"), target)
 
 
-def fetch_live_pages(spark: SparkSession, data_dir: str, target: int | None = None) -> DataFrame:
-    """Run the live pager against the logged responses, up to ``target`` records per run."""
-    recorded = service.RecordedService(read_table(spark, data_dir, "api_pages"))
-    return pages.scan_pages(service.fetch_pages(recorded, recorded.runs(), target), target)
-
-
 def service_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each logged run went, so that a partial batch is not mistaken for a complete one."""
     return pages.run_outcomes(read_table(spark, data_dir, "api_pages"))

@@ -1,7 +1,9 @@
 """Paging through the web service from the executors, many pages at a time.
 
 A service is a function from a frame of requests (``run_id``, ``page_offset``, ``page_limit``) to
-the same rows with ``fetched_at``, ``http_status`` and ``body``.
+the same rows with ``fetched_at``, ``http_status`` and ``body``. A request that it leaves out counts
+as a failed page. Answers are parsed and stored as they arrive, ready for ``scan_pages``: a lost
+executor never makes a later step fetch again.
 """
 
 import time
@@ -18,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from platemark.operators.joins import lookup
 from platemark.operators.merging import union_all
+from platemark.operators.numbering import with_offset
 from platemark.schemas import SERVICE_FIELDS
-from platemark.sources.pages import record_count
+from platemark.sources.pages import parse_pages
 from platemark.workspace import materialize
 
 Service = Callable[[DataFrame], DataFrame]
@@ -36,6 +40,7 @@ _ANSWER = pa.schema(
         "body": pa.string(),
     }
 )
+_PAGE_KEY = ["run_id", "page_offset"]
 _LARGEST_WAVE = 2**20
 
 
@@ -105,37 +110,13 @@ class HttpService:
             yield pa.RecordBatch.from_pylist([answer], _ANSWER)
 
 
-@dataclass(frozen=True)
-class RecordedService:
-    """Answers requests from a page log, to repeat past runs without the network."""
-
-    pages: DataFrame
-
-    def __call__(self, requests: DataFrame) -> DataFrame:
-        answer = F.max_by(F.struct("fetched_at", "http_status", "body"), "request_id")
-        return (
-            self.pages.drop("page_limit")
-            .join(requests.hint("merge"), ["run_id", "page_offset"])
-            .groupBy(*requests.columns)
-            .agg(answer.alias("answer"))
-            .select(*requests.columns, "answer.*")
-        )
-
-    def runs(self) -> DataFrame:
-        """The recorded runs, each with the page size that it started with."""
-        return self.pages.groupBy("run_id").agg(
-            F.min_by("page_limit", "request_id").alias("page_limit")
-        )
-
-
 def fetch_pages(
     service: Service, runs: DataFrame, target: int | None = None, first_wave: int = 4096
 ) -> DataFrame:
-    """Page through the service for each run (``run_id``, ``page_limit``), and return the page log.
+    """Page through the service for each run (``run_id``, ``page_limit``), and return the pages.
 
-    A run goes on until it has ``target`` records, meets an empty or failed page, or gets no
-    answer at all. The number of pages is not known ahead, so they are requested in growing waves.
-    Each wave is stored as it arrives: a lost executor never makes a later step fetch again.
+    A run goes on until it has ``target`` records, or meets an empty or failed page. The number of
+    pages is not known ahead, so they are requested in growing waves.
     """
     page_limit = F.greatest("page_limit", F.lit(1)).alias("page_limit")
     progress = runs.select("run_id", page_limit, F.lit(0).alias("page"), F.lit(0).alias("held"))
@@ -146,10 +127,42 @@ def fetch_pages(
             missing_pages = F.ceil((target - F.col("held")) / F.col("page_limit"))
             wanted = F.greatest(F.least(wanted, missing_pages), F.lit(1))
         planned = progress.withColumn("next_page", F.col("page").cast("bigint") + wanted)
-        waves.append(materialize(service(_requests(planned))))
-        progress = materialize(_still_open(planned, waves[-1], target))
+        waves.append(_fetched(service, _requests(planned)))
+        going = _still_open(planned, waves[-1], target)
+        progress = going.select("run_id", "page_limit", F.col("next_page").alias("page"), "held")
         wave_size = min(wave_size * 8, _LARGEST_WAVE)
-    return union_all(waves).withColumn("request_id", F.col("page_offset"))
+    return union_all(waves)
+
+
+def repeat_requests(service: Service, logged: DataFrame, target: int | None = None) -> DataFrame:
+    """Ask for the pages of a page log again, each once and with its own offset and latest limit.
+
+    Without a ``target``, that is one wave. With one, the first wave asks for just enough records,
+    and further waves of doubling reach make up for short pages.
+    """
+    limit = F.max_by("page_limit", "request_id").alias("page_limit")
+    requests = materialize(logged.groupBy(*_PAGE_KEY).agg(limit))
+    if target is None:
+        return _fetched(service, requests)
+
+    asked = F.greatest("page_limit", F.lit(1))
+    requests = materialize(with_offset(requests, "before", asked, ["page_offset"], ["run_id"]))
+    progress = materialize(requests.select("run_id", F.lit(0).alias("held")).distinct())
+    waves, start, reach = [], 0, max(target, 1)
+    while not (waves and progress.isEmpty()):
+        due = requests.where(F.col("before").between(start, reach - 1))
+        due = lookup(due, progress, ["run_id"], spread_by="page_offset", how="left_semi")
+        waves.append(_fetched(service, due.drop("before")))
+        progress, start, reach = _still_open(progress, waves[-1], target), reach, 2 * reach
+    return union_all(waves)
+
+
+def _fetched(service: Service, requests: DataFrame) -> DataFrame:
+    """The stored and parsed answers, and a failed page for each request that got none."""
+    request_id = {"request_id": F.col("page_offset")}
+    answers = materialize(parse_pages(service(requests).withColumns(request_id)))
+    unanswered = materialize(requests.join(answers, _PAGE_KEY, "left_anti").withColumns(request_id))
+    return answers.unionByName(unanswered, allowMissingColumns=True)
 
 
 def _requests(planned: DataFrame) -> DataFrame:
@@ -158,15 +171,15 @@ def _requests(planned: DataFrame) -> DataFrame:
     return pages.select("run_id", offset.alias("page_offset"), "page_limit")
 
 
-def _still_open(planned: DataFrame, wave: DataFrame, target: int | None) -> DataFrame:
-    counted = wave.select("run_id", F.coalesce(record_count(), F.lit(0)).alias("records"))
-    yields = counted.groupBy("run_id").agg(
-        F.sum("records").alias("gained"), F.min("records").alias("smallest_page")
+def _still_open(runs: DataFrame, wave: DataFrame, target: int | None) -> DataFrame:
+    """The runs that go on after a wave, with its records added to those ``held``."""
+    records = F.coalesce(F.array_size("records"), F.lit(0))
+    yields = wave.groupBy("run_id").agg(
+        F.sum(records).alias("gained"), F.min(records).alias("smallest_page")
     )
-    going = planned.join(yields.where(F.col("smallest_page") > 0), "run_id").select(
-        "run_id",
-        "page_limit",
-        F.col("next_page").alias("page"),
-        (F.col("held") + F.col("gained")).alias("held"),
+    going = (
+        runs.join(yields.where(F.col("smallest_page") > 0), "run_id")
+        .withColumn("held", F.col("held") + F.col("gained"))
+        .select(*runs.columns)
     )
-    return going if target is None else going.where(F.col("held") < target)
+    return materialize(going if target is None else going.where(F.col("held") < target))

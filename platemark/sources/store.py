@@ -8,15 +8,16 @@ may be using. A store has one writer at a time.
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from copy import deepcopy
 from dataclasses import dataclass, field
-from itertools import count
+from itertools import chain, count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platemark import files
+from platemark.sources.parts import PART, Layout, may_hold
 from platemark.workspace import output_folder
 
 
@@ -29,15 +30,18 @@ class Version:
     tables: dict[str, dict] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
-    def folders(self, name: str) -> list[str]:
-        """The Parquet folders of a table, for tools that read them directly."""
+    def folders(self, name: str, parts: Collection[int] | None = None) -> list[str]:
+        """The Parquet folders or files of a table; given ``parts``, those that may hold them."""
         listed = self.tables[name]["folders"] if name in self.tables else []
-        return [path if ":/" in path else f"{self.store.root}/{path}" for path in listed]
+        wanted = (path for path in listed if parts is None or may_hold(path, parts))
+        return [path if ":/" in path else f"{self.store.root}/{path}" for path in wanted]
 
-    def table(self, name: str, schema: str | None = None) -> DataFrame:
-        """Read a table. Given a ``schema``, one that was never written reads as empty."""
+    def table(
+        self, name: str, schema: str | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        """Read a table's ``folders``. Given a ``schema``, one that was never written is empty."""
         spark, schema = self.store.spark, schema or self.tables[name]["schema"]
-        if folders := self.folders(name):
+        if folders := self.folders(name, parts):
             return spark.read.schema(schema).parquet(*folders)
         return spark.sql(select_no_rows(schema))
 
@@ -50,8 +54,11 @@ class Change(Version):
 
         The store's own folders are listed relative to its root, so that it can be moved.
         """
-        root, *paths = (files.qualify(self.store.spark, p) for p in (self.store.root, *folders))
-        listed = [path.removeprefix(f"{root}/") for path in paths]
+        spark, own = self.store.spark, f"{self.store.root}/"
+        listed = [
+            path.removeprefix(own) if path.startswith(own) else files.qualify(spark, path)
+            for path in folders
+        ]
         self.tables[name] = {"schema": schema, "folders": listed}
 
     def replace(self, name: str, rows: DataFrame, **layout: Sequence[str]) -> DataFrame:
@@ -59,13 +66,40 @@ class Change(Version):
         self.link(name, [self.store.write(name, rows, **layout)], schema_of(rows))
         return self.table(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to an unpartitioned table, and return those rows as stored."""
-        earlier = self.tables[name]["folders"] if name in self.tables else []
-        added = self.replace(name, rows)
-        self.tables[name]["folders"][:0] = earlier
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout | None = None,
+        instead_of: Collection[str] = (),
+    ) -> DataFrame:
+        """Add rows to a table, perhaps in place of some of its folders; return them as stored."""
+        replaced = set(instead_of)
+        kept = [folder for folder in self.folders(name) if folder not in replaced]
+        if layout:
+            top = self.store.write(name, layout.arrange(rows), [PART], layout.bloom_filter)
+            written = [f"{top}/{part}" for part in files.list_names(self.store.spark, top)]
+        else:
+            written = [self.store.write(name, rows)]
+        self.link(name, written, schema_of(rows))
+        added = self.table(name)
+        self.link(name, kept + written, schema_of(rows))
         return added
 
+    def unlist(self, name: str, paths: Collection[str]) -> None:
+        """Take qualified files out of a table. The others of their folders stay, listed singly."""
+        spark, gone = self.store.spark, set(paths)
+        above = {path[:at] for path in gone for at, letter in enumerate(path) if letter == "/"}
+
+        def remains(listed: str, qualified: str) -> list[str]:
+            if qualified not in above:
+                return [] if qualified in gone else [listed]
+            inside = files.list_names(spark, listed)
+            return [path for n in inside for path in remains(f"{listed}/{n}", f"{qualified}/{n}")]
+
+        kept = (remains(folder, files.qualify(spark, folder)) for folder in self.folders(name))
+        self.link(name, list(chain.from_iterable(kept)), self.tables[name]["schema"])
+
     def publish(self) -> None:
         """Show all writes at once. Raises ``FileExistsError`` if another change came first."""
         listing = json.dumps({"tables": self.tables, "marks": self.marks}, indent=1)
@@ -114,6 +148,7 @@ class Store:
         """Write rows to a fresh folder that no version lists yet, and return its path."""
         folder = f"{self.root}/{name}/{uuid4().hex}"
         filters = {f"parquet.bloom.filter.enabled#{column}": True for column in bloom_filter}
+        filters["parquet.bloom.filter.adaptive.enabled"] = True
         rows.write.options(**filters).partitionBy(*partition_by).parquet(folder)
         return folder
 
@@ -124,12 +159,12 @@ class Store:
         change.publish()
         return stored
 
-    def compact(self) -> None:
-        """Rewrite each table that appends have scattered into a single folder."""
+    def compact(self, **layouts: Layout | None) -> None:
+        """Rewrite each table that appends have scattered: into one folder, or one for each part."""
         change = self.begin()
         scattered = [name for name in change.tables if len(change.folders(name)) > 1]
         for name in scattered:
-            change.replace(name, change.table(name))
+            change.append(name, change.table(name), layouts.get(name), change.folders(name))
         if scattered:
             change.publish()
 

@@ -1,10 +1,10 @@
 """The tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
-import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platemark.files import literal
 from platemark.schemas import TABLES
 
 STAR_TABLES = ("dim_restaurant", "dim_location", "fact_inspection")
@@ -34,8 +34,7 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream under its declared schema; each new Parquet file is an arrival."""
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", table_path(data_dir, name))
-    pattern = literal.removesuffix("parquet") + "{parquet}"
+    pattern = literal(table_path(data_dir, name)).removesuffix("parquet") + "{parquet}"
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(pattern)
 

@@ -3,55 +3,59 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platemark.cleaning.records import (
-    STANDARD_RULES,
-    CleaningRules,
-    distinct_records,
-    has_date,
-    with_fingerprint,
-)
+from platemark.cleaning.records import STANDARD_RULES, CleaningRules, distinct_records, has_date
 from platemark.functions.text import fingerprint
 from platemark.operators.joins import narrowed_to
 from platemark.schemas import FIELDS
 from platemark.sources.csv_text import ParsedFiles
-from platemark.sources.store import Change
-from platemark.streaming.sink import StreamJob
+from platemark.sources.parts import by_month
+from platemark.sources.store import Change, schema_of
+from platemark.streaming.sink import StreamJob, append_if_any
 from platemark.warehouse.loading import Load
+from platemark.warehouse.tables import RESTAURANT_BUCKETS, STREAMED_FILES
+from platemark.workspace import materialize
 
 CLEAN_RECORDS = "clean_records"
 
+_CLEAN_LAYOUT = by_month("inspection_date", "fingerprint")
+
 
 def clean_records(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> StreamJob:
     """Append each different raw record to ``clean_records`` once, however late its repeats come.
 
     Each stored row keeps the ``fingerprint`` of its raw record, so the table itself is the memory
     of what was seen. A streaming ``dropDuplicates`` would hold the same in state that never
-    shrinks, and would send every copy of a much repeated record to one task.
+    shrinks, and would send every copy of a much repeated record to one task. A repeat has the date
+    of its original, so only the months that a micro-batch names are looked at.
     """
 
     def write(change: Change, arrived: DataFrame) -> None:
         as_one_batch = arrived.withColumn("batch_id", F.lit(0))
         records = distinct_records(as_one_batch).withColumn("fingerprint", fingerprint(FIELDS))
-        if CLEAN_RECORDS in change.tables:
-            stored = change.table(CLEAN_RECORDS)
-            seen = narrowed_to(stored, with_fingerprint(arrived), ["fingerprint"])
-            records = records.join(seen, "fingerprint", "left_anti")
-        cleaned = rules.apply(records).where(has_date())
-        change.append(CLEAN_RECORDS, cleaned.select(*FIELDS, "fingerprint"))
+        dated = rules.apply(records).where(has_date())
+        cleaned = materialize(dated.select(*FIELDS, "fingerprint"))
+        stored = change.table(CLEAN_RECORDS, schema_of(cleaned), _CLEAN_LAYOUT.parts_of(cleaned))
+        seen = narrowed_to(stored, cleaned, ["fingerprint"])
+        unseen = cleaned.join(seen, "fingerprint", "left_anti").select(*cleaned.columns)
+        append_if_any(change, CLEAN_RECORDS, unseen, _CLEAN_LAYOUT)
 
     return StreamJob(raw, write)
 
 
-def star_load(files: DataFrame, rules: CleaningRules = STANDARD_RULES) -> StreamJob:
+def star_load(
+    files: DataFrame, rules: CleaningRules = STANDARD_RULES, buckets: int = 32
+) -> StreamJob:
     """Load each arriving CSV file into a warehouse as a batch of its own, numbered by ``file_id``.
 
     The files of a micro-batch are loaded together, but accepted or refused one by one, and the
-    load log has a row for each.
+    load log has a row for each. The first micro-batch puts the restaurants in ``buckets``; later
+    loads rewrite only those that they hit, so there should be many more than a micro-batch names.
     """
 
-    def write(change: Change, arrived: DataFrame) -> None:
+    def write(change: Change, arrived: DataFrame) -> Load:
+        change.marks.setdefault(RESTAURANT_BUCKETS, buckets)
         parsed = ParsedFiles.stored(arrived.withColumn("batch_id", F.col("file_id")))
         raw = parsed.records().withColumnRenamed("record_no", "row_id")
-        Load(change, rules).add_batches(raw, parsed.skipped_batches()).report()
+        return Load(change, rules, STREAMED_FILES).add_batches(raw, parsed.skipped_batches())
 
-    return StreamJob(files, write)
+    return StreamJob(files, write, report=Load.report)

@@ -7,14 +7,19 @@ from platemark.functions.dates import month_label, month_start
 from platemark.functions.inspections import CRITICAL, is_critical, merged_totals, totals
 from platemark.functions.rounding import rounded_mean, rounded_percent
 from platemark.reports.joins import restaurant_totals, with_borough
+from platemark.sources.parts import by_month
 from platemark.sources.store import Change, schema_of
-from platemark.streaming.sink import STATE_ON_DISK, StreamJob
+from platemark.streaming.sink import STATE_ON_DISK, StreamJob, append_if_any
+from platemark.warehouse.tables import RESTAURANT_BUCKETS, restaurant_layout
+from platemark.workspace import materialize
 
 MONTHLY_TREND = "monthly_trend"
 CUISINE_RISK = "cuisine_risk"
 RESTAURANT_STATUS = "restaurant_status"
 CRITICAL_ALERTS = "critical_alerts"
 
+_ALERT_LAYOUT = by_month("week_start", "restaurant_id")
+
 
 def monthly_trend(facts: DataFrame) -> StreamJob:
     """Keep ``monthly_trend``: each month's facts, and the number and mean of its critical ones."""
@@ -56,11 +61,12 @@ def cuisine_risk(facts: DataFrame, restaurants: DataFrame, locations: DataFrame)
     return StreamJob(facts.drop("inspection_date", "grade", "violation_description"), write)
 
 
-def restaurant_status(facts: DataFrame) -> StreamJob:
+def restaurant_status(facts: DataFrame, buckets: int = 32) -> StreamJob:
     """Keep ``restaurant_status``: each restaurant's latest visit, and its number of facts.
 
     A fact is treated as the status of a restaurant with that one fact. Statuses merge in any
-    order, so late facts need no special care.
+    order, so late facts need no special care. The table starts out in ``buckets``, and a micro-batch
+    rewrites only those that it hits.
     """
     statuses = facts.select(
         "restaurant_id",
@@ -73,8 +79,11 @@ def restaurant_status(facts: DataFrame) -> StreamJob:
     def write(change: Change, arrived: DataFrame) -> None:
         all_facts = F.sum("total_inspections").alias("total_inspections")
         latest = F.max(F.struct("last_date", "last_score", "last_critical")).alias("latest")
+        change.marks.setdefault(RESTAURANT_BUCKETS, buckets)
+        layout = restaurant_layout(change)
+        hit = layout.parts_of(arrived)
         merged = (
-            arrived.unionByName(change.table(RESTAURANT_STATUS, schema_of(arrived)))
+            arrived.unionByName(change.table(RESTAURANT_STATUS, schema_of(arrived), hit))
             .groupBy("restaurant_id", "last_date")
             .agg(
                 F.max("last_score").alias("last_score"),
@@ -85,7 +94,8 @@ def restaurant_status(facts: DataFrame) -> StreamJob:
             .agg(latest, all_facts)
             .select("restaurant_id", "latest.*", "total_inspections")
         )
-        change.replace(RESTAURANT_STATUS, merged)
+        outdated = change.folders(RESTAURANT_STATUS, hit)
+        append_if_any(change, RESTAURANT_STATUS, merged, layout, instead_of=outdated)
 
     return StreamJob(statuses, write)
 
@@ -94,7 +104,7 @@ def critical_alerts(facts: DataFrame, threshold: int = 3) -> StreamJob:
     """Add to ``critical_alerts`` each restaurant and week with that many different critical texts.
 
     A week's state is a sketch of bounded size, not the texts themselves. It is sized to count
-    exactly until well past the threshold.
+    exactly until well past the threshold. Past alerts are read only for the months that are due.
     """
     log_capacity = max(4, threshold.bit_length() + 1)
     different = F.theta_sketch_agg(F.xxhash64("violation_description"), log_capacity)
@@ -105,8 +115,9 @@ def critical_alerts(facts: DataFrame, threshold: int = 3) -> StreamJob:
     )
 
     def write(change: Change, updated: DataFrame) -> None:
-        due = updated.where(F.col("violations") >= threshold).drop("violations")
-        raised = change.table(CRITICAL_ALERTS, schema_of(due))
-        change.append(CRITICAL_ALERTS, due.join(raised, due.columns, "left_anti"))
+        due = materialize(updated.where(F.col("violations") >= threshold).drop("violations"))
+        raised = change.table(CRITICAL_ALERTS, schema_of(due), _ALERT_LAYOUT.parts_of(due))
+        fresh = due.join(raised, due.columns, "left_anti")
+        append_if_any(change, CRITICAL_ALERTS, fresh, _ALERT_LAYOUT)
 
     return StreamJob(weeks, write, "update", STATE_ON_DISK)

@@ -1,14 +1,15 @@
 """Publishing each micro-batch of a stream to a store, exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from platemark.sources.store import Change, Store
-from platemark.workspace import scratch_scope
+from platemark.sources.parts import Layout
+from platemark.sources.store import Change, Store, schema_of
+from platemark.workspace import materialize, scratch_scope, session_settings
 
 _LAST_MICRO_BATCH = "micro_batch"
 _STATE = "spark.sql.streaming.stateStore"
@@ -22,30 +23,30 @@ STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings on which the session has made no choice."""
-    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_choices:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_choices:
-            spark.conf.unset(name)
+def append_if_any(
+    change: Change, name: str, rows: DataFrame, layout: Layout, instead_of: Collection[str] = ()
+) -> None:
+    """Add a micro-batch's rows to a table. If there are none, the table gains no folder."""
+    rows = materialize(rows)
+    if rows.isEmpty():
+        change.link(name, change.folders(name), schema_of(rows))
+    else:
+        change.append(name, rows, layout, instead_of)
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and how to ``write`` one of its micro-batches into a change of a store.
 
-    It starts with the Spark ``settings`` that suit it, unless the session has its own.
+    It starts with the Spark ``settings`` that suit it, unless the session has its own. What
+    ``write`` returns is given to ``report`` once the change is published.
     """
 
     stream: DataFrame
-    write: Callable[[Change, DataFrame], object]
+    write: Callable[[Change, DataFrame], Any]
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
+    report: Callable[[Any], object] | None = None
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Start or resume: ``every`` so often, or else until what has arrived so far is done.
@@ -61,13 +62,19 @@ class StreamJob:
                 batch.write.format("noop").mode("append").save()
                 return
             with scratch_scope(batch.sparkSession):
-                self.write(change, batch)
+                written = self.write(change, batch)
             change.marks[_LAST_MICRO_BATCH] = number
             change.publish()
+            if self.report:
+                self.report(written)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(publish)
-        with _defaults(self.stream.sparkSession, self.settings):
+        spark = self.stream.sparkSession
+        open_choices = {
+            name: value for name, value in self.settings.items() if not spark.conf.get(name, None)
+        }
+        with session_settings(spark, open_choices):
             return writer.trigger(**trigger).start(checkpointLocation=f"{store.root}/checkpoint")
 
     def catch_up(self, store: Store) -> None:

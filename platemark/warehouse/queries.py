@@ -13,16 +13,20 @@ from platemark.operators.merging import union_all
 from platemark.operators.numbering import with_position
 from platemark.quality.screening import FACT_FIELDS
 from platemark.reports.joins import wide_facts
+from platemark.sources.database import Database
 from platemark.sources.store import output_store
-from platemark.sources.tables import STAR_TABLES, read_draft, read_table
-from platemark.warehouse import dimensions, drafts, removal, summary
+from platemark.sources.tables import STAR_TABLES, read_draft, read_star, read_table
+from platemark.warehouse import dimensions, drafts, reading, relational, removal, summary
 from platemark.warehouse.loading import LOAD_ORDER, Load, load_batches
 from platemark.warehouse.tables import (
+    FACTS,
     LOCATIONS,
     RESTAURANTS,
+    TRACED_FACT,
     VERSIONED_RESTAURANT,
     highest_key,
     last_key,
+    lay_out_facts,
     note_keys,
     star_of,
     working_copy,
@@ -62,8 +66,9 @@ def upsert_restaurants(spark: SparkSession, data_dir: str, home: str | None = No
     raw = blank_missing(read_table(spark, data_dir, "raw_inspections"))
     rows = kept_rows(STANDARD_RULES.apply(raw, ["inspection_date"]))
     current = warehouse.current().table(RESTAURANTS, VERSIONED_RESTAURANT)
-    merged = warehouse.replace(RESTAURANTS, dimensions.merge_restaurants(current, rows))
-    return merged.drop("batch_id")
+    merged = materialize(dimensions.merge_restaurants(current, rows))
+    warehouse.replace(RESTAURANTS, merged.drop("action"))
+    return merged.drop("batch_id", "source")
 
 
 def sync_locations(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -101,6 +106,44 @@ def cascade_delete(spark: SparkSession, data_dir: str, home: str | None = None)
     )
 
 
+def read_live_warehouse(
+    spark: SparkSession, data_dir: str, home: str | None = None, **values: int | str | None
+) -> DataFrame:
+    """Load, delete, and then select facts by year, restaurant, location, borough and category.
+
+    Each of the five ``values`` defaults to that of the latest of the given facts that remains.
+    """
+    warehouse = working_copy(spark, data_dir, home)
+    lay_out_facts(warehouse)
+    load_batches(warehouse, read_table(spark, data_dir, "raw_inspections"))
+    # The requests predate the load, so none of them can mean a location that it added.
+    requests = read_table(spark, data_dir, "removal_requests")
+    of_locations = requests.join(read_table(spark, data_dir, LOCATIONS), "location_id", "left_semi")
+    targets = requests.select("restaurant_id").unionByName(of_locations, allowMissingColumns=True)
+    removal.delete_with_facts(warehouse, targets)
+
+    state = warehouse.current()
+    given = state.table(FACTS, TRACED_FACT).where(F.isnull("source"))
+    latest = star_of(state)._replace(facts=given.orderBy(F.desc("inspection_id")).limit(1))
+    example = wide_facts(latest, "left").selectExpr(*reading.SELECTORS.values()).first()
+    wanted = dict(zip(reading.SELECTORS, example or ())) | values
+    reads = (
+        reading.select_facts(state, by, wanted.get(by))
+        .where(F.lit(by in wanted))
+        .select(F.lit(by).alias("read_by"), "*")
+        for by in reading.SELECTORS
+    )
+    return union_all(reads).drop("inspection_id", "location_id")
+
+
+def load_database_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting batches into a database that enforces the rules; return its star, flat."""
+    database = Database.from_settings(spark)
+    relational.start_warehouse(database, read_star(spark, data_dir))
+    relational.load_warehouse(database, read_table(spark, data_dir, "raw_inspections"))
+    return wide_facts(relational.read_warehouse(database))
+
+
 def restaurant_history(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Store the renamings and changes of cuisine that the restaurant table overwrites."""
     versions = dimensions.restaurant_versions(read_table(spark, data_dir, "raw_inspections"))

@@ -3,11 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from platemark import files
 from platemark.operators.joins import lookup
+from platemark.operators.merging import union_all
 from platemark.schemas import LOCATION, column_names
 from platemark.sources.store import Change, Store
 from platemark.warehouse.tables import (
+    FACT_LAYOUT,
     FACTS,
     LOCATIONS,
     RESTAURANTS,
@@ -25,20 +29,37 @@ def delete_with_facts(warehouse: Store, requests: DataFrame) -> None:
     """Delete each ``restaurant_id`` and ``location_id`` that is requested, and their facts.
 
     Targets that the warehouse does not hold are ignored; if it holds none, nothing is written.
+    Only the fact files that hold a deleted fact are rewritten.
     The keys of deleted rows are never given out again. Earlier versions keep their rows.
     """
     spark, change = warehouse.spark, warehouse.begin()
     side_by_side(spark, *(partial(last_key, change, table) for table in SURROGATE_KEYS))
     deletions = (partial(_delete_from, change, table, requests) for table in _DIMENSIONS)
     deleted = [keys for keys in side_by_side(spark, *deletions) if keys is not None]
-    if not deleted:
-        return
+    if deleted:
+        if change.folders(FACTS):
+            _delete_facts(change, deleted)
+        change.publish()
+
 
-    facts = change.table(FACTS, TRACED_FACT)
+def _delete_facts(change: Change, deleted: list[DataFrame]) -> None:
+    """Find the files that refer to a deleted key, from the key columns alone, and replace them."""
+    stored = change.table(FACTS, TRACED_FACT).withColumn("file", F.col("_metadata.file_path"))
+    hits = union_all(
+        lookup(stored, keys, keys.columns, spread_by="inspection_id", how="left_semi")
+        for keys in deleted
+    )
+    touched = [files.path_of(row.file) for row in hits.select("file").distinct().collect()]
+    if not touched:
+        return
+    reader = change.store.spark.read.schema(TRACED_FACT)
+    facts = held = reader.parquet(*map(files.literal, touched))
     for keys in deleted:
-        facts = lookup(facts, keys, keys.columns, spread_by="inspection_id", how="left_anti")
-    change.replace(FACTS, facts.select(*column_names(TRACED_FACT)))
-    change.publish()
+        facts = lookup(
+            facts, keys, keys.columns, spread_by="inspection_id", how="left_anti", probe=held
+        )
+    change.unlist(FACTS, touched)
+    change.append(FACTS, facts.select(*column_names(TRACED_FACT)), FACT_LAYOUT)
 
 
 def _delete_from(change: Change, dimension: str, requests: DataFrame) -> DataFrame | None:

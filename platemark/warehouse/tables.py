@@ -1,9 +1,12 @@
 """A warehouse is a store with the three star tables and a log of the batches offered to it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemark.schemas import FACT, RESTAURANT, TABLES
+from platemark.sources.parts import Layout, by_bucket
 from platemark.sources.store import Change, Store, Version, output_store
 from platemark.sources.tables import STAR_TABLES, Star, table_path
 
@@ -11,24 +14,59 @@ RESTAURANTS, LOCATIONS, FACTS = STAR_TABLES
 LOAD_LOG = "load_log"
 SURROGATE_KEYS = {LOCATIONS: "location_id", FACTS: "inspection_id"}
 
+# A batch is known by its source and its id there, since each source counts for itself.
+RAW_BATCHES, LANDED_BATCHES = "raw_batches", "landed_batches"
+LOCATED_BATCHES, STREAMED_FILES = "located_batches", "streamed_files"
+
 # Stored restaurants remember the batch that last set them; null if they predate all loads.
-VERSIONED_RESTAURANT = f"{RESTAURANT}, batch_id bigint"
+VERSIONED_RESTAURANT = f"{RESTAURANT}, batch_id bigint, source string"
 # Loaded facts remember the raw row that they came from; null likewise.
-TRACED_FACT = f"{FACT}, batch_id bigint, row_id bigint"
+TRACED_FACT = f"{FACT}, batch_id bigint, row_id bigint, source string"
 LOG_ENTRY = (
     "batch_id bigint, status string, reason string, rows_read bigint, duplicates_removed bigint, "
-    "dates_dropped bigint, rows_kept bigint, facts_loaded bigint"
+    "dates_dropped bigint, rows_kept bigint, facts_loaded bigint, source string"
+)
+
+# A restaurant has few locations, so in this order its facts lie in few row groups.
+FACT_LAYOUT = Layout(
+    "year(inspection_date)", ("location_id", "restaurant_id", "inspection_id"), ("restaurant_id",)
 )
+# The mark that says in how many buckets a store keeps its tables of restaurants.
+RESTAURANT_BUCKETS = "restaurant_buckets"
 
 
-def star_of(version: Version) -> Star:
-    """The star in one version of a warehouse; three empty tables before the first load."""
-    return Star(*(version.table(name, TABLES[name]) for name in STAR_TABLES))
+def star_of(version: Version, years: Collection[int] | None = None) -> Star:
+    """The star in one version of a warehouse; three empty tables before the first load.
+
+    Given ``years``, folders that are known to hold only the facts of other years are left out.
+    """
+    parts = {FACTS: years}
+    return Star(*(version.table(name, TABLES[name], parts.get(name)) for name in STAR_TABLES))
+
 
+def load_log(version: Version, source: str | None = None) -> DataFrame:
+    """One row per batch offered so far, by any or one source: its counts, status and reason."""
+    entries = version.table(LOAD_LOG, LOG_ENTRY)
+    return entries.where(F.col("source") == source) if source else entries
 
-def load_log(version: Version) -> DataFrame:
-    """One row per batch offered so far: its counts, its ``status`` and any ``reason`` for it."""
-    return version.table(LOAD_LOG, LOG_ENTRY)
+
+def restaurant_layout(version: Version) -> Layout | None:
+    """The buckets of the restaurants, once a stream has asked for some."""
+    buckets = version.marks.get(RESTAURANT_BUCKETS)
+    return by_bucket("restaurant_id", buckets) if buckets else None
+
+
+def compact(warehouse: Store) -> None:
+    """Merge the folders that many loads have left, keeping each table's layout."""
+    warehouse.compact(**{FACTS: FACT_LAYOUT, RESTAURANTS: restaurant_layout(warehouse.current())})
+
+
+def lay_out_facts(warehouse: Store) -> None:
+    """Copy into folders by year the facts that a warehouse only links to, as a new one does."""
+    change = warehouse.begin()
+    if linked := change.folders(FACTS, parts=()):
+        change.append(FACTS, change.table(FACTS, TRACED_FACT, parts=()), FACT_LAYOUT, linked)
+        change.publish()
 
 
 def highest_key(rows: DataFrame, key: str) -> int:

@@ -3,7 +3,7 @@
 import logging
 import re
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
@@ -71,7 +71,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scoped_scratch.reset(outer)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply settings for the length of a block, and then put back what was there."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once into a scratch table, and continue from that table.
 
     This cuts lineage in a way that survives lost executors. Later steps read only the columns
@@ -80,7 +96,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = f"{_scratch_folder(spark)}/{uuid4().hex}"
-    frame.write.parquet(folder)
+    frame.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

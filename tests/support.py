@@ -3,7 +3,6 @@
 import csv
 import io
 from collections import Counter
-from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -14,6 +13,9 @@ import pyarrow.parquet as pq
 from platemark.schemas import FIELDS, TABLES
 from platemark.sources.tables import Star
 from platemark.sql_text import statement
+from platemark.workspace import session_settings
+
+settings = session_settings
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -111,21 +113,5 @@ def assert_matches_sql(result, data_dir, name):
     assert bag(actual) == bag(expected)
 
 
-@contextmanager
-def settings(spark, values):
-    """Session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from platemark.functions.draws import uniform
 from platemark.operators import numbering
 from platemark.operators.components import component_roots
-from platemark.operators.constraints import crowded_id_blocks
 from platemark.operators.cooccurrence import frequent_pairs
 from platemark.operators.edits import one_edit_pairs
-from platemark.operators.joins import lookup
+from platemark.operators.joins import _hot_key_hashes, lookup
 from platemark.operators.merging import repeat_rows, upsert
 from platemark.operators.sampling import draw_positions, stratified_sample
 from tests.support import bag, frame, physical_plan, settings
@@ -48,6 +47,28 @@ def test_lookup_spreads_a_hot_key(spark, skewed, labels):
         assert per_task.agg(F.max("count")).first()[0] < 3000
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_only_keys_over_a_tasks_share_are_salted_and_by_their_weight(spark):
+    rows = spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id % 100000) AS key")
+    for tasks, salts in ((8, 32), (2000, 8192)):
+        with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            hot = _hot_key_hashes(rows, ["key"])
+        assert {ways: len(keys) for ways, keys in hot.items()} == {salts: 1}
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_lookup_computes_costly_rows_once(spark, skewed, labels):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lookup(skewed.mapInArrow(counted, skewed.schema), labels, ["key"], spread_by="id").collect()
+    assert seen.value == 30_000
+
+
 def test_lookup_broadcasts_a_small_table(skewed, labels):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, labels, ["key"], spread_by="id"))
     with pytest.raises(ValueError):
@@ -104,13 +125,6 @@ def test_ascending_keys(spark):
     assert keys[0] == 41 and keys[-1] < 2**32
 
 
-def test_crowded_id_blocks_are_those_with_a_repeated_id(spark):
-    repeated = [-(2**63), -65, 63, 2**63 - 1]
-    ids = [*{*range(-200, 200), *repeated}, *repeated, None, None]
-    found = crowded_id_blocks(frame(spark, "id bigint", [(key,) for key in ids]), "id")
-    assert bag(found) == bag((key // 64,) for key in repeated)
-
-
 def test_upsert(spark):
     schema = "id int, value string, version int"
     current = [(1, "a", None), (2, None, 1), (3, None, 1), (4, "d", 1), (5, "newer", 9)]

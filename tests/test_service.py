@@ -6,11 +6,13 @@ from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 from uuid import uuid4
 
-from platemark.schemas import SERVICE_FIELDS
-from platemark.sources import queries
+import pytest
+
+from platemark.schemas import PAGE, SERVICE_FIELDS
 from platemark.sources.pages import scan_pages
-from platemark.sources.service import HttpService, fetch_pages, http_get
-from tests.support import assert_matches_sql, frame
+from platemark.sources.service import HttpService, fetch_pages, http_get, repeat_requests
+from platemark.sources.tables import read_table
+from tests.support import NOON, bag, frame
 
 
 @dataclass
@@ -79,7 +81,50 @@ def test_http_get_reads_a_body_and_survives_an_unreachable_address(tmp_path):
     assert http_get((tmp_path / "absent").as_uri(), 1) == (None, None)
 
 
-def test_replaying_a_log_gives_its_records(spark, medium_dir):
-    assert_matches_sql(queries.fetch_live_pages(spark, medium_dir), medium_dir, "scan_api_pages")
-    limited = queries.fetch_live_pages(spark, medium_dir, target=100)
-    assert_matches_sql(limited, medium_dir, "first_api_records")
+def logged_requests(spark, *pages):
+    return frame(spark, PAGE, [(no, 1, *page, NOON, 200, "") for no, page in enumerate(pages)])
+
+
+@pytest.mark.parametrize(
+    "target, records, offsets",
+    [
+        (None, [0, 1, *range(5, 10), *range(15, 25)], [0, 5, 8, 15]),
+        (2, [0, 1], [0]),
+        (6, [0, 1, 5, 6, 7, 8], [0, 5, 8, 15]),
+    ],
+)
+def test_logged_requests_are_repeated_with_their_own_sizes_and_gaps(
+    spark, tmp_path, target, records, offsets
+):
+    backend = Backend(tmp_path, short_at=0)
+    service = HttpService("https://example.invalid/x.json", connections=2, get=backend)
+    logged = logged_requests(spark, (0, 5), (5, 1), (5, 3), (8, 2), (15, 20))
+    found = scan_pages(repeat_requests(service, logged, target), target).orderBy("record_no")
+    assert [int(record.camis) for record in found.collect()] == records
+    assert backend.offsets() == offsets
+
+
+def test_an_unanswered_request_is_a_failed_page(spark, tmp_path, caplog):
+    live = HttpService("https://example.invalid/x.json", get=Backend(tmp_path))
+    logged = logged_requests(spark, (0, 5), (5, 5), (10, 5))
+    pages = repeat_requests(lambda requests: live(requests.where("page_offset <> 5")), logged)
+    assert scan_pages(pages).count() == 5 and "runs_cut_short" in caplog.text
+
+
+@pytest.mark.parametrize("target", [None, 100])
+def test_repeating_a_log_gives_its_records(spark, medium_dir, target):
+    logged = read_table(spark, medium_dir, "api_pages")
+    latest = logged.groupBy("run_id", "page_offset").max("request_id")
+    standing = logged.join(latest.selectExpr("`max(request_id)` AS request_id"), "request_id")
+
+    def same_answers(requests):
+        return standing.join(requests, ["run_id", "page_offset"], "left_semi")
+
+    repeated = scan_pages(repeat_requests(same_answers, logged, target), target)
+    assert bag(repeated) == bag(scan_pages(logged, target))
+
+
+def test_text_after_a_complete_array_fails_the_page(spark):
+    bodies = ['[{"camis":"1"}]', '[{"camis":"1"}],[]] junk', '[{"camis":"1"}],[{"camis":"2"}]]']
+    pages = frame(spark, PAGE, [(no, no, 0, 9, NOON, 200, body) for no, body in enumerate(bodies)])
+    assert [record.run_id for record in scan_pages(pages).collect()] == [0]

@@ -6,7 +6,7 @@ from platemark import cli
 from platemark.schemas import FACT, LOCATION, column_names
 from platemark.sources.catalog import declare_view
 from platemark.sources.database import URL_SETTING, Database
-from platemark.warehouse.tables import FACTS, load_log, star_of, working_copy
+from platemark.warehouse.tables import FACT_LAYOUT, FACTS, load_log, star_of, working_copy
 from tests.support import PLAIN_RECORD, bag, csv_text, settings
 
 
@@ -68,7 +68,9 @@ def test_compaction_changes_no_row_and_names_only_the_warehouses_own_folders(war
     run(warehouse, "compact")
     after = warehouse.current()
     for name in before.tables:
-        assert len(after.folders(name)) == 1 and bag(after.table(name)) == bag(before.table(name))
+        parts = FACT_LAYOUT.parts_of(after.table(name)) if name == FACTS else {None}
+        assert len(after.folders(name)) == len(parts)
+        assert bag(after.table(name)) == bag(before.table(name))
     unused = capsys.readouterr().out.splitlines()
     assert unused and all(folder.startswith(warehouse.root) for folder in unused)
 

@@ -1,7 +1,10 @@
 """Landed CSV, staging, the database, the catalog and file layouts."""
 
+import bz2
 import csv
+import gzip
 import io
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from platemark.functions.text import MISSING_TOKENS
 from platemark.schemas import FIELDS
 from platemark.sources import catalog, landing, layout, staging
-from platemark.sources.csv_text import ParsedFiles, split_lines
+from platemark.sources.csv_text import ParsedFiles
 from platemark.sources.database import URL_SETTING, Database
 from platemark.sources.tables import read_table
 from tests import awkward_tables
@@ -28,30 +31,82 @@ def python_records(content):
     return [[None if cell in MISSING_TOKENS else cell for cell in record] for record in padded]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 20_000, 10**9])
-def test_files_read_like_pythons_reader_whole_or_in_splits(spark, tmp_path, whole_file_bytes):
-    contents = [row[-1] for row in awkward_tables.tables()["landed_files"] if row[-1]]
-    folder = tmp_path / "a batch é"
+def rows_on_disk(spark, location, section_bytes):
+    """A batch's records in order, read where Spark would rather split files, and its sections."""
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}),
+        landing.landed_sections(spark, {3: str(location)}, section_bytes) as sections,
+    ):
+        parsed = ParsedFiles.stored(sections)
+    rows = [list(row[2:]) for row in sorted(parsed.raw_rows().collect())]
+    return rows, parsed.files().count()
+
+
+def names_in(parsed):
+    rows = parsed.raw_rows().orderBy("batch_id", "row_id").collect()
+    return [(row.batch_id, row.name) for row in rows]
+
+
+@pytest.mark.parametrize("section_bytes", [1, 20_000, 10**9])
+def test_files_read_like_pythons_reader_whole_or_in_sections(spark, tmp_path, section_bytes):
+    contents = [row[-1] for row in awkward_tables.tables()["landed_files"]]
+    contents = [content for content in contents if content and python_records(content)]
+    folder = tmp_path / "a batch é [1]"
     folder.mkdir()
     for number, content in enumerate(contents, start=5):
         (folder / f"part-{number}.csv").write_bytes(content.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
-        parsed = landing.read_batches(spark, {3: str(folder)}, whole_file_bytes)
-    assert bag(parsed.records()) == bag(
-        (file_id, record_no, 3, *record)
-        for file_id, content in enumerate(contents, start=1)
-        for record_no, record in enumerate(python_records(content), start=1)
-    )
-
-
-def test_a_stray_quote_does_not_gather_the_rest_of_a_large_file(spark):
-    # The broken file is made up for the test.
-    texts = {1: ["id,name", '1,The 5" Pan', *["2,Inn"] * 50], 2: ["id,name", *["2,Inn"] * 50]}
-    rows = [(1, key, 0, place, line) for key in texts for place, line in enumerate(texts[key])]
-    schema = "batch_id bigint, file_id bigint, split bigint, place bigint, line string"
-    parsed = ParsedFiles(split_lines(frame(spark, schema, rows), record_bytes=100))
-    assert dict(parsed.files().select("file_id", "readable").collect()) == {1: False, 2: True}
-    assert parsed.records().count() == 50
+    rows, _ = rows_on_disk(spark, folder, section_bytes)
+    assert rows == [record for content in contents for record in python_records(content)]
+
+
+def test_even_broken_quoting_reads_alike_at_any_size(spark, tmp_path):
+    # The broken text is made up for the test.
+    bits = ['Gap of 5" under door', '"', '""', ",", "\n", "\n", "\r\n", "\r", "\0", "é"]
+    content = "\n\r\n" + "".join(random.Random(6).choices(bits, k=6000)) + '\n"never\nclosed\n'
+    (tmp_path / "broken.csv").write_bytes(content.encode())
+    in_a_column = frame(spark, "batch_id bigint, file_id bigint, content string", [(3, 1, content)])
+    expected = [list(row[2:]) for row in sorted(ParsedFiles.stored(in_a_column).raw_rows().collect())]
+    rows, sections = rows_on_disk(spark, tmp_path, 1)
+    assert len(expected) > 500 and sections > 500
+    assert rows == expected == rows_on_disk(spark, tmp_path, 10**9)[0]
+
+
+def test_subfolders_patterns_and_compressed_files_are_read_in_full(spark, tmp_path):
+    def content(name):
+        return csv_text([["1", name]]).encode()
+
+    (tmp_path / "day=1" / "deep").mkdir(parents=True)
+    (tmp_path / "a.csv").write_bytes(content("plain"))
+    (tmp_path / "_notes").write_bytes(content("hidden"))
+    (tmp_path / "day=1" / "b.csv.gz").write_bytes(gzip.compress(content("gzip")))
+    (tmp_path / "day=1" / "deep" / "c.csv.bz2").write_bytes(bz2.compress(content("bzip2")))
+    locations = {1: str(tmp_path), 2: f"{tmp_path}/*/*.gz", 3: f"{tmp_path}/day=1"}
+    assert names_in(landing.read_batches(spark, locations)) == [
+        *[(1, "plain"), (1, "gzip"), (1, "bzip2")],
+        *[(2, "gzip"), (3, "gzip"), (3, "bzip2")],
+    ]
+    for nothing in ("absent.csv", "*.tsv", "_notes"):
+        with pytest.raises(FileNotFoundError):
+            landing.read_batches(spark, {1: f"{tmp_path}/{nothing}"})
+
+
+def test_a_batch_that_cannot_be_read_in_full_is_refused_with_a_reason(spark, tmp_path):
+    text = csv_text([PLAIN_RECORD.values()] * 200)
+    (tmp_path / "packed.csv").write_bytes(gzip.compress(text.encode()))
+    (tmp_path / "wide.csv").write_text(text + "," * 10)
+    locations = {1: f"{tmp_path}/packed.csv", 2: f"{tmp_path}/wide.csv"}
+    with landing.landed_sections(spark, locations, section_bytes=500) as sections:
+        skipped = ParsedFiles.stored(sections).skipped_batches().collect()
+    assert [(row.status, bool(row.reason)) for row in skipped] == [("unreadable", True)] * 2
+
+
+def test_an_archive_reads_back_every_character(spark, tmp_path):
+    # These texts are made up for the test.
+    texts = ["a\n\0b", "\0", 'Gap of 5" under door', '"', "ends\r", "a\r\nb\n", " NA", "NA", "\\"]
+    raw = raw_frame(spark, {1: [dict.fromkeys(FIELDS, text) for text in texts]})
+    locations = landing.land_batches(landing.with_stamp(raw), str(tmp_path))
+    archived = landing.read_archive(spark, list(locations.values()))
+    assert bag(archived.drop("stamp")) == bag(raw.select(*FIELDS))
 
 
 def test_a_location_is_a_file_or_a_folder_and_may_be_empty(spark, tmp_path):
@@ -60,7 +115,7 @@ def test_a_location_is_a_file_or_a_folder_and_may_be_empty(spark, tmp_path):
     (tmp_path / "one.csv").write_text(csv_text([], "\n") + '1,The 5" Pan,a\rb\n2,"x"\n')
     locations = {1: str(tmp_path / "one.csv"), 2: f"{tmp_path}/nothing/"}
     parsed = landing.read_batches(spark, locations)
-    assert parsed.skipped_batches().collect() == [(2, "empty")]
+    assert parsed.skipped_batches().collect() == [(2, "empty", None)]
     rows = parsed.raw_rows().select("row_id", "name", "borough")
     assert sorted(rows.collect()) == [(1, 'The 5" Pan', "a\rb"), (2, "x", None)]
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from platemark import workspace
+from platemark import files, workspace
 from platemark.sources.store import Store
 from tests.support import bag
 
@@ -61,6 +61,13 @@ def test_compaction_keeps_the_rows_and_frees_the_folders(spark, store):
     assert store.unused_folders() == sorted(scattered)
 
 
+def test_a_file_can_be_taken_out_of_a_folder(spark, store):
+    first, *others = sorted(store.replace("a", spark.range(3, numPartitions=3)).inputFiles())
+    change = store.begin()
+    change.unlist("a", [files.path_of(first)])
+    assert sorted(change.table("a").inputFiles()) == others
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     with workspace.scratch_scope(spark):
         (stored,) = workspace.side_by_side(spark, lambda: workspace.materialize(spark.range(5)))

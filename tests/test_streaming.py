@@ -2,15 +2,18 @@
 
 import random
 import shutil
+from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from platemark.schemas import TABLES
 from platemark.sources.store import Change
 from platemark.streaming import queries
 from platemark.warehouse.tables import load_log, working_copy
-from tests.support import assert_matches_sql
+from tests.support import NOON, PLAIN_RECORD, arrow_table, assert_matches_sql, csv_text, write_tables
 
 STREAMED_TABLES = {
     "stream_star_load": "landed_files",
@@ -55,3 +58,60 @@ def test_shuffled_arrivals_with_stops(spark, awkward_dir, store, tmp_path, monke
     if name == "stream_star_load":
         statuses = dict(load_log(store.current()).groupBy("status").count().collect())
         assert statuses == {"loaded": 6, "refused": 1, "empty": 3, "unreadable": 1}
+
+
+def visit_rows(table, visits):
+    """For each numbered visit, three critical records of its own restaurant and month."""
+    records = [
+        PLAIN_RECORD
+        | {"restaurant_id": str(no), "violation_description": text}
+        | {"inspection_date": date(2020 + no // 12 % 3, no % 12 + 1, 15)}
+        for no in visits
+        for text in "abc"
+    ]
+    if table == "landed_files":
+        return [(visits[0], 1, NOON, "key", csv_text(record.values() for record in records))]
+    if table == "fact_inspection":
+        return [record | {"inspection_id": 1, "location_id": 1, "score": 1} for record in records]
+    return [r | {"row_id": 1, "inspection_date": str(r["inspection_date"])} for r in records]
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("stream_star_load", "dim_restaurant"),
+        ("stream_clean_records", "clean_records"),
+        ("stream_restaurant_status", "restaurant_status"),
+        ("stream_critical_alerts", "critical_alerts"),
+    ],
+)
+def test_a_small_arrival_touches_a_small_part_of_the_history(
+    spark, store, tmp_path, monkeypatch, name, kept
+):
+    table = STREAMED_TABLES[name]
+    working_copy(spark, write_tables(tmp_path, {}), store.root)
+    arrivals = tmp_path / "arrivals" / f"{table}.parquet"
+    arrivals.mkdir(parents=True)
+
+    def arrive(file_name, visits):
+        pq.write_table(arrow_table(TABLES[table], visit_rows(table, visits)), arrivals / file_name)
+        getattr(queries, name)(spark, str(arrivals.parent), home=store.root)
+        return set(store.current().folders(kept))
+
+    history = arrive("history.parquet", range(100))
+    opened, read = set(), Change.table
+
+    def noting(change, wanted, *choice):
+        rows = read(change, wanted, *choice)
+        opened.update(rows.inputFiles() if wanted == kept else ())
+        return rows
+
+    monkeypatch.setattr(Change, "table", noting, raising=False)
+    extended = arrive("one.parquet", [100])
+    assert len(history) > 25 and len(extended - history) == 1 and len(history - extended) <= 1
+    assert 0 < len(opened) <= 2
+
+    if name in ("stream_clean_records", "stream_critical_alerts"):
+        on_disk = set(Path(store.root, kept).iterdir())
+        assert arrive("repeat.parquet", [100]) == extended
+        assert set(Path(store.root, kept).iterdir()) == on_disk

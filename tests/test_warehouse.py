@@ -1,17 +1,23 @@
 """Loads, replays, refusals, deletions, summaries and drafts."""
 
+from datetime import date
+from pathlib import Path
+
 import pytest
 
+from platemark import cli
 from platemark.cleaning.records import CleaningRules
+from platemark.functions.dates import FURTHER_SPELLINGS, MONTH_FIRST
 from platemark.quality import checks
 from platemark.schemas import REMOVAL_REQUEST
 from platemark.sources.tables import read_draft, read_star, read_table
-from platemark.warehouse import summary
+from platemark.warehouse import queries, summary
 from platemark.warehouse.drafts import publish_draft
 from platemark.warehouse.loading import QUARANTINE, Load, load_batches
+from platemark.warehouse.reading import select_facts
 from platemark.warehouse.removal import delete_with_facts
-from platemark.warehouse.tables import load_log, star_of, working_copy
-from tests.support import NOON, bag, fact_frame, frame, raw_frame, star_around
+from platemark.warehouse.tables import FACTS, RESTAURANTS, load_log, star_of, working_copy
+from tests.support import NOON, bag, fact_frame, frame, physical_plan, raw_frame, star_around
 
 
 def contents(store):
@@ -100,6 +106,83 @@ def test_the_key_check_names_every_broken_rule(spark, awkward_dir):
         checks.require_sound_keys(read_draft(spark, awkward_dir))
 
 
+@pytest.mark.parametrize("repeated", [-(2**63), -65, 63, 2**63 - 1])
+def test_the_key_check_finds_any_repeated_fact_id(spark, repeated):
+    facts = [{"inspection_id": key} for key in {*range(-200, 200), -(2**63), 2**63 - 1}]
+    highest = checks.require_sound_keys(star_around(spark, facts))
+    assert highest == {"location_id": 1, "inspection_id": 2**63 - 1}
+    with pytest.raises(checks.IntegrityError, match="rules: fact_key$"):
+        checks.require_sound_keys(star_around(spark, [*facts, {"inspection_id": repeated}]))
+
+
+def test_merged_restaurants_are_stored_without_their_action(spark, small_dir, store):
+    queries.upsert_restaurants(spark, small_dir, store.root)
+    assert "action" not in store.current().table(RESTAURANTS).columns
+
+
+def yearly_rows(*years):
+    return [{"restaurant_id": str(year), "inspection_date": f"{year}-06-01"} for year in years]
+
+
+def test_reading_or_replaying_one_year_opens_no_other_years_files(spark, store):
+    for batch_id in (1, 2):
+        load_batches(store, raw_frame(spark, {batch_id: yearly_rows(2020, 2021, 2022)}))
+    # The other years' files are corrupted for the test, so that opening one would fail.
+    others = list(Path(store.root).glob(f"{FACTS}/*/part=202[02]/*.parquet"))
+    for path in others:
+        path.write_bytes(b"not parquet")
+    assert len(others) == 4 and select_facts(store.current(), "year", 2021).count() == 2
+    replay = raw_frame(spark, {3: yearly_rows(2021)})
+    assert load_batches(store, replay, only_unseen=True).facts.isEmpty()
+
+
+def test_a_deletion_keeps_the_files_without_a_deleted_fact(spark, store):
+    load_batches(store, raw_frame(spark, {1: [*yearly_rows(2020, 2021, 2023), {}]}))
+    load_batches(store, raw_frame(spark, {2: yearly_rows(2023)}))
+    before = set(star_of(store.current()).facts.inputFiles())
+    delete_with_facts(store, frame(spark, REMOVAL_REQUEST, [(1, NOON, "1", None)]))
+    state = store.current()
+    after = set(star_of(state).facts.inputFiles())
+    assert len(before - after) == len(after - before) == 1 and len(before) == 4
+    assert select_facts(state, "year", 2023).count() == 2 and len(state.folders(FACTS, [2020])) == 1
+    for by, pushed in (("restaurant", "restaurant_id,1"), ("location", "location_id,1")):
+        plan = physical_plan(select_facts(state, by, "1" if by == "restaurant" else 1))
+        assert plan.count(f"EqualTo({pushed})") == 2
+
+
+def test_a_replay_loads_the_rows_that_further_spellings_recover_once(spark, store):
+    recovered = {
+        "2023/03/01": date(2023, 3, 1),
+        "2023-03-02 23:59:59": date(2023, 3, 2),
+        "20240229": date(2024, 2, 29),
+        "MARCH 14, 2023": date(2023, 3, 14),
+        "5 may 2023": date(2023, 5, 5),
+    }
+    hopeless = ["20230229", "20231301", "2023-03-02 24:00:00", " 5 Mar 2023", "June 31, 2023", None]
+    rows = [{"inspection_date": text, "name": "old name"} for text in (*recovered, *hopeless)]
+    rows += [{"inspection_date": "20230303", "restaurant_id": key} for key in ("2", None)]
+    load = Load(store.begin())
+    load.add_good_rows(raw_frame(spark, {1: [{}, *rows]}))
+    load.publish()
+
+    replay = Load(store.begin(), CleaningRules(date_spellings=MONTH_FIRST + FURTHER_SPELLINGS))
+    found = sorted(replay.add_quarantined_rows().collect())
+    replay.publish()
+    assert [row[2:5] for row in found] == [
+        *((text, day, "loaded") for text, day in recovered.items()),
+        *((text, None, "bad_date") for text in hopeless),
+        *(("20230303", date(2023, 3, 3), outcome) for outcome in ("loaded", "missing_id")),
+    ]
+    restaurants, _, facts = loaded = contents(store)
+    assert restaurants == [("1", "Inn", "Grill"), ("2", "Inn", "Grill")]
+    assert [row.inspection_id for row in found if row.inspection_id] == [f[0] for f in facts[1:]]
+
+    assert cli.main(["replay", "--more-dates", f"--warehouse={store.root}"]) == 0
+    assert contents(store) == loaded
+    held = store.current().table(QUARANTINE).select("outcome")
+    assert bag(held) == {("bad_date",): 6, ("missing_id",): 1}
+
+
 def test_quarantine_keeps_the_raw_fields_of_bad_rows(spark, store):
     rows = [
         {"name": "bad", "inspection_date": "N/A"},

@@ -38,7 +38,7 @@ def drifting_texts(seed):
     texts = []
     for size in (3, 8, 20, 45, 90, 140):
         family = [[f"w{draw.randrange(40)}" for _ in range(size)]]
-        for _ in range(35):
+        for _ in range(55):
             words = list(draw.choice(family))
             for _ in range(draw.randrange(4)):
                 at = draw.randrange(len(words) + 1)

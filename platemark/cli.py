@@ -23,6 +23,7 @@ from platemark.warehouse import relational
 from platemark.warehouse.loading import Load
 from platemark.warehouse.removal import delete_with_facts
 from platemark.warehouse.tables import compact, star_of
+from platemark.workspace import job_session
 
 
 def _run(spark: SparkSession, args: Namespace) -> int:
@@ -225,5 +226,4 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("platemark").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"platemark {args.command}")
-    return args.action(SparkSession.getActiveSession() or builder.getOrCreate(), args) or 0
+    return args.action(job_session(args.command), args) or 0

@@ -72,7 +72,7 @@ def _links(texts: DataFrame) -> DataFrame:
     shares = materialize(
         texts.groupBy("wording", "words")
         .agg(F.sum("citations").alias("citations"))
-        .withColumns({"share": F.sqrt("citations") / F.greatest(F.size("words"), F.lit(1))})
+        .withColumn("share", F.try_divide(F.sqrt("citations"), F.size("words")))
         .select("wording", "citations", "share", F.explode("words").alias("word"))
     )
     degree = F.col("degree")
@@ -114,10 +114,9 @@ def _themed(links: DataFrame, themes: int | None, seed: int) -> DataFrame:
 def _leading_subspace(
     links: DataFrame, width: int, seed: int
 ) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Subspace iteration: a ``vector`` for each wording, the spectrum, and the axes that give it."""
-    draws = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda n: F.hash("word", n, F.lit(seed)))
-    start = links.select("word").distinct().withColumn("vector", draws.cast("array<double>"))
-    of_words = materialize(start)
+    """Subspace iteration: a ``vector`` for each wording, the spectrum, and the axes it lies on."""
+    draws = F.expr(f"transform(sequence(1, {width}), n -> double(hash(word, n, {seed})))")
+    of_words = materialize(links.select("word").distinct().withColumn("vector", draws))
     for _ in range(_STEPS):
         of_wordings = _spread(links, of_words, "word", "wording", width)
         of_words = _spread(links, of_wordings, "wording", "word", width)
@@ -132,7 +131,9 @@ def _leading_subspace(
     return of_wordings, spectrum[::-1], axes[:, ::-1]
 
 
-def _spread(links: DataFrame, vectors: DataFrame, source: str, target: str, width: int) -> DataFrame:
+def _spread(
+    links: DataFrame, vectors: DataFrame, source: str, target: str, width: int
+) -> DataFrame:
     """For each node on the ``target`` side, the weighted sum of its neighbours' vectors."""
     sums = ", ".join(f"sum(strength * vector[{at}])" for at in range(width))
     reached = lookup(links, vectors, [source], spread_by=target)

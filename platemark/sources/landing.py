@@ -73,7 +73,7 @@ def land_batches(records: DataFrame, lake: str, prefix: str = BATCH_PREFIX) -> d
 
 
 def read_archive(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """The ``stamp`` and untouched fields of batches that ``land_batches`` wrote; blanks are null."""
+    """The ``stamp`` and untouched fields of batches that ``land_batches`` wrote; blank is null."""
     batches = dict(enumerate(locations))
     with landed_sections(spark, batches) as sections:
         parsed = ParsedFiles(materialize(split_files(sections, keep_tokens=True)))

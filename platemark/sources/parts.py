@@ -19,7 +19,7 @@ def clustered(rows: DataFrame, by: Sequence[str], unique_key: str) -> DataFrame:
 
 
 class Layout(NamedTuple):
-    """``part`` is SQL for the number of a row's part; ``order`` ends in a key and sorts the part."""
+    """``part`` is SQL for the number of a row's part; ``order`` sorts it, and ends in a key."""
 
     part: str
     order: tuple[str, ...]

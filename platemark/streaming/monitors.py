@@ -64,8 +64,8 @@ def cuisine_risk(facts: DataFrame, restaurants: DataFrame, locations: DataFrame)
 def restaurant_status(facts: DataFrame, buckets: int = 32) -> StreamJob:
     """Keep ``restaurant_status``: each restaurant's latest visit, and its number of facts.
 
-    A fact is treated as the status of a restaurant with that one fact. Statuses merge in any
-    order, so late facts need no special care. The table starts out in ``buckets``, and a micro-batch
+    A fact is treated as the status of a restaurant with that one fact. Statuses merge in any order,
+    so late facts need no special care. The table starts out in ``buckets``, and a micro-batch
     rewrites only those that it hits.
     """
     statuses = facts.select(

@@ -1,4 +1,4 @@
-"""Selective reads from a live warehouse, which open as little of its facts as their layout allows."""
+"""Selective reads from a live warehouse, which open as few facts as their layout allows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ def select_facts(version: Version, by: str, value: int | str | None) -> DataFram
     """The facts, with their dimensions, that have this value; None selects those that have none.
 
     A year opens only its own folders. A location skips by the value ranges of files and pages, and
-    a restaurant by their Bloom filters. A borough or category narrows its dimension before the join.
+    a restaurant by their Bloom filters. A borough or category narrows its dimension before the
+    join.
     """
     star = star_of(version, years=[value] if by == "year" else None)
     compared = F.expr(SELECTORS[by])

@@ -18,8 +18,8 @@ WITH gone_restaurants AS (
     LEFT JOIN merged_restaurants USING (restaurant_id)
 ), selectable AS (
     SELECT *, unnest(['year', 'restaurant', 'location', 'borough', 'category']) AS read_by,
-           unnest([year(inspection_date)::TEXT, restaurant_id, location_id::TEXT, borough, category])
-               AS compared
+           unnest([year(inspection_date)::TEXT, restaurant_id, location_id::TEXT, borough,
+                   category]) AS compared
     FROM remaining
 ), wanted AS (
     SELECT read_by AS way, compared AS value FROM selectable

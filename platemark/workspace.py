@@ -10,19 +10,40 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from platemark.files import TransientFolder
 
 log = logging.getLogger(__name__)
 
+# What a job's own session starts with, unless spark-submit or the cluster says otherwise. Jobs read
+# many small files, run many short plans, and build those from many column expressions.
+SESSION_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 _FINDINGS_SHOWN = 5
 
 _application_scratch: dict[tuple[str, str], str] = {}
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
 
+def job_session(name: str) -> SparkSession:
+    """The active session, or else a new one with the ``SESSION_DEFAULTS``."""
+    if active := SparkSession.getActiveSession():
+        return active
+    # Submitted settings become visible only once the JVM runs.
+    SparkContext._ensure_initialized()
+    settings = SparkConf().setAppName(f"platemark {name}")
+    for key, value in SESSION_DEFAULTS.items():
+        settings.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=settings).getOrCreate()
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where every task sees this machine's disk."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

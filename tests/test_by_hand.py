@@ -37,7 +37,7 @@ def result(spark, tmp_path):
         ]
         usual = {
             "raw_inspections": [row | {"row_id": no} for no, row in enumerate(raw, start=1)],
-            "fact_inspection": [{"inspection_id": no} | row for no, row in enumerate(facts, start=1)],
+            "fact_inspection": [{"inspection_id": no} | row for no, row in enumerate(facts, 1)],
             "dim_restaurant": [("a", "Inn", "Grill"), ("b", "Inn", None), ("c", "Idle", "Tea")],
             "dim_location": [(1, "North", "10001")],
         }
@@ -118,10 +118,11 @@ def test_score_cube(result):
     facts = [fact("a", 0, score=1, **CRITICAL), *[fact("a", 0, score=0)] * 7]
     facts += [fact("b", 0), fact("unknown", 0, score=99)]
     by_category = [(0, "Grill", 8, 1, 1, 0.13), (0, None, 1, 0, 1, None), (2, None, 9, 1, 2, 0.13)]
+    by_others = [(0, "North", 2023), (1, "North", None), (4, None, 2023), (5, None, None)]
     assert result("score_cube", facts) == bag(
         (level + more, borough, category, year, *measures)
         for level, category, *measures in by_category
-        for more, borough, year in [(0, "North", 2023), (1, "North", None), (4, None, 2023), (5, None, None)]
+        for more, borough, year in by_others
     )
 
 
@@ -180,11 +181,14 @@ def test_restaurant_history(result):
 def test_restaurant_best_record(result):
     unknown = {"category": "General", "zipcode": ""}
     batches = {
-        1: [{"name": "Able", "borough": "West"} | unknown, {"name": "", "borough": "East"} | unknown],
+        1: [{"borough": "West"} | unknown, {"name": "", "borough": "East"} | unknown],
         2: [{"name": "Zest", "borough": "NA", "zipcode": ""}, {"restaurant_id": "2"}],
     }
     assert result("restaurant_best_record", batches=batches) == bag(
-        [("1", "Zest", "Grill", "East", None, 3, True), ("2", "Inn", "Grill", "North", "10001", 1, False)]
+        [
+            ("1", "Zest", "Grill", "East", None, 3, True),
+            ("2", "Inn", "Grill", "North", "10001", 1, False),
+        ]
     )
 
 
@@ -258,7 +262,8 @@ def test_doubled_facts(result):
 
 
 def test_infer_unknown_boroughs(result):
-    locations = [(1, "West", "1"), (2, "East", "1"), (3, "Nan", "1"), (4, "0", "2"), (5, "0", "00000")]
+    locations = [(1, "West", "1"), (2, "East", "1"), (3, "Nan", "1")]
+    locations += [(4, "0", "2"), (5, "0", "00000")]
     facts = [fact("a", 0, location_id=key) for key in (1, 2, 3, 3, 3, 5)]
     assert result("infer_unknown_boroughs", facts, dim_location=locations) == bag(
         [(3, "Nan", "1", 3, "East", 0.5), (4, "0", "2", 0, None, None)]

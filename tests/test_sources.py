@@ -65,7 +65,8 @@ def test_even_broken_quoting_reads_alike_at_any_size(spark, tmp_path):
     content = "\n\r\n" + "".join(random.Random(6).choices(bits, k=6000)) + '\n"never\nclosed\n'
     (tmp_path / "broken.csv").write_bytes(content.encode())
     in_a_column = frame(spark, "batch_id bigint, file_id bigint, content string", [(3, 1, content)])
-    expected = [list(row[2:]) for row in sorted(ParsedFiles.stored(in_a_column).raw_rows().collect())]
+    whole = ParsedFiles.stored(in_a_column).raw_rows()
+    expected = [list(row[2:]) for row in sorted(whole.collect())]
     rows, sections = rows_on_disk(spark, tmp_path, 1)
     assert len(expected) > 500 and sections > 500
     assert rows == expected == rows_on_disk(spark, tmp_path, 10**9)[0]

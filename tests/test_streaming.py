@@ -13,7 +13,14 @@ from platemark.schemas import TABLES
 from platemark.sources.store import Change
 from platemark.streaming import queries
 from platemark.warehouse.tables import load_log, working_copy
-from tests.support import NOON, PLAIN_RECORD, arrow_table, assert_matches_sql, csv_text, write_tables
+from tests.support import (
+    NOON,
+    PLAIN_RECORD,
+    arrow_table,
+    assert_matches_sql,
+    csv_text,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "stream_star_load": "landed_files",

@@ -1,8 +1,8 @@
 """A weighted finite-state grammar of abuse, composed of five small transducers.
 
-Each reads word classes, writes word classes, and multiplies the word's weight by a factor. The first
-two recognise abuse; the others strengthen or weaken it by whom it addresses, whether it is denied,
-and whether it is only reported.
+Each reads word classes, writes word classes, and multiplies the word's weight by a factor. The
+first two recognise abuse; the others strengthen or weaken it by whom it addresses, whether it is
+denied, and whether it is only reported.
 """
 
 from collections.abc import Callable, Hashable

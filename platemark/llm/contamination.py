@@ -1,10 +1,10 @@
 """Finding benchmark items inside documents by size-partitioned MinHash containment search.
 
-A short item and a long document have almost no Jaccard similarity, so signatures of one fixed length
-would never agree. Instead, items are partitioned by size, and each partition has its own length of
-MinHash sketch: the item's lowest shingle hashes. A document offers its hashes up to the highest in
-any partition that it is long enough to contain. The share of a sketch that they hit estimates the
-containment, and the pairs that hit enough are verified on all shingles.
+A short item and a long document have almost no Jaccard similarity, so signatures of one fixed
+length would never agree. Instead, items are partitioned by size, and each partition has its own
+length of MinHash sketch: the item's lowest shingle hashes. A document offers its hashes up to the
+highest in any partition that it is long enough to contain. The share of a sketch that they hit
+estimates the containment, and the pairs that hit enough are verified on all shingles.
 
 A sketch is longer than the number of shingles that a match may lack, so no match is missed.
 """
@@ -60,8 +60,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80
 ) -> DataFrame:
     """The rows that contain no benchmark item, unchanged; see ``find_contamination``."""
-    keys = broadcast_if_few(stored(_matches(docs, benchmark, width, percent).select("key").distinct()))
-    return unboxed(boxed(docs, key=document_key()).join(keys, "key", "left_anti"))
+    keys = stored(_matches(docs, benchmark, width, percent).select("key").distinct())
+    return unboxed(boxed(docs, key=document_key()).join(broadcast_if_few(keys), "key", "left_anti"))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, width: int, percent: int) -> DataFrame:

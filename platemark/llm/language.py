@@ -116,9 +116,9 @@ def learn_languages(
 ) -> LanguageSamples:
     """Build an automaton for each non-null ``lang`` of the documents that has text with a letter.
 
-    About ``rows_per_language`` documents of each language are drawn by a hash. Their distinct lines,
-    in hash order, make a sample of at most ``sample_bytes``. The model takes about 30 bytes per
-    byte of sample; more than ``max_languages`` labels raise ``ValueError``.
+    About ``rows_per_language`` documents of each language are drawn by a hash. Their distinct
+    lines, in hash order, make a sample of at most ``sample_bytes``. The model takes about 30 bytes
+    per byte of sample; more than ``max_languages`` labels raise ``ValueError``.
     """
     usable = labelled.select("doc_id", "text", "lang").where(
         F.isnotnull("lang") & F.col("text").rlike(_LETTER)

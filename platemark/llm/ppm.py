@@ -1,9 +1,9 @@
 """Scoring texts by prediction by partial matching (Cleary and Witten, 1984; Moffat, 1990).
 
 A byte is predicted by the longest context in which it was seen. Each longer context first costs an
-escape, whose weight is the number of different bytes seen there (method C), and those bytes are then
-excluded from the shorter ones. A shorter context counts a byte once for each longer context that
-has it (update exclusion).
+escape, whose weight is the number of different bytes seen there (method C), and those bytes are
+then excluded from the shorter ones. A shorter context counts a byte once for each longer context
+that has it (update exclusion).
 
 The context trie is a table of *grams*: integers whose lowest byte is the predicted one, and whose
 higher bytes lead from the root to its context. Only the top of the trie, at most 256 * 257 counts,
@@ -53,7 +53,7 @@ def learn_language_model(docs: DataFrame, order: int = 4) -> LanguageModel:
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, broadcast_units: int = 2**19) -> DataFrame:
-    """Replace ``text`` by its ``score``, the model's log10 probability of it, and a unigram baseline.
+    """Replace ``text`` by its log10 probability, as ``score``, and by a unigram baseline.
 
     ``n_bytes`` counts what the model reads, and ``bits_per_byte`` is its mean code length.
     ``base_score`` sums ``log10((c + 0.5) / (N + 0.5 * (V + 1)))`` over the ``n_tokens`` tokens, of
@@ -110,7 +110,7 @@ def _top_of_trie(grams: DataFrame) -> list[Level]:
 
 
 def _price_grams(asked: DataFrame, model: LanguageModel, top: list[Level]) -> DataFrame:
-    """The log10 probability, as ``price``, of the last byte of each asked ``unit`` given the rest."""
+    """As ``price``, the log10 probability of each asked ``unit``'s last byte given the rest."""
     order = model.order
 
     def price_branch(rows: pa.Table) -> pa.Table:

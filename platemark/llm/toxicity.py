@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platemark.llm.abuse_grammar import CLASS_WORDS, HARM, INSULT, OTHER, PAUSE, TRANSDUCERS, compose
+from platemark.llm.abuse_grammar import (
+    CLASS_WORDS,
+    HARM,
+    INSULT,
+    OTHER,
+    PAUSE,
+    TRANSDUCERS,
+    compose,
+)
 from platemark.llm.batches import text_function
 from platemark.llm.rows import boxed, stored, unboxed
 
@@ -53,7 +61,7 @@ _FULL_WEIGHT_RATIO = 64
 _LEAST_NEW_HITS = 2
 
 # Log odds as a constant plus multiples of log(1 + evidence) and log(1 + characters), before any
-# label is seen: one stray insult passes, while an aimed insult or a threat in a short text does not.
+# label is seen. A stray insult passes; an aimed insult or a threat in a short text does not.
 _PRIOR = (-3.5, 5.0, -0.3)
 _PRIOR_STRENGTH = np.array([0.02, 0.1, 0.5])
 
@@ -75,8 +83,8 @@ class ToxicityModel:
         for owner, sentence in zip(owners, by_text.flatten().filter(may_match).to_pylist()):
             found[owner] += self._clauses(sentence)
         return [
-            (sum(weight for weight, _ in clauses), len(clauses), max(clauses)[1] if clauses else None)
-            for clauses in found
+            (sum(weight for weight, _ in own), len(own), max(own)[1] if own else None)
+            for own in found
         ]
 
     @cached_property
@@ -240,7 +248,7 @@ def _needed_stems(examples: DataFrame, telling: dict[str, float]) -> dict[str, f
 
 
 def _calibrate(examples: np.ndarray) -> tuple[float, float, float]:
-    """Logistic regression, drawn towards the prior, by Newton steps that are halved until they help."""
+    """Logistic regression, drawn to the prior, by Newton steps that are halved until they help."""
     features = np.column_stack([np.ones(len(examples)), examples[:, :-1]])
     labels = examples[:, -1]
 

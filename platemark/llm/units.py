@@ -27,8 +27,8 @@ _PENDING_COUNTS = 2_000_000
 class Tariff(NamedTuple):
     """How to split a text into at least one unit, and how to price units.
 
-    ``counts`` has each known ``unit`` with its ``count``. ``price`` takes a table of distinct units,
-    and returns those that have a ``price`` with it.
+    ``counts`` has each known ``unit`` with its ``count``. ``price`` takes a table of distinct
+    units, and returns those that have a ``price`` with it.
     """
 
     split: Splitter
@@ -104,7 +104,9 @@ def _commonest(tariff: Tariff, most: int) -> tuple[pd.Index, np.ndarray]:
     return pd.Index(priced["unit"].to_numpy()), np.append(priced["price"].to_numpy(), 0.0)
 
 
-def _add_up(texts: list[bytes], split: Splitter, known: pd.Index, prices: np.ndarray) -> list[tuple]:
+def _add_up(
+    texts: list[bytes], split: Splitter, known: pd.Index, prices: np.ndarray
+) -> list[tuple]:
     """The sums over each text's ``known`` units, and its other units."""
     by_text = [split(text) for text in texts]
     places = known.get_indexer(np.concatenate(by_text))

@@ -23,7 +23,9 @@ def test_a_conversation_by_hand(spark):
     rows = [(1, 1, "assistant", "a </turn> b \\n"), (1, 0, "user", "Hi")]
     formatted = format_chats(turns(spark, rows))
     (chat,) = formatted.collect()
-    assert chat.text == "<turn>user</role>Hi</turn>\n<turn>assistant</role>a <\\/turn> b \\n</turn>\n"
+    assert chat.text == (
+        "<turn>user</role>Hi</turn>\n<turn>assistant</role>a <\\/turn> b \\n</turn>\n"
+    )
     assert [segment.text for segment in chat.segments if segment.loss] == ["a <\\/turn> b \\n"]
     assert (chat.status, chat.n_turns, chat.n_parts) == (COMPLETE, 2, 1)
     assert not re.search("Python|Arrow|Pandas", physical_plan(formatted))
@@ -50,7 +52,9 @@ def test_any_role_and_text_read_back_unchanged(spark, template):
 def test_the_automaton_accepts_what_its_pattern_does(spark, turns_per_part):
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
     orders = ["".join(order) for size in range(1, 6) for order in product(roles, repeat=size)]
-    rows = [(key, no, roles[r], "x") for key, order in enumerate(orders) for no, r in enumerate(order)]
+    rows = [
+        (key, no, roles[r], "x") for key, order in enumerate(orders) for no, r in enumerate(order)
+    ]
 
     def status(order):
         if re.fullmatch("s?(ua(t+a)*)+", order):
@@ -87,7 +91,8 @@ def test_odd_turns(spark):
 
 
 def test_a_template_can_train_on_the_end_of_a_turn(spark):
-    (chat,) = format_chats(turns(spark, [(1, 0, "user", "q"), (1, 1, "bot", "r")]), HASHES).collect()
+    rows = [(1, 0, "user", "q"), (1, 1, "bot", "r")]
+    (chat,) = format_chats(turns(spark, rows), HASHES).collect()
     assert [segment.text for segment in chat.segments if segment.loss] == ["r", "##$"]
 
 

@@ -82,7 +82,7 @@ def test_odd_rows(spark):
 
 def test_quoted_items_are_found_in_supplied_documents(spark, medium_dir):
     tests = [" ".join(row["text"].split()) for row in supplied(medium_dir, "benchmark")]
-    texts = {row["doc_id"]: " ".join(row["text"].split()) for row in supplied(medium_dir, "documents")}
+    texts = {r["doc_id"]: " ".join(r["text"].split()) for r in supplied(medium_dir, "documents")}
     quoting = {key for key, text in texts.items() if any(test in text for test in tests)}
     found = queries.benchmark_contamination(spark, medium_dir).where("contaminated")
     flagged = {row.doc_id for row in found.collect()}

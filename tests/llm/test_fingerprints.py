@@ -30,7 +30,7 @@ def test_spans_and_extensions_equal_those_of_the_texts(spark):
 
 def test_likeness_is_the_common_start_and_end(spark):
     # A Thue-Morse text and its complement collide under any polynomial hash modulo 2**64.
-    morse, complement = ("".join(pair[n.bit_count() % 2] for n in range(4096)) for pair in ("ab", "ba"))
+    morse = "".join("aA"[number.bit_count() % 2] for number in range(4096))
     long = "long text " * 200_000
     expected = {
         ("abcdef", "abcdXY"): (4, 0, 4 / 6),
@@ -39,7 +39,7 @@ def test_likeness_is_the_common_start_and_end(spark):
         ("same", "same"): (4, 0, 1.0),
         (None, ""): (0, 0, 1.0),
         ("\0", None): (0, 0, 0.0),
-        (morse, complement): (0, 0, 0.0),
+        (morse, morse.swapcase()): (0, 0, 0.0),
         (long + "!", long + "?"): (len(long), 0, len(long) / (len(long) + 1)),
     }
     pairs = frame(spark, "a string, b string", list(expected))

@@ -100,8 +100,8 @@ def test_thresholds_and_odd_rows(spark):
 
 def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     draw, original = random.Random(3), prose(200).split()
-    edits = [draw.randrange(200) for _ in range(1500)]
-    texts = [" ".join([*original[:at], f"e{no}", *original[at + 1 :]]) for no, at in enumerate(edits)]
+    edits = enumerate(draw.randrange(200) for _ in range(1500))
+    texts = [" ".join([*original[:at], f"e{no}", *original[at + 1 :]]) for no, at in edits]
     compared, verify = [], JaccardJoin._verify
 
     def counting(join, pairs):

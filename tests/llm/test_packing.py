@@ -60,9 +60,9 @@ def gapless_fills(places):
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 30)))
 def test_the_plan_fills_sequences_as_placing_each_piece_does(histogram):
     places = [
-        (s.first_sequence + nth // s.per_sequence, s.first_offset + nth % s.per_sequence * s.length, s.length)
-        for s in plan_slots(histogram, 24)
-        for nth in range(s.end_rank - s.first_rank)
+        (sequence + nth // each, offset + nth % each * length, length)
+        for length, first_rank, end_rank, sequence, each, offset in plan_slots(histogram, 24)
+        for nth in range(end_rank - first_rank)
     ]
     assert Counter(length for *_, length in places) == histogram
     assert gapless_fills(places) == best_fit_decreasing(Counter(histogram).elements(), 24)
@@ -77,9 +77,12 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
 def test_pieces_hold_the_tokenizers_ids(spark, name):
     # These texts are made up to put unusual characters next to each other.
     draw = random.Random(7)
-    bits = [*"aZÉßÿ×İΣ中😀19'.,!<|@& \n\t\x1c\x85\xa0\u0301\u030c", "J", "'s", "Word", "<|endoftext|>"]
+    bits = [*"aZÉßÿ×İΣ中😀19'.,!<|@& \n\t\x1c\x85\xa0\u0301\u030c"]
+    bits += ["J", "'s", "Word", "<|endoftext|>"]
     noise = ["".join(draw.choices(bits, k=30)) for _ in range(400)]
-    texts = [*enumerate([*noise, None, "", "a " * 15, "a " * 16, "long " * 50_000]), (None, "x"), (0, noise[0])]
+    latin = " ".join(f"{chr(code)} a{chr(code)}" for code in range(33, 256))
+    odd = [None, "", latin, "a " * 15, "a " * 16, "long " * 50_000]
+    texts = [*enumerate(noise + odd), (None, "x"), (0, noise[0])]
     docs = with_clashing_columns(documents(spark, texts), "pieces")
     found = tokenize_pieces(docs, vocabulary(name), max_length=16)
     assert bag(found) == bag(pieces_of(texts, name, 16))

@@ -1,11 +1,9 @@
 """The stages in turn, and every job on empty tables. All documents are made up for the tests."""
 
-import inspect
-
 import pytest
 
 import corpus_pipeline
-from platemark.llm import queries
+from platemark.llm.__main__ import JOBS, main
 from platemark.llm.rows import stored
 from platemark.llm.tables import read_text_table
 from tests.llm.support import (
@@ -15,8 +13,6 @@ from tests.llm.support import (
     write_text_tables,
 )
 
-JOBS = [job for _, job in inspect.getmembers(queries) if inspect.getmodule(job) is queries]
-
 
 def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     passage, question = prose(60, stem="p"), prose(20, stem="q")
@@ -62,6 +58,12 @@ def test_most_supplied_documents_reach_a_sequence(spark, small_dir):
     assert max(piece.offset + piece.length for piece in pieces) == 2048
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["page_verdicts", small_dir, f"{tmp_path}/out"])
+    pages = read_text_table(spark, small_dir, "pages")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == pages.count()
+
+
+@pytest.mark.parametrize("job", [*JOBS.values(), corpus_pipeline.run], ids=[*JOBS, "pipeline"])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_text_tables(tmp_path)).collect() == []

@@ -90,7 +90,8 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(spark):
 def test_odd_rows_under_a_model_that_saw_nothing(spark):
     docs = with_clashing_columns(documents(spark, [(None, "A b"), (None, "A b")]), "score", "sums")
     found = score_texts(docs, learn_language_model(docs.limit(0))).collect()
-    assert [scores_in(row) for row in found] == [pytest.approx((3, 0, 0, 0, -4 * math.log10(256)))] * 2
+    expected = pytest.approx((3, 0, 0, 0, -4 * math.log10(256)))
+    assert [scores_in(row) for row in found] == [expected] * 2
     assert found[0].bits_per_byte == pytest.approx(8)
     assert_clashing_columns_kept(found)
 

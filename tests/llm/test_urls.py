@@ -23,7 +23,7 @@ def canonical(target):
 def test_hosts_paths_and_the_longest_rule(spark):
     expected = {
         "http://A.Example.COM/en/x?y#z": ("a.example.com", "/en/x", "example.com/en/", BLOCK),
-        "https://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", ALLOW),
+        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", ALLOW),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),
         "http://myexample.com/en/": ("myexample.com", "/en/", "com/", ALLOW),
         "http://example.com?to=/en/": ("example.com", "", None, ALLOW),
@@ -46,7 +46,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 def test_links_resolve_as_in_a_browser(spark):
     bases = ["https://a.test/x/y/page?q=1", "http://a.test", "http://a.test/x/"]
-    hrefs = ["z", "./z?k=v", "../z", "../../../z", "..", "/top", "//b.test/z", "?p=2", "http://c.test"]
+    hrefs = ["z", "./z?k=v", "../z", "../../../z", "..", "/top", "?p=2"]
+    hrefs += ["//b.test/z", "http://c.test"]
     cases = list(product(bases, hrefs))
     found = page_links(pages(spark, [(base, canonical(href)) for base, href in cases]))
     assert bag(found) == bag((base, urljoin(base, href)) for base, href in cases)
@@ -80,7 +81,8 @@ def test_a_block_reaches_every_alias_that_is_not_allowed_explicitly(spark):
         (None, canonical(bad)): (ALLOW, None),
     }
     rules = url_rules(spark, [(BLOCK, "bad.test/"), (ALLOW, "good.test/")])
-    redirects = frame(spark, "url string, target string", [("http://hop.test/12", bad), (bad, None)])
+    moved = [("http://hop.test/12", bad), (bad, None)]
+    redirects = frame(spark, "url string, target string", moved)
     found = with_url_verdict(pages(spark, [*chain, *crowd, *others]), rules, redirects)
     expected = dict.fromkeys(chain + crowd, (BLOCK, bad)) | others
     assert bag(found.select("url", "verdict", "blocked_alias")) == bag(

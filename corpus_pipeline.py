@@ -5,17 +5,20 @@ last return rows with the columns that they were given. Null and empty texts pas
 are packed as one end token each, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platemark.llm.contamination import drop_contaminated
 from platemark.llm.jaccard import drop_near_duplicates
-from platemark.llm.packing import pack_pieces
+from platemark.llm.packing import assemble_sequences, pack_pieces
 from platemark.llm.repeated_lines import remove_repeated_lines
 from platemark.llm.rows import boxed, stored, unboxed
 from platemark.llm.tables import read_text_table
 from platemark.llm.tokens import tokenize_pieces
 from platemark.llm.toxicity import drop_toxic, learn_toxicity
+from platemark.workspace import job_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +27,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines and update ``n_chars``; a document that loses all lines goes."""
+    """Delete repeated runs of lines and update ``n_chars``; a document that loses all goes."""
     edited = remove_repeated_lines(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     is_changed = F.col("removed_lines") > 0
     return unboxed(
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = stored(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("out", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(job_session("corpus pipeline"), args.data)).write.parquet(args.out)

@@ -40,7 +40,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
     runs = _repeated_runs(rows, min_lines, min_bytes)
     cut = text_function(lambda texts, runs: list(map(_cut, texts, runs)), _EDIT)
     has_runs = F.isnotnull("runs")
-    edited = rows.join(runs, "key", "left").select(
+    # The runs grow with the corpus, so they are never broadcast; hashing spares sorting the texts.
+    edited = rows.join(runs.hint("shuffle_hash"), "key", "left").select(
         "row", cut(F.when(has_runs, F.col("row.text")), "runs").alias("edit")
     )
     return unboxed(

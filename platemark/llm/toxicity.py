@@ -1,7 +1,7 @@
 """Toxicity scores from the clauses that a weighted finite-state grammar matches.
 
-Labels teach two things: the stems of insults that the built-in list lacks, in any language, and how
-much matched abuse makes a text of a given length toxic.
+Labels teach the stems of insults that the built-in list lacks, in any language; which listed words
+are harmless in this corpus; and how much matched abuse makes a text of a given length toxic.
 """
 
 import math
@@ -68,9 +68,10 @@ _PRIOR_STRENGTH = np.array([0.02, 0.1, 0.5])
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights of learned insult stems, and the coefficients that turn evidence into a score."""
+    """Learned ``stems`` by weight, listed words found ``harmless``, and how evidence is scored."""
 
     stems: Mapping[str, float] = field(default_factory=dict)
+    harmless: frozenset[str] = frozenset()
     coefficients: tuple[float, float, float] = _PRIOR
 
     def weigh(self, texts: list[bytes]) -> list[tuple[float, int, str | None]]:
@@ -99,7 +100,8 @@ class ToxicityModel:
     def _classify(self, word: str) -> tuple[str, float]:
         if word in _CLASS_OF:
             return _CLASS_OF[word], 1.0
-        weight = max([_INSULTS.get(word, 0), *(self.stems.get(stem, 0) for stem in _stems(word))])
+        listed = 0 if word in self.harmless else _INSULTS.get(word, 0)
+        weight = max([listed, *(self.stems.get(stem, 0) for stem in _stems(word))])
         return (INSULT, weight) if weight else (OTHER, 1.0)
 
     def _clauses(self, sentence: str) -> Iterator[tuple[float, str]]:
@@ -166,7 +168,9 @@ def learn_toxicity(
     )
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
-    model = ToxicityModel(_needed_stems(examples, _telling_stems(examples, max_stems)))
+    statistics = _stem_statistics(examples)
+    stems = _needed_stems(examples, _telling_stems(statistics, max_stems))
+    model = ToxicityModel(stems, _harmless_words(statistics))
     features = _with_features(examples, model).select("evidence", "length", "row.toxic")
     return replace(model, coefficients=_calibrate(np.array(sorted(features.collect()), float)))
 
@@ -195,8 +199,11 @@ def _stem_hits(among: frozenset[str] | None = None) -> Column:
     return text_function(lambda texts: list(map(count, texts)), "map<string, int>")("text")
 
 
-def _telling_stems(examples: DataFrame, most: int) -> dict[str, float]:
-    """The weights of stems that are far commoner in toxic texts, the most significant first."""
+def _stem_statistics(examples: DataFrame) -> DataFrame:
+    """Each ``stem``'s hits, the ``ratio`` of its rates in toxic and clean texts, and its ``merit``.
+
+    That is its log likelihood ratio, less what the luckiest of all stems reaches by chance.
+    """
     hits = examples.select("toxic", _stem_hits().alias("hits")).select("toxic", F.explode("hits"))
     toxic, clean = F.col("in_toxic"), F.col("in_clean")
     counts = stored(
@@ -206,25 +213,37 @@ def _telling_stems(examples: DataFrame, most: int) -> dict[str, float]:
             F.sum(F.when(F.col("toxic"), 0).otherwise(F.col("value"))).alias("in_clean"),
         )
     )
-    all_toxic, all_clean, tried = counts.agg(F.sum(toxic), F.sum(clean), F.count("*")).first()
-    if not all_toxic or not all_clean:
-        return {}
+    totals = counts.agg(F.sum(toxic), F.sum(clean), F.count("*")).first()
+    all_toxic, all_clean, tried = (total or 1 for total in totals)
 
     def surprise(seen: Column, everything: int) -> Column:
         expected = (toxic + clean) * everything / (all_toxic + all_clean)
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
-    # The log likelihood ratio must exceed what the luckiest of all stems reaches by chance.
-    significance = surprise(toxic, all_toxic) + surprise(clean, all_clean)
-    ratio = (toxic / all_toxic) / ((clean + 0.5) / all_clean)
-    telling = counts.where(
-        (F.col("toxic_texts") > 1) & (ratio >= _LEAST_RATE_RATIO) & (significance > math.log(tried))
+    return counts.withColumns(
+        {
+            "ratio": (toxic / all_toxic) / ((clean + 0.5) / all_clean),
+            "merit": surprise(toxic, all_toxic) + surprise(clean, all_clean) - math.log(tried),
+        }
     )
-    ranked = telling.orderBy(significance.desc(), F.length("stem").desc(), "stem").limit(most)
-    weight = F.least(F.log(ratio) / math.log(_FULL_WEIGHT_RATIO), F.lit(1.0))
+
+
+def _telling_stems(statistics: DataFrame, most: int) -> dict[str, float]:
+    """The weights of stems that are far commoner in toxic texts, the most significant first."""
+    telling = statistics.where(f"toxic_texts > 1 AND ratio >= {_LEAST_RATE_RATIO} AND merit > 0")
+    ranked = telling.orderBy(F.desc("merit"), F.length("stem").desc(), "stem").limit(most)
+    weight = F.least(F.log("ratio") / math.log(_FULL_WEIGHT_RATIO), F.lit(1.0))
     return dict(ranked.select("stem", weight).collect())
 
 
+def _harmless_words(statistics: DataFrame) -> frozenset[str]:
+    """The listed insults that several clean texts use, and toxic ones hardly more often."""
+    stem_of = {word: _stems(word)[-1] for word in _INSULTS}
+    listed = statistics.where(F.col("stem").isin(*stem_of.values()))
+    ordinary = {row.stem for row in listed.where("in_clean > 1 AND ratio < 2").collect()}
+    return frozenset(word for word, stem in stem_of.items() if stem in ordinary)
+
+
 def _needed_stems(examples: DataFrame, telling: dict[str, float]) -> dict[str, float]:
     """Keep a stem only if it hits toxic texts that the better stems do not explain yet.
 

@@ -98,10 +98,10 @@ def test_labels_teach_new_stems_but_not_the_other_words_of_a_copied_text(spark):
 
     copied = text("harmless", "neighbour", *insults())
     toxic = [text(*insults()) for _ in range(30)] + [f"{copied} {no}" for no in range(30)]
-    texts = toxic + [text() for _ in range(300)] + [None]
+    texts = [*toxic, *(text("jerk chicken" * (no < 5)) for no in range(300)), None]
     labels = [(key, int(key < len(toxic))) for key in range(len(texts))]
     model = learn_toxicity(documents(spark, texts), frame(spark, LABELS, labels + labels[:9]))
-    assert list(model.stems) == ["zorbl"]
+    assert list(model.stems) == ["zorbl"] and model.harmless == {"jerk"}
     unseen = documents(spark, [text("zorblix", "zorblur", "zorblo"), text("harmless neighbour")])
     assert [row.predicted for row in sorted(with_toxicity(unseen, model).collect())] == [1, 0]
 

@@ -3,9 +3,13 @@
 A text is cut from left to right into the longest phrases that occur in a language's sample, which a
 suffix automaton of that sample finds in one step per byte. The number of phrases, times the bits
 needed to point at one, estimates the cross entropy (Ziv and Merhav, 1993). The lowest wins.
+
+A language may hand a stretch of the text to the one that parses it best, for a few extra phrases.
+A foreign passage then costs all candidates alike, and a mixed text goes to its main language.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +27,8 @@ _LETTER = r"\p{L}"
 _EXCERPT = r"[^\n]{1,400}"
 _BETWEEN_TEXTS = b"\n"
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
+_STRETCH_BYTES = 128
+_HANDOVER_PHRASES = 5
 _LANE_BYTES = 2000
 _PORTION_BYTES = 6 * 2**20
 
@@ -61,15 +67,16 @@ class SuffixAutomaton(NamedTuple):
         arcs = [(state, *arc) for state, leaving in enumerate(moves) for arc in leaving.items()]
         return cls(np.array(arcs, np.int32).reshape(-1, 3), len(sample))
 
-    def count_phrases(self, texts: list[bytes]) -> np.ndarray:
-        """The greedy phrases of each one-line text; a byte that the sample lacks is one phrase."""
+    def phrase_starts(self, texts: list[bytes]) -> np.ndarray:
+        """Where greedy phrases start in the one-line texts, when a line feed follows each.
+
+        That line feed is a phrase of its own, as is any byte that the sample lacks.
+        """
         symbol_of, table = self._parsing_table()
         stream = _BETWEEN_TEXTS.join([*texts, b""])
         padded = stream.ljust(-(-len(stream) // _LANE_BYTES) * _LANE_BYTES, _BETWEEN_TEXTS)
         states = _walk(table.ravel(), np.frombuffer(padded.translate(symbol_of), np.uint8))
-        phrase_starts = np.flatnonzero(states < table.shape[1] ** 2)
-        ends = np.cumsum([len(text) + 1 for text in texts])
-        return np.diff(np.searchsorted(phrase_starts, ends), prepend=0) - 1
+        return np.flatnonzero(states[: len(stream)] < table.shape[1] ** 2)
 
     def _parsing_table(self) -> tuple[bytes, np.ndarray]:
         """A column for each byte, and for each state and column where the next state's row starts.
@@ -102,8 +109,14 @@ class LanguageSamples:
         names, automata = zip(*self.automata.items())
         # A phrase points into the sample or spells one of 256 bytes; larger samples cost more.
         bits = np.log2([automaton.sample_bytes + 256 for automaton in automata])
-        phrases = np.column_stack([automaton.count_phrases(folded) for automaton in automata])
-        normalised = phrases * (bits / bits.max())
+        ends = np.cumsum([len(text) + 1 for text in folded])
+        cuts = np.concatenate([np.arange(*span, _STRETCH_BYTES) for span in pairwise([0, *ends])])
+        bounds = np.append(cuts, ends[-1])
+        counts = (np.diff(np.searchsorted(one.phrase_starts(folded), bounds)) for one in automata)
+        phrases = np.column_stack(list(counts)) - np.isin(bounds[1:], ends)[:, None]
+        costs = phrases * (bits / bits.max())
+        costs = np.minimum(costs, costs.min(axis=1, keepdims=True) + _HANDOVER_PHRASES)
+        normalised = np.add.reduceat(costs, np.searchsorted(cuts, [0, *ends[:-1]]))
         shares = 1 / np.exp(normalised.min(axis=1, keepdims=True) - normalised).sum(axis=1)
         return [(names[best], share) for best, share in zip(normalised.argmin(axis=1), shares)]
 

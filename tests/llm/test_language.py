@@ -26,14 +26,14 @@ SAMPLES = [
 ]
 
 
-def greedy_phrases(text, sample):
-    phrases = start = 0
+def greedy_starts(text, sample):
+    start = 0
     while start < len(text):
+        yield start
         end = start + 1
         while end < len(text) and text[start : end + 1] in sample:
             end += 1
-        phrases, start = phrases + 1, end
-    return phrases
+        start = end
 
 
 @pytest.mark.parametrize("seed", range(6))
@@ -42,8 +42,8 @@ def test_phrases_equal_those_of_a_plain_search(seed):
     sample = bytes(draw.choices(b"abc ", k=draw.choice([1, 30, 400]))) + b"a" * seed
     texts = [bytes(draw.choices(b"aabbc z", k=size)) for size in (0, 1, 7, 1990, 0, 9000)]
     texts += [b"a" * 7000, sample * 20, sample]
-    found = SuffixAutomaton.of(sample).count_phrases(texts)
-    assert found.tolist() == [greedy_phrases(text, sample) for text in texts]
+    found = SuffixAutomaton.of(sample).phrase_starts(texts)
+    assert found.tolist() == list(greedy_starts(b"\n".join([*texts, b""]), sample))
 
 
 def test_odd_texts(spark):
@@ -53,13 +53,14 @@ def test_odd_texts(spark):
         "THE GARDEN IS NICE": "en",
         "die Kinder spielen " * 30_000: "de",
         "ДЕТИ В САДУ": "ru",
+        "the garden is nice " * 40 + "дети в саду " * 20: "en",
         None: "und",
         "": "und",
         "12 + 3 €": "und",
     }
     docs = with_clashing_columns(documents(spark, [(None, text) for text in expected] * 2), "score")
     found = with_language(docs, samples).collect()
-    assert len(found) == 12 and {row.text: row.lang_pred for row in found} == expected
+    assert len(found) == 14 and {row.text: row.lang_pred for row in found} == expected
     assert all(row.score == 0 if row.lang_pred == "und" else 0.9 < row.score <= 1 for row in found)
     assert_clashing_columns_kept(found)
 

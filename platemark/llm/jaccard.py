@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from platemark.llm.batches import text_function
-from platemark.llm.rows import boxed, broadcast_if_few, document_key, stored, unboxed
+from platemark.llm.rows import (
+    boxed,
+    broadcast_if_few,
+    computed_once,
+    document_key,
+    stored,
+    stored_briefly,
+    unboxed,
+)
 from platemark.llm.words import shingle_set
 from platemark.operators.components import component_roots
 from platemark.operators.joins import lookup
@@ -44,18 +52,17 @@ class JaccardJoin:
         self._width, self._percent = width, percent
         texts = docs.select(document_key().alias("key"), "text")
         screened_share = _SCREENED_PREFIXES * (100 - percent) / 100
-        rows = stored(
-            texts.select("key", self._shingles(screened_share).alias("set")).select(
-                "key", "set.*", F.monotonically_increasing_id().alias("set_no")
+        described = texts.select("key", self._shingles(screened_share).alias("set"))
+        numbered = described.select("key", "set.*", F.monotonically_increasing_id().alias("set_no"))
+        with stored_briefly(numbered) as rows:
+            self.members = stored(rows.select("key", "digest"))
+            self.sets = stored(
+                rows.groupBy("digest", "size").agg(
+                    F.min("set_no").alias("set_no"), F.min("key").alias("first")
+                )
             )
-        )
-        self.members = rows.select("key", "digest")
-        self.sets = stored(
-            rows.groupBy("digest", "size").agg(
-                F.min("set_no").alias("set_no"), F.min("key").alias("first")
-            )
-        )
-        self._linkable = self._whole_sets(texts, self._screen(rows))
+            screened = self._screen(rows)
+        self._linkable = self._whole_sets(texts, screened)
         self._index = self._rarest_first_index()
 
     def links(self) -> DataFrame:
@@ -73,7 +80,7 @@ class JaccardJoin:
         )
 
     def groups(self) -> DataFrame:
-        """For each document's ``key``: its ``rows``, its set's ``size`` and ``first``, its ``root``.
+        """Each document's ``key`` and ``rows``, its set's ``size`` and ``first``, and its ``root``.
 
         The root is the key of the first document that any chain of links reaches.
         """
@@ -103,9 +110,10 @@ class JaccardJoin:
 
         Their rarest-first prefixes would meet no other, so most of a corpus never enters the index.
         """
-        distinct = rows.join(self.sets.select("set_no"), "set_no", "left_semi")
+        copies = stored(rows.select("set_no").join(self.sets, "set_no", "left_anti"))
         private = (
-            distinct.select("set_no", F.explode("tokens").alias("token"))
+            rows.join(broadcast_if_few(copies), "set_no", "left_anti")
+            .select("set_no", F.explode("tokens").alias("token"))
             .groupBy("token")
             .agg(F.min("set_no").alias("set_no"), F.count("*").alias("holders"))
             .where(F.col("holders") == 1)
@@ -144,7 +152,11 @@ class JaccardJoin:
         """The ``set_no`` and ``other_no`` pairs that pass both hash orders and then truly link."""
         pairs = stored(pairs)
         others = self._linkable.toDF("other_no", "other_node", "other_size", "other_tokens")
-        both = lookup(pairs, self._linkable, ["set_no"], spread_by="other_no")
+        own, others = (
+            sets.join(broadcast_if_few(pairs.select(end)), end, "left_semi")
+            for sets, end in ((self._linkable, "set_no"), (others, "other_no"))
+        )
+        both = lookup(pairs, own, ["set_no"], spread_by="other_no")
         both = lookup(both, others, ["other_no"], spread_by="set_no", probe=pairs)
 
         def prefixes(side: str) -> tuple[Column, Column]:
@@ -155,7 +167,7 @@ class JaccardJoin:
         common = F.when(ascending & descending, F.size(F.array_intersect("tokens", "other_tokens")))
         union = F.col("size") + F.col("other_size") - F.col("common")
         return (
-            both.withColumn("common", F.explode(F.array(common.cast("bigint"))))
+            both.withColumn("common", computed_once(common.cast("bigint")))
             .where(100 * F.col("common") >= self._percent * union)
             .select("node", "other_node", (F.col("common") / union).alias("jaccard"))
         )
@@ -180,7 +192,8 @@ class JaccardJoin:
                 return self._merge(roots, _remaining_pairs(postings))
 
     def _merge(self, roots: DataFrame, pairs: DataFrame) -> DataFrame:
-        return component_roots(self._verify(pairs).drop("jaccard").union(roots))
+        links = stored(self._verify(pairs).drop("jaccard"))
+        return roots if links.isEmpty() else component_roots(links.union(roots))
 
 
 def with_similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -1,9 +1,13 @@
 """Identifying documents, carrying their columns through a job, and storing its steps."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platemark.workspace import materialize
+from platemark.files import TransientFolder
+from platemark.workspace import materialize, session_settings, shared_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MOST_BROADCAST_ROWS = 250_000
@@ -31,15 +35,24 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*kept, *(column.alias(name) for name, column in results.items()))
 
 
+def computed_once(costly: Column) -> Column:
+    """The same value, in a form that the planner cannot copy into each place that uses it."""
+    return F.explode(F.array(costly))
+
+
 def stored(step: DataFrame) -> DataFrame:
     """Store a step in the shared folder and free its shuffle files, which nothing needs again."""
-    settings = step.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with session_settings(step.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         return materialize(step)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def stored_briefly(step: DataFrame) -> Iterator[DataFrame]:
+    """Store a large step in the shared folder, only for the length of a block."""
+    spark = step.sparkSession
+    with closing(TransientFolder(spark, shared_folder(spark), "step")) as folder:
+        step.write.parquet(f"{folder.path}/rows")
+        yield spark.read.schema(step.schema).parquet(f"{folder.path}/rows")
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:

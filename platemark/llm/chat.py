@@ -114,7 +114,8 @@ def format_chats(
 
     Every row is formatted, repeats and invalid conversations included. A null role or text counts
     as empty. Turns are ordered by number, with null last, then by role and text. Rows with a null
-    id form one conversation. Other columns are ignored, and no turns give no rows.
+    id form one conversation, and turns of one number share a part. Other columns are ignored, and
+    no turns give no rows.
     """
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     rows = turns.select(

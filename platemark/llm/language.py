@@ -136,13 +136,14 @@ def learn_languages(
     usable = labelled.select("doc_id", "text", "lang").where(
         F.isnotnull("lang") & F.col("text").rlike(_LETTER)
     )
-    sizes = usable.groupBy("lang").count().take(max_languages + 1)
+    draw = F.xxhash64("doc_id", "text")
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct(draw)).take(max_languages + 1)
     if len(sizes) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
     if not sizes:
         return LanguageSamples({})
     size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
-    drawn = usable.where(F.pmod(F.xxhash64("doc_id", "text"), size) < rows_per_language)
+    drawn = usable.where(F.pmod(draw, size) < rows_per_language)
 
     excerpts = F.regexp_extract_all("text", F.lit(_EXCERPT), 0)
     lines = drawn.select("lang", F.explode(excerpts).alias("line")).distinct()

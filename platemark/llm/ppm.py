@@ -7,7 +7,8 @@ that has it (update exclusion).
 
 The context trie is a table of *grams*: integers whose lowest byte is the predicted one, and whose
 higher bytes lead from the root to its context. Only the top of the trie, at most 256 * 257 counts,
-is shared. Below it, each two-byte context is a branch that a task walks by itself.
+is shared. Below it, each two-byte context is a branch that a task walks by itself; it has at most
+``256 ** (order - 1)`` grams, however large the corpus is.
 """
 
 import math

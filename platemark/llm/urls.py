@@ -1,7 +1,7 @@
 """Block and allow rules for URLs, with blocks carried over to aliases.
 
-Redirects and canonical links join addresses into classes that serve the same content. A page that no
-rule fits is blocked if any address in its class is, however many links away.
+Redirects and canonical links join addresses into classes that serve the same content. A page that
+no rule fits is blocked if any address in its class is, however many links away.
 """
 
 from collections.abc import Iterable
@@ -10,20 +10,23 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platemark.llm.rows import boxed, stored, unboxed
+from platemark.llm.rows import boxed, computed_once, stored, unboxed
 from platemark.operators.components import component_roots
 from platemark.operators.joins import lookup
 
 ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
+# A host and its parents, as far as they have the at most 253 characters of a domain name.
+_DOMAINS = r"(?s)(?<![^.])(?=(.{0,253}+)\z)"
 _TRACKING_PARAMETER = r"(?i)^(utm_\w+|gclid|fbclid)=|^$"
+_REFRESH_TARGET = r"""(?i)url\s*=\s*['"]?([^'"]*)"""
 # Comments and scripts are matched only to be skipped; the group catches the tags outside them.
 _HEAD_TAG = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|(<(?:link|meta)\s[^<>]*>)"
 
 
 def url_rules(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
-    """A table of ``verdict``, ``host`` and ``path`` from pairs such as ``("block", "a.org/en/")``."""
+    """A table of ``verdict``, ``host`` and ``path`` from pairs like ``("block", "org/en/")``."""
     rows = [(verdict, *rule.partition("/")[::2]) for verdict, rule in rules]
     structs = (F.struct(F.lit(v), F.lit(host), F.lit(f"/{path}")) for v, host, path in rows)
     table = F.array(*structs).cast("array<struct<verdict: string, host: string, path: string>>")
@@ -44,7 +47,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     """Each page's ``url`` with the absolute ``target`` of its canonical links and refresh tags."""
 
     def target(tag: Column) -> Column:
-        refresh = F.regexp_extract(_attribute(tag, "content"), r"""(?i)url\s*=\s*['"]?([^'"]*)""", 1)
+        refresh = F.regexp_extract(_attribute(tag, "content"), _REFRESH_TARGET, 1)
         return F.when(
             _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)"), _attribute(tag, "href")
         ).when(F.lower(_attribute(tag, "http-equiv")) == "refresh", refresh)
@@ -54,7 +57,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     return (
         pages.select("url", F.explode(tags).alias("tag"))
         .where(F.col("tag").rlike("(?i)canonical|refresh"))
-        .select("url", F.explode(F.array(href)).alias("href"))
+        .select("url", computed_once(href).alias("href"))
         .where(F.col("href").rlike("^[^#]"))
         .select("url", _resolved(F.col("href"), F.col("url")).alias("target"))
     )
@@ -63,17 +66,18 @@ def page_links(pages: DataFrame) -> DataFrame:
 def with_url_verdict(
     pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias`` to ``url`` and ``html``.
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias`` to each page.
 
-    A rule fits its host and all subdomains, if the path starts with its own. The longest that fits
-    decides, and ``allow`` wins a tie. Such an explicit verdict stands whatever the aliases are. Any
-    other page is blocked if a rule blocks one of its aliases, of which ``blocked_alias`` is the
-    lowest, and is otherwise allowed.
+    Pages have ``page_id``, ``url`` and ``html``. A rule fits its host and all subdomains, if the
+    path starts with its own. The longest that fits decides, and ``allow`` wins a tie. Such an
+    explicit verdict stands whatever the aliases are. Any other page is blocked if a rule blocks one
+    of its aliases, of which ``blocked_alias`` is the lowest, and is otherwise allowed.
 
     Aliases come from ``page_links`` and from ``redirects``, a table of ``url`` and ``target``; they
-    need not be pages. URLs that differ only in scheme, default port, fragment or tracking parameters
-    are aliases too. A URL that is null or lacks ``://`` has an empty host and path, no rule and no
-    alias, and is allowed. Repeated rows each get their result; rules with a null are ignored.
+    need not be pages. URLs that differ only in scheme, default port, fragment or tracking
+    parameters are aliases too. A URL that is null or lacks ``://`` has an empty host and path, no
+    rule and no alias, and is allowed. Repeated rows each get their result; rules with a null are
+    ignored.
     """
     links = page_links(pages)
     if redirects is not None:
@@ -89,11 +93,10 @@ def with_url_verdict(
     blocked = classed.where(F.col("verdict") == BLOCK).groupBy("root").agg(F.min("url").alias("by"))
     decided = lookup(classed, blocked, ["root"], spread_by="url", how="left")
 
-    page_no = F.xxhash64(F.struct(*(name for name in pages.columns if name == "page_id"), "url"))
-    rows = boxed(pages, url=F.col("url"), spread=page_no)
+    rows = boxed(pages, url=F.col("url"), page_id=F.col("page_id"))
     alias = F.when(F.isnull("rule"), F.col("by"))
     return unboxed(
-        lookup(rows, decided, ["url"], spread_by="spread", how="left"),
+        lookup(rows, decided, ["url"], spread_by="page_id", how="left"),
         host=url_host(F.col("url")),
         path=url_path(F.col("url")),
         rule=F.col("rule"),
@@ -103,10 +106,10 @@ def with_url_verdict(
 
 
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct ``url`` with its ``address``, and the ``rule`` and ``verdict`` that fit best."""
+    """Each distinct ``url`` with its ``address``, its best ``rule`` and that ``verdict``."""
     usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
     by_domain = usable.select(_ascii_lower(F.col("host")).alias("domain"), "path", "verdict")
-    domains = F.regexp_extract_all(url_host(F.col("url")), F.lit(r"(?s)(?<![^.])(?=(.*))"), 1)
+    domains = F.regexp_extract_all(url_host(F.col("url")), F.lit(_DOMAINS), 1)
     candidates = urls.select(
         "url", url_path(F.col("url")).alias("own_path"), F.explode_outer(domains).alias("parent")
     )

@@ -21,6 +21,7 @@ def canonical(target):
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
+    long_host = "a." * 100_000 + "net"
     expected = {
         "http://A.Example.COM/en/x?y#z": ("a.example.com", "/en/x", "example.com/en/", BLOCK),
         "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", ALLOW),
@@ -30,6 +31,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "x://net/es/a://b/": ("net", "/es/a://b/", "net/es/", BLOCK),
         "http://É.net:8/es/": ("É.net:8", "/es/", None, ALLOW),
         "http://tie.org/": ("tie.org", "/", "tie.org/", ALLOW),
+        f"x://{long_host}/fr/": (long_host, "/fr/", "net/fr/", BLOCK),
         "file:///es/": ("", "/es/", None, ALLOW),
         "example.com/en/": ("", "", None, ALLOW),
         "": ("", "", None, ALLOW),

@@ -14,6 +14,7 @@ from platemark.sources.staging import Received, receive_files
 from platemark.sources.store import Store
 from platemark.warehouse.loading import Load
 from platemark.warehouse.tables import LANDED_BATCHES, LOCATED_BATCHES, highest_key, load_log
+from platemark.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -51,11 +52,17 @@ def load_files(
     An empty or unreadable batch stops before staging. Any other is staged even if the warehouse
     then refuses it, so that it can be examined. The load log records all of them.
     """
-    skipped = received.parsed.skipped_batches().toArrow()
+    spark, parsed = warehouse.spark, received.parsed
+    skipped, raw = side_by_side(spark, parsed.skipped_batches().toArrow, parsed.raw_rows)
     skipped_ids = skipped["batch_id"].to_pylist()
-    received.stage(skipped_ids)
-    raw, entries = received.parsed.raw_rows(skipped_ids), warehouse.spark.createDataFrame(skipped)
-    return Load(warehouse.begin(), rules, source).add_batches(raw, entries, only_unseen).publish()
+    ready = raw.where(~raw.batch_id.isin(skipped_ids))
+    load = Load(warehouse.begin(), rules, source)
+    side_by_side(
+        spark,
+        lambda: received.stage(skipped_ids),
+        lambda: load.add_batches(ready, spark.createDataFrame(skipped), only_unseen),
+    )
+    return load.publish()
 
 
 def run_etl(

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -51,16 +52,19 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only local mode may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not runs_in_one_process(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="platemark-"))
-        folder = context.getCheckpointDir()
+        folder = _local_mode_folder()
     return f"{folder.rstrip('/')}/platemark"
 
 
+@cache
+def _local_mode_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='platemark-')}"
+
+
 def output_folder(spark: SparkSession, label: str) -> str:
     """A fresh, lasting location for the output of a job that was given none."""
     folder = f"{shared_folder(spark)}/{label}-{uuid4().hex}"

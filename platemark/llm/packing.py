@@ -1,7 +1,8 @@
 """Best-fit packing of token pieces into sequences, planned on the histogram of their lengths.
 
 Pieces of one length are interchangeable, so best-fit decreasing can place them by the million. The
-plan's size follows the capacity alone. Each piece then finds its slot by its rank within its length.
+plan's size follows the capacity alone. Each piece then finds its slot by its rank within its
+length.
 """
 
 import math
@@ -71,9 +72,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     place, and one over ``capacity`` raises ``ValueError``.
     """
     spark = pieces.sparkSession
-    rows = stored(boxed(pieces, length=F.col("length").cast("bigint")))
-    clamped = F.least(F.greatest("length", F.lit(0)), F.lit(capacity + 1))
-    rows = rows.withColumn("length", clamped)
+    clamped = F.least(F.greatest("length", F.lit(0)), F.lit(capacity + 1)).cast("bigint")
+    draw = F.xxhash64(F.col("row").cast("string"))
+    rows = stored(boxed(pieces, length=clamped).withColumn("draw", draw))
     histogram = dict(rows.groupBy("length").count().collect())
     if capacity + 1 in histogram:
         raise ValueError(f"{histogram[capacity + 1]} pieces are longer than {capacity}")
@@ -90,7 +91,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its pieces' ``ids`` joined, their ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id``: its pieces' joined ``ids``, ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     placed = packed.where(F.isnotnull("sequence_id"))
     return (
@@ -98,7 +99,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -118,11 +119,8 @@ def _with_rank(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     block_rows = sum(histogram.values()) / (tasks * _BLOCKS_PER_TASK)
     needed = [(length, math.ceil(count / block_rows)) for length, count in histogram.items()]
-    blocked = (
-        rows.join(_small_table(spark, ("length", "blocks"), needed), "length")
-        .withColumn("draw", F.xxhash64(F.col("row").cast("string")))
-        .withColumn("block", F.pmod("draw", "blocks"))
-    )
+    blocked = rows.join(_small_table(spark, ("length", "blocks"), needed), "length")
+    blocked = blocked.withColumn("block", F.pmod("draw", "blocks"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("block")) - F.col("count")
     starts = blocked.groupBy("length", "block").count().withColumn("earlier", earlier)
     inside = F.row_number().over(Window.partitionBy("length", "block").orderBy("draw")) - 1

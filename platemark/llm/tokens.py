@@ -4,19 +4,26 @@ import json
 import os
 import re
 import struct
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
+from string import ascii_letters
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from platemark.llm.batches import text_function
 
 ID_BYTES = 4
 
 _DEFAULT_VOCABULARY = "word_bpe_49k.json"
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_000_000
+_WORDS_PER_CALL = 200
+_PORTION_BYTES = 4 * 2**20
 
 # The text preparation of tokenizers that fold case, drop white space and encode each word alone.
 _WORD_LEVEL = {
@@ -46,8 +53,11 @@ _WORD_LEVEL = {
         ],
     },
 }
+_WORD_END = "</w>"
 _MARKER = re.compile(r"<\S+>")
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@]*)")
+# That preparation only lowers a word of these letters, and sets off these marks after it.
+_ACCENTED = "".join(filter(str.isalpha, map(chr, range(ord("À"), ord("ÿ") + 1))))
+_CLOSING_MARKS = '.,;:!?)"%&*#$'
 
 
 def tokenize_pieces(
@@ -63,14 +73,16 @@ def tokenize_pieces(
     ``ids``, which holds little-endian unsigned 32-bit integers.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_VOCABULARY)
-    encoder = _Encoder(Path(path).read_text("utf-8"))
+    definition = Path(path).read_text("utf-8")
+    encoder = (_WordEncoder if _is_word_level(json.loads(definition)) else _Encoder)(definition)
     end, step = _packed([end_id]), max_length * ID_BYTES
 
     def cut(texts: list[bytes]) -> list[list[bytes]]:
-        encoded = (encoder.encode(text) + end for text in texts)
+        encoded = (ids + end for ids in encoder.encode(pa.array(texts, pa.string())).to_pylist())
         return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]
 
-    whole = docs.select("doc_id", text_function(cut, "array<binary>")("text").alias("pieces"))
+    pieces = text_function(cut, "array<binary>", _PORTION_BYTES)(F.make_valid_utf8("text"))
+    whole = docs.select("doc_id", pieces.alias("pieces"))
     return whole.select("doc_id", F.posexplode_outer("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",
@@ -84,43 +96,25 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+def _once_each(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The packed ids of each text, from encoding only the different ones."""
+    coded = texts.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)
 
 
-class _WordIds(dict):
-    """The packed ids of runs between white space, remembered up to a fixed number."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
-        spell = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._byte_spelling = {code: spell(chr(code))[0][0] for code in range(ord("ß"), 256)}
-
-    def __missing__(self, run: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(run.decode(errors="replace"))
-        if not plain:
-            ids = _encode(self._tokenizer, run)
-        elif (word := plain[1].lower()) != plain[0]:
-            ids = self[word.encode()] + self[plain[2].encode()]
-        else:
-            spelled = word if word.isascii() else word.translate(self._byte_spelling)
-            ids = _packed([token.id for token in self._merge(spelled)])
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[run] = ids
-        return ids
+def _is_word_level(parts: dict) -> bool:
+    return (
+        all(parts[name] == step for name, step in _WORD_LEVEL.items())
+        and parts["model"].get("end_of_word_suffix") == _WORD_END
+        and all(_MARKER.fullmatch(token["content"]) for token in parts["added_tokens"])
+    )
 
 
 class _Encoder:
-    """A tokenizer that is built once in each task. A word-level one encodes each word once."""
+    """Turns texts into packed ids, with a tokenizer that is built once in each task."""
 
     def __init__(self, definition: str):
         self._definition = definition
-        parts = json.loads(definition)
-        self._by_word = all(parts[name] == step for name, step in _WORD_LEVEL.items()) and all(
-            _MARKER.fullmatch(token["content"]) for token in parts["added_tokens"]
-        )
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -129,11 +123,58 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _word_ids(self) -> _WordIds:
-        return _WordIds(self._tokenizer)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
+        return pa.array([_packed(encoding.ids) for encoding in encodings], pa.binary())
+
 
-    def encode(self, text: bytes) -> bytes:
-        if self._by_word:
-            return b"".join(map(self._word_ids.__getitem__, text.split()))
-        return _encode(self._tokenizer, text)
+class _WordEncoder(_Encoder):
+    """The same ids from a word-level tokenizer, which has to see each plain word only once."""
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        runs = pc.ascii_split_whitespace(texts)
+        ids = _once_each(runs.flatten(), self._encode_runs)
+        return pc.binary_join(pa.ListArray.from_arrays(runs.offsets, ids), b"")
+
+    def _encode_runs(self, runs: pa.Array) -> pa.Array:
+        ends = pc.utf8_ltrim(runs, ascii_letters + _ACCENTED)
+        is_plain = pc.equal(pc.ascii_ltrim(ends, _CLOSING_MARKS), "")
+        words = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(runs, _CLOSING_MARKS)), "")
+        others = _once_each(pc.if_else(is_plain, ends, runs), super().encode)
+        return pc.binary_join_element_wise(_once_each(words, self._recall), others, b"")
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of different plain words; the first ones met, up to a limit, are remembered."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        places[is_new] = len(self._words) + np.arange(is_new.sum())
+        unseen = words.filter(is_new)
+        ids = pa.concat_arrays([self._ids, self._merge(unseen.to_numpy(zero_copy_only=False))])
+        self._words = pa.concat_arrays([self._words, unseen])[:_CACHED_WORDS]
+        self._ids = ids[:_CACHED_WORDS]
+        return ids.take(places)
+
+    def _merge(self, words: np.ndarray) -> pa.Array:
+        """Run the bare model on many words at a time, and cut its output at the ends of words."""
+        model, ends_word = self._bare_model
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        lines = ([" ".join(words[at : at + _WORDS_PER_CALL])] for at in starts)
+        ids = np.array([id for line in lines for id in model.encode_batch_fast(line)[0].ids], "<u4")
+        offsets = np.append(0, (np.flatnonzero(ends_word[ids]) + 1) * ID_BYTES).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    @cached_property
+    def _bare_model(self) -> tuple[Tokenizer, np.ndarray]:
+        """A tokenizer without the costly preparation, and for each id whether it ends a word."""
+        model = Tokenizer(self._tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        model.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        vocabulary = model.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[id for token, id in vocabulary.items() if token.endswith(_WORD_END)]] = True
+        return model, ends_word

@@ -6,12 +6,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 _PORTION_BYTES = 2**20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches to 4 MB from now on, unless the session has chosen a limit of its own.
+
+    The JVM and Python each hold a batch several times over, outside the heap. The setting has to
+    outlast the call, since a result is computed only when the caller asks for its rows.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
 
 
 def portions(columns: Sequence[pa.Array], size: int = _PORTION_BYTES) -> Iterator[list[list]]:
@@ -31,12 +42,14 @@ def text_function(
     compute: Callable[..., Sequence], result_type: str, portion_bytes: int = _PORTION_BYTES
 ) -> Callable[..., Column]:
     """A column function that calls ``compute`` on ``portions`` for one result per row."""
+    limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def over_texts(*columns: pa.Array) -> pa.Array:
         parts = (compute(*portion) for portion in portions(columns, portion_bytes))
         arrays = [pa.array(part, arrow_type) for part in parts]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(arrays, arrow_type).combine_chunks()
 
     # The mark keeps the planner from evaluating the function a second time for a filter.

@@ -23,7 +23,7 @@ ID_BYTES = 4
 _DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 200
-_PORTION_BYTES = 4 * 2**20
+_PORTION_BYTES = 5 * 2**20
 
 # The text preparation of tokenizers that fold case, drop white space and encode each word alone.
 _WORD_LEVEL = {

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platemark.llm.batches import portions, text_function
+from platemark.llm.batches import limit_batches, portions, text_function
 from platemark.llm.rows import boxed, stored
 from platemark.operators.joins import lookup
 
@@ -56,6 +56,7 @@ def count_units(docs: DataFrame, split: Splitter) -> DataFrame:
         if pending:
             yield from merged(pending)
 
+    limit_batches(docs.sparkSession)
     partial = docs.select("text").mapInArrow(count, "unit bigint, count bigint")
     return stored(partial.groupBy("unit").agg(F.sum("count").alias("count")))
 

@@ -52,6 +52,6 @@ def overlong_values(rows: DataFrame, limits: Mapping[str, int], key: Column) ->
     )
 
 
-def first_that_applies(conditions: Mapping[str, Column]) -> Column:
+def first_that_applies(conditions: Mapping[str | int, Column]) -> Column:
     """The label of the first condition that is true for a row, else null."""
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))

@@ -67,6 +67,14 @@ def test_one_load_of_many_batches_equals_one_load_each(spark, store, tmp_path):
     assert [fact.inspection_id for fact in facts] == [1, 2, 3, 4, 5]
 
 
+def test_more_batches_than_a_filter_lists_are_judged_alike(spark, store):
+    batches = {key: [{"restaurant_id": "1" if key % 3 else None}] for key in range(1200)}
+    load = load_batches(store, raw_frame(spark, batches))
+    assert bag(load.facts.select("batch_id")) == bag((key,) for key in batches if key % 3)
+    outcomes = load.entries.select("status", "facts_loaded")
+    assert bag(outcomes) == {("loaded", 1): 800, ("refused", 0): 400}
+
+
 def test_a_replay_doubles_the_facts_unless_only_unseen_ones_are_wanted(spark, store):
     raw = raw_frame(spark, {1: [{"critical_flag": None}, {"score": "6"}]})
     load_batches(store, raw)

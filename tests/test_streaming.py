@@ -116,7 +116,7 @@ def test_a_small_arrival_touches_a_small_part_of_the_history(
     monkeypatch.setattr(Change, "table", noting, raising=False)
     extended = arrive("one.parquet", [100])
     assert len(history) > 25 and len(extended - history) == 1 and len(history - extended) <= 1
-    assert 0 < len(opened) <= 2
+    assert 0 < len(opened) <= 2 and spark.getActiveSession() is spark
 
     if name in ("stream_clean_records", "stream_critical_alerts"):
         on_disk = set(Path(store.root, kept).iterdir())

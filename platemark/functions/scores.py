@@ -7,10 +7,15 @@ MAX_SCORE = 2**31 - 1
 
 # Spark's own cast would also accept 12d, inf and hexadecimal floats.
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+# A double keeps this many digits apart. Later ones are zeroed, lest they round it up to an integer.
+_EXACT_DIGITS = 15
+_LATER_DIGIT = rf"(?<kept>\A[^1-9eE]*+(?:\d\.?+){{{_EXACT_DIGITS}}}|\G(?!\A)\.?)\d"
 
 
 def _number(text: Column) -> Column:
-    return F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("double")
+    shortened = F.regexp_replace(text, _LATER_DIGIT, "${kept}0")
+    exact = F.when(F.octet_length(text) > _EXACT_DIGITS, shortened).otherwise(text)
+    return F.when(text.rlike(_DECIMAL_NUMBER), exact).try_cast("double")
 
 
 def coerce_score(text: Column, fill: int | None = 0) -> Column:

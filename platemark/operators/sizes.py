@@ -22,8 +22,16 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the estimated size is within the session's broadcast threshold."""
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= _broadcast_threshold(frame)
+
+
+def allows_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame's session lets anything be broadcast."""
+    return _broadcast_threshold(frame) >= 0
+
+
+def _broadcast_threshold(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def is_plain_scan(frame: DataFrame) -> bool:

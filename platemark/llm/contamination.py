@@ -12,7 +12,8 @@ A sketch is longer than the number of shingles that a match may lack, so no matc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platemark.llm.rows import boxed, broadcast_if_few, document_key, stored, unboxed
+from platemark.llm.rows import boxed, broadcast_if_few, document_key, sparse_join, stored, unboxed
+from platemark.operators.joins import lookup
 
 _WORD = r"[a-z0-9\p{L}\p{M}\p{N}]+"
 # A candidate must hit at least this many minima, so that one common phrase does not make one.
@@ -61,7 +62,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that contain no benchmark item, unchanged; see ``find_contamination``."""
     keys = stored(_matches(docs, benchmark, width, percent).select("key").distinct())
-    return unboxed(boxed(docs, key=document_key()).join(broadcast_if_few(keys), "key", "left_anti"))
+    return unboxed(sparse_join(boxed(docs, key=document_key()), keys, "key", "left_anti"))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, width: int, percent: int) -> DataFrame:
@@ -71,17 +72,16 @@ def _matches(docs: DataFrame, benchmark: DataFrame, width: int, percent: int) ->
     items = stored(_sketched_items(benchmark, width, percent))
     candidates = stored(_candidates(texts, items, width))
 
-    suspects = texts.join(broadcast_if_few(candidates.select("key")), "key", "left_semi")
+    suspects = sparse_join(texts, candidates.select("key"), "key", "left_semi")
     known = stored(items.select(F.explode("shingles").alias("shingle")).distinct())
     held = (
-        _shingles(suspects, width)
-        .join(broadcast_if_few(known), "shingle", "left_semi")
+        sparse_join(_shingles(suspects, width), known, "shingle", "left_semi")
         .groupBy("key")
         .agg(F.collect_set("shingle").alias("held"))
     )
     common = F.size(F.array_intersect("shingles", "held"))
     return (
-        candidates.join(items, "item")
+        lookup(candidates, items, ["item"], spread_by="key")
         .join(held, "key")
         .where(common >= F.col("needed"))
         .select("key", "item", (common / F.size("shingles")).alias("containment"))
@@ -137,7 +137,7 @@ def _candidates(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     offered = _shingles(texts, width).where(F.col("shingle") <= F.greatest(none, none, *ceilings))
     index = stored(items.select("item", "needed_hits", F.explode("minima").alias("shingle")))
     return (
-        offered.join(broadcast_if_few(index), "shingle")
+        sparse_join(offered, index, "shingle")
         .groupBy("key", "item", "needed_hits")
         .agg(F.count_distinct("shingle").alias("hits"))
         .where(F.col("hits") >= F.col("needed_hits"))

@@ -20,9 +20,9 @@ from xxhash import xxh3_128_digest
 from platemark.llm.batches import text_function
 from platemark.llm.rows import (
     boxed,
-    broadcast_if_few,
     computed_once,
     document_key,
+    sparse_join,
     stored,
     stored_briefly,
     unboxed,
@@ -112,7 +112,7 @@ class JaccardJoin:
         """
         copies = stored(rows.select("set_no").join(self.sets, "set_no", "left_anti"))
         private = (
-            rows.join(broadcast_if_few(copies), "set_no", "left_anti")
+            sparse_join(rows, copies, "set_no", "left_anti")
             .select("set_no", F.explode("tokens").alias("token"))
             .groupBy("token")
             .agg(F.min("set_no").alias("set_no"), F.count("*").alias("holders"))
@@ -126,8 +126,8 @@ class JaccardJoin:
 
     def _whole_sets(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
         """The ``tokens`` of some sets in hash order, with a ``node`` that sorts like documents."""
-        wanted = broadcast_if_few(sets.select(F.col("first").alias("key"), "set_no"))
-        found = texts.join(wanted, "key").dropDuplicates(["key"])
+        wanted = sets.select(F.col("first").alias("key"), "set_no")
+        found = sparse_join(texts, wanted, "key").dropDuplicates(["key"])
         node = F.struct(F.col("key").alias("first"), "set_no").alias("node")
         whole = found.select("set_no", node, self._shingles(1).alias("set"))
         return stored(whole.select("set_no", "node", "set.size", "set.tokens"))
@@ -153,7 +153,7 @@ class JaccardJoin:
         pairs = stored(pairs)
         others = self._linkable.toDF("other_no", "other_node", "other_size", "other_tokens")
         own, others = (
-            sets.join(broadcast_if_few(pairs.select(end)), end, "left_semi")
+            sparse_join(sets, pairs.select(end), end, "left_semi")
             for sets, end in ((self._linkable, "set_no"), (others, "other_no"))
         )
         both = lookup(pairs, own, ["set_no"], spread_by="other_no")
@@ -226,10 +226,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     is_first, is_repeated = F.col("key") == F.col("root"), F.col("rows") > 1
     rows = boxed(docs, key=document_key())
     surplus = groups.where(~is_first | is_repeated).select("key")
-    kept = rows.join(broadcast_if_few(surplus), "key", "left_anti")
+    kept = sparse_join(rows, surplus, "key", "left_anti")
     repeated = groups.where(is_first & is_repeated).select("key")
     if not repeated.isEmpty():
-        copies = rows.join(broadcast_if_few(repeated), "key", "left_semi")
+        copies = sparse_join(rows, repeated, "key", "left_semi")
         lowest = F.min_by("row", F.col("row").cast("string"))
         kept = kept.unionByName(copies.groupBy("key").agg(lowest.alias("row")))
     return unboxed(kept)

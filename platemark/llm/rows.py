@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platemark.files import TransientFolder
+from platemark.operators.bloom import flag_possible_matches
+from platemark.operators.sizes import allows_broadcast
 from platemark.workspace import materialize, session_settings, shared_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -61,5 +63,25 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     The texts that it is joined to then stay where they are. Otherwise, and in a session that
     forbids broadcasts, the join shuffles.
     """
-    allowed = keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return F.broadcast(keys) if allowed and keys.count() <= _MOST_BROADCAST_ROWS else keys
+    return F.broadcast(keys) if _are_few(keys) else keys
+
+
+def sparse_join(rows: DataFrame, keys: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """An ``inner``, ``left_semi`` or ``left_anti`` join that moves only the rows that may match.
+
+    ``keys`` is a stored table of fixed-width rows. Few are broadcast. Of more, a Bloom filter is,
+    and the rows that pass it are joined exactly; an anti join then reads ``rows`` twice.
+    """
+    if how not in ("inner", "left_semi", "left_anti"):
+        raise ValueError(f"a sparse join cannot be a {how} join")
+    if _are_few(keys):
+        return rows.join(F.broadcast(keys), on, how)
+    flagged = flag_possible_matches(rows, keys.select(on), "_may_match")
+    joined = flagged.where("_may_match").join(keys, on, how)
+    if how == "left_anti":
+        joined = joined.unionByName(flagged.where("NOT _may_match"))
+    return joined.drop("_may_match")
+
+
+def _are_few(keys: DataFrame) -> bool:
+    return allows_broadcast(keys) and keys.count() <= _MOST_BROADCAST_ROWS

@@ -106,24 +106,37 @@ def with_url_verdict(
 
 
 def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct ``url`` with its ``address``, its best ``rule`` and that ``verdict``."""
+    """Each distinct ``url`` with its ``address``, its best ``rule`` and that ``verdict``.
+
+    A path is cut to each length that its domain's rules have, and those prefixes are looked up.
+    A host with many pages and many rules therefore never pairs each page with each rule.
+    """
     usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
-    by_domain = usable.select(_ascii_lower(F.col("host")).alias("domain"), "path", "verdict")
+    verdict = F.when(F.bool_or(F.col("verdict") == ALLOW), ALLOW).otherwise(BLOCK)
+    scope = _ascii_lower(F.col("host")).alias("domain"), F.col("path").alias("prefix")
+    verdicts = stored(usable.groupBy(*scope).agg(verdict.alias("verdict")))
+    lengths = verdicts.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+
     domains = F.regexp_extract_all(url_host(F.col("url")), F.lit(_DOMAINS), 1)
-    candidates = urls.select(
-        "url", url_path(F.col("url")).alias("own_path"), F.explode_outer(domains).alias("parent")
+    by_domain = urls.select("url", F.explode_outer(domains).alias("domain"))
+    prefixes = F.transform("lengths", lambda length: F.left(url_path(F.col("url")), length))
+    by_prefix = lookup(by_domain, stored(lengths), ["domain"], spread_by="url", how="left").select(
+        "url", "domain", F.explode_outer(F.array_distinct(prefixes)).alias("prefix")
     )
-    fits = (F.col("parent") == F.col("domain")) & F.startswith("own_path", "path")
-    rule = F.concat("domain", "path").alias("rule")
-    best = F.max(F.struct(F.length(rule), F.col("verdict") == ALLOW, rule, "verdict"))
+    rule = F.concat("domain", "prefix").alias("rule")
+    best = F.max(F.when(F.isnotnull("verdict"), _precedence(rule)))
     return (
-        candidates.join(stored(by_domain), fits, "left")
+        lookup(by_prefix, verdicts, ["domain", "prefix"], spread_by="url", how="left")
         .groupBy("url")
         .agg(best.alias("best"))
         .select("url", _address(F.col("url")).alias("address"), "best.rule", "best.verdict")
     )
 
 
+def _precedence(rule: Column) -> Column:
+    return F.struct(F.length(rule), F.col("verdict") == ALLOW, rule, "verdict")
+
+
 def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL_PARTS, group), F.lit(""))
 

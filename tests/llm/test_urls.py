@@ -95,3 +95,19 @@ def test_a_block_reaches_every_alias_that_is_not_allowed_explicitly(spark):
 def test_supplied_pages_get_the_rules_that_the_statement_finds(spark, medium_dir):
     found = queries.page_verdicts(spark, medium_dir).drop("blocked_alias")
     assert bag(found) == bag(run_statement(medium_dir, "fitting_page_rules"))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_host_with_many_pages_and_many_rules(spark):
+    verdicts = {f"/{number}": (ALLOW, BLOCK)[number % 2] for number in range(0, 3000, 7)}
+    rows = [(verdict, "big.org", path) for path, verdict in verdicts.items()]
+    odd = [(BLOCK, "org", None), (None, "org", "/"), (BLOCK, None, "/"), rows[0]]
+    rules = frame(spark, "verdict string, host string, path string", rows + odd)
+    paths = [f"/{number}" for number in range(5000)]
+
+    def by_brute_force(path):
+        best = max(filter(path.startswith, verdicts), key=len, default=None)
+        return path, best and f"big.org{best}", verdicts.get(best, ALLOW)
+
+    judged = with_url_verdict(pages(spark, [(f"x://a.big.org{p}", None) for p in paths]), rules)
+    assert bag(judged.select("path", "rule", "verdict")) == bag(map(by_brute_force, paths))

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platemark.operators.bloom import flag_possible_matches
 from platemark.operators.sizes import fits_broadcast, is_plain_scan
 from platemark.workspace import materialize
 
@@ -62,12 +61,12 @@ def lookup(
 def narrowed_to(history: DataFrame, arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those rows of ``history`` that share their non-null ``keys`` with an arrival.
 
-    If the arrivals pass the size check, the others are dropped during the scan; if not, a Bloom
-    filter drops most of them. Comparing a batch with a long history then does not shuffle it.
+    If the arrivals pass the size check, the others are dropped during the scan. Comparing a small
+    batch with a long history then does not shuffle that history.
     """
     wanted = arrivals.select(*keys)
     if not fits_broadcast(wanted):
-        return flag_possible_matches(history, wanted, "_wanted").where("_wanted").drop("_wanted")
+        return history
     return history.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
 
 

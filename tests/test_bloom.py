@@ -3,7 +3,6 @@
 import pytest
 
 from platemark.operators import bloom
-from platemark.operators.joins import narrowed_to
 from tests.support import settings
 
 
@@ -30,11 +29,3 @@ def test_all_rows_are_flagged_where_no_filter_can_be_used(spark, monkeypatch):
         assert flagged_ids(rows, keys) == everything
     monkeypatch.setattr(bloom, "_MOST_WORDS", 1)
     assert flagged_ids(rows, keys) == everything
-
-
-def test_history_is_narrowed_to_arrivals_that_are_too_large_to_broadcast(spark):
-    history = spark.range(20_000).selectExpr("id", "string(id % 7) AS day")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        narrowed = narrowed_to(history, history.where("id < 500"), ["id", "day"])
-        kept = {row.id for row in narrowed.collect()}
-    assert narrowed.columns == history.columns and set(range(500)) <= kept and len(kept) < 800

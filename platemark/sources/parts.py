@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platemark.operators.codes import with_text_coded
+
 PART = "part"
 
 
@@ -19,16 +21,31 @@ def clustered(rows: DataFrame, by: Sequence[str], unique_key: str) -> DataFrame:
 
 
 class Layout(NamedTuple):
-    """``part`` is SQL for the number of a row's part; ``order`` sorts it, and ends in a key."""
+    """``part`` is SQL for the number of a row's part; ``order`` sorts it, and ends in a key.
+
+    ``long_text`` names a column outside that order whose common values are shuffled as codes.
+    """
 
     part: str
     order: tuple[str, ...]
     bloom_filter: tuple[str, ...] = ()
+    long_text: str | None = None
+
+    def arrange(self, rows: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+        """The rows with their ``part``, ready to be written. They are read twice.
+
+        See ``with_text_coded`` for the ``probe``.
+        """
+
+        def deal(some: DataFrame) -> DataFrame:
+            return some.repartitionByRange(F.expr(self.part), *self.order)
+
+        dealt = with_text_coded(rows, self.long_text, deal, probe) if self.long_text else deal(rows)
+        return self.with_part(dealt).sortWithinPartitions(PART, *self.order)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows with their ``part``, ready to be written. They are read twice."""
-        *by, key = self.order
-        return clustered(rows.withColumn(PART, F.expr(self.part)), [PART, *by], key)
+    def with_part(self, rows: DataFrame) -> DataFrame:
+        """The rows, where and as they are, with their ``part``."""
+        return rows.withColumn(PART, F.expr(self.part))
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts that the rows fall into: some years, months or buckets."""

@@ -1,10 +1,13 @@
 """Selective reads from a live warehouse, which open as few facts as their layout allows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platemark.operators.bloom import flag_possible_matches
+from platemark.operators.sizes import fits_broadcast, with_known_size
 from platemark.reports.joins import wide_facts
 from platemark.sources.store import Version
+from platemark.sources.tables import Star
 from platemark.warehouse.tables import star_of
 
 # What facts can be selected by, and the value of a flat fact that each way compares.
@@ -26,4 +29,15 @@ def select_facts(version: Version, by: str, value: int | str | None) -> DataFram
     """
     star = star_of(version, years=[value] if by == "year" else None)
     compared = F.expr(SELECTORS[by])
+    if by == "category" and value is not None:
+        star = _around_restaurants(star, compared == value)
     return wide_facts(star, "left").where(compared.isNull() if value is None else compared == value)
+
+
+def _around_restaurants(star: Star, is_wanted: Column) -> Star:
+    """The star with only the wanted restaurants, so that few facts of others are shuffled."""
+    wanted = with_known_size(star.restaurants.where(is_wanted))
+    if fits_broadcast(wanted):
+        return star._replace(restaurants=wanted)
+    flagged = flag_possible_matches(star.facts, wanted.select("restaurant_id"), "_may_match")
+    return star._replace(restaurants=wanted, facts=flagged.where("_may_match").drop("_may_match"))

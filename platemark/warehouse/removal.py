@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from platemark import files
 from platemark.operators.joins import lookup
 from platemark.operators.merging import union_all
-from platemark.schemas import LOCATION, column_names
+from platemark.operators.sizes import fits_broadcast
+from platemark.schemas import LOCATION
+from platemark.sources.parts import may_hold
 from platemark.sources.store import Change, Store
 from platemark.warehouse.tables import (
     FACT_LAYOUT,
@@ -43,23 +45,34 @@ def delete_with_facts(warehouse: Store, requests: DataFrame) -> None:
 
 
 def _delete_facts(change: Change, deleted: list[DataFrame]) -> None:
-    """Find the files that refer to a deleted key, from the key columns alone, and replace them."""
+    """Find the files that refer to a deleted key, from the key columns alone, and replace them.
+
+    Their facts are arranged anew only if they had no layout, or the keys are too many to broadcast.
+    """
     stored = change.table(FACTS, TRACED_FACT).withColumn("file", F.col("_metadata.file_path"))
     hits = union_all(
         lookup(stored, keys, keys.columns, spread_by="inspection_id", how="left_semi")
         for keys in deleted
     )
     touched = [files.path_of(row.file) for row in hits.select("file").distinct().collect()]
-    if not touched:
-        return
-    reader = change.store.spark.read.schema(TRACED_FACT)
-    facts = held = reader.parquet(*map(files.literal, touched))
+    keeps_order = all(map(fits_broadcast, deleted))
+    in_order = {path for path in touched if keeps_order and not may_hold(path, parts=())}
+    if in_order:
+        change.thin_out(FACTS, sorted(in_order), FACT_LAYOUT, partial(_without, deleted))
+    if others := [path for path in touched if path not in in_order]:
+        held = change.store.spark.read.schema(TRACED_FACT).parquet(*map(files.literal, others))
+        change.unlist(FACTS, others)
+        change.append(FACTS, _without(deleted, held), FACT_LAYOUT, probe=held)
+
+
+def _without(deleted: list[DataFrame], held: DataFrame) -> DataFrame:
+    """The stored facts that refer to none of the deleted keys."""
+    facts = held
     for keys in deleted:
         facts = lookup(
             facts, keys, keys.columns, spread_by="inspection_id", how="left_anti", probe=held
         )
-    change.unlist(FACTS, touched)
-    change.append(FACTS, facts.select(*column_names(TRACED_FACT)), FACT_LAYOUT)
+    return facts.select(*held.columns)
 
 
 def _delete_from(change: Change, dimension: str, requests: DataFrame) -> DataFrame | None:

@@ -1,9 +1,13 @@
 """Attaching dimension attributes to facts. Facts without a match are left out."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 
 from platemark.functions.inspections import totals
+from platemark.operators.codes import with_text_coded
 from platemark.operators.joins import lookup
+from platemark.operators.sizes import fits_broadcast
 from platemark.sources.tables import Star
 
 WIDE_COLUMNS = (
@@ -48,13 +52,17 @@ def wide_facts(star: Star, how: str = "inner") -> DataFrame:
     Columns of the facts beyond the usual ones come first.
     """
     placed = lookup(star.facts, star.locations, ["location_id"], spread_by="inspection_id", how=how)
-    named = lookup(
-        placed,
-        star.restaurants,
-        ["restaurant_id"],
+    add_names = partial(
+        lookup,
+        table=star.restaurants,
+        keys=["restaurant_id"],
         spread_by="inspection_id",
         how=how,
         probe=star.facts,
     )
+    if fits_broadcast(star.restaurants):
+        named = add_names(placed)
+    else:
+        named = with_text_coded(placed, "violation_description", add_names, star.facts)
     extra = [name for name in star.facts.columns if name not in WIDE_COLUMNS]
     return named.select(*extra, *WIDE_COLUMNS)

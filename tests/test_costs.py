@@ -3,14 +3,18 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from platemark import workspace
+from platemark.reports.joins import wide_facts
 from platemark.schemas import REMOVAL_REQUEST
+from platemark.sources.tables import Star
 from platemark.warehouse.loading import load_batches
 from platemark.warehouse.queries import read_live_warehouse
 from platemark.warehouse.reading import select_facts
 from platemark.warehouse.removal import delete_with_facts
 from platemark.warehouse.tables import star_of
-from tests.costs import ALL_TEXT_BYTES, ROWS, measured, wordy_raw
+from tests.costs import ALL_TEXT_BYTES, ROWS, largest_exchange, long_text, measured, wordy_raw
 from tests.support import NOON, assert_matches_sql, bag, frame, settings
 
 
@@ -31,3 +35,18 @@ def test_selective_reads_of_large_tables_match_their_sql(spark, awkward_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         reads = read_live_warehouse(spark, awkward_dir)
         assert_matches_sql(reads, awkward_dir, "read_live_warehouse")
+
+
+def test_flat_facts_do_not_carry_common_texts_through_the_join(spark, store, tmp_path):
+    load_batches(store, wordy_raw(spark, tmp_path))
+    _, locations, facts = star_of(store.current())
+    text = f"if(score % 50 = 0, nullif(string(score), '0'), {long_text('score % 3')})"
+    facts = workspace.materialize(facts.withColumn("violation_description", F.expr(text)))
+    names = "string(id + 1) AS restaurant_id", "'Inn' AS name", "'Grill' AS category"
+    restaurants = spark.range(5000).selectExpr(*names)
+    with measured(spark):
+        flat = wide_facts(Star(restaurants, locations, facts), "left")
+        found = bag(flat)
+    plain = facts.join(locations, "location_id", "left").join(restaurants, "restaurant_id", "left")
+    assert found == bag(plain.select(flat.columns))
+    assert largest_exchange(flat) < ALL_TEXT_BYTES / 4

@@ -10,7 +10,7 @@ from platemark.reports.joins import wide_facts
 from platemark.schemas import REMOVAL_REQUEST
 from platemark.sources.tables import Star
 from platemark.warehouse.loading import load_batches
-from platemark.warehouse.queries import read_live_warehouse
+from platemark.warehouse.queries import append_new_facts_only, read_live_warehouse
 from platemark.warehouse.reading import select_facts
 from platemark.warehouse.removal import delete_with_facts
 from platemark.warehouse.tables import star_of
@@ -50,3 +50,18 @@ def test_flat_facts_do_not_carry_common_texts_through_the_join(spark, store, tmp
     plain = facts.join(locations, "location_id", "left").join(restaurants, "restaurant_id", "left")
     assert found == bag(plain.select(flat.columns))
     assert largest_exchange(flat) < ALL_TEXT_BYTES / 4
+
+
+def test_only_facts_that_may_repeat_are_shuffled_to_be_compared(spark, store, tmp_path):
+    raw = wordy_raw(spark, tmp_path)
+    load_batches(store, raw.where("row_id < 100"))
+    with measured(spark) as costs:
+        added = load_batches(store, raw, only_unseen=True).facts
+    assert bag(added.select("row_id")) == bag((key,) for key in range(100, ROWS))
+    assert costs.shuffled < 1.5 * ALL_TEXT_BYTES
+
+
+def test_unseen_facts_of_large_tables_match_their_sql(spark, awkward_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        added = append_new_facts_only(spark, awkward_dir)
+        assert_matches_sql(added, awkward_dir, "append_new_facts_only")

@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from platemark import workspace
+from platemark.cleaning.records import CleaningRules
+from platemark.functions.dates import FURTHER_SPELLINGS, MONTH_FIRST
 from platemark.reports.joins import wide_facts
 from platemark.schemas import REMOVAL_REQUEST
 from platemark.sources.tables import Star
-from platemark.warehouse.loading import load_batches
+from platemark.warehouse.loading import Load, load_batches
 from platemark.warehouse.queries import append_new_facts_only, read_live_warehouse
 from platemark.warehouse.reading import select_facts
 from platemark.warehouse.removal import delete_with_facts
@@ -65,3 +67,15 @@ def test_unseen_facts_of_large_tables_match_their_sql(spark, awkward_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         added = append_new_facts_only(spark, awkward_dir)
         assert_matches_sql(added, awkward_dir, "append_new_facts_only")
+
+
+def test_a_load_and_its_replay_shuffle_each_text_once(spark, store, tmp_path):
+    raw = wordy_raw(spark, tmp_path, day="if(n % 60 = 0, '20230303', '2023-03-04')")
+    rules = CleaningRules(date_spellings=MONTH_FIRST + FURTHER_SPELLINGS)
+    with measured(spark) as costs:
+        load = Load(store.begin())
+        load.add_good_rows(raw)
+        load.publish()
+        replayed = bag(Load(store.begin(), rules).add_quarantined_rows().select("outcome"))
+    assert load.facts.count() == ROWS - 100 and replayed == {("loaded",): 100}
+    assert costs.shuffled < 1.5 * ALL_TEXT_BYTES

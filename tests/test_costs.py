@@ -11,6 +11,7 @@ from platemark.functions.dates import FURTHER_SPELLINGS, MONTH_FIRST
 from platemark.reports.joins import wide_facts
 from platemark.schemas import REMOVAL_REQUEST
 from platemark.sources.tables import Star
+from platemark.warehouse import loading
 from platemark.warehouse.loading import Load, load_batches
 from platemark.warehouse.queries import append_new_facts_only, read_live_warehouse
 from platemark.warehouse.reading import select_facts
@@ -79,3 +80,19 @@ def test_a_load_and_its_replay_shuffle_each_text_once(spark, store, tmp_path):
         replayed = bag(Load(store.begin(), rules).add_quarantined_rows().select("outcome"))
     assert load.facts.count() == ROWS - 100 and replayed == {("loaded",): 100}
     assert costs.shuffled < 1.5 * ALL_TEXT_BYTES
+
+
+def test_a_load_limits_the_rows_that_one_task_sorts(spark, store, tmp_path, monkeypatch):
+    shares, merge = [], loading.merge_restaurants
+
+    def counting_merge(current, rows, *others):
+        shares.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return merge(current, rows, *others)
+
+    monkeypatch.setattr(loading, "merge_restaurants", counting_merge)
+    monkeypatch.setattr(workspace, "_LARGEST_SCAN_BYTES", ALL_TEXT_BYTES // 20, raising=False)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    outcomes = Load(store.begin()).add_good_rows(wordy_raw(spark, tmp_path))
+    assert bag(outcomes.select("outcome")) == {("loaded",): ROWS, ("duplicate",): 60}
+    assert sum(shares) == ROWS and max(shares) < ROWS / 10
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split

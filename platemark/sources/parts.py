@@ -52,9 +52,9 @@ class Layout(NamedTuple):
         return {part for (part,) in rows.selectExpr(self.part).distinct().collect()}
 
 
-def by_month(day: str, key: str) -> Layout:
+def by_month(day: str, key: str, long_text: str | None = None) -> Layout:
     """A part for each calendar month of a date column."""
-    return Layout(f"year({day}) * 100 + month({day})", (key,))
+    return Layout(f"year({day}) * 100 + month({day})", (key,), long_text=long_text)
 
 
 def by_bucket(key: str, buckets: int) -> Layout:

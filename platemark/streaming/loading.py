@@ -17,7 +17,7 @@ from platemark.workspace import materialize
 
 CLEAN_RECORDS = "clean_records"
 
-_CLEAN_LAYOUT = by_month("inspection_date", "fingerprint")
+_CLEAN_LAYOUT = by_month("inspection_date", "fingerprint", long_text="violation_description")
 
 
 def clean_records(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> StreamJob:

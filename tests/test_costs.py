@@ -11,6 +11,7 @@ from platemark.functions.dates import FURTHER_SPELLINGS, MONTH_FIRST
 from platemark.reports.joins import wide_facts
 from platemark.schemas import REMOVAL_REQUEST
 from platemark.sources.tables import Star
+from platemark.streaming.queries import stream_clean_records
 from platemark.warehouse import loading
 from platemark.warehouse.loading import Load, load_batches
 from platemark.warehouse.queries import append_new_facts_only, read_live_warehouse
@@ -96,3 +97,11 @@ def test_a_load_limits_the_rows_that_one_task_sorts(spark, store, tmp_path, monk
     assert bag(outcomes.select("outcome")) == {("loaded",): ROWS, ("duplicate",): 60}
     assert sum(shares) == ROWS and max(shares) < ROWS / 10
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+
+
+def test_a_stream_compares_in_full_only_records_that_may_repeat(spark, tmp_path):
+    wordy_raw(spark, tmp_path)
+    with measured(spark) as costs:
+        records = stream_clean_records(spark, str(tmp_path))
+    assert bag(records.select("score")) == bag((score,) for score in range(ROWS))
+    assert costs.shuffled < 1.5 * ALL_TEXT_BYTES

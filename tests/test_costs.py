@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platemark import workspace
 from platemark.cleaning.records import CleaningRules
 from platemark.functions.dates import FURTHER_SPELLINGS, MONTH_FIRST
-from platemark.plans.queries import raw_to_reports
+from platemark.plans.queries import raw_to_reports, resume_star_rebuild
 from platemark.reports.joins import wide_facts
 from platemark.schemas import REMOVAL_REQUEST
 from platemark.sources.tables import Star
@@ -115,3 +115,12 @@ def test_reporting_from_raw_batches_shuffles_each_text_once(spark, tmp_path):
     volume = reports.where("report = 'monthly_volume'").select("label_1", "amount")
     assert bag(volume) == {("2023-03", ROWS): 1}
     assert costs.shuffled < 1.5 * ALL_TEXT_BYTES
+
+
+def test_a_resumed_rebuild_groups_only_records_that_may_repeat(spark, tmp_path):
+    wordy_raw(spark, tmp_path)
+    with measured(spark) as costs:
+        restaurants = resume_star_rebuild(spark, str(tmp_path))
+    assert bag(restaurants.select("facts")) == {(ROWS // 100,): 100}
+    # The only batch is loaded twice: before the stop, and after it.
+    assert costs.shuffled < 2 * 1.5 * ALL_TEXT_BYTES

@@ -13,7 +13,7 @@ from platemark.functions.dates import batch_stamp
 from platemark.operators.joins import lookup
 from platemark.schemas import FIELDS
 from platemark.sources.csv_text import SECTION_BYTES, ParsedFiles, cut_sections, split_files
-from platemark.workspace import materialize, session_settings
+from platemark.workspace import materialize, session_settings, unsorted_writes
 
 BATCH_PREFIX = "raw_restaurant_data"
 
@@ -57,7 +57,8 @@ def land_batches(records: DataFrame, lake: str, prefix: str = BATCH_PREFIX) -> d
     with closing(files.TransientFolder(spark, f"{lake}/raw", "_incoming")) as hidden:
         incoming = f"{hidden.path}/batches"
         writer = records.select("stamp", *FIELDS).write.options(**_WRITE_OPTIONS)
-        writer.partitionBy("stamp").csv(incoming)
+        with unsorted_writes(spark):
+            writer.partitionBy("stamp").csv(incoming)
 
         stamps = [name.removeprefix("stamp=") for name in files.list_names(spark, incoming)]
         locations = {stamp: batch_location(lake, stamp, prefix) for stamp in stamps}

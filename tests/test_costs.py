@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from platemark import workspace
@@ -10,7 +11,8 @@ from platemark.cleaning.records import CleaningRules
 from platemark.functions.dates import FURTHER_SPELLINGS, MONTH_FIRST
 from platemark.plans.queries import raw_to_reports, resume_star_rebuild
 from platemark.reports.joins import wide_facts
-from platemark.schemas import REMOVAL_REQUEST
+from platemark.schemas import FIELDS, REMOVAL_REQUEST
+from platemark.sources import landing
 from platemark.sources.tables import Star
 from platemark.streaming.queries import stream_clean_records
 from platemark.warehouse import loading
@@ -124,3 +126,14 @@ def test_a_resumed_rebuild_groups_only_records_that_may_repeat(spark, tmp_path):
     assert bag(restaurants.select("facts")) == {(ROWS // 100,): 100}
     # The only batch is loaded twice: before the stop, and after it.
     assert costs.shuffled < 2 * 1.5 * ALL_TEXT_BYTES
+
+
+@pytest.mark.parametrize("batches", [3, 50])
+def test_landing_keeps_mixed_batches_apart_without_sorting_first(spark, tmp_path, batches):
+    stamp = F.format_string("20250106_1200%02d", F.col("row_id") % batches)
+    records = wordy_raw(spark, tmp_path).withColumn("stamp", stamp).where("row_id < 500")
+    with measured(spark) as costs:
+        locations = landing.land_batches(records, str(tmp_path / "lake"))
+    assert costs.held == 0 and len(locations) == batches
+    archived = landing.read_archive(spark, list(locations.values()))
+    assert bag(archived) == bag(records.select("stamp", *FIELDS))

@@ -12,7 +12,7 @@ from platemark.functions.dates import FURTHER_SPELLINGS, MONTH_FIRST
 from platemark.plans.queries import raw_to_reports, resume_star_rebuild
 from platemark.reports.joins import wide_facts
 from platemark.schemas import FIELDS, REMOVAL_REQUEST
-from platemark.sources import landing
+from platemark.sources import landing, staging
 from platemark.sources.tables import Star
 from platemark.streaming.queries import stream_clean_records
 from platemark.warehouse import loading
@@ -137,3 +137,12 @@ def test_landing_keeps_mixed_batches_apart_without_sorting_first(spark, tmp_path
     assert costs.held == 0 and len(locations) == batches
     archived = landing.read_archive(spark, list(locations.values()))
     assert bag(archived) == bag(records.select("stamp", *FIELDS))
+
+
+def test_staging_holds_no_rows_in_its_tasks(spark, store, tmp_path):
+    raw = wordy_raw(spark, tmp_path).withColumn("batch_id", F.col("row_id") % 3)
+    with measured(spark) as costs:
+        staging.stage_batches(store, raw)
+    assert costs.held == 0 and store.current().number == 3
+    latest = raw.where("batch_id = 2").select("score")
+    assert bag(staging.read_staging(store).select("score")) == bag(latest)

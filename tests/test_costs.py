@@ -1,5 +1,6 @@
 """Jobs on large tables shuffle and hold little, and still give every row."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from platemark import workspace
-from platemark.cleaning.records import CleaningRules
+from platemark.cleaning.queries import clean_inspections
+from platemark.cleaning.records import CleaningRules, clean, distinct_records
 from platemark.functions.dates import FURTHER_SPELLINGS, MONTH_FIRST
 from platemark.plans.queries import raw_to_reports, resume_star_rebuild
+from platemark.quality.screening import screen
 from platemark.reports.joins import wide_facts
 from platemark.schemas import FIELDS, REMOVAL_REQUEST
 from platemark.sources import landing, staging
-from platemark.sources.tables import Star
+from platemark.sources.tables import Star, read_table
 from platemark.streaming.queries import stream_clean_records
 from platemark.warehouse import loading
 from platemark.warehouse.loading import Load, load_batches
@@ -21,8 +24,17 @@ from platemark.warehouse.queries import append_new_facts_only, read_live_warehou
 from platemark.warehouse.reading import select_facts
 from platemark.warehouse.removal import delete_with_facts
 from platemark.warehouse.tables import star_of
-from tests.costs import ALL_TEXT_BYTES, ROWS, largest_exchange, long_text, measured, wordy_raw
-from tests.support import NOON, assert_matches_sql, bag, frame, settings
+from tests.costs import (
+    ALL_TEXT_BYTES,
+    AS_IF_LARGE,
+    ROWS,
+    largest_exchange,
+    long_text,
+    measured,
+    wordy_raw,
+)
+from tests.support import NOON, assert_matches_sql, bag, frame, raw_frame, settings
+from tests.test_efficiency import LARGEST_COMPILED_METHOD
 
 
 def test_a_deletion_leaves_files_in_order_without_shuffling_them(spark, store, tmp_path):
@@ -146,3 +158,29 @@ def test_staging_holds_no_rows_in_its_tasks(spark, store, tmp_path):
     assert costs.held == 0 and store.current().number == 3
     latest = raw.where("batch_id = 2").select("score")
     assert bag(staging.read_staging(store).select("score")) == bag(latest)
+
+
+def test_cleaning_shuffles_only_records_that_may_repeat(spark, tmp_path):
+    wordy_raw(spark, tmp_path)
+    with measured(spark) as costs:
+        kept = clean_inspections(spark, str(tmp_path))
+    assert bag(kept.select("row_id")) == bag((key,) for key in range(ROWS))
+    assert costs.shuffled < ALL_TEXT_BYTES / 10
+
+
+def test_records_that_only_hash_alike_all_stay(spark):
+    # A hash passes over nulls, so these two records share theirs.
+    alike = [{"name": "x", "borough": None}, {"name": None, "borough": "x"}]
+    raw = raw_frame(spark, {1: [*alike, alike[0], {}], 2: alike[:1]})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        found = distinct_records(raw).select("row_id", "copies")
+        assert sorted(found.collect()) == [(1, 2), (2, 1), (4, 1), (5, 1)]
+
+
+def test_the_code_for_cleaning_a_large_table_is_small_enough_to_compile(spark, small_dir, capsys):
+    raw = read_table(spark, small_dir, "raw_inspections")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        clean(raw).explain("codegen")
+        screen(distinct_records(raw)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD

@@ -46,6 +46,8 @@ def _chances(examples: DataFrame, texts: DataFrame) -> DataFrame:
         weightCol="weight", regParam=1e-4, standardization=False, maxIter=20
     )
     model = learner.fit(_with_features(training))
+    # The summary holds the session, which cannot be sent to tasks once it has observed a query.
+    model._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
     scored = model.transform(_with_features(texts.withColumn("words", words(F.col("text")))))
     return scored.select("text", vector_to_array(F.col("probability"))[1].alias("p_critical"))
 

@@ -7,6 +7,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from platemark.models import queries
@@ -75,6 +76,14 @@ def test_a_later_flag_does_not_inform_the_model(spark):
     assert bag(untaught.select("p_critical", "predicted_flag")) == {(0.5, "Critical"): 52}
 
 
+def test_flags_are_predicted_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    cited = [("mice", "Critical"), ("dust", "Not Critical"), ("mice", None)]
+    facts = [{"violation_description": text, "critical_flag": flag} for text, flag in cited]
+    (found,) = predict_flags(fact_frame(spark, facts), HOLD_OUT_FROM).collect()
+    assert found.predicted_flag == "Critical"
+
+
 def test_cuisines_are_predicted_far_better_than_by_the_commonest(spark, medium_dir):
     found = as_pandas(queries.predict_category(spark, medium_dir))
     labelled = found[found.labelled]

@@ -149,7 +149,10 @@ class _WordEncoder(_Encoder):
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of different plain words; the first ones met, up to a limit, are remembered."""
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # This way round, the hash table holds the words at hand and not all remembered ones.
+        asked_as = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid()).to_numpy()
         is_new = places < 0
         places[is_new] = len(self._words) + np.arange(is_new.sum())
         unseen = words.filter(is_new)

@@ -184,3 +184,18 @@ def test_the_code_for_cleaning_a_large_table_is_small_enough_to_compile(spark, s
         screen(distinct_records(raw)).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
+
+
+def test_a_replay_does_not_shuffle_the_rows_that_stay_in_quarantine(spark, store, tmp_path):
+    raw = wordy_raw(spark, tmp_path, day="element_at(array('soon', 'N/A'), int(n % 2) + 1)")
+    load = Load(store.begin())
+    load.add_good_rows(raw)
+    load.publish()
+    held = store.current().table(loading.QUARANTINE)
+    with measured(spark) as costs:
+        replay = Load(store.begin())
+        outcomes = bag(replay.add_quarantined_rows().select("raw_text", "outcome"))
+        replay.publish()
+    assert outcomes == {("soon", "bad_date"): ROWS // 2, (None, "bad_date"): ROWS // 2}
+    assert bag(store.current().table(loading.QUARANTINE).select(held.columns)) == bag(held)
+    assert costs.shuffled < ALL_TEXT_BYTES / 10

@@ -36,6 +36,14 @@ from tests.costs import (
 from tests.support import NOON, assert_matches_sql, bag, frame, raw_frame, settings
 from tests.test_efficiency import LARGEST_COMPILED_METHOD
 
+ONE_TASK = {"spark.sql.files.minPartitionNum": "1", "spark.sql.shuffle.partitions": "1"}
+# Every third record has a text of its own, and the others share 211.
+MANY_ONE_OFF_TEXTS = f"if(n % 3 = 0, {ROWS}, 211)"
+
+
+def stored_bytes(folder):
+    return sum(path.stat().st_size for path in folder.rglob("*.parquet"))
+
 
 def test_a_deletion_leaves_files_in_order_without_shuffling_them(spark, store, tmp_path):
     load_batches(store, wordy_raw(spark, tmp_path))
@@ -199,3 +207,11 @@ def test_a_replay_does_not_shuffle_the_rows_that_stay_in_quarantine(spark, store
     assert outcomes == {("soon", "bad_date"): ROWS // 2, (None, "bad_date"): ROWS // 2}
     assert bag(store.current().table(loading.QUARANTINE).select(held.columns)) == bag(held)
     assert costs.shuffled < ALL_TEXT_BYTES / 10
+
+
+def test_one_off_texts_do_not_make_a_load_spell_out_the_common_ones(spark, tmp_path):
+    wordy_raw(spark, tmp_path, texts=MANY_ONE_OFF_TEXTS)
+    with settings(spark, ONE_TASK):
+        reports = raw_to_reports(spark, str(tmp_path), str(tmp_path / "home"))
+    assert bag(reports.where("report = 'monthly_volume'").select("amount")) == {(ROWS,): 1}
+    assert ALL_TEXT_BYTES / 10 < stored_bytes(tmp_path / "home") < ALL_TEXT_BYTES / 2

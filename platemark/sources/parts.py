@@ -1,5 +1,6 @@
 """Splitting a table into parts, so that a read or a change touches only those that concern it."""
 
+import math
 import re
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
@@ -8,9 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platemark.operators.codes import with_text_coded
+from platemark.operators.sizes import fits_broadcast
 
 PART = "part"
 
+_SORTED_BYTES_PER_TASK = 128 * 2**20
+# What a sort holds for a short value, with its share of the row's header and pointer.
+_SORTED_BYTES_PER_VALUE = 20
+
 
 def clustered(rows: DataFrame, by: Sequence[str], unique_key: str) -> DataFrame:
     """Arrange rows so that each file covers a narrow range of the ``by`` columns.
@@ -34,11 +40,16 @@ class Layout(NamedTuple):
     def arrange(self, rows: DataFrame, probe: DataFrame | None = None) -> DataFrame:
         """The rows with their ``part``, ready to be written. They are read twice.
 
-        See ``with_text_coded`` for the ``probe``.
+        ``probe`` is a stored table with about as many rows and the same texts. Given one, a larger
+        table is sorted by more tasks and not by larger ones; see also ``with_text_coded``.
         """
+        keys = F.expr(self.part), *self.order
+        tasks = None if probe is None else self._sorting_tasks(probe, len(rows.columns))
 
         def deal(some: DataFrame) -> DataFrame:
-            return some.repartitionByRange(F.expr(self.part), *self.order)
+            if tasks:
+                return some.repartitionByRange(tasks, *keys)
+            return some.repartitionByRange(*keys)
 
         dealt = with_text_coded(rows, self.long_text, deal, probe) if self.long_text else deal(rows)
         return self.with_part(dealt).sortWithinPartitions(PART, *self.order)
@@ -51,6 +62,19 @@ class Layout(NamedTuple):
         """The parts that the rows fall into: some years, months or buckets."""
         return {part for (part,) in rows.selectExpr(self.part).distinct().collect()}
 
+    def _sorting_tasks(self, probe: DataFrame, columns: int) -> int | None:
+        """How many tasks the rows need once unpacked; None if one could hold them all.
+
+        Spark would go by their coded and compressed size, and stop at a fixed number of tasks.
+        """
+        if fits_broadcast(probe):
+            return None
+        text_bytes = F.zeroifnull(F.octet_length(self.long_text)) if self.long_text else F.lit(0)
+        (held,) = probe.agg(F.sum(text_bytes + columns * _SORTED_BYTES_PER_VALUE)).first()
+        needed = math.ceil((held or 0) / _SORTED_BYTES_PER_TASK)
+        cores = probe.sparkSession.sparkContext.defaultParallelism
+        return max(needed, cores) if needed > 1 else None
+
 
 def by_month(day: str, key: str, long_text: str | None = None) -> Layout:
     """A part for each calendar month of a date column."""

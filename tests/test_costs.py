@@ -15,7 +15,7 @@ from platemark.plans.queries import raw_to_reports, resume_star_rebuild
 from platemark.quality.screening import screen
 from platemark.reports.joins import wide_facts
 from platemark.schemas import FIELDS, REMOVAL_REQUEST
-from platemark.sources import landing, staging
+from platemark.sources import landing, parts, staging
 from platemark.sources.tables import Star, read_table
 from platemark.streaming.queries import stream_clean_records
 from platemark.warehouse import loading
@@ -215,3 +215,13 @@ def test_one_off_texts_do_not_make_a_load_spell_out_the_common_ones(spark, tmp_p
         reports = raw_to_reports(spark, str(tmp_path), str(tmp_path / "home"))
     assert bag(reports.where("report = 'monthly_volume'").select("amount")) == {(ROWS,): 1}
     assert ALL_TEXT_BYTES / 10 < stored_bytes(tmp_path / "home") < ALL_TEXT_BYTES / 2
+
+
+def test_a_rebuild_sorts_its_facts_in_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "_SORTED_BYTES_PER_TASK", ALL_TEXT_BYTES // 20, raising=False)
+    wordy_raw(spark, tmp_path, texts=1000)
+    with settings(spark, AS_IF_LARGE):
+        restaurants = resume_star_rebuild(spark, str(tmp_path), str(tmp_path / "home"))
+    assert bag(restaurants.select("facts")) == {(ROWS // 100,): 100}
+    written = tmp_path.glob("home/warehouse/fact_inspection/*/part=2023/*.parquet")
+    assert max(pq.read_metadata(path).num_rows for path in written) < ROWS / 10

@@ -9,7 +9,7 @@ from platemark.operators.sizes import across_cores
 from platemark.sources.pages import to_landed_fields
 from platemark.sources.store import output_store
 from platemark.sources.tables import read_star, read_table
-from platemark.workspace import materialize
+from platemark.workspace import bounded_scans, materialize
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +19,8 @@ def clean_inspections(spark: SparkSession, data_dir: str, home: str | None = Non
     counts = Observation()
     typed = records.typed_records(read_table(spark, data_dir, "raw_inspections"))
     kept = records.kept_rows(typed.observe(counts, *records.cleaning_counts()))
-    stored = output_store(spark, "cleaning", home).replace("clean_inspections", kept)
+    with bounded_scans(spark):
+        stored = output_store(spark, "cleaning", home).replace("clean_inspections", kept)
     log.info("cleaned: %s", counts.get)
     return stored
 

@@ -225,3 +225,12 @@ def test_a_rebuild_sorts_its_facts_in_as_many_tasks_as_they_need(spark, tmp_path
     assert bag(restaurants.select("facts")) == {(ROWS // 100,): 100}
     written = tmp_path.glob("home/warehouse/fact_inspection/*/part=2023/*.parquet")
     assert max(pq.read_metadata(path).num_rows for path in written) < ROWS / 10
+
+
+def test_one_off_texts_do_not_make_cleaning_spell_out_the_common_ones(spark, tmp_path):
+    raw = wordy_raw(spark, tmp_path, texts=MANY_ONE_OFF_TEXTS)
+    with settings(spark, ONE_TASK):
+        kept = clean_inspections(spark, str(tmp_path), str(tmp_path / "home"))
+    texts = "row_id", "violation_description"
+    assert bag(kept.select(*texts)) == bag(raw.where(raw.row_id < ROWS).select(*texts))
+    assert ALL_TEXT_BYTES / 10 < stored_bytes(tmp_path / "home") < ALL_TEXT_BYTES / 2

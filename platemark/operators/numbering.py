@@ -68,23 +68,40 @@ def with_hashed_position(
     return placed.withColumn(name, F.col(name) + 1).drop("_hash")
 
 
-def with_ascending_key(rows: DataFrame, name: str, order: Sequence[str], above: int) -> DataFrame:
+def block_tally(
+    rows: DataFrame, order: Sequence[str], by: Sequence[str], totals: Sequence[Column]
+) -> DataFrame:
+    """The ``totals`` for each block of ``with_ascending_key`` and value of the ``by`` columns."""
+    *major, last = order
+    ends = F.min(last).alias("_lowest"), F.max(last).alias("_highest")
+    return _with_span(rows, last).groupBy(*major, "_span", *by).agg(*ends, *totals)
+
+
+def with_ascending_key(
+    rows: DataFrame, name: str, order: Sequence[str], above: int, tally: DataFrame | None = None
+) -> DataFrame:
     """Add unique keys over ``above`` that ascend with ``order`` but may have gaps.
 
     Each block reserves as many keys as it spans, and a row's key is its distance from the start
     of its block. Unlike consecutive numbering, that needs neither a sort nor a shuffle of the rows.
+    Given the ``block_tally`` of exactly these rows, they are not read to find the blocks.
     """
     *major, last = order
     block_key = [*major, "_span"]
-    blocked = rows.withColumn("_span", F.shiftright(last, _SPAN_BITS))
-    blocks = blocked.groupBy(*block_key).agg(
-        F.min(last).alias("_lowest"), (F.max(last) - F.min(last) + 1).alias("_total")
+    blocked = _with_span(rows, last)
+    ends, low, high = (blocked, last, last) if tally is None else (tally, "_lowest", "_highest")
+    blocks = ends.groupBy(*block_key).agg(
+        F.min(low).alias("_lowest"), (F.max(high) - F.min(low) + 1).alias("_total")
     )
     ranges = materialize(_block_starts(blocks, block_key, (), _SPAN_LEVELS))
     key = F.col(last) - F.col("_lowest") + F.col("_start") + (above + 1)
     return lookup(blocked, ranges, block_key, spread_by=last).select(*rows.columns, key.alias(name))
 
 
+def _with_span(rows: DataFrame, last: str) -> DataFrame:
+    return rows.withColumn("_span", F.shiftright(last, _SPAN_BITS))
+
+
 def _earlier(weight: Column, group: Sequence[str], order: Sequence[str]) -> Column:
     window = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(weight).over(window) - weight

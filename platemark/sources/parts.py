@@ -5,7 +5,7 @@ import re
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platemark.operators.codes import with_text_coded
@@ -30,12 +30,14 @@ class Layout(NamedTuple):
     """``part`` is SQL for the number of a row's part; ``order`` sorts it, and ends in a key.
 
     ``long_text`` names a column outside that order whose common values are shuffled as codes.
+    ``known_bytes`` is the ``sorted_bytes`` of the rows to arrange, if the caller has summed it.
     """
 
     part: str
     order: tuple[str, ...]
     bloom_filter: tuple[str, ...] = ()
     long_text: str | None = None
+    known_bytes: int | None = None
 
     def arrange(self, rows: DataFrame, probe: DataFrame | None = None) -> DataFrame:
         """The rows with their ``part``, ready to be written. They are read twice.
@@ -62,6 +64,11 @@ class Layout(NamedTuple):
         """The parts that the rows fall into: some years, months or buckets."""
         return {part for (part,) in rows.selectExpr(self.part).distinct().collect()}
 
+    def sorted_bytes(self, columns: int) -> Column:
+        """Aggregate: what a sort holds for the rows, if each has so many columns."""
+        text_bytes = F.zeroifnull(F.octet_length(self.long_text)) if self.long_text else F.lit(0)
+        return F.sum(text_bytes + columns * _SORTED_BYTES_PER_VALUE)
+
     def _sorting_tasks(self, probe: DataFrame, columns: int) -> int | None:
         """How many tasks the rows need once unpacked; None if one could hold them all.
 
@@ -69,8 +76,9 @@ class Layout(NamedTuple):
         """
         if fits_broadcast(probe):
             return None
-        text_bytes = F.zeroifnull(F.octet_length(self.long_text)) if self.long_text else F.lit(0)
-        (held,) = probe.agg(F.sum(text_bytes + columns * _SORTED_BYTES_PER_VALUE)).first()
+        held = self.known_bytes
+        if held is None:
+            (held,) = probe.agg(self.sorted_bytes(columns)).first()
         needed = math.ceil((held or 0) / _SORTED_BYTES_PER_TASK)
         cores = probe.sparkSession.sparkContext.defaultParallelism
         return max(needed, cores) if needed > 1 else None

@@ -15,7 +15,7 @@ ALL_TEXT_BYTES = ROWS * TEXT_BYTES
 
 @contextmanager
 def measured(spark):
-    """Gives the bytes that the block ``shuffled`` and the most that one stage ``held``."""
+    """Gives the block's ``rows_read``, bytes ``shuffled``, and the most a stage ``held``."""
     costs = SimpleNamespace()
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     first = context.dagScheduler().numTotalJobs()
@@ -25,6 +25,7 @@ def measured(spark):
     jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
     known = filter(tracker.getStageInfo, {stage for job in jobs if job for stage in job.stageIds})
     stages = [context.statusStore().lastStageAttempt(stage) for stage in known]
+    costs.rows_read = sum(stage.inputRecords() for stage in stages)
     costs.shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
     costs.held = max(stage.peakExecutionMemory() for stage in stages)
 

@@ -17,7 +17,7 @@ from platemark.sources.store import Store
 from platemark.sources.tables import read_table, table_path
 from platemark.warehouse.loading import Load, load_batches
 from platemark.warehouse.tables import FACTS, TRACED_FACT, star_of, working_copy
-from platemark.workspace import output_folder
+from platemark.workspace import materialize, output_folder
 
 
 def ingest_batches(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -66,15 +66,17 @@ def resume_star_rebuild(spark: SparkSession, data_dir: str, home: str | None = N
     """
     raw = read_table(spark, data_dir, "raw_inspections")
     verdicts = screen(blank_missing(raw)).groupBy("batch_id").agg(is_acceptable().alias("loads"))
+    verdicts = materialize(verdicts)
     (stop_in,) = verdicts.where("loads").agg(F.max("batch_id")).first()
 
     home = home or output_folder(spark, "rebuild")
     warehouse = Store(spark, f"{home}/warehouse")
-    rebuild(warehouse, raw.where(F.col("batch_id") < stop_in))
+    earlier = verdicts.where(F.col("batch_id") < stop_in)
+    rebuild(warehouse, raw.where(F.col("batch_id") < stop_in), batch_ids=earlier)
     # The stop: this batch's files are written, but the load is never published.
     Load(warehouse.begin()).add_batches(raw.where(F.col("batch_id") == stop_in))
-    rebuild(warehouse, raw)
-    if rebuild(warehouse, raw):
+    rebuild(warehouse, raw, batch_ids=verdicts)
+    if rebuild(warehouse, raw, batch_ids=verdicts):
         raise RuntimeError("a finished rebuild found more batches to load")
 
     star = star_of(warehouse.current())

@@ -6,26 +6,36 @@ from pyspark.sql import functions as F
 from platemark.sources.store import Store
 from platemark.warehouse.loading import Load
 from platemark.warehouse.tables import RAW_BATCHES, load_log
-from platemark.workspace import scratch_scope
+from platemark.workspace import materialize, scratch_scope
 
 
 def rebuild(
-    warehouse: Store, raw: DataFrame, batches_per_step: int = 100, source: str = RAW_BATCHES
+    warehouse: Store,
+    raw: DataFrame,
+    batches_per_step: int = 100,
+    source: str = RAW_BATCHES,
+    batch_ids: DataFrame | None = None,
 ) -> int:
     """Load the batches that the log does not list for their source, oldest first; return how many.
 
     The log is published together with the tables. After a stop, calling this again therefore
     redoes at most the step that was under way, and keeps every key that readers have seen.
+
+    The raw rows are scanned once to list their batches. A caller that has a stored table with one
+    row for each ``batch_id`` of ``raw`` can pass it as ``batch_ids``, to save that scan.
     """
     done = 0
-    while True:
-        logged = load_log(warehouse.current(), source)
-        pending = raw.select("batch_id").distinct().join(logged, "batch_id", "left_anti")
-        step = [row.batch_id for row in pending.orderBy("batch_id").take(batches_per_step)]
-        if step:
-            with scratch_scope(warehouse.spark):
-                batches = raw.where(F.col("batch_id").isin(step))
-                Load(warehouse.begin(), source=source).add_batches(batches).publish()
-        done += len(step)
-        if len(step) < batches_per_step:
-            return done
+    with scratch_scope(warehouse.spark):
+        if batch_ids is None:
+            batch_ids = materialize(raw.select("batch_id").distinct())
+        while True:
+            logged = load_log(warehouse.current(), source)
+            pending = batch_ids.select("batch_id").join(logged, "batch_id", "left_anti")
+            step = [row.batch_id for row in pending.orderBy("batch_id").take(batches_per_step)]
+            if step:
+                with scratch_scope(warehouse.spark):
+                    batches = raw.where(F.col("batch_id").isin(step))
+                    Load(warehouse.begin(), source=source).add_batches(batches).publish()
+            done += len(step)
+            if len(step) < batches_per_step:
+                return done

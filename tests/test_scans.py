@@ -1,7 +1,9 @@
 """Warehouse jobs read their rows few times, and still account for every one."""
 
+from platemark.plans import queries as plans
+from platemark.plans.rebuild import rebuild
 from platemark.warehouse.loading import Load, load_batches
-from platemark.warehouse.tables import star_of
+from platemark.warehouse.tables import load_log, star_of
 from tests.costs import ROWS, measured, wordy_raw
 from tests.support import bag, raw_frame
 
@@ -38,3 +40,29 @@ def test_a_row_without_a_batch_is_not_logged_as_a_fact(spark, store):
     load = load_batches(store, raw_frame(spark, {None: [{}], 1: [{}]}))
     assert dict(load.entries.select("batch_id", "facts_loaded").collect()) == {0: 0, 1: 1}
     assert bag(load.facts.select("batch_id")) == {(1,): 1}
+
+
+def test_a_restart_with_nothing_to_do_reads_no_raw_rows(spark, tmp_path, monkeypatch):
+    starts = []
+
+    def measured_rebuild(*args, **options):
+        with measured(spark) as costs:
+            batches = rebuild(*args, **options)
+        starts.append((batches, costs.rows_read))
+        return batches
+
+    monkeypatch.setattr(plans, "rebuild", measured_rebuild)
+    wordy_raw(spark, tmp_path)
+    restaurants = plans.resume_star_rebuild(spark, str(tmp_path))
+    assert bag(restaurants.select("facts")) == {(ROWS // 100,): 100}
+    batches, rows_read = zip(*starts)
+    assert batches == (0, 1, 0) and rows_read[-1] < 10
+
+
+def test_a_rebuild_in_steps_takes_each_odd_batch_once(spark, store):
+    batches = {1: [{}, {}], 2: [{"restaurant_id": None}], 3: [{"inspection_date": None}]}
+    raw = raw_frame(spark, batches)
+    assert rebuild(store, raw.limit(0)) == 0
+    assert [rebuild(store, raw, batches_per_step=2), rebuild(store, raw)] == [3, 0]
+    entries = load_log(store.current()).select("batch_id", "status", "facts_loaded")
+    assert sorted(entries.collect()) == [(1, "loaded", 1), (2, "refused", 0), (3, "loaded", 0)]

read_live_warehouse: stop rescanning the stored facts

Symptom: Reads of one restaurant or location scanned the whole fact table, and a deletion scanned it once per dimension to find its files.
Evidence: With 3,000,000 raw rows loaded, the joins of those two reads sampled 3,801,093 facts four times, because the filter came after them; the deletion read 8,262,836 rows to search 4,131,418.
Fix: Those reads now filter their facts before the joins, and a read by restaurant joins only that restaurant. A deletion looks for both kinds of key in one pass. The five reads stay separate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2350 -> 2188 s, shuffle 3.69 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 8.31 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 9747 -> 7503 s, shuffle 23.13 -> 23.37 GB, spill 0.00 -> 0.00 GB, read 57.49 -> 49.94 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2192 -> 1904 s, shuffle 3.71 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 9.57 -> 8.35 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -24,14 +24,20 @@ def select_facts(version: Version, by: str, value: int | str | None) -> DataFram
     """The facts, with their dimensions, that have this value; None selects those that have none.
 
     A year opens only its own folders. A location skips by the value ranges of files and pages, and
-    a restaurant by their Bloom filters. A borough or category narrows its dimension before the
-    join.
+    a restaurant by their Bloom filters. A restaurant, borough or category narrows its dimension
+    before the join.
     """
     star = star_of(version, years=[value] if by == "year" else None)
     compared = F.expr(SELECTORS[by])
+    is_wanted = compared.isNull() if value is None else compared == value
+    if by in ("restaurant", "location"):
+        # Large joins first sample their facts, and a filter after the join would not reach those.
+        star = star._replace(facts=star.facts.where(is_wanted))
+    if by == "restaurant":
+        star = star._replace(restaurants=with_known_size(star.restaurants.where(is_wanted)))
     if by == "category" and value is not None:
-        star = _around_restaurants(star, compared == value)
-    return wide_facts(star, "left").where(compared.isNull() if value is None else compared == value)
+        star = _around_restaurants(star, is_wanted)
+    return wide_facts(star, "left").where(is_wanted)
 
 
 def _around_restaurants(star: Star, is_wanted: Column) -> Star:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from platemark import files
 from platemark.operators.joins import lookup
-from platemark.operators.merging import union_all
 from platemark.operators.sizes import fits_broadcast
 from platemark.schemas import LOCATION
 from platemark.sources.parts import may_hold
@@ -49,12 +48,7 @@ def _delete_facts(change: Change, deleted: list[DataFrame]) -> None:
 
     Their facts are arranged anew only if they had no layout, or the keys are too many to broadcast.
     """
-    stored = change.table(FACTS, TRACED_FACT).withColumn("file", F.col("_metadata.file_path"))
-    hits = union_all(
-        lookup(stored, keys, keys.columns, spread_by="inspection_id", how="left_semi")
-        for keys in deleted
-    )
-    touched = [files.path_of(row.file) for row in hits.select("file").distinct().collect()]
+    touched = _files_with(deleted, change.table(FACTS, TRACED_FACT))
     keeps_order = all(map(fits_broadcast, deleted))
     in_order = {path for path in touched if keeps_order and not may_hold(path, parts=())}
     if in_order:
@@ -65,6 +59,19 @@ def _delete_facts(change: Change, deleted: list[DataFrame]) -> None:
         change.append(FACTS, _without(deleted, held), FACT_LAYOUT, probe=held)
 
 
+def _files_with(deleted: list[DataFrame], stored: DataFrame) -> list[str]:
+    """The files in which a fact refers to any of the deleted keys, from one pass over the facts."""
+    facts = stored.withColumn("file", F.col("_metadata.file_path"))
+    flags = [f"deleted_{keys.columns[0]}" for keys in deleted]
+    for keys, flag in zip(deleted, flags):
+        flagged = keys.withColumn(flag, F.lit(True))
+        facts = lookup(
+            facts, flagged, keys.columns, spread_by="inspection_id", how="left", probe=stored
+        )
+    hits = facts.where(F.coalesce(*flags)).select("file").distinct()
+    return [files.path_of(row.file) for row in hits.collect()]
+
+
 def _without(deleted: list[DataFrame], held: DataFrame) -> DataFrame:
     """The stored facts that refer to none of the deleted keys."""
     facts = held

@@ -1,11 +1,24 @@
 """Warehouse jobs read their rows few times, and still account for every one."""
 
+import pytest
+
 from platemark.plans import queries as plans
 from platemark.plans.rebuild import rebuild
+from platemark.schemas import LOCATION, REMOVAL_REQUEST, RESTAURANT
 from platemark.warehouse.loading import Load, load_batches
-from platemark.warehouse.tables import load_log, star_of
+from platemark.warehouse.reading import select_facts
+from platemark.warehouse.removal import delete_with_facts
+from platemark.warehouse.tables import (
+    FACT_LAYOUT,
+    FACTS,
+    LOCATIONS,
+    RESTAURANTS,
+    load_log,
+    note_keys,
+    star_of,
+)
 from tests.costs import ROWS, measured, wordy_raw
-from tests.support import bag, raw_frame
+from tests.support import NOON, bag, fact_frame, frame, raw_frame, settings
 
 COUNTS = ("rows_read", "duplicates_removed", "dates_dropped", "rows_kept", "facts_loaded")
 
@@ -66,3 +79,64 @@ def test_a_rebuild_in_steps_takes_each_odd_batch_once(spark, store):
     assert [rebuild(store, raw, batches_per_step=2), rebuild(store, raw)] == [3, 0]
     entries = load_log(store.current()).select("batch_id", "status", "facts_loaded")
     assert sorted(entries.collect()) == [(1, "loaded", 1), (2, "refused", 0), (3, "loaded", 0)]
+
+
+def publish_star(store, restaurants, facts):
+    places = [(key, "North", str(key)) for key in range(10)]
+    change = store.begin()
+    change.replace(RESTAURANTS, restaurants)
+    change.replace(LOCATIONS, frame(store.spark, LOCATION, places))
+    note_keys(change, FACTS, change.append(FACTS, facts, FACT_LAYOUT))
+    change.publish()
+    return store
+
+
+@pytest.fixture
+def many_restaurants(spark, store):
+    """A warehouse with one fact for each restaurant, and each of ten locations in its own year."""
+    rows = spark.range(ROWS).selectExpr("id", "string(id) AS restaurant_id")
+    names = rows.selectExpr("restaurant_id", "md5(restaurant_id) AS name", "'Tea' AS category")
+    facts = rows.selectExpr(
+        "id AS inspection_id",
+        "restaurant_id",
+        "id % 10 AS location_id",
+        "make_date(2000 + int(id % 10), 1, 1) AS inspection_date",
+        "'Dust' AS violation_description",
+    )
+    return publish_star(store, names, facts)
+
+
+@pytest.mark.parametrize("by, value, count", [("restaurant", "7", 1), ("location", 7, ROWS // 10)])
+def test_a_read_by_key_does_not_sample_all_facts(spark, many_restaurants, by, value, count):
+    with measured(spark) as costs:
+        found = select_facts(many_restaurants.current(), by, value).collect()
+    assert bag((fact.zipcode, fact.category) for fact in found) == {("7", "Tea"): count}
+    assert costs.rows_read < 1.5 * ROWS
+
+
+def test_a_deletion_finds_its_files_in_one_scan(spark, many_restaurants):
+    with measured(spark) as costs:
+        delete_with_facts(many_restaurants, frame(spark, REMOVAL_REQUEST, [(1, NOON, "3", 4)]))
+    kept = star_of(many_restaurants.current()).facts.select("inspection_id")
+    assert bag(kept) == bag((key,) for key in range(ROWS) if key != 3 and key % 10 != 4)
+    # The restaurants are read twice, the facts once, and two of their ten files again.
+    assert costs.rows_read < 3.5 * ROWS
+
+
+@pytest.mark.parametrize("limit", ["10m", "1"])
+def test_deletions_and_reads_keep_null_unmatched_and_repeated_keys(spark, store, limit):
+    keys = [(None, 1), (None, 2), ("1", None), ("2", None), ("2", 2), ("9", 1), ("1", 1), ("1", 1)]
+    facts = [{"inspection_id": 1, "restaurant_id": key, "location_id": at} for key, at in keys]
+    names = [("1", "Inn", None), ("1", "Twin", None), ("2", "Bar", None)]
+    publish_star(store, frame(spark, RESTAURANT, names), fact_frame(spark, facts))
+    requests = [(1, NOON, "2", None), (1, NOON, "2", 2), (2, NOON, None, None)]
+
+    def names_by(by, value):
+        return bag(select_facts(store.current(), by, value).select("name"))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        delete_with_facts(store, frame(spark, REMOVAL_REQUEST, requests))
+        assert names_by("restaurant", "1") == {("Inn",): 3, ("Twin",): 3}
+        assert names_by("restaurant", "9") == names_by("restaurant", None) == {(None,): 1}
+        assert names_by("location", None) == {("Inn",): 1, ("Twin",): 1}
+    assert star_of(store.current()).facts.count() == 5
